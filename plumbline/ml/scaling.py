@@ -25,11 +25,14 @@ class Scaler:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> Scaler:
-        """Fit on each column's finite values. A constant column gets the deviation 1, so it scales to 0."""
+        """Fit on each column's finite values. A constant column gets the deviation 1, so it scales to 0.
+
+        Whole and fractional parts are averaged apart, which keeps the mean of a column far from 0 accurate.
+        """
         figures = aggregate(
             column_values(rows, columns).where("value IS NOT NULL"),
             ["column_no"],
-            "IF(min(value) = max(value), min(value), avg(value)) AS mean",
+            "IF(min(value) = max(value), min(value), avg(rint(value)) + avg(value - rint(value))) AS mean",
             "IF(min(value) = max(value), 1D, stddev_pop(value)) AS deviation",
         )
         means, deviations = dict.fromkeys(columns, 0.0), dict.fromkeys(columns, 1.0)

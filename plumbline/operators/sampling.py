@@ -198,7 +198,8 @@ class WeightedPopulation:
         capped = -1
         while True:
             is_capped = f"{literal(factor)} * {self.weight} >= 1"
-            count, rest = self.rows.selectExpr(f"count_if({is_capped})", f"sum(IF({is_capped}, 0D, {self.weight}))").first()
+            uncapped = f"IF({is_capped}, 0D, greatest({self.weight}, 0))"
+            count, rest = self.rows.selectExpr(f"count_if({is_capped})", f"sum({uncapped})").first()
             if count <= capped:
                 return factor
             capped, factor = count, max(factor, (sample_size - count) / rest)

@@ -52,7 +52,7 @@ FROM matrix JOIN chosen a ON a.name = column_a JOIN chosen b ON b.name = column_
 
 
 def _scaled(name: str, fitted_on: str) -> str:
-    mean, deviation = (f"{figure}(IF({fitted_on}, {name}, NULL)) OVER ()" for figure in ("avg", "stddev_pop"))
+    mean, deviation = (f"{figure}(IF({fitted_on}, {name}, NULL)) OVER ()" for figure in ("favg", "stddev_pop"))
     return f"IF(isfinite({name}), ({name} - {mean}) / IF({deviation} < 1e-12, 1, {deviation}), NULL) AS {name}"
 
 

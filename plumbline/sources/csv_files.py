@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import csv
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.session import in_parallel
 from plumbline.sources.tables import SCHEMAS, ddl
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_OPTIONS = {
+    "header": True,
+    "enforceSchema": False,
+    "escape": '"',
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "recursiveFileLookup": True,
+}
 
 
 class MissingColumnsError(ValueError):
@@ -41,10 +48,7 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}.")
     schema = ", ".join(ddl({heading: columns.get(name, "string")}) for heading, name in zip(headings, names))
-    reader = spark.read.schema(schema).options(
-        **_DIALECT, multiLine=True, lineSep=line_end, enforceSchema=False, mode="FAILFAST", recursiveFileLookup=True
-    )
-    return reader.csv(path).toDF(*names).selectExpr(*columns)
+    return spark.read.schema(schema).options(**_OPTIONS, lineSep=line_end).csv(path).toDF(*names).selectExpr(*columns)
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -57,11 +61,6 @@ def read_exports(spark: SparkSession, folder: str, *names: str) -> dict[str, Dat
     return in_parallel(spark, {name: partial(read_export, spark, folder, name) for name in names})
 
 
-def write_csv(rows: DataFrame, path: str, line_end: str = "\n", partition_by: Sequence[str] = ()) -> None:
-    """Write ``rows`` to the new folder ``path`` so that :func:`read_csv` gets them back."""
-    rows.write.options(**_DIALECT, lineSep=line_end, quoteAll=True).partitionBy(*partition_by).csv(path)
-
-
 def _layout(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The headings and the line ending, from the first line of one file."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
