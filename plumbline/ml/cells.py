@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from plumbline.ml.splits import SplitTree
 from plumbline.operators.grouping import aggregate
-from plumbline.session import small_frame
+from plumbline.session import shuffle_partitions, small_frame
 
 
 def point_of(features: Sequence[str]) -> str:
@@ -54,12 +55,20 @@ def meet_in_cells(
     """Call ``work`` with the visitors of each ``cell`` and all of that cell's residents.
 
     A cell has a bounded number of residents but may attract any number of visitors. Beyond ``lane_rows``
-    they are dealt into lanes by ``spread_by``, and each lane gets its own copy of the residents. The list
-    of crowded cells is at most as long as the tree has leaves.
+    they are dealt into lanes by ``spread_by``, and each lane gets its own copy of the residents. The lanes,
+    of which one entry per cell is broadcast, are numbered so that tasks take them in turn.
     """
-    needed = aggregate(visitors, ["cell"], f"int(ceil(count(*) / {lane_rows})) AS lanes").collect()
-    lanes = F.broadcast(small_frame(visitors.sparkSession, needed, "cell bigint, lanes int"))
-    dealt = visitors.join(lanes, "cell").selectExpr(*visitors.columns, f"int(pmod(xxhash64({spread_by}), lanes)) AS lane")
-    copied = residents.join(lanes, "cell").selectExpr(*residents.columns, "explode(sequence(0, lanes - 1)) AS lane")
-    meetings = dealt.groupBy("cell", "lane").cogroup(copied.groupBy("cell", "lane"))
-    return meetings.applyInArrow(lambda guests, hosts: work(guests.drop_columns("lane"), hosts), schema)
+    spark = visitors.sparkSession
+    needed = sorted(aggregate(visitors, ["cell"], f"int(ceil(count(*) / {lane_rows}))").collect())
+    *firsts, total = accumulate((count for _, count in needed), initial=0)
+    numbered = [(*cell, first) for cell, first in zip(needed, firsts)]
+    lanes = F.broadcast(small_frame(spark, numbered, "cell bigint, lanes int, first_lane int"))
+    tasks = min(max(total, 1), 4 * shuffle_partitions(spark))
+
+    def by_lane(rows: DataFrame, lane: str) -> GroupedData:
+        placed = rows.join(lanes, "cell").selectExpr(*rows.columns, f"{lane} AS lane")
+        return placed.repartitionById(tasks, "lane").groupBy("lane")
+
+    dealt = by_lane(visitors, f"first_lane + pmod(hash({spread_by}, 'lane'), lanes)")
+    copied = by_lane(residents, "explode(sequence(first_lane, first_lane + lanes - 1))")
+    return dealt.cogroup(copied).applyInArrow(lambda guests, hosts: work(guests.drop_columns("lane"), hosts), schema)

@@ -30,8 +30,9 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
 
 
 def _one_per_key(rows: DataFrame, key: Sequence[str], pick: str, order: str) -> DataFrame:
+    """Spark sorts to aggregate whole rows; a hash in front makes that fast for keys that begin alike."""
     others = ", ".join(name for name in rows.columns if name not in key)
-    picked = aggregate(rows, key, f"{pick}(struct({others}), {order}) AS _row")
+    picked = aggregate(rows, [f"xxhash64({', '.join(key)})", *key], f"{pick}(struct({others}), {order}) AS _row")
     return picked.selectExpr(*(name if name in key else f"_row.{name}" for name in rows.columns))
 
 

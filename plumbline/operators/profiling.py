@@ -22,45 +22,75 @@ from plumbline.session import small_frame
 
 QUARTILES = (0.25, 0.5, 0.75)
 CELLS_PER_BRACKET = 4096
-SKETCH_ACCURACY = 4000
+SKETCH_SIZE = 6000
 
 _CELL_FIGURES = ("count(*) AS size", "min(value) AS low", "max(value) AS high")
+_MOMENTS = ("avg(value) AS mean", "var_pop(value) AS variance")
 
 
 def column_values(rows: DataFrame, measures: Iterable[str], *kept: str) -> DataFrame:
     """One row per input row and measure: the ``kept`` expressions, ``column_no`` and a finite or null ``value``."""
     listed = ", ".join(f"double({measure})" for measure in measures)
-    pairs = rows.selectExpr(*kept, f"posexplode(array({listed})) AS (column_no, value)")
+    packed = rows.selectExpr(*kept, f"array({listed}) AS _values")
+    pairs = packed.selectExpr(*packed.columns[:-1], "posexplode(_values) AS (column_no, value)")
     return pairs.selectExpr(*pairs.columns[:-1], f"{finite('value')} AS value")
 
 
-def _by_segment(rows: DataFrame, columns: Sequence[str], segments: Mapping[str, str], *figures: str) -> DataFrame:
-    """Aggregate ``value`` for every column in every segment, even an empty one. Segments may overlap."""
-    memberships = ", ".join(f"IF({condition}, {number}, NULL)" for number, condition in enumerate(segments.values()))
-    members = rows.selectExpr(*columns, f"explode(array({memberships})) AS segment_no").where("segment_no IS NOT NULL")
-    every_group = rows.sparkSession.range(len(segments), numPartitions=1).selectExpr(
-        "int(id) AS segment_no", f"explode(sequence(0, {len(columns) - 1})) AS column_no"
+def _segment_parts(
+    rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[int], *figures: str
+) -> DataFrame:
+    """The ``figures`` of each column in each class, once for the class's ``segment`` and once for 'all'.
+
+    Every value is thus aggregated only once. An empty part stands for every segment and column as well.
+    """
+    own_segment = f"array_position({array_of(classes)}, {label}) AS class_no"
+    values = column_values(rows, columns, own_segment).where("value IS NOT NULL")
+    parts = aggregate(values, ["class_no", "column_no"], "count(*) AS size", *figures).selectExpr(
+        "*", "explode(array_distinct(array(0, coalesce(class_no, 0)))) AS segment_no"
     )
-    values = union_all([column_values(members, columns, "segment_no"), every_group])
-    summary = aggregate(values, ["segment_no", "column_no"], "count(value) AS value_count", *figures)
-    return summary.selectExpr(
-        f"{array_of(segments)}[segment_no] AS segment",
+    empty_parts = rows.sparkSession.range(len(classes) + 1, numPartitions=1).selectExpr(
+        "id AS segment_no", f"explode(sequence(0, {len(columns) - 1})) AS column_no", "0L AS size"
+    )
+    return union_all([parts, empty_parts]).selectExpr(
+        f"{array_of(['all', *map(str, classes)])}[segment_no] AS segment",
         f"{array_of(columns)}[column_no] AS column_name",
-        *summary.columns[2:],
+        "*",
     )
 
 
-def segment_moments(rows: DataFrame, columns: Sequence[str], segments: Mapping[str, str]) -> DataFrame:
-    """Count, mean and sample deviation of each column in each segment, given as name and condition."""
-    return _by_segment(rows, columns, segments, "avg(value) AS mean", "stddev_samp(value) AS sd")
+def class_moments(rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[int]) -> DataFrame:
+    """Count, mean and sample deviation of each column over all rows and within each of the ``classes``."""
+    parts = _segment_parts(rows, columns, label, classes, *_MOMENTS)
+    group = "OVER (PARTITION BY segment, column_name)"
+    centered = parts.selectExpr("*", f"try_divide(sum(size * mean) {group}, sum(size) {group}) AS center")
+    return aggregate(
+        centered,
+        ["segment", "column_name"],
+        "sum(size) AS value_count",
+        "max(center) AS mean",
+        "sqrt(try_divide(sum(size * (variance + (mean - center) * (mean - center))), sum(size) - 1)) AS sd",
+    )
+
 
+def approximate_quartiles(rows: DataFrame, columns: Sequence[str], label: str, classes: Sequence[int]) -> DataFrame:
+    """Exact extremes and sketched quartiles over all rows and within each of the ``classes``, in one pass.
 
-def approximate_quartiles(rows: DataFrame, columns: Sequence[str], segments: Mapping[str, str]) -> DataFrame:
-    """Exact extremes and sketched quartiles in a single pass; ranks are off by about ``1 / SKETCH_ACCURACY``."""
-    sketch = f"percentile_approx(value, {array_of(QUARTILES)}, {SKETCH_ACCURACY}) AS quartiles"
-    summary = _by_segment(rows, columns, segments, "min(value) AS min_value", sketch, "max(value) AS max_value")
-    quartiles = ("quartiles[0] AS q1", "quartiles[1] AS median", "quartiles[2] AS q3")
-    return summary.selectExpr("segment", "column_name", "value_count", "min_value", *quartiles, "max_value")
+    The KLL sketches put a quartile within about 0.0005 of its rank. They are randomized, so reruns may differ.
+    """
+    sketch = f"kll_sketch_agg_double(value, {SKETCH_SIZE}) AS sketch"
+    merged = aggregate(
+        _segment_parts(rows, columns, label, classes, "min(value) AS low", "max(value) AS high", sketch),
+        ["segment", "column_name"],
+        "sum(size) AS value_count",
+        "min(low) AS min_value",
+        f"kll_merge_agg_double(sketch, {SKETCH_SIZE}) AS sketch",
+        "max(high) AS max_value",
+    )
+    quartiles = (
+        f"IF(value_count = 0, NULL, kll_sketch_get_quantile_double(sketch, {literal(fraction)})) AS {name}"
+        for name, fraction in zip(("q1", "median", "q3"), QUARTILES)
+    )
+    return merged.selectExpr("segment", "column_name", "value_count", "min_value", *quartiles, "max_value")
 
 
 def histogram(rows: DataFrame, value: str, low: float, width: float, bins: int) -> DataFrame:
@@ -95,8 +125,7 @@ def describe(rows: DataFrame, measures: Mapping[str, str]) -> DataFrame:
     times finer, until a cell holds a single value: two passes for a million rows, four for a trillion.
     """
     values = column_values(rows, measures.values())
-    moments = ("avg(value) AS mean", "var_pop(value) AS variance")
-    grid = _collect(aggregate(values, ["column_no", magnitude_cell("value")], *_CELL_FIGURES, *moments))
+    grid = _collect(aggregate(values, ["column_no", magnitude_cell("value")], *_CELL_FIGURES, *_MOMENTS))
     total = int(grid["size"].sum()) // len(measures)
     cells = dict(iter(grid.dropna(subset="low").groupby("column_no")))
     places = {

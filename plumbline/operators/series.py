@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from plumbline.functions.literals import literal
 from plumbline.operators.grouping import aggregate
+from plumbline.session import shuffle_partitions
 
 BLOCK_DAYS = 56
 LOOK_BACK = 7
@@ -54,15 +55,21 @@ def pack_days(rows: DataFrame, series: str, day: str, is_up: str, origin: date,
     return aggregate(days, [series, "block_start"], *BLOCK_BITS, *figures)
 
 
-def _spelled_out(blocks: DataFrame) -> DataFrame:
+def spread(blocks: DataFrame, *key: str) -> DataFrame:
+    """Partition by ``key`` into a fixed number of tasks; by their few bytes, Spark would give blocks too few."""
+    return blocks.repartition(shuffle_partitions(blocks.sparkSession), *key)
+
+
+def _spelled_out(blocks: DataFrame, series: str) -> DataFrame:
     label = "CASE WHEN getbit(up_bits, day) = 1 THEN '+' WHEN getbit(day_bits, day) = 1 THEN '-' END"
-    return blocks.selectExpr("*", f"array_join(transform(sequence(0, {BLOCK_DAYS - 1}), day -> {label}), '') AS labels")
+    labels = f"array_join(transform(sequence(0, {BLOCK_DAYS - 1}), day -> {label}), '')"
+    return spread(blocks, series).selectExpr("*", f"{labels} AS labels")
 
 
 def label_history(blocks: DataFrame, series: str) -> DataFrame:
     """One row per series: its ``labels`` in date order as one string, and its ``last_date``."""
     return aggregate(
-        _spelled_out(blocks),
+        _spelled_out(blocks, series),
         [series],
         "array_join(sort_array(collect_list(struct(block_start, labels))).labels, '') AS labels",
         "max(date_add(block_start, length(bin(day_bits)) - 1)) AS last_date",
@@ -74,7 +81,7 @@ def with_lead_in(blocks: DataFrame, series: str) -> DataFrame:
     in_time = f"PARTITION BY {series} ORDER BY block_start"
     recent = f"{in_time} ROWS BETWEEN {LOOK_BACK} PRECEDING AND 1 PRECEDING"
     tails = f"collect_list(right(labels, {LOOK_BACK})) OVER ({recent})"
-    return _spelled_out(blocks).selectExpr(
+    return _spelled_out(blocks, series).selectExpr(
         "*",
         f"right(array_join({tails}, ''), {LOOK_BACK}) AS lead_in",
         f"lag(block_start) OVER ({in_time}) AS previous_start",

@@ -17,9 +17,9 @@ from plumbline.ml.metrics import confusion_counts, rates
 from plumbline.ml.naive_bayes import NaiveBayes
 from plumbline.ml.neighbors import majority, nearest_neighbors, votes
 from plumbline.ml.scaling import Scaler
+from plumbline.operators import profiling
 from plumbline.operators.correlation import correlation_matrix, top_correlated
 from plumbline.operators.grouping import aggregate, union_all, value_shares
-from plumbline.operators.profiling import approximate_quartiles, describe, segment_moments
 from plumbline.operators.sampling import stratified_split
 from plumbline.session import small_frame
 from plumbline.sources.store import Draft, Release
@@ -43,23 +43,22 @@ APPROXIMATE_REACH = 0.5
 HAS_FEATURES = "(" + " AND ".join(map(is_finite, FEATURES)) + ")"
 IS_USABLE = f"({HAS_FEATURES} AND {is_one_of(LABEL, CLASS_LABELS)})"
 
-_SEGMENTS = {"all": "TRUE", **{str(value): f"{LABEL} = {value}" for value in CLASS_LABELS}}
 _PREDICTED_CLASS = "int(fraud_probability > 0.5) AS predicted_class"
 
 
 def column_profile(transactions: DataFrame) -> DataFrame:
     """Missing values, moments and exact quartiles of every measured column and of the label."""
-    return describe(transactions, {name: name for name in (*MEASURES, LABEL)})
+    return profiling.describe(transactions, {name: name for name in (*MEASURES, LABEL)})
 
 
 def class_quartiles(transactions: DataFrame) -> DataFrame:
     """Approximate quartiles of every measure, over all transactions and per class."""
-    return approximate_quartiles(transactions, MEASURES, _SEGMENTS)
+    return profiling.approximate_quartiles(transactions, MEASURES, LABEL, list(CLASS_LABELS))
 
 
 def class_moments(transactions: DataFrame) -> DataFrame:
     """Mean and deviation of every measure, over all transactions and per class."""
-    return segment_moments(transactions, MEASURES, _SEGMENTS)
+    return profiling.class_moments(transactions, MEASURES, LABEL, list(CLASS_LABELS))
 
 
 def class_shares(transactions: DataFrame) -> DataFrame:

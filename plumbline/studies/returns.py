@@ -173,7 +173,7 @@ def _per_context(size: int, expression: str) -> str:
 
 def _spread(blocks: DataFrame) -> DataFrame:
     """Deal the packed blocks out again, so that no task has to unpack a whole ticker."""
-    return blocks.repartition("ticker", "block_start")
+    return series.spread(blocks, "ticker", "block_start")
 
 
 def next_day_signals(blocks: DataFrame) -> DataFrame:

@@ -39,12 +39,14 @@ class DatedExport:
         return raw.where(f"{self.day} >= {literal(cutoff)}")
 
     def stage(self, raw: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
-        """The rows dated from ``cutoff`` on, with typed dates. Another unreadable date becomes null."""
-        typed = (
-            f"{self.parse(name) if name in self.dates else name} AS {self.renamed.get(name, name)}"
-            for name in raw.columns
-        )
-        return self.recent(raw, cutoff).selectExpr(*typed)
+        """The rows dated from ``cutoff`` on, with typed dates. Another unreadable date becomes null.
+
+        The deciding date comes out of a one-element explode, so it is parsed once per row. As a plain column,
+        Spark would copy the parsing into every filter that mentions it.
+        """
+        dated = raw.selectExpr("*", f"explode(array({self.day})) AS _day").where(f"_day >= {literal(cutoff)}")
+        typed = {self.deciding_date: "_day", **{name: self.parse(name) for name in self.other_dates}}
+        return dated.selectExpr(*(f"{typed.get(name, name)} AS {self.renamed.get(name, name)}" for name in raw.columns))
 
     def quarantine(self, raw: DataFrame) -> DataFrame:
         """The undated rows, unchanged, with the ``reason`` 'missing_date' or 'bad_date'."""

@@ -110,7 +110,8 @@ def points(table):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("max_cells", [100, 3])
 def test_neighbors_stay_exact_with_ties_hot_spots_and_outliers(points, monkeypatch, max_cells):
-    for name, value in {"MIN_CELL_ROWS": 1, "MAX_CELL_ROWS": 80, "MAX_CELLS": max_cells, "_DISTANCES_AT_ONCE": 500}.items():
+    sizes = {"MAX_CELL_ROWS": 80, "_SMALLEST_LEAF": 1, "_QUERIES_PER_PASS": 50, "_QUERIES_PER_BLOCK": 20}
+    for name, value in {**sizes, "MAX_CELLS": max_cells}.items():
         monkeypatch.setattr(neighbors, name, value)
     rng = np.random.default_rng(3)
     known = np.vstack([rng.integers(-4, 5, (700, 3)), np.zeros((400, 3)), rng.standard_cauchy((200, 3))])
