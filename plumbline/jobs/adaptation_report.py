@@ -13,6 +13,8 @@ from plumbline.sources.store import TableStore
 from plumbline.studies import films as charts
 from plumbline.studies.film_samples import SEED, ScoreSamples, sample_histograms
 
+_ERA_CAPTION = f"{dollars('mean_gross')} AS caption"
+
 
 def report_adaptations(spark: SparkSession, input_folder: str, output_folder: str, seed: int = SEED) -> DataFrame:
     """Publish one table per chart in place of the last report's. Returns the headline findings."""
@@ -26,7 +28,7 @@ def report_adaptations(spark: SparkSession, input_folder: str, output_folder: st
             "gross_bubbles": lambda: charts.gross_bubbles(films),
             "publisher_counts": lambda: charts.publisher_counts(films, games),
             "units_by_adaptation": lambda: charts.units_by_adaptation(games),
-            "era_summary": lambda: charts.era_gross_summary(films).selectExpr("*", f"{dollars('mean_gross')} AS caption"),
+            "era_summary": lambda: charts.era_gross_summary(films).selectExpr("*", _ERA_CAPTION),
             "score_gross_points": lambda: charts.score_gross_points(films),
             "score_histogram": lambda: charts.score_histogram(films),
             "replicate_means": samples.replicate_means,

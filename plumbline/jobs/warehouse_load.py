@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
@@ -36,11 +37,16 @@ KEYS = {
     "applicant_dimension": Keys("applicant_id", dimensions.APPLICANT_KEY),
     "contractor_dimension": Keys("contractor_id", dimensions.CONTRACTOR_KEY),
     "location_dimension": Keys("location_id", dimensions.LOCATION_KEY),
-    "permit_fact": Keys("permit_id", ("permit_number",), {**_PLACE_AND_APPLICANT, "contractor_id": "contractor_dimension"}),
+    "permit_fact": Keys(
+        "permit_id", ("permit_number",), {**_PLACE_AND_APPLICANT, "contractor_id": "contractor_dimension"}
+    ),
     "planning_fact": Keys("plan_app_id", ("application_number",), _PLACE_AND_APPLICANT),
     "permit_date_bridge": Keys(foreign={"permit_id": "permit_fact", **_dates("processed_date_id", "issue_date_id")}),
     "planning_date_bridge": Keys(
-        foreign={"plan_app_id": "planning_fact", **_dates("application_date_id", "approval_date_id", "last_action_date_id")}
+        foreign={
+            "plan_app_id": "planning_fact",
+            **_dates("application_date_id", "approval_date_id", "last_action_date_id"),
+        }
     ),
     "permits_by_date": Keys("date_id", foreign=_dates("date_id")),
     "permits_by_location": Keys("location_id", foreign={"location_id": "location_dimension"}),
@@ -51,6 +57,15 @@ KEYS = {
 _REFRESHED = ("applicant_dimension", "contractor_dimension", "location_dimension", "permit_fact", "planning_fact")
 
 
+class TableFigures(NamedTuple):
+    """What the audit reads back from one table. A row is unlinked if any of its foreign ids is null."""
+
+    row_count: int
+    unlinked_rows: int
+    orphan_rows: int
+    duplicate_ids: int
+
+
 class KeyBreachError(RuntimeError):
     """A load broke a primary, unique or foreign key and was not published."""
 
@@ -58,7 +73,8 @@ class KeyBreachError(RuntimeError):
 def build_warehouse(spark: SparkSession, staging_folder: str, warehouse_folder: str, load_date: date) -> DataFrame:
     """Build all twelve tables from empty, check their keys, and publish them in place of earlier ones.
 
-    Returns, per written table, its rows, the rows that lack a link, and the key breaches, which are 0.
+    Monthly rows with an unreadable month go to ``housing_rejects`` and ``workforce_rejects``.
+    Returns the :class:`TableFigures` of the twelve.
     """
     staging = TableStore(spark, staging_folder).latest()
     warehouse = TableStore(spark, warehouse_folder).draft(from_empty=True)
@@ -74,7 +90,7 @@ def build_warehouse(spark: SparkSession, staging_folder: str, warehouse_folder:
         _rebuild_calendar(warehouse, permits, plans, calendar)
         for name in ("housing", "workforce"):
             months = staging.read(f"{name}_staging")
-            report_unreadable_months(months, name)
+            report_unreadable_months(warehouse, name, months)
             warehouse.replace(f"{name}_snapshot", facts.month_snapshot(months, calendar))
 
     in_parallel(spark, {"star": star, "calendar": calendar_tables})
@@ -139,7 +155,7 @@ def _merge_dimensions(warehouse: Draft, permits: DataFrame, plans: DataFrame, lo
 
 
 def _rebuild_facts(warehouse: Draft, permits: DataFrame, plans: DataFrame) -> None:
-    links = StoredLinks(*(warehouse.read(f"{name}_dimension") for name in ("location", "applicant", "contractor")))
+    links = StoredLinks(warehouse)
     warehouse.replace_all(
         {
             "permit_fact": lambda: facts.permit_fact(permits, links),
@@ -166,8 +182,8 @@ def _rebuild_calendar(warehouse: Draft, permits: DataFrame, plans: DataFrame, ca
     warehouse.replace("permits_by_date", facts.daily_counts(permits, plans, calendar, spine=days))
 
 
-def audit(warehouse: Release) -> tuple[dict[str, tuple[int, int, int, int]], list[Row]]:
-    """Per stored table its rows, unlinked rows, orphan rows and duplicate ids; and every broken key."""
+def audit(warehouse: Release) -> tuple[dict[str, TableFigures], list[Row]]:
+    """The figures of each stored table, and every broken key."""
     tables = {name: warehouse.read(name) for name in KEYS if name in warehouse}
 
     def sizes() -> list[Row]:
@@ -186,11 +202,14 @@ def audit(warehouse: Release) -> tuple[dict[str, tuple[int, int, int, int]], lis
     def breaches(name: str, rule: str) -> int:
         return sum(row.breaches for row in found["keys"] if (row.table_name, row.rule) == (name, rule))
 
-    figures = {name: (*counts.get(name, (0, 0)), breaches(name, "orphan"), breaches(name, "duplicate_id")) for name in tables}
+    figures = {
+        name: TableFigures(*counts.get(name, (0, 0)), breaches(name, "orphan"), breaches(name, "duplicate_id"))
+        for name in tables
+    }
     return figures, found["keys"]
 
 
-def _publish_checked(warehouse: Draft, load: Load) -> dict[str, tuple[int, int, int, int]]:
+def _publish_checked(warehouse: Draft, load: Load) -> dict[str, TableFigures]:
     figures, broken = audit(warehouse)
     if broken:
         listed = "; ".join(f"{row.table_name} ({row.columns}): {row.breaches} x {row.rule}" for row in broken)
@@ -199,6 +218,6 @@ def _publish_checked(warehouse: Draft, load: Load) -> dict[str, tuple[int, int,
         load_date=load.day.isoformat(),
         load_no=load.number,
         previous_row_counts=warehouse.notes.get("row_counts", {}),
-        row_counts={name: counts[0] for name, counts in figures.items()},
+        row_counts={name: counts.row_count for name, counts in figures.items()},
     )
     return figures

@@ -34,7 +34,10 @@ def as_lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
 
 
 def with_cell(rows: DataFrame, tree: SplitTree) -> DataFrame:
-    """Add the leaf of ``tree`` that holds each row's ``point`` as ``cell``."""
+    """Add the leaf of ``tree`` that holds each row's ``point`` as ``cell``.
+
+    The lookup is marked nondeterministic only to keep Spark from repeating it in the null check of a join.
+    """
     if len(tree.feature) == 1:
         return rows.selectExpr("*", "0L AS cell")
 

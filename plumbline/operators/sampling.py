@@ -227,7 +227,8 @@ class WeightedPopulation:
                 f" {literal(float(start))} AS start_point, _chance{n} AS probability,"
                 f" floor({reached}) > floor({reached} - CAST(_chance{n} AS {EXACT_TYPE})) AS _drawn)"
             )
-        return summed.selectExpr(*self.rows.columns, f"inline(array({', '.join(draws)}))").where("_drawn").drop("_drawn")
+        candidates = summed.selectExpr(*self.rows.columns, f"inline(array({', '.join(draws)}))")
+        return candidates.where("_drawn").drop("_drawn")
 
 
 def _start_point(seed: str, total: Decimal) -> Decimal:

@@ -59,7 +59,8 @@ def _scaled(name: str, fitted_on: str) -> str:
 _MEASURES = (*(f"v{number}" for number in range(1, 29)), "amount")
 
 STANDARDIZED_FEATURES = f"""
-SELECT txn_id, {", ".join(_scaled(name, f"isfinite({name})") for name in _MEASURES)}, fraud_class FROM card_transactions"""
+SELECT txn_id, {", ".join(_scaled(name, f"isfinite({name})") for name in _MEASURES)}, fraud_class
+FROM card_transactions"""
 
 STRATIFIED_SPLIT = f"WITH {_SPLIT} SELECT txn_id, fraud_class, split FROM usable"
 

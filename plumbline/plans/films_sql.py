@@ -5,7 +5,8 @@ SELECT line_no, title, distributor, rel_date, world_gross, world_gross * 3e-7 AS
 FROM game_films WHERE rel_date IS NOT NULL AND isfinite(world_gross)"""
 
 FILM_SCORE_POINTS = """
-SELECT line_no, title, critic_score, world_gross FROM game_films WHERE isfinite(critic_score) AND isfinite(world_gross)"""
+SELECT line_no, title, critic_score, world_gross
+FROM game_films WHERE isfinite(critic_score) AND isfinite(world_gross)"""
 
 PUBLISHER_TITLE_COUNTS = """
 SELECT game_publisher, coalesce(films, 0) AS film_count, coalesce(games, 0) AS game_count
@@ -59,13 +60,15 @@ FROM (SELECT n::INT AS month_no, monthname(make_date(2000, n, 1)) AS month_name
 UPCOMING_BY_DISTRIBUTOR = """
 SELECT distributor, count(*) FILTER (adaptation_format = 'Film') AS film_count,
     count(*) FILTER (adaptation_format = 'TV Series') AS series_count,
-    count(*) FILTER (coalesce(adaptation_format, '') NOT IN ('Film', 'TV Series')) AS other_count, count(*) AS total_count
+    count(*) FILTER (coalesce(adaptation_format, '') NOT IN ('Film', 'TV Series')) AS other_count,
+    count(*) AS total_count
 FROM upcoming_adaptations WHERE distributor IS NOT NULL GROUP BY 1"""
 
 INCLUSION_PROBABILITIES = """
 WITH members AS (
     SELECT *, IF(design = 'fixed', 20, 20 * count(*) OVER (PARTITION BY design) // 42) AS n
-    FROM (SELECT unnest(['fixed', 'scaled']) AS design, line_no, critic_score FROM game_films WHERE isfinite(critic_score))),
+    FROM (SELECT unnest(['fixed', 'scaled']) AS design, line_no, critic_score FROM game_films)
+    WHERE isfinite(critic_score)),
 factors AS (
     SELECT design, arg_max(factor, critic_score) AS factor FROM (
         SELECT design, critic_score, (n + 1 - rank() OVER (PARTITION BY design ORDER BY critic_score DESC))

@@ -25,7 +25,8 @@ ONLY_LOAD = Load(REPORT_DATE)
 FIRST_LOAD, SECOND_LOAD = Load(date(2023, 4, 10), 1), Load(REPORT_DATE, 2)
 
 _APPLICANT_COLUMNS = (
-    "applicant_id", "source", "line_no", *APPLICANT_KEY, "applicant_type", "curr_plan_permits", "is_active", "valid_from",
+    "applicant_id", "source", "line_no", *APPLICANT_KEY, "applicant_type", "curr_plan_permits", "is_active",
+    "valid_from",
 )
 
 
@@ -203,25 +204,31 @@ def permits_by_location(spark: SparkSession, folder: str) -> DataFrame:
     return facts.with_location_counts(places, counts.withColumnRenamed("location_line_no", "line_no"), "line_no")
 
 
+def _reported_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    months, rejects = read_table(spark, folder, f"{name}_months"), _scratch_tables(spark, "rejects")
+    quality.report_unreadable_months(rejects, name, months)
+    rejects.publish()
+    return facts.month_snapshot(months)
+
+
 def housing_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly housing figures keyed to the calendar. Unreadable month names are reported in the log."""
-    quality.report_unreadable_months(read_table(spark, folder, "housing_months"), "housing")
-    return _snapshot(spark, folder, "housing")
+    """The monthly housing figures keyed to the calendar; rows with an unreadable month are reported."""
+    return _reported_snapshot(spark, folder, "housing")
 
 
 def workforce_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """The monthly workforce figures keyed to the calendar. Unreadable month names are reported in the log."""
-    quality.report_unreadable_months(read_table(spark, folder, "workforce_months"), "workforce")
-    return _snapshot(spark, folder, "workforce")
+    """The monthly workforce figures keyed to the calendar; rows with an unreadable month are reported."""
+    return _reported_snapshot(spark, folder, "workforce")
 
 
 def applicant_rename_propagation(spark: SparkSession, folder: str) -> DataFrame:
     """Every permit's applicant before and after the name edits have reached the stored dimension and fact."""
     tables = _scratch_tables(spark, "renames")
-    renames.store_permit_applicants(tables, _permits(spark, folder))
+    renames.store_permit_applicants(tables, _permits(spark, folder), ONLY_LOAD)
     renames.apply_renames(tables, read_table(spark, folder, "applicant_renames"))
     renamed = "old_name IS DISTINCT FROM applicant_name AS renamed"
-    return tables.publish().read("permit_fact").selectExpr("line_no", "permit_number", "old_name", "applicant_name", renamed)
+    fact = tables.publish().read("permit_fact")
+    return fact.selectExpr("line_no", "permit_number", "old_name", "applicant_name", renamed)
 
 
 def _neighborhood_rank(permits: DataFrame, review_types: tuple[str, ...]) -> DataFrame:
@@ -260,7 +267,8 @@ def workforce_vs_development(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_planning_applicants(spark: SparkSession, folder: str) -> DataFrame:
     """The ten applicant entries with the most planning applications."""
-    return questions.top_planning_applicants(dimensions.applicant_entries(_permits(spark, folder), _plans(spark, folder)))
+    applicants = dimensions.applicant_entries(_permits(spark, folder), _plans(spark, folder))
+    return questions.top_planning_applicants(applicants)
 
 
 def days_to_issue_listing(spark: SparkSession, folder: str) -> DataFrame:

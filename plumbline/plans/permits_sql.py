@@ -114,10 +114,12 @@ WITH cells AS (
         value FOR column_name IN (COLUMNS(* EXCLUDE (line_no, file_date, square_footage, estimated_cost))))
     UNION ALL
     SELECT 'planning', line_no, column_name, value
-    FROM planning_applications UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (line_no, file_date)))))
+    FROM planning_applications UNPIVOT INCLUDE NULLS (
+        value FOR column_name IN (COLUMNS(* EXCLUDE (line_no, file_date)))))
 SELECT source, line_no, column_name, CASE
     WHEN value IS NULL THEN IF(column_name IN ('processed_date', 'application_date'), 'missing_date', NULL)
-    WHEN column_name LIKE '%_date' AND IF(source = 'permit', {us_day("value")}, {iso_day("value")}) IS NULL THEN 'bad_date'
+    WHEN column_name LIKE '%_date'
+        AND IF(source = 'permit', {us_day("value")}, {iso_day("value")}) IS NULL THEN 'bad_date'
     WHEN source = 'permit' AND column_name = 'commissioner_district'
         AND NOT regexp_full_match(value, ' *[0-9]{{0,9}} *') THEN 'bad_integer'
     WHEN length(value) > CASE
@@ -147,7 +149,9 @@ DUPLICATE_KEY_REPORT = WITH_STAGING + " UNION ALL ".join(
         _duplicates("permit", "permit_applications", "permits", "permit_number"),
         _duplicates("application", "planning_applications", "plans", "application_number"),
         _duplicates("location", "permit_applications", "permits", "parcel_number", "permit_address"),
-        _duplicates("applicant", "permit_applications", "permits", "property_owner_name", "permit_address", "parcel_number"),
+        _duplicates(
+            "applicant", "permit_applications", "permits", "property_owner_name", "permit_address", "parcel_number"
+        ),
     ]
 )
 
@@ -169,7 +173,8 @@ WHERE missing_value IS NOT NULL GROUP BY ALL"""
 AMBIGUOUS_DIMENSION_MATCHES = f"""{WITH_STAGING}
 , locations AS ({_locations("permits")}), applicants AS ({_applicants("permits", "plans")})
 , contractors AS ({_open_contractors("permits")})
-SELECT *, greatest(location_matches, 1) * greatest(applicant_matches, 1) * greatest(contractor_matches, 1) AS joined_rows
+SELECT *,
+    greatest(location_matches, 1) * greatest(applicant_matches, 1) * greatest(contractor_matches, 1) AS joined_rows
 FROM (
     SELECT line_no, permit_number,
         (SELECT count(*) FROM locations WHERE address = p.permit_address) AS location_matches,
@@ -244,7 +249,8 @@ SELECT row_number() OVER (ORDER BY line_no) AS location_id, * FROM ({_locations(
 LOCATION_DIMENSION_APPEND = f"""{WITH_STAGING}
 , known AS ({_locations("early_permits")}), later AS ({_locations("late_permits")})
 SELECT row_number() OVER (ORDER BY load_no, line_no) AS location_id, * FROM (
-    SELECT 1 AS load_no, * FROM known UNION ALL SELECT 2, * FROM later ANTI JOIN known USING (parcel_number, address))"""
+    SELECT 1 AS load_no, * FROM known
+    UNION ALL SELECT 2, * FROM later ANTI JOIN known USING (parcel_number, address))"""
 
 PERMIT_FACT = f"""{WITH_STAGING}
 SELECT permit_id, p.permit_number, p.application_type, p.plan_review_type, p.project_name, p.neighborhood,
@@ -254,7 +260,8 @@ SELECT permit_id, p.permit_number, p.application_type, p.plan_review_type, p.pro
 FROM first_permits p
 LEFT JOIN first_addresses a ON a.permit_address = p.permit_address
 LEFT JOIN first_owners o ON owner_key = upper(trim(p.property_owner_name, ' '))
-LEFT JOIN (SELECT contractor_name, min(line_no) AS line_no FROM permits WHERE application_status <> 'Closed' GROUP BY 1) c
+LEFT JOIN (
+    SELECT contractor_name, min(line_no) AS line_no FROM permits WHERE application_status <> 'Closed' GROUP BY 1) c
     ON c.contractor_name = p.contractor_name"""
 
 PLANNING_FACT = f"""{WITH_STAGING}
@@ -321,8 +328,10 @@ SELECT * EXCLUDE (change_id), old_name IS DISTINCT FROM applicant_name AS rename
 
 def _neighborhood_rank(review_types: str) -> str:
     return f"""{WITH_STAGING}
-    SELECT a.neighborhood, count(*) AS total_applications, (rank() OVER (ORDER BY count(*) DESC))::INT AS neighborhood_rank
-    FROM permits p JOIN first_permits f USING (permit_number) JOIN first_addresses a ON a.permit_address = f.permit_address
+    SELECT a.neighborhood, count(*) AS total_applications,
+        (rank() OVER (ORDER BY count(*) DESC))::INT AS neighborhood_rank
+    FROM permits p JOIN first_permits f USING (permit_number)
+    JOIN first_addresses a ON a.permit_address = f.permit_address
     WHERE year(p.processed_date) = 2023 AND f.plan_review_type IN ({review_types})
     GROUP BY a.neighborhood"""
 
@@ -389,7 +398,8 @@ CUMULATIVE_NEIGHBORHOOD_ACTIVITY = f"""{WITH_STAGING}
     FROM (SELECT DISTINCT neighborhood FROM filed))
 SELECT neighborhood, year_month, coalesce(permit_rows, 0) AS month_permits, coalesce(plan_rows, 0) AS month_plans,
     (sum(month_permits) OVER w)::BIGINT AS running_permits, (sum(month_plans) OVER w)::BIGINT AS running_plans
-FROM grid LEFT JOIN filed USING (neighborhood, year_month) WINDOW w AS (PARTITION BY neighborhood ORDER BY year_month)"""
+FROM grid LEFT JOIN filed USING (neighborhood, year_month)
+WINDOW w AS (PARTITION BY neighborhood ORDER BY year_month)"""
 
 DEVELOPMENT_MARKET_CORRELATION = f"""{WITH_STAGING}
 , housing AS ({_snapshot("housing_months")}), workforce AS ({_snapshot("workforce_months")})

@@ -78,17 +78,17 @@ class Draft(Release):
         return in_parallel(self.store.spark, {name: partial(self._build, name, rows) for name, rows in tables.items()})
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to the table without rewriting it. Returns the added rows as written."""
-        return self._write(name, rows, kept=self._tables[name]["folders"] if name in self else [])
+        """Add ``rows`` to a table that takes no upserts, without rewriting it. Returns the added rows as written."""
+        return self._write(name, rows, kept=self._stored(name))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Let ``rows``, one per non-null ``key``, replace or join the stored rows. Returns them as written.
 
         Only ``rows`` are written; the table is rewritten once per ``MAX_CHANGE_FOLDERS`` upserts.
         """
-        if name in self and len(self._tables[name]["folders"]) > MAX_CHANGE_FOLDERS:
+        if len(self._stored(name)) > MAX_CHANGE_FOLDERS:
             self.replace(name, self.read(name))
-        return self._write(name, rows, kept=self._tables[name]["folders"] if name in self else [], key=key)
+        return self._write(name, rows, kept=self._stored(name), key=key)
 
     def publish(self, **notes: object) -> Release:
         """Show all written tables to readers in one step. ``notes`` update those of the last release."""
@@ -96,6 +96,9 @@ class Draft(Release):
         self.store.save_manifest(manifest)
         return Release(self.store, manifest)
 
+    def _stored(self, name: str) -> list[str]:
+        return self._tables[name]["folders"] if name in self else []
+
     def _build(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         return self.replace(name, rows if isinstance(rows, DataFrame) else rows())
 

@@ -40,7 +40,8 @@ def keep_current_permits(inbox: Inbox, output_folder: str, cutoff: date = CUTOFF
         tables.upsert("current_permits", merged.selectExpr("permit_number", "newest.*", "rows_seen"), ["permit_number"])
 
     staged = PERMITS.stage(inbox.read(PERMITS.table), cutoff).withColumnRenamed("issue_permit_date", "issue_date")
-    versions = staged.where("permit_number IS NOT NULL").selectExpr("permit_number", *_PERMIT_VERSION, "1L AS rows_seen")
+    numbered = staged.where("permit_number IS NOT NULL")
+    versions = numbered.selectExpr("permit_number", *_PERMIT_VERSION, "1L AS rows_seen")
     return [inbox.merge(versions, output_folder, "current_permits", apply)]
 
 
@@ -64,7 +65,9 @@ def keep_daily_counts(
         tables.replace("permits_by_date", counts.selectExpr(f"{calendar.date_id('full_date')} AS date_id", "*"))
 
     days = union_all(
-        export.stage(inbox.read(export.table), cutoff).selectExpr(f"{export.deciding_date} AS full_date", f"1L AS {total}")
+        export.stage(inbox.read(export.table), cutoff).selectExpr(
+            f"{export.deciding_date} AS full_date", f"1L AS {total}"
+        )
         for export, total in zip((PERMITS, PLANS), totals)
     )
     return [inbox.merge(days.where(calendar.holds("full_date")), output_folder, "permits_by_date", apply)]

@@ -85,10 +85,12 @@ def eras(films: DataFrame) -> DataFrame:
     )
     ends = ["0L", *(f"total * {end.numerator} DIV {end.denominator}" for end in ERA_ENDS.values())]
     spans = ", ".join(
-        f"struct('{era}' AS era, {start} AS start, {stop} AS stop)" for era, start, stop in zip(ERA_ENDS, ends, ends[1:])
+        f"struct('{era}' AS era, greatest(through - films, {start}) < least(through, {stop}) AS holds_day)"
+        for era, start, stop in zip(ERA_ENDS, ends, ends[1:])
     )
-    held = days.selectExpr("*", f"inline(array({spans}))").where("greatest(through - films, start) < least(through, stop)")
-    return aggregate(held, ["era"], "sum(films) AS film_count", "min(rel_date) AS first_date", "max(rel_date) AS last_date")
+    held = days.selectExpr("*", f"inline(array({spans}))").where("holds_day")
+    figures = ("sum(films) AS film_count", "min(rel_date) AS first_date", "max(rel_date) AS last_date")
+    return aggregate(held, ["era"], *figures)
 
 
 def era_gross_summary(films: DataFrame) -> DataFrame:

@@ -116,12 +116,9 @@ class ReturnStudy:
         """Every test day predicted from the labels directly before it, by what followed them in training."""
         up, down = (overlapping_count("labels", f"concat(context, '{label}')") for label in "+-")
         share = f"coalesce({ratio('counts.up', 'counts.up + counts.down')}, 0)"
+        both = f"struct({up} AS up, {down} AS down)"
         odds = series.label_history(self._training_blocks(), "ticker").selectExpr(
-            "ticker",
-            *(
-                f"transform({_per_context(size, f'struct({up} AS up, {down} AS down)')}, counts -> {share}) AS odds{size}"
-                for size in WINDOWS
-            ),
+            "ticker", *(f"transform({_per_context(size, both)}, counts -> {share}) AS odds{size}" for size in WINDOWS)
         )
         chances = series.unpack_days(self._test_blocks(odds), "trade_date").selectExpr(
             "ticker",
@@ -202,7 +199,8 @@ def scorecard(predictions: DataFrame) -> DataFrame:
 
 def value_paths(trading_days: DataFrame) -> DataFrame:
     """The daily value of the stake under each strategy: invested on days called '+', or on all for 'hold'."""
-    grown = series.compound(trading_days, "ticker", "trade_date", {f"grown_{name}": _GROWTH[name] for name in STRATEGIES})
+    factors = {f"grown_{name}": growth for name, growth in _GROWTH.items()}
+    grown = series.compound(trading_days, "ticker", "trade_date", factors)
     paths = ", ".join(
         f"struct('{name}' AS strategy, trade_date, {invested} AS invested, {STAKE} * grown_{name} AS account_value)"
         for name, invested in _INVESTED.items()

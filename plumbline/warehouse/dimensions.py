@@ -56,19 +56,27 @@ def line_id(after: int = 0, source_no: str = "0") -> str:
     return f"{literal(after + 1)} + 4 * abs(line_no) + IF(line_no < 0, 2, 0) + {source_no}"
 
 
-def applicant_entries(permits: DataFrame, plans: DataFrame) -> DataFrame:
+def applicant_entries(permits: DataFrame, plans: DataFrame | None) -> DataFrame:
     """The rows that one load offers the applicant dimension, each with its ``source`` and ``line_no``.
 
     A complete key comes from its first permit or, without one, from its first plan. A plan's entry counts
     the plans of the same applicant at the same address, whatever their parcel.
     """
+    permitted = permits.selectExpr(
+        "'permit' AS source",
+        "line_no",
+        *PERMIT_APPLICANT,
+        "plan_review_type AS applicant_type",
+        "bigint(NULL) AS curr_plan_permits",
+    )
+    if plans is None:
+        return distinct_applicants(permitted)
     planned = plans.selectExpr("'planning' AS source", "line_no", *PLAN_APPLICANT)
     sites = Link.by(aggregate(planned, SITE_KEY, "count(*) AS plans"), *SITE_KEY)
-    counted = lookup(planned, sites, spread_by="line_no")
-    return distinct_applicants(
-        permits.selectExpr("'permit' AS source", "line_no", *PERMIT_APPLICANT, "plan_review_type AS applicant_type"),
-        counted.selectExpr(*planned.columns, "coalesce(plans, 0) AS curr_plan_permits"),
+    counted = lookup(planned, sites, spread_by="line_no").selectExpr(
+        *planned.columns, "coalesce(plans, 0) AS curr_plan_permits"
     )
+    return distinct_applicants(permitted, counted)
 
 
 def distinct_applicants(*mentions: DataFrame) -> DataFrame:
@@ -78,7 +86,7 @@ def distinct_applicants(*mentions: DataFrame) -> DataFrame:
     return first_per_key(marked, [*APPLICANT_KEY, "_alone"], order).drop("_alone")
 
 
-def merge_applicants(stored: DataFrame | None, permits: DataFrame, plans: DataFrame, load: Load) -> DataFrame:
+def merge_applicants(stored: DataFrame | None, permits: DataFrame, plans: DataFrame | None, load: Load) -> DataFrame:
     """The applicant dimension after a load. Known applicants are overwritten; no history is kept.
 
     An applicant named by a permit takes that permit's type. One named only by plans takes their count.

@@ -12,6 +12,7 @@ from plumbline.functions.text import matches, name_key
 from plumbline.operators.grouping import aggregate, union_all
 from plumbline.operators.joins import Link, lookup
 from plumbline.operators.merging import is_complete
+from plumbline.sources.store import Draft
 from plumbline.warehouse import dimensions
 from plumbline.warehouse.calendar import CALENDAR, Calendar
 from plumbline.warehouse.staging import PERMITS, PLANS, DatedExport
@@ -81,12 +82,11 @@ def unreadable_months(months: DataFrame) -> DataFrame:
     return months.where(f"{month_number('month_name')} IS NULL")
 
 
-def report_unreadable_months(months: DataFrame, name: str) -> None:
-    """Log a warning that says how many :func:`unreadable_months` a file has, with examples."""
-    rejected = unreadable_months(months).selectExpr("concat_ws(' ', report_year, coalesce(month_name, 'null')) AS month")
-    count, *examples = rejected.selectExpr("count(*)", "min(month)", "max(month)").first()
-    if count:
-        _log.warning("%d %s rows are left out for an unreadable month name, such as %s.", count, name, examples)
+def report_unreadable_months(tables: Draft, name: str, months: DataFrame) -> None:
+    """Write the :func:`unreadable_months` to the table ``<name>_rejects``, and warn if there are any."""
+    rejects = f"{name}_rejects"
+    if count := tables.replace(rejects, unreadable_months(months)).count():
+        _log.warning("%d %s rows have an unreadable month name; see %s.", count, name, *tables.folders(rejects))
 
 
 def duplicate_keys(raw: DataFrame, keys: Mapping[str, Sequence[str]]) -> DataFrame:

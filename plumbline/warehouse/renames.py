@@ -8,7 +8,8 @@ from plumbline.functions.text import name_key
 from plumbline.operators.grouping import first_per_key, last_per_key
 from plumbline.operators.joins import Link, lookup
 from plumbline.sources.store import Draft, Release
-from plumbline.warehouse.dimensions import APPLICANT_KEY, PERMIT_APPLICANT
+from plumbline.warehouse.dimensions import APPLICANT_KEY, Load, merge_applicants
+from plumbline.warehouse.links import StoredLinks
 
 
 def edited_applicants(applicants: DataFrame, edits: DataFrame) -> DataFrame:
@@ -45,27 +46,14 @@ def permits_with_edits(warehouse: Release) -> DataFrame:
     return traced.selectExpr("line_no", "permit_number", "applicant_name", "change_id")
 
 
-def store_permit_applicants(warehouse: Draft, permits: DataFrame) -> None:
-    """Store only what renames touch, for use without a full warehouse.
+def store_permit_applicants(warehouse: Draft, permits: DataFrame, load: Load) -> None:
+    """Store what renames touch, for use without a full warehouse.
 
-    That is each permit with its applicant, and the applicants that permits can link to: the first
-    mention of every owner, whatever its case and outer spaces.
+    That is the applicant dimension of the permits, and the permit fact with its applicant link alone.
+    The fact keeps each name as loaded in ``old_name``.
     """
-    owner = name_key("property_owner_name")
-    mentions = permits.where("property_owner_name IS NOT NULL").selectExpr(
-        f"{owner} AS matched", "line_no AS applicant_id", *PERMIT_APPLICANT
-    )
-    applicants = first_per_key(mentions, ["matched"], "applicant_id").selectExpr(
-        "applicant_id",
-        *APPLICANT_KEY,
-        "owner_name AS applicant_name",
-        "CAST(NULL AS TIMESTAMP_NTZ) AS changed_at",
-        "bigint(NULL) AS change_id",
-    )
-    names = warehouse.replace("applicant_dimension", applicants).selectExpr(
-        f"{name_key('owner_name')} AS matched", "applicant_id", "owner_name AS old_name", "applicant_name"
-    )
+    warehouse.replace("applicant_dimension", merge_applicants(None, permits, None, load))
+    applicants = Link(StoredLinks(warehouse).applicant_by_name_key(), {"matched": name_key("property_owner_name")})
     owners = permits.selectExpr("line_no", "permit_number", "property_owner_name")
-    first_lines = first_per_key(owners, ["permit_number"], "line_no")
-    fact = lookup(first_lines, Link(names, {"matched": owner}), spread_by="line_no", like=permits)
-    warehouse.replace("permit_fact", fact.drop("property_owner_name"))
+    fact = lookup(first_per_key(owners, ["permit_number"], "line_no"), applicants, spread_by="line_no", like=permits)
+    warehouse.replace("permit_fact", fact.drop("property_owner_name").selectExpr("*", "applicant_name AS old_name"))

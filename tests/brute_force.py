@@ -25,7 +25,8 @@ def logistic_probabilities(train: np.ndarray, labels: np.ndarray, queries: np.nd
     weights = np.zeros(design.shape[1])
     for _ in range(50):
         p = 1 / (1 + np.exp(-design @ weights))
-        weights -= np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, design.T @ (p - labels) + penalty @ weights)
+        curvature = design.T * (p * (1 - p)) @ design + penalty
+        weights -= np.linalg.solve(curvature, design.T @ (p - labels) + penalty @ weights)
     return 1 / (1 + np.exp(-weights[0] - queries @ weights[1:]))
 
 

@@ -18,6 +18,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return _ordered(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def executed_plan(frame: DataFrame) -> str:
+    """The physical plan as text; after an action, the one that adaptive execution settled on."""
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of ``sql`` over the raw tables in ``folder``."""
     with duckdb.connect() as connection:

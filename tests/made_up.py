@@ -22,7 +22,9 @@ Rows = list[dict]
 
 NBSP = "\N{NO-BREAK SPACE}"
 NOT_NUMBERS = [None, math.nan, math.inf, -math.inf]
-OWNERS = ["Ana Ölm", "ANA ÖLM", " ana ölm ", f"Ana{NBSP}Ölm", "Bo", "bo\t", "O'Neil", "𝒜gent", "ｚ", " ", "x" * 2001, None]
+OWNERS = [
+    "Ana Ölm", "ANA ÖLM", " ana ölm ", f"Ana{NBSP}Ölm", "Bo", "bo\t", "O'Neil", "𝒜gent", "ｚ", " ", "x" * 2001, None,
+]
 ADDRESSES = ["1 Elm St", "1 elm st", "2 Oak Ln", "3 Fir Way", "4 Ash Ct", "5 Yew Rd", None]
 PARCELS = ["001", "002", "01", None]
 FIRMS = ["Acme", "acme", "Bolt & Co", "Crane", "Dune", "Échelle", None]
@@ -186,7 +188,8 @@ def _plan(rng: random.Random) -> dict:
 
 def _returns(rng: random.Random) -> Rows:
     def noise(count: int) -> list:
-        return [rng.choice([0.0, -0.0, *NOT_NUMBERS]) if rng.random() < 0.1 else rng.gauss(0, 0.02) for _ in range(count)]
+        special = [0.0, -0.0, *NOT_NUMBERS]
+        return [rng.choice(special) if rng.random() < 0.1 else rng.gauss(0, 0.02) for _ in range(count)]
 
     series = {
         "LONG": (date(2018, 3, 1), 1, noise(500)),
@@ -200,7 +203,7 @@ def _returns(rng: random.Random) -> Rows:
         "RUINED": (date(2019, 1, 1), 1, [0.1] * 8 + [-1.0, 0.1]),
     }
     return [
-        {"ticker": ticker, "trade_date": (day := start + timedelta(step * n)), "trade_year": day.year, "daily_return": value}
+        dict(zip(SCHEMAS["stock_returns"], (ticker, day := start + timedelta(step * n), day.year, value)))
         for ticker, (start, step, values) in series.items()
         for n, value in enumerate(values)
     ]

@@ -43,11 +43,13 @@ def development(spark, exports, tmp_path_factory):
 
 def test_staging_accounts_for_every_row_and_replaces_the_last_load(spark, exports, odd_folder, tmp_path):
     load_staging(spark, exports, str(tmp_path), date(2018, 1, 1), midnight(date(2020, 1, 1)))
-    accounts = {row[0]: row for row in load_staging(spark, exports, str(tmp_path), CUTOFF, midnight(REPORT_DATE)).collect()}
+    summary = load_staging(spark, exports, str(tmp_path), CUTOFF, midnight(REPORT_DATE))
+    accounts = {row.staging_table: row for row in summary.collect()}
     staging = TableStore(spark, tmp_path).latest()
     assert_holds(staging, "permit_staging", permits_sql.PERMIT_STAGING, odd_folder)
     assert_holds(staging, "planning_staging", permits_sql.PLANNING_STAGING, odd_folder)
-    undated = f"SELECT line_no, rule AS reason FROM ({permits_sql.EXPORT_VALUE_VIOLATIONS}) WHERE column_name = 'processed_date'"
+    violations = permits_sql.EXPORT_VALUE_VIOLATIONS
+    undated = f"SELECT line_no, rule AS reason FROM ({violations}) WHERE column_name = 'processed_date'"
     assert_holds(staging, "permit_quarantine", undated, odd_folder)
     assert accounts["permit"].rows_read == len(odd_tables(seed=1)["permit_applications"])
     assert accounts["permit"].rows_undated == staging.read("permit_quarantine").count()
@@ -70,19 +72,27 @@ def test_each_warehouse_table_holds_the_rows_of_its_query(spark, development, od
     assert_holds(TableStore(spark, development[0] / "warehouse").latest(), name, sql, odd_folder)
 
 
+def test_rows_with_an_unreadable_month_are_kept_aside(spark, development):
+    months = odd_tables(seed=1)["workforce_months"]
+    unreadable = [tuple(row.values()) for row in months if row["month_name"] in ("Sept", None)]
+    assert_rows(TableStore(spark, development[0] / "warehouse").latest().read("workforce_rejects"), unreadable)
+
+
 def test_the_stored_warehouse_gives_the_same_answers_as_staging(spark, development, odd_folder):
     answers = TableStore(spark, development[0] / "answers").latest()
     assert len(answers.names) == 5
     for name in answers.names:
         assert_holds(answers, name, getattr(permits_sql, name.upper()), odd_folder)
-    assert_rows(development[1].groupBy("question").count(), [(name, answers.read(name).count()) for name in answers.names])
+    lines = development[1].groupBy("question").count()
+    assert_rows(lines, [(name, answers.read(name).count()) for name in answers.names])
 
 
 def test_year_windows_follow_the_report_date(spark, development, odd_folder):
     answers = answer_questions(TableStore(spark, development[0] / "warehouse").latest(), date(2023, 12, 31))
     _, expected = run_sql(permits_sql.COMMERCIAL_NEIGHBORHOOD_RANK.replace("= 2023", "= 2022"), odd_folder)
     assert_rows(answers["commercial_neighborhood_rank"], expected)
-    assert_rows(answers["workforce_vs_development"].selectExpr("min(year_month)", "max(year_month)"), [("2021-01", "2022-12")])
+    months = answers["workforce_vs_development"].selectExpr("min(year_month)", "max(year_month)")
+    assert_rows(months, [("2021-01", "2022-12")])
 
 
 def test_a_build_that_breaks_a_key_publishes_nothing(spark, development, tmp_path, monkeypatch):
@@ -92,7 +102,7 @@ def test_a_build_that_breaks_a_key_publishes_nothing(spark, development, tmp_pat
     assert TableStore(spark, tmp_path).latest().names == []
 
 
-def test_a_refresh_keeps_ids_and_names_survives_a_stop_and_happens_once(spark, development, exports, odd_folder, tmp_path):
+def test_a_refresh_keeps_ids_and_names_and_survives_a_stop(spark, development, exports, odd_folder, tmp_path):
     store, load_date = TableStore(spark, tmp_path), date(2025, 4, 10)
     build_warehouse(spark, str(development[0] / "staging"), str(tmp_path), REPORT_DATE)
     renaming = store.draft()
@@ -111,9 +121,11 @@ def test_a_refresh_keeps_ids_and_names_survives_a_stop_and_happens_once(spark, d
     added = {row.table_name: row.rows_added for row in growth.collect()}
     for name in ("applicant", "contractor", "location"):
         keys = KEYS[f"{name}_dimension"]
-        old, new = (set(rows_of(state.read(f"{name}_dimension").select(keys.primary, *keys.unique))) for state in (before, after))
+        states = (release.read(f"{name}_dimension") for release in (before, after))
+        old, new = (set(rows_of(rows.select(keys.primary, *keys.unique))) for rows in states)
         assert old < new and added[name] == len(new - old) == sum(None in row for row in old)
-    assert_holds(after, "permit_fact", f"SELECT line_no, applicant_name FROM ({permits_sql.RENAMED_PERMITS})", odd_folder)
+    names = f"SELECT line_no, applicant_name FROM ({permits_sql.RENAMED_PERMITS})"
+    assert_holds(after, "permit_fact", names, odd_folder)
     assert after.read("permits_by_date").count() == 2192 + 365
     assert_rows(refresh_warehouse(spark, exports, str(tmp_path), load_date), rows_of(growth))
     assert store.latest().version == after.version

@@ -127,12 +127,13 @@ def test_neighbors_stay_exact_with_ties_hot_spots_and_outliers(points, monkeypat
 def test_all_training_rows_are_neighbors_if_there_are_too_few(points, count):
     train, _ = points(np.ones((count, 3)), np.ones(count, int))
     found = neighbors.nearest_neighbors(points([[0, 0, 0]])[0], train, "id", "label", "xyz", 3)
-    assert_rows(found.selectExpr("size(neighbors)", neighbors.votes(3), neighbors.majority(3)), [(count, count, count // 2)])
+    outcome = found.selectExpr("size(neighbors)", neighbors.votes(3), neighbors.majority(3))
+    assert_rows(outcome, [(count, count, count // 2)])
 
 
 @settings(max_examples=60, deadline=None, database=None)
 @given(
-    arrays(float, st.tuples(st.integers(1, 60), st.just(2)), elements=st.sampled_from([-3, 0, 1, 1 + 2**-52, 2.5, 1e9])),
+    arrays(float, st.tuples(st.integers(1, 60), st.just(2)), elements=st.sampled_from(TIED_AND_ADJACENT)),
     st.sampled_from([0.0, 1.0, 1.5, np.inf]),
 )
 def test_a_ball_reaches_the_leaf_of_every_point_inside_it(coordinates, radius):
@@ -149,9 +150,10 @@ def test_the_tree_is_as_accurate_as_an_exact_one(spark, folder, split, monkeypat
     monkeypatch.setattr(decision_tree, "MIN_BRANCH_POINTS", branch_points)
     usable, train, test = split
     result = pandas(cards.decision_tree_predictions(spark, folder)).set_index("txn_id")
-    assert sorted(result.index) == sorted(usable.index) and set(result.query("split == 'test'").index) == set(test.index)
+    assert sorted(result.index) == sorted(usable.index)
+    assert set(result.query("split == 'test'").index) == set(test.index)
     for rows in (train, test):
-        exact = brute_force.tree_classes(train[FEATURES].to_numpy(), train.fraud_class.to_numpy(), rows[FEATURES].to_numpy())
+        exact = brute_force.tree_classes(train[FEATURES].values, train.fraud_class.values, rows[FEATURES].values)
         shortfall = (exact == rows.fraud_class).mean() - (result.predicted_class[rows.index] == rows.fraud_class).mean()
         assert shortfall <= (0 if rows is train else 1 / np.sqrt(len(rows)))
     majority = result.loc[train.index].groupby("leaf_id").fraud_class.mean() > 0.5

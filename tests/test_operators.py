@@ -103,10 +103,14 @@ def test_an_upsert_spreads_one_much_repeated_incomplete_key(table):
 
 def test_a_version_lasts_until_its_value_changes(table):
     days = [date(2023, month, 1) for month in range(1, 6)]
-    states = table([("k", day, value) for day, value in zip(days, [None, None, 1, 1, None])], "key string, day date, n int")
+    states = table(zip("kkkkk", days, [None, None, 1, 1, None]), "key string, day date, n int")
     assert_rows(
         version_history(states, ["key"], "day", "n"),
-        [("k", 1, None, days[0], days[2], False), ("k", 2, 1, days[2], days[4], False), ("k", 3, None, days[4], None, True)],
+        [
+            ("k", 1, None, days[0], days[2], False),
+            ("k", 2, 1, days[2], days[4], False),
+            ("k", 3, None, days[4], None, True),
+        ],
     )
 
 

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from plumbline.cli import QUERIES
 from plumbline.plans import cards_sql, films_sql, permits_sql, returns_sql
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, executed_plan
 
 STATEMENTS = {
     name: getattr(module, name.upper())
@@ -38,7 +39,9 @@ ROWS_WITHOUT_INPUT = {
 
 
 def matches_sql(spark, name: str, folder: str) -> None:
-    assert_matches_sql(QUERIES[name](spark, folder), STATEMENTS[name], folder)
+    result = QUERIES[name](spark, folder)
+    assert_matches_sql(result, STATEMENTS[name], folder)
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", executed_plan(result))
 
 
 def keeps_its_fixed_rows(spark, name: str, folder: str) -> None:

@@ -30,7 +30,9 @@ DAYS = {
 @pytest.fixture
 def returns(table):
     rows = [
-        (ticker, day, 0.01 if label == "+" else -0.02) for ticker in LABELS for day, label in zip(DAYS[ticker], LABELS[ticker])
+        (ticker, day, 0.01 if label == "+" else -0.02)
+        for ticker in LABELS
+        for day, label in zip(DAYS[ticker], LABELS[ticker])
     ]
     return table(RNG.sample(rows * 2, 2 * len(rows)), "ticker string, trade_date date, daily_return double")
 
@@ -64,7 +66,7 @@ def test_holding_compounds_every_day_but_the_first(returns):
     expected = [
         (ticker, day, value)
         for ticker, labels in LABELS.items()
-        for day, value in zip(DAYS[ticker], accumulate((1.01 if x == "+" else 0.98 for x in labels[1:]), mul, initial=100.0))
+        for day, value in zip(DAYS[ticker], accumulate(map({"+": 1.01, "-": 0.98}.get, labels[1:]), mul, initial=100.0))
     ]
     assert_rows(paths.select("ticker", "trade_date", "account_value"), expected)
 

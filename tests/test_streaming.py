@@ -6,6 +6,7 @@ from functools import partial
 import pytest
 
 from plumbline.plans.cards import naive_bayes_predictions
+from plumbline.plans.permits import ONLY_LOAD
 from plumbline.sources.store import TableStore
 from plumbline.sources.tables import SCHEMAS, read_table
 from plumbline.streaming import dimensions, permits, scoring, signals
@@ -57,18 +58,21 @@ def feed(spark, tmp_path):
 
 def test_each_permit_row_is_staged_or_quarantined_once(spark, feed):
     stream = feed(permits.stage_permits)
-    stream.deliver(permit_applications=[permit(1), permit(2, processed_date=None), permit(3, processed_date="1/2/2021")])
+    too_old = permit(3, processed_date="1/2/2021")
+    stream.deliver(permit_applications=[permit(1), permit(2, processed_date=None), too_old])
     stream.deliver(permit_applications=[permit(4), permit(5, processed_date="soon")])
     assert_rows(spark.read.parquet(str(stream.output / "permit_staging")).select("line_no"), [(1,), (4,)])
     quarantine = spark.read.parquet(str(stream.output / "permit_quarantine"))
-    assert_rows(quarantine.select("line_no", "processed_date", "reason"), [(2, None, "missing_date"), (5, "soon", "bad_date")])
+    reasons = quarantine.select("line_no", "processed_date", "reason")
+    assert_rows(reasons, [(2, None, "missing_date"), (5, "soon", "bad_date")])
 
 
 def test_an_old_version_that_arrives_late_replaces_nothing(feed):
     stream, version = feed(permits.keep_current_permits), partial(permit, permit_number="P")
     stream.deliver(permit_applications=[version(2, month=5), version(1, month=5, estimated_cost=1.0), permit(3)])
     stream.deliver(permit_applications=[version(9, month=4, estimated_cost=2.0)])
-    assert stream.rows("current_permits", "permit_number", "line_no", "estimated_cost", "rows_seen") == [("P", 2, None, 3)]
+    current = stream.rows("current_permits", "permit_number", "line_no", "estimated_cost", "rows_seen")
+    assert current == [("P", 2, None, 3)]
     assert stream.store.latest().version == 2
 
 
@@ -115,17 +119,21 @@ def test_the_latest_name_edit_wins_whenever_it_arrives(spark, feed, tmp_path):
     rows = [permit(1, permit_number="A"), permit(2, permit_number="B", property_owner_name=" ANA", parcel_number="02")]
     folder = write_tables(tmp_path, {PERMITS.table: [*rows, permit(3, property_owner_name=None)]})
     warehouse = stream.store.draft()
-    store_permit_applicants(warehouse, PERMITS.stage(read_table(spark, folder, PERMITS.table)))
+    store_permit_applicants(warehouse, PERMITS.stage(read_table(spark, folder, PERMITS.table)), ONLY_LOAD)
     warehouse.publish()
 
     def edit(change_id: int, day: int, new_name: str | None, parcel_number: str = "01") -> dict:
-        return dict(zip(SCHEMAS["applicant_renames"], (change_id, datetime(2024, 5, day), "Ana", "1 Elm St", parcel_number, new_name)))
+        values = (change_id, datetime(2024, 5, day), "Ana", "1 Elm St", parcel_number, new_name)
+        return dict(zip(SCHEMAS["applicant_renames"], values))
+
+    def names() -> list[tuple]:
+        return rows_of(permits_with_edits(stream.store.latest()))
 
     stream.deliver(applicant_renames=[edit(1, 2, "Ana Trust"), edit(2, 9, "Someone Else", "02")])
     stream.deliver(applicant_renames=[edit(9, 1, "Too Old"), edit(1, 2, "Ana Trust")])
-    assert_rows(permits_with_edits(stream.store.latest()), [(1, "A", "Ana Trust", 1), (2, "B", "Ana Trust", 1), (3, None, None, None)])
+    assert names() == [(1, "A", "Ana Trust", 1), (2, "B", "Ana Trust", 1), (3, None, None, None)]
     stream.deliver(applicant_renames=[edit(3, 2, None)])
-    assert_rows(permits_with_edits(stream.store.latest()), [(1, "A", None, 3), (2, "B", None, 3), (3, None, None, None)])
+    assert names() == [(1, "A", None, 3), (2, "B", None, 3), (3, None, None, None)]
 
 
 def test_a_far_future_date_does_not_push_late_rows_out(feed):
@@ -138,13 +146,18 @@ def test_a_far_future_date_does_not_push_late_rows_out(feed):
 
 def test_a_late_day_takes_its_place_in_the_series(feed):
     def days(**returns: float) -> list[dict]:
-        return [{"ticker": "T", "trade_date": date(2020, 1, int(day[1:])), "daily_return": value} for day, value in returns.items()]
+        return [
+            {"ticker": "T", "trade_date": date(2020, 1, int(day[1:])), "daily_return": value}
+            for day, value in returns.items()
+        ]
 
-    stream, columns = feed(signals.keep_signals), ("window_size", "day_count", "context", "up_count", "down_count", "signal")
+    stream = feed(signals.keep_signals)
+    columns = ("window_size", "day_count", "context", "up_count", "down_count", "signal")
     stream.deliver(stock_returns=days(d1=0.1, d2=0.1, d5=0.1))
     assert stream.rows("signals", *columns) == [(2, 3, "++", 1, 0, "+"), (3, 3, "+++", 0, 0, "-")]
     stream.deliver(stock_returns=days(d3=-0.1, d4=0.1, d5=0.1))
-    assert stream.rows("signals", *columns) == [(2, 5, "++", 0, 1, "-"), (3, 5, "-++", 0, 0, "-"), (4, 5, "+-++", 0, 0, "-")]
+    recounted = [(2, 5, "++", 0, 1, "-"), (3, 5, "-++", 0, 0, "-"), (4, 5, "+-++", 0, 0, "-")]
+    assert stream.rows("signals", *columns) == recounted
 
 
 def test_a_saved_model_scores_a_stream_as_it_scores_a_table(spark, feed, odd_folder, tmp_path):
