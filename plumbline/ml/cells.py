@@ -29,8 +29,10 @@ def as_matrix(points: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def as_lists(owners: np.ndarray, values: pa.Array, count: int) -> pa.ListArray:
-    """``count`` lists of ``values``, given the ascending number of the list that owns each value."""
-    return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
+    """``count`` lists of ``values``, given the number of the list that owns each value."""
+    order = np.argsort(owners, kind="stable")
+    offsets = np.searchsorted(owners[order], np.arange(count + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values.take(order))
 
 
 def with_cell(rows: DataFrame, tree: SplitTree) -> DataFrame:

@@ -83,7 +83,7 @@ def knn_accuracy_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def knn_approximate_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """Three near training transactions for every test transaction, found with fewer cell visits."""
+    """Three near training transactions for every test transaction, nearly always the nearest, found in one step."""
     return Classifiers(_transactions(spark, folder)).approximate_neighbors()
 
 

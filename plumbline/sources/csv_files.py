@@ -1,6 +1,16 @@
 """CSV exports with a header line, quoted as in RFC 4180.
 
 Values may hold line breaks, so a file cannot be split: large exports should come as many files.
+
+An export in someone else's shape gets a file ``<path>.layout.json`` beside it, which says where each
+deviating column comes from::
+
+    {
+        "daily_return": "Return",             another heading
+        "line_no": {"from": "position"},      the row's place, from 1, in the files ordered by name
+        "ticker": {"from": "file_name"},      the file's name up to ".csv"
+        "file_date": {"value": "2024-04-10"}  a constant
+    }
 """
 
 from __future__ import annotations
@@ -12,7 +22,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from plumbline.functions.literals import literal
+from plumbline.operators.ordering import number_rows
 from plumbline.session import in_parallel
+from plumbline.sources.files import Files
 from plumbline.sources.tables import SCHEMAS, ddl
 
 _OPTIONS = {
@@ -23,6 +36,7 @@ _OPTIONS = {
     "mode": "FAILFAST",
     "recursiveFileLookup": True,
 }
+_DERIVED = {"position": "_position", "file_name": "substring_index(_name, '.csv', 1)"}
 
 
 class MissingColumnsError(ValueError):
@@ -42,13 +56,22 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     An empty field is null and all other text survives unchanged. The files of one export must share
     their header and line ending: one that differs fails the read, as does a value of the wrong type.
     """
-    headings, line_end = _layout(spark, path)
+    headings, line_end = _header(spark, path)
     names = [snake_case(heading) for heading in headings]
-    missing = [name for name in columns if name not in names]
+    layout = _layout(spark, path)
+    sources = {name: _source(layout.get(name, name)) for name in columns}
+    missing = [name for name in columns if isinstance(layout.get(name, name), str) and sources[name] not in names]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}.")
-    schema = ", ".join(ddl({heading: columns.get(name, "string")}) for heading, name in zip(headings, names))
-    return spark.read.schema(schema).options(**_OPTIONS, lineSep=line_end).csv(path).toDF(*names).selectExpr(*columns)
+    types = {sources[name]: kind for name, kind in columns.items()}
+    schema = ", ".join(ddl({heading: types.get(name, "string")}) for heading, name in zip(headings, names))
+    rows = spark.read.schema(schema).options(**_OPTIONS, lineSep=line_end).csv(path).toDF(*names)
+    if layout:
+        rows = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.file_name AS _name")
+    if _DERIVED["position"] in sources.values():
+        in_file_order = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
+        rows = number_rows(in_file_order, ["_path", "_place"], _DERIVED["position"])
+    return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in columns.items()))
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -61,7 +84,23 @@ def read_exports(spark: SparkSession, folder: str, *names: str) -> dict[str, Dat
     return in_parallel(spark, {name: partial(read_export, spark, folder, name) for name in names})
 
 
-def _layout(spark: SparkSession, path: str) -> tuple[list[str], str]:
+def _layout(spark: SparkSession, path: str) -> dict:
+    files, layout = Files(spark, path), f"{path.rstrip('/')}.layout.json"
+    return files.read_json(layout) if files.exists(layout) else {}
+
+
+def _source(entry: str | Mapping) -> str:
+    """The expression that one entry of a layout stands for."""
+    if isinstance(entry, str):
+        return snake_case(entry)
+    if "value" in entry:
+        return literal(entry["value"])
+    if entry.get("from") not in _DERIVED:
+        raise ValueError(f"A layout can take a column from {' or '.join(_DERIVED)}, not from {entry}.")
+    return _DERIVED[entry["from"]]
+
+
+def _header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     """The headings and the line ending, from the first line of one file."""
     lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     first = lines.where("_metadata.file_block_start = 0").first()

@@ -8,7 +8,7 @@ replacing, and a failed job leaves only folders that no manifest names. A store
 
 from __future__ import annotations
 
-import json
+import re
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
@@ -18,9 +18,12 @@ from pyspark.sql.types import StructType
 
 from plumbline.operators.grouping import first_per_key
 from plumbline.session import in_parallel
+from plumbline.sources.files import Files
 
 MAX_CHANGE_FOLDERS = 8
 
+_TABLE_FOLDER = re.compile(r"[^/]+/(?P<version>\d+)-[0-9a-f]{12}$")
+
 
 class Release:
     """The tables of one manifest, with the ``notes`` that their writers left."""
@@ -93,7 +96,7 @@ class Draft(Release):
     def publish(self, **notes: object) -> Release:
         """Show all written tables to readers in one step. ``notes`` update those of the last release."""
         manifest = {"version": self.version, "notes": {**self.notes, **notes}, "tables": self._tables}
-        self.store.save_manifest(manifest)
+        self.store.files.create_json(f"{self.store.root}/_manifests/{self.version:012d}.json", manifest)
         return Release(self.store, manifest)
 
     def _stored(self, name: str) -> list[str]:
@@ -116,19 +119,12 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self.files = Files(spark, self.root)
 
     def latest(self) -> Release:
         """The newest release; version 0 without tables if nothing has been published."""
-        manifests = self._files.globStatus(self._path(f"{self.root}/_manifests/*.json"))
-        if not manifests:
-            return Release(self, {"version": 0, "notes": {}, "tables": {}})
-        stream = self._files.open(manifests[len(manifests) - 1].getPath())
-        try:
-            return Release(self, json.loads(bytes(stream.readAllBytes())))
-        finally:
-            stream.close()
+        newest = self.files.last_matching(f"{self.root}/_manifests/*.json")
+        return Release(self, self.files.read_json(newest) if newest else {"version": 0, "notes": {}, "tables": {}})
 
     def draft(self, from_empty: bool = False) -> Draft:
         """Start the next release with the tables and notes of the newest one, or with none."""
@@ -141,22 +137,8 @@ class TableStore:
         latest = self.latest()
         current = {folder for name in latest.names for folder in latest.folders(name)}
         superseded = []
-        for status in self._files.globStatus(self._path(f"{self.root}/[!_]*/[0-9]*-*")) or []:
-            path = status.getPath()
-            folder = f"{self.root}/{path.getParent().getName()}/{path.getName()}"
-            version = path.getName().partition("-")[0]
-            if version.isdigit() and int(version) <= latest.version and folder not in current:
-                superseded.append(folder)
-        return superseded
-
-    def save_manifest(self, manifest: Mapping) -> None:
-        """Write the manifest under a pending name and rename it, so that nobody reads half of one."""
-        target = self._path(f"{self.root}/_manifests/{manifest['version']:012d}.json")
-        pending = self._path(f"{self.root}/_manifests/{uuid.uuid4().hex}.pending")
-        stream = self._files.create(pending, False)
-        try:
-            stream.write(json.dumps(manifest).encode())
-        finally:
-            stream.close()
-        if self._files.exists(target) or not self._files.rename(pending, target):
-            raise RuntimeError(f"Another writer has published version {manifest['version']} of {self.root}.")
+        for path in self.files.matching(f"{self.root}/*/*-*"):
+            written = _TABLE_FOLDER.search(path)
+            if written and int(written["version"]) <= latest.version:
+                superseded.append(f"{self.root}/{written[0]}")
+        return [folder for folder in superseded if folder not in current]

@@ -38,8 +38,6 @@ MAX_CLUSTERS = 8
 KMEANS_STARTS = 10
 SAMPLE_SIZE = 50_000
 
-APPROXIMATE_REACH = 0.5
-
 HAS_FEATURES = "(" + " AND ".join(map(is_finite, FEATURES)) + ")"
 IS_USABLE = f"({HAS_FEATURES} AND {is_one_of(LABEL, CLASS_LABELS)})"
 
@@ -172,8 +170,8 @@ class Classifiers:
         )
 
     def approximate_neighbors(self, k: int = NEIGHBORS) -> DataFrame:
-        """One row per test row and near training row; a few true neighbors are traded for fewer visits."""
-        found = _neighbors(self.scaled_by_training, k, APPROXIMATE_REACH)
+        """One row per test row and near training row; a few true neighbors are traded for a one-step search."""
+        found = _neighbors(self.scaled_by_training, k, exact=False)
         return found.selectExpr(KEY, "posexplode(neighbors) AS (place, near)").selectExpr(
             KEY, "place + 1 AS neighbor_no", "near.neighbor_id", "near.neighbor_class", "near.distance"
         )
@@ -192,8 +190,8 @@ class Classifiers:
         )
 
 
-def _neighbors(scaled: DataFrame, k: int, reach: float = 1.0) -> DataFrame:
-    return nearest_neighbors(held_out(scaled), _train(scaled), KEY, LABEL, FEATURES, k, reach)
+def _neighbors(scaled: DataFrame, k: int, exact: bool = True) -> DataFrame:
+    return nearest_neighbors(held_out(scaled), _train(scaled), KEY, LABEL, FEATURES, k, exact)
 
 
 def compare_models(predictions: dict[str, DataFrame]) -> DataFrame:

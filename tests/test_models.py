@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from plumbline.ml import decision_tree, neighbors
+from plumbline.ml import cell_index, decision_tree, neighbors
 from plumbline.ml.decision_tree import DecisionTree
 from plumbline.ml.kmeans import fit_kmeans
 from plumbline.ml.logistic import LogisticModel
@@ -21,6 +21,7 @@ from tests.compare import assert_rows, rows_of
 
 FEATURES = list(fraud.FEATURES)
 POINTS = "id bigint, label int, x double, y double, z double"
+TIED_AND_ADJACENT = [-3, 0, 1, 1 + 2**-52, 2.5, 1e9]
 
 
 def pandas(rows) -> pd.DataFrame:
@@ -85,7 +86,9 @@ def test_the_sweep_counts_the_right_votes_of_every_k(spark, folder, split):
     assert_rows(cards.knn_accuracy_sweep(spark, folder), expected)
 
 
-def test_approximate_neighbors_are_mostly_the_true_ones(spark, folder, split, monkeypatch):
+@pytest.mark.parametrize("max_cells", [100, 2])
+def test_approximate_neighbors_are_mostly_the_true_ones(spark, folder, split, monkeypatch, max_cells):
+    monkeypatch.setattr(neighbors, "MAX_CELLS", max_cells)
     monkeypatch.setattr(neighbors, "MIN_CELL_ROWS", 100)
     _, train, test = split
     found = pandas(cards.knn_approximate_neighbors(spark, folder)).sort_values(["txn_id", "distance", "neighbor_id"])
@@ -110,9 +113,10 @@ def points(table):
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("max_cells", [100, 3])
 def test_neighbors_stay_exact_with_ties_hot_spots_and_outliers(points, monkeypatch, max_cells):
-    sizes = {"MAX_CELL_ROWS": 80, "_SMALLEST_LEAF": 1, "_QUERIES_PER_PASS": 50, "_QUERIES_PER_BLOCK": 20}
-    for name, value in {**sizes, "MAX_CELLS": max_cells}.items():
-        monkeypatch.setattr(neighbors, name, value)
+    monkeypatch.setattr(neighbors, "MAX_CELL_ROWS", 80)
+    monkeypatch.setattr(neighbors, "MAX_CELLS", max_cells)
+    for name, value in {"SMALLEST_LEAF": 1, "QUERIES_PER_PASS": 50, "QUERIES_PER_BLOCK": 20}.items():
+        monkeypatch.setattr(cell_index, name, value)
     rng = np.random.default_rng(3)
     known = np.vstack([rng.integers(-4, 5, (700, 3)), np.zeros((400, 3)), rng.standard_cauchy((200, 3))])
     asked = np.vstack([rng.integers(-8, 9, (300, 3)) / 2, np.full((400, 3), 0.5), [[1e9, 0, 0], [-50, 50, 50]]])

@@ -1,6 +1,7 @@
 """CSV exports and the table store. The malformed files here are made up for the tests."""
 
 import gzip
+import json
 from datetime import date
 from decimal import Decimal
 
@@ -37,6 +38,23 @@ def test_compressed_files_in_subfolders_are_read(spark, tmp_path):
     assert_rows(read_csv(spark, str(tmp_path), ID_AND_TEXT), [(1, "a"), (2, "b")])
 
 
+def test_a_layout_adapts_an_export_of_another_shape(spark, tmp_path):
+    export = tmp_path / "prices.csv"
+    export.mkdir()
+    (export / "BBB.B.csv").write_text("Date,Return\n2020-01-03,0.5\n2020-01-02,\n")
+    (export / "AAA.csv").write_text("Date,Return\n2020-01-02,-1\n")
+    layout = {"gain": "Return", "line": {"from": "position"}, "ticker": {"from": "file_name"}, "year": {"value": 2020}}
+    (tmp_path / "prices.csv.layout.json").write_text(json.dumps(layout))
+    columns = {"line": "bigint", "ticker": "string", "date": "date", "year": "int", "gain": "double"}
+    rows = read_csv(spark, str(export), columns)
+    assert dict(rows.dtypes) == columns
+    assert rows_of(rows) == [
+        (1, "AAA", date(2020, 1, 2), 2020, -1.0),
+        (2, "BBB.B", date(2020, 1, 3), 2020, 0.5),
+        (3, "BBB.B", date(2020, 1, 2), 2020, None),
+    ]
+
+
 def test_headings_become_snake_case():
     headings = ["Permit Number", "Parcel ID", "RelDate", " V27 ", "line_no"]
     assert list(map(snake_case, headings)) == ["permit_number", "parcel_id", "rel_date", "v27", "line_no"]
@@ -90,7 +108,7 @@ def test_a_draft_from_empty_drops_earlier_tables(spark, store):
 def test_the_second_of_two_writers_is_refused(store):
     first, second = store.draft(), store.draft()
     first.publish(writer=1)
-    with pytest.raises(RuntimeError, match="Another writer"):
+    with pytest.raises(FileExistsError, match="Another writer"):
         second.publish(writer=2)
     assert store.latest().notes == {"writer": 1}
 
