@@ -30,7 +30,7 @@ def predict_returns(
             "next_day_predictions": lambda: days.selectExpr("ticker", "trade_date", "label", *PREDICTORS),
             "predictor_scorecard": lambda: returns.scorecard(days),
             "strategy_value_paths": lambda: returns.value_paths(days),
+            "strategy_results": lambda: returns.strategy_results(days),
         }
     )
-    report.publish(first_test_date=first_test_date.isoformat())
-    return returns.strategy_results(days)
+    return report.publish(first_test_date=first_test_date.isoformat()).read("strategy_results")

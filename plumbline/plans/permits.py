@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,10 +43,19 @@ def _snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return facts.month_snapshot(read_table(spark, folder, f"{name}_months"))
 
 
-def _by_load(staged: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows whose file had come by the first load, and the rest."""
-    is_early = f"file_date <= {literal(FIRST_LOAD.day)}"
-    return staged.where(is_early), staged.where(f"NOT {is_early}")
+def _of_load(staged: DataFrame, load: Load) -> DataFrame:
+    """The first load takes the rows whose file had come by its day, the second load the rest."""
+    return staged.where(f"file_date {'<=' if load == FIRST_LOAD else '>'} {literal(FIRST_LOAD.day)}")
+
+
+def _after_both_loads(spark: SparkSession, name: str, apply: Callable[[Draft, str, Load], None]) -> DataFrame:
+    """The stored table ``name`` after each of the two loads has been applied to it and published."""
+    store = TableStore(spark, scratch_folder(spark, name))
+    for load in (FIRST_LOAD, SECOND_LOAD):
+        tables = store.draft()
+        apply(tables, name, load)
+        tables.publish()
+    return store.latest().read(name)
 
 
 def _scratch_tables(spark: SparkSession, purpose: str) -> Draft:
@@ -104,10 +114,13 @@ def applicant_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def applicant_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The applicants after the load of 2024 has been merged into the stored load of 2023."""
-    early, late = zip(_by_load(_permits(spark, folder)), _by_load(_plans(spark, folder)))
-    first = dimensions.merge_applicants(None, *early, FIRST_LOAD)
-    stored = _scratch_tables(spark, "applicants").replace("applicant_dimension", first)
-    return dimensions.merge_applicants(stored, *late, SECOND_LOAD).selectExpr(*_APPLICANT_COLUMNS)
+    permits, plans = _permits(spark, folder), _plans(spark, folder)
+
+    def merge(tables: Draft, name: str, load: Load) -> None:
+        staged = _of_load(permits, load), _of_load(plans, load)
+        tables.replace(name, dimensions.merge_applicants(tables.get(name), *staged, load))
+
+    return _after_both_loads(spark, "applicant_dimension", merge).selectExpr(*_APPLICANT_COLUMNS)
 
 
 def applicant_type_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -122,10 +135,12 @@ def contractor_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def contractor_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The contractors after the load of 2024 has been merged into the stored load of 2023."""
-    early, late = _by_load(_permits(spark, folder))
-    first = dimensions.merge_contractors(None, early, FIRST_LOAD)
-    stored = _scratch_tables(spark, "contractors").replace("contractor_dimension", first)
-    return dimensions.merge_contractors(stored, late, SECOND_LOAD).drop("load_no")
+    permits = _permits(spark, folder)
+
+    def merge(tables: Draft, name: str, load: Load) -> None:
+        tables.replace(name, dimensions.merge_contractors(tables.get(name), _of_load(permits, load), load))
+
+    return _after_both_loads(spark, "contractor_dimension", merge).drop("load_no")
 
 
 def contractor_count_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,10 +155,12 @@ def location_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def location_dimension_append(spark: SparkSession, folder: str) -> DataFrame:
     """The stored locations of 2023, followed by those that the load of 2024 sees for the first time."""
-    tables, name = _scratch_tables(spark, "locations"), "location_dimension"
-    for permits, load in zip(_by_load(_permits(spark, folder)), (FIRST_LOAD, SECOND_LOAD)):
-        tables.append(name, dimensions.new_locations(tables.get(name), permits, load))
-    return tables.publish().read(name)
+    permits = _permits(spark, folder)
+
+    def append(tables: Draft, name: str, load: Load) -> None:
+        tables.append(name, dimensions.new_locations(tables.get(name), _of_load(permits, load), load))
+
+    return _after_both_loads(spark, "location_dimension", append)
 
 
 def permit_fact(spark: SparkSession, folder: str) -> DataFrame:

@@ -63,15 +63,14 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     missing = [name for name in columns if isinstance(layout.get(name, name), str) and sources[name] not in names]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}.")
-    types = {sources[name]: kind for name, kind in columns.items()}
-    schema = ", ".join(ddl({heading: types.get(name, "string")}) for heading, name in zip(headings, names))
+    schema = ddl(dict.fromkeys(headings, "string"))
     rows = spark.read.schema(schema).options(**_OPTIONS, lineSep=line_end).csv(path).toDF(*names)
     if layout:
         rows = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.file_name AS _name")
     if _DERIVED["position"] in sources.values():
         in_file_order = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
         rows = number_rows(in_file_order, ["_path", "_place"], _DERIVED["position"])
-    return rows.selectExpr(*(f"CAST({sources[name]} AS {kind}) AS {name}" for name, kind in columns.items()))
+    return rows.selectExpr(*(_typed(sources[name], kind, name) for name, kind in columns.items()))
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -84,6 +83,14 @@ def read_exports(spark: SparkSession, folder: str, *names: str) -> dict[str, Dat
     return in_parallel(spark, {name: partial(read_export, spark, folder, name) for name in names})
 
 
+def _typed(source: str, kind: str, name: str) -> str:
+    """A cast that refuses bad values, ANSI mode or not. Unlike the CSV reader's, it takes ``nan`` and ``inf``."""
+    if kind == "string":
+        return f"string({source}) AS {name}"
+    refusal = f"raise_error(concat('Column {name} holds a value that is no {kind}: ', {source}))"
+    return f"IF({source} IS NULL, NULL, coalesce(try_cast({source} AS {kind}), {refusal})) AS {name}"
+
+
 def _layout(spark: SparkSession, path: str) -> dict:
     files, layout = Files(spark, path), f"{path.rstrip('/')}.layout.json"
     return files.read_json(layout) if files.exists(layout) else {}

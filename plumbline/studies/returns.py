@@ -105,7 +105,10 @@ class ReturnStudy:
         return self._calls(self._ruled_blocks()).selectExpr("ticker", "trade_date", "label", *PREDICTORS)
 
     def trading_days(self) -> DataFrame:
-        """The :meth:`predictions` with what a back-test needs: ``is_first_day`` and the day's ``gain``."""
+        """The :meth:`predictions` with what a back-test needs: ``is_first_day`` and the day's ``gain``.
+
+        Two different returns for one test day of a ticker fail the query, since either could be the right one.
+        """
         by_day = f"map_from_entries(collect_set(struct(trade_date, {finite('daily_return')}))) AS gains"
         gains = self.blocks(self._is_test("trade_date"), by_day).select("ticker", "block_start", "gains")
         days = self._calls(self._ruled_blocks().join(gains, ["ticker", "block_start"]))

@@ -44,25 +44,27 @@ def permit_fact(permits: DataFrame, links: Links) -> DataFrame:
     """
     wanted = permits.selectExpr("line_no", *_PERMIT_COLUMNS, "property_owner_name", "contractor_name")
     linked = lookup(
-        number_permits(first_per_key(wanted, ["permit_number"], "line_no")),
+        first_per_key(wanted, ["permit_number"], "line_no"),
         Link(links.location_by_address(), {"matched": "permit_address"}),
         Link(links.applicant_by_name_key(), {"matched": name_key("property_owner_name")}),
         Link(links.contractor_by_name(), {"matched": "contractor_name"}),
         spread_by="line_no",
+        like=permits,
     )
     known_contractor = F.expr("IF(contractor_line_no IS NULL, NULL, contractor_name)")
-    return linked.withColumn("contractor_name", known_contractor).drop("property_owner_name")
+    return number_permits(linked.withColumn("contractor_name", known_contractor).drop("property_owner_name"))
 
 
 def planning_fact(plans: DataFrame, links: Links) -> DataFrame:
     """One row per application number, from its first line, linked by exact text to location and applicant."""
-    wanted = plans.selectExpr("line_no", *_PLAN_COLUMNS)
-    return lookup(
-        number_plans(first_per_key(wanted, ["application_number"], "line_no")),
+    linked = lookup(
+        first_per_key(plans.selectExpr("line_no", *_PLAN_COLUMNS), ["application_number"], "line_no"),
         Link(links.location_by_address(), {"matched": "address"}),
         Link(links.applicant_by_name(), {"matched": "applicant"}),
         spread_by="line_no",
+        like=plans,
     )
+    return number_plans(linked)
 
 
 def permit_date_bridge(permits: DataFrame, fact: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:

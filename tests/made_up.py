@@ -38,8 +38,6 @@ BAD_DAYS = [None, "pending", "02/30/2023", "2023-02-29", "1/2/23", "2023-1-2", "
 PUBLISHERS = ["Zed Games", "ZED  games", f"Zed{NBSP}Games ", "Åse Soft", "åse soft", "A / B", " ", NBSP, None]
 MONTHS = [*MONTH_NAMES, "Sept", " July ", "JUNE", None]
 
-_CSV_DOUBLES = {"nan": "NaN", "inf": "Inf", "-inf": "-Inf"}
-
 
 def write_parquet(path: Path, name: str, rows: Rows) -> None:
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -59,7 +57,7 @@ def write_csv(path: Path, columns: Iterable[str], rows: Iterable[Iterable], line
     with path.open("w", encoding="utf-8", newline="") as file:
         lines = csv.writer(file, lineterminator=line_end)
         lines.writerow(columns)
-        lines.writerows([_CSV_DOUBLES.get(repr(cell), cell) for cell in row] for row in rows)
+        lines.writerows(rows)
 
 
 def write_exports(folder: Path, tables: dict[str, Rows], line_end: str = "\n") -> str:

@@ -137,7 +137,7 @@ def test_the_return_job_runs_from_the_command_line(spark, exports, odd_folder, t
     main(["predict-returns", "--input-folder", exports, "--output-folder", str(tmp_path)])
     assert "final_value" in capsys.readouterr().out
     report = TableStore(spark, tmp_path).latest()
-    assert len(report.names) == 5
+    assert len(report.names) == 6
     for name in report.names:
         assert_holds(report, name, getattr(returns_sql, name.upper()), odd_folder)
 

@@ -5,6 +5,7 @@ import re
 import pytest
 
 from plumbline.cli import QUERIES
+from plumbline.warehouse import facts
 from tests.compare import executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -43,5 +44,7 @@ def test_daily_counts_read_one_column_and_parse_it_once(plan_of):
     assert plan.count("gettimestamp(") == 1
 
 
-def test_all_three_links_of_the_permit_fact_are_salted(plan_of):
+def test_all_three_links_of_the_permit_fact_are_salted(plan_of, monkeypatch):
+    """The numbering is left out, because its checkpoint would hide the joins from the plan."""
+    monkeypatch.setattr(facts, "number_permits", lambda rows: rows.selectExpr("0L AS permit_id", "*"))
     assert len(re.findall(r"SortMergeJoin \[_key0#\d+, _salt#", plan_of("permit_fact"))) == 3

@@ -67,11 +67,18 @@ def test_a_missing_column_is_an_error(spark, tmp_path, content):
         read_csv(spark, str(tmp_path), ID_AND_TEXT)
 
 
-@pytest.mark.parametrize("second_file", ["free_text,id\n3,4\n", "id,free_text\nthree,c\n", "id,free_text\n3\n"])
-def test_a_deviating_file_fails_the_read(spark, tmp_path, second_file):
+@pytest.mark.parametrize(
+    ("second_file", "error"),
+    [
+        ("free_text,id\n3,4\n", "header does not conform"),
+        ("id,free_text\nthree,c\n", "Column id holds a value that is no int: three"),
+        ("id,free_text\n3\n", "MALFORMED_CSV_RECORD"),
+    ],
+)
+def test_a_deviating_file_fails_the_read(spark, tmp_path, second_file, error):
     (tmp_path / "a.csv").write_text("id,free_text\n1,1\n2,2\n3,3\n")
     (tmp_path / "b.csv").write_text(second_file)
-    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+    with pytest.raises(Exception, match=error):
         read_csv(spark, str(tmp_path), ID_AND_TEXT).collect()
 
 
