@@ -119,7 +119,9 @@ def refresh_warehouse(
     published = warehouse.notes.get("load_date", "")
     if load_date.isoformat() < published:
         raise ValueError(f"The warehouse already holds the later load of {published}.")
-    if load_date.isoformat() > published:
+    if load_date.isoformat() == published:
+        _log.warning("The load of %s is published already; %s is not read.", published, export_folder)
+    else:
         load = Load(load_date, warehouse.notes.get("load_no", 0) + 1)
         exports = read_exports(spark, export_folder, PERMITS.table, PLANS.table)
         permits, plans = warehouse.replace_all(staging_tables(exports, cutoff, midnight(load_date))).values()
@@ -142,14 +144,16 @@ def refresh_warehouse(
 
 
 def _merge_dimensions(warehouse: Draft, permits: DataFrame, plans: DataFrame, load: Load) -> None:
-    def applicants(name: str = "applicant_dimension") -> None:
-        warehouse.replace(name, dimensions.merge_applicants(warehouse.get(name), permits, plans, load))
+    stored = {name: warehouse.get(f"{name}_dimension") for name in ("applicant", "contractor", "location")}
 
-    def contractors(name: str = "contractor_dimension") -> None:
-        warehouse.replace(name, dimensions.merge_contractors(warehouse.get(name), permits, load))
+    def applicants() -> None:
+        warehouse.replace("applicant_dimension", dimensions.merge_applicants(stored["applicant"], permits, plans, load))
 
-    def locations(name: str = "location_dimension") -> None:
-        warehouse.append(name, dimensions.new_locations(warehouse.get(name), permits, load))
+    def contractors() -> None:
+        warehouse.replace("contractor_dimension", dimensions.merge_contractors(stored["contractor"], permits, load))
+
+    def locations() -> None:
+        warehouse.append("location_dimension", dimensions.new_locations(stored["location"], permits, load))
 
     in_parallel(permits.sparkSession, {"applicants": applicants, "contractors": contractors, "locations": locations})
 

@@ -13,7 +13,7 @@ from decimal import Decimal
 from fractions import Fraction
 from functools import cached_property
 from itertools import accumulate
-from math import floor
+from math import ceil, floor, log
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row
@@ -24,7 +24,7 @@ from plumbline.functions.literals import is_one_of, literal, number_table, recod
 from plumbline.functions.numbers import magnitude_cell
 from plumbline.operators.grouping import aggregate, union_all
 from plumbline.operators.ordering import EXACT_TYPE, running_totals
-from plumbline.session import small_frame
+from plumbline.session import shuffle_partitions, small_frame
 
 BUCKET_DIGITS = 3
 MAX_BORDER_ROWS = 50_000
@@ -59,7 +59,7 @@ def _borders(
 
     Each pass counts only the border buckets by their next digits, so no rows are shuffled.
     """
-    borders, places, digits = {}, dict(wanted), BUCKET_DIGITS
+    borders, places = {}, dict(wanted)
     while True:
         for stratum in wanted.keys() & buckets.keys():
             ends = list(accumulate(bucket.size for bucket in buckets[stratum]))
@@ -69,10 +69,10 @@ def _borders(
         crowded = {stratum: bucket for stratum, bucket in borders.items() if bucket.size > MAX_BORDER_ROWS}
         if not crowded:
             return borders, places
-        if digits >= _DRAW_DIGITS:
+        digits = max(len(bucket.digits) for bucket in crowded.values())
+        if digits == _DRAW_DIGITS:
             raise ValueError("Rows can only be drawn by a unique key.")
-        digits += BUCKET_DIGITS
-        buckets = _count_buckets(_in_buckets(drawn, crowded), digits)
+        buckets = _count_buckets(_in_buckets(drawn, crowded), digits + BUCKET_DIGITS)
 
 
 def stratified_split(
@@ -102,10 +102,12 @@ class Population:
     def __init__(self, rows: DataFrame, key: str, seed: int):
         self.rows, self.key, self.seed = rows, key, seed
         self._drawn = rows.selectExpr("*", "0 AS _stratum", f"{hex_draw(key, f'sample {seed}')} AS _draw")
+        self._digits = max(BUCKET_DIGITS, ceil(log(2 * shuffle_partitions(rows.sparkSession), 16)))
 
     @cached_property
     def _buckets(self) -> list[_Bucket]:
-        return _count_buckets(self._drawn, BUCKET_DIGITS).get(0, [])
+        """The rows by the first digits of their draw, in at least two buckets per shuffle task."""
+        return _count_buckets(self._drawn, self._digits).get(0, [])
 
     @property
     def size(self) -> int:
@@ -125,7 +127,7 @@ class Population:
             candidates = candidates.where(f"left(_draw, {len(border)}) <= '{border}'")
         sizes = {int(bucket.digits, 16): bucket.size for bucket in self._buckets}
         offsets = number_table(accumulate((sizes.get(number, 0) for number in range(max(sizes))), initial=0))
-        bucketed = candidates.selectExpr("*", f"int(conv(left(_draw, {BUCKET_DIGITS}), 16, 10)) AS _bucket")
+        bucketed = candidates.selectExpr("*", f"int(conv(left(_draw, {self._digits}), 16, 10)) AS _bucket")
         draw_no = f"{offsets}[_bucket] + row_number() OVER (PARTITION BY _bucket ORDER BY _draw, {self.key})"
         return bucketed.selectExpr(f"{draw_no} AS draw_no", *self.rows.columns).where(f"draw_no <= {count}")
 

@@ -106,6 +106,8 @@ class Draft(Release):
         return self.replace(name, rows if isinstance(rows, DataFrame) else rows())
 
     def _write(self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str] = ()) -> DataFrame:
+        if kept and (stored := StructType.fromJson(self._tables[name]["schema"]).names) != rows.columns:
+            raise ValueError(f"{name} has the columns {stored}, so it cannot take rows with {rows.columns}.")
         folder = f"{name}/{self.version}-{uuid.uuid4().hex[:12]}"
         path = f"{self.store.root}/{folder}"
         rows.write.parquet(path)

@@ -49,6 +49,12 @@ def test_a_sample_without_replacement_is_exact_even_and_repeatable(spark):
     assert rows_of(Population(rows, "id", 2).without_replacement(3000)) != drawn
 
 
+def test_a_sample_does_not_depend_on_the_size_of_the_cluster(spark, monkeypatch):
+    drawn = rows_of(Population(spark.range(500), "id", 1).without_replacement(100))
+    monkeypatch.setattr(sampling, "shuffle_partitions", lambda session: 20_000)
+    assert rows_of(Population(spark.range(500), "id", 1).without_replacement(100)) == drawn
+
+
 def test_a_sample_larger_than_the_table_is_the_table(spark, odd_folder):
     whole = read_table(spark, odd_folder, "card_transactions").select("txn_id", "amount", "fraud_class")
     assert_rows(cards.card_fixed_size_sample(spark, odd_folder).drop("draw_no"), rows_of(whole))

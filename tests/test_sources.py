@@ -112,6 +112,13 @@ def test_a_draft_from_empty_drops_earlier_tables(spark, store):
         latest.read("a")
 
 
+def test_rows_with_other_columns_cannot_join_a_table(spark, store):
+    draft = store.draft()
+    draft.replace("a", spark.range(1))
+    with pytest.raises(ValueError, match="cannot take rows"):
+        draft.upsert("a", spark.range(1).selectExpr("id", "1 AS extra"), ["id"])
+
+
 def test_the_second_of_two_writers_is_refused(store):
     first, second = store.draft(), store.draft()
     first.publish(writer=1)

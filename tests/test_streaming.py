@@ -83,6 +83,15 @@ def test_tables_that_another_checkpoint_has_fed_are_refused(feed):
         stream.deliver(permit_applications=[permit(1)])
 
 
+def test_tables_that_were_rebuilt_behind_the_checkpoint_are_refused(feed):
+    stream = feed(permits.keep_daily_counts)
+    stream.deliver(permit_applications=[permit(1)])
+    stream.deliver(permit_applications=[permit(2)])
+    stream.store.draft(from_empty=True).publish()
+    with pytest.raises(Exception, match="lacks earlier batches"):
+        stream.deliver(permit_applications=[permit(3)])
+
+
 def test_a_location_keeps_its_id_when_a_lower_line_arrives(feed):
     stream = feed(dimensions.keep_locations)
     stream.deliver(permit_applications=[permit(5, neighborhood="North"), permit(6, parcel_number=None)])
