@@ -13,6 +13,9 @@ from plumbline.session import build_session, small_frame
 from plumbline.sources.tables import SCHEMAS
 from tests.made_up import odd_tables, write_tables
 
+# Hundreds of tiny queries gain nothing from the optimizing compiler or from a heap that starts small.
+QUICK_JVM = "-Xms2g -XX:MetaspaceSize=512m -XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -21,7 +24,7 @@ def spark() -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.sql.codegen.cache.maxEntries": "2000",
     }
     session = build_session("plumbline tests", settings)
