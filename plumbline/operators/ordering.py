@@ -49,14 +49,15 @@ def running_totals(
     ranges = checkpoint(rows.repartitionByRange(*order).selectExpr("*", "spark_partition_id() AS _range", *exact))
     summed = aggregate(ranges, ["_range"], *(f"sum({name}) AS {name}" for name in amounts))
     sums = {row["_range"]: row for row in summed.collect()}
+    range_count = max(sums, default=0) + 1
     so_far = f"PARTITION BY _range ORDER BY {', '.join(order)} ROWS UNBOUNDED PRECEDING"
     columns, totals = [], {}
     for name in amounts:
-        steps = (sums[number][name] if number in sums else 0 for number in range(max(sums, default=0) + 1))
+        steps = (sums[number][name] if number in sums else 0 for number in range(range_count))
         *before, totals[name] = accumulate(steps, _EXACT.add, initial=Decimal(0))
         inside = f"CAST(sum({name}) OVER ({so_far}) AS {EXACT_TYPE})"
         columns.append(f"{number_table(before, EXACT_TYPE)}[_range] + {inside} AS {name}")
-    return ranges.selectExpr(*rows.columns, *columns), totals
+    return ranges.repartitionById(range_count, "_range").selectExpr(*rows.columns, *columns), totals
 
 
 def rank_by_count(groups: DataFrame, count: str, name: str) -> DataFrame:

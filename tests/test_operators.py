@@ -49,12 +49,13 @@ def test_rows_are_numbered_in_order_and_in_balanced_tasks(table):
     assert largest_task_share(numbered) < 0.25
 
 
-def test_running_totals_are_exact(table):
+def test_running_totals_are_exact_and_in_balanced_tasks(table):
     amounts = [Decimal("0.1"), Decimal("1e-12"), Decimal(1)] * 200
     rows = table([(line, float(amount)) for line, amount in enumerate(amounts)][::-1], "line int, amount double")
     summed, totals = running_totals(rows, ["line"], {"total": "amount"})
     assert_rows(summed.select("line", "total"), enumerate(accumulate(amounts)))
     assert totals == {"total": sum(amounts)}
+    assert largest_task_share(summed.where("total > 0")) < 0.2
 
 
 def test_tied_ranks_leave_gaps_and_stay_together(table):
