@@ -5,11 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plumbline.llm import packing, quality_classifier, quality_rules, repeats, simhash
+from plumbline.llm import bpe, packing, quality_classifier, quality_rules, repeats, simhash, token_counts, top_k
+from plumbline.llm.html_extraction import extract_main_text
+from plumbline.llm.licenses import scan_licenses
 from plumbline.llm.subwords import Model
 from plumbline.llm.tokenizing import token_ids, tokenizer_file
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
+COUNTING_VOCABULARY = "piece_bpe_32k.model"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
 HELD_OUT = "crc32(string(doc_id)) % 3 <=> 1"
 
 
@@ -67,6 +71,40 @@ def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def word_piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words, greedy word pieces and unknown words each document has."""
+    vocabulary = token_counts.read_vocabulary(tokenizer_file(COUNTING_VOCABULARY))
+    return token_counts.count_tokens(read_corpus_table(spark, folder, "documents"), vocabulary)
+
+
+def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's number of byte-level BPE tokens, with digests of the ids and of the text decoded from them."""
+    tokenizer = bpe.ByteBpe(tokenizer_file(BYTE_TOKENIZER))
+    return bpe.encode_documents(read_corpus_table(spark, folder, "documents"), tokenizer).select(
+        "doc_id",
+        "n_tokens",
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode("ids", tokenizer), 256).alias("decoded_sha256"),
+    )
+
+
+def license_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Every license found in a document, with its coverage and span; one row of nulls for a document without any."""
+    return scan_licenses(read_corpus_table(spark, folder, "documents")).select("doc_id", F.inline_outer("matches"))
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of every page, as plain text."""
+    articles = extract_main_text(read_corpus_table(spark, folder, "pages"))
+    return articles.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", "by_consensus")
+
+
+def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
+    """For every embedding whose id is divisible by 100, the ten others with the highest inner product."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return top_k.search(top_k.build_index(vectors), vectors.where("vec_id % 100 = 0"))
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's learned quality score, and whether its label was held out of the fit."""
     scored = quality_classifier.score_documents(read_corpus_table(spark, folder, "documents"), quality_model(spark, folder))
