@@ -50,10 +50,10 @@ def train(texts: pa.Array, labels: Sequence[int], classes: int, settings: Settin
     shape = (settings.buckets, settings.dimensions)
     embeddings = np.zeros(shape, np.float32)
     output = random.normal(size=(settings.dimensions, classes)).astype(np.float32)
-    bags = [bag for part in slices(texts) for bag in _bags(texts[part], settings)]
-    order = [example for _ in range(settings.epochs) for example in random.permutation(len(bags))]
+    examples = [bag for part in slices(texts) for bag in bags(texts[part], settings)]
+    order = [example for _ in range(settings.epochs) for example in random.permutation(len(examples))]
     for step, example in enumerate(order):
-        buckets, shares = bags[example]
+        buckets, shares = examples[example]
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         error = softmax(hidden @ output)
@@ -70,7 +70,7 @@ def probabilities(texts: pa.Array, bucket_logits: np.ndarray, settings: Settings
     The model is linear up to the softmax, so the logits of each distinct word are summed only once.
     """
     words = coded_words(texts)
-    buckets, offsets = _subwords(words.distinct, settings)
+    buckets, offsets = subword_buckets(words.distinct, settings)
     per_word = segment_sums(bucket_logits[buckets], offsets, np.float64)
     repeats = _repeated_words(words)
     logits = segment_sums(per_word[words.codes], words.offsets, np.float64)
@@ -85,10 +85,10 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return weights / weights.sum(axis=-1, keepdims=True)
 
 
-def _bags(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def bags(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the share of its hashes that falls into each."""
     words = coded_words(texts)
-    buckets, offsets = _subwords(words.distinct, settings)
+    buckets, offsets = subword_buckets(words.distinct, settings)
     sizes = np.diff(offsets)
     for (start, stop), repeats in zip(pairwise(words.offsets), _repeated_words(words)):
         codes = words.codes[start:stop]
@@ -101,7 +101,7 @@ def _repeated_words(words: Words) -> np.ndarray:
     return segment_sums(~changes(words.codes, owners(words.offsets)), words.offsets)
 
 
-def _subwords(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+def subword_buckets(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
     """The buckets of all words back to back, and the offsets that cut them by word.
 
     Words are laid out between single spaces, which mark both the end of one and the start of the next.
