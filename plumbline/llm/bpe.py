@@ -6,6 +6,7 @@ Token ids are binary values of little-endian unsigned 32-bit integers, the form
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
 from plumbline.llm.merges import MergeTable
-from plumbline.llm.texts import as_strings, binary_array, flat, joined, offsets_of, slices, text_function
+from plumbline.llm.texts import as_strings, binary_array, flat, joined, offsets_of, remembering, slices, text_function
 from plumbline.llm.tokenizing import ID_TYPE
 
 # How byte-level tokenizers split a text into the words that merges stay inside.
@@ -26,7 +27,7 @@ WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|
 FIRST_UNSETTLED = "Ͱ"
 # The bytes with which white space can start in UTF-8.
 SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
-ENCODE_SLICE_BYTES = 6 << 20
+ENCODE_SLICE_BYTES = 4 << 20
 MERGE_SLICE_BYTES = 1 << 17
 
 
@@ -54,20 +55,27 @@ class ByteBpe:
         self.starts_word = ~np.isin(np.arange(256), [*SPACE_LEADS, *(token.encode()[0] for token in added)])
         self.starts_word &= not any(" " in token for token in added)
 
-    def encode(self, texts: pa.Array) -> pa.Array:
-        """The binary ids of binary ``texts``. Added tokens that stand in a text are recognized.
+    def encoder(self) -> Callable[[pa.Array], pa.Array]:
+        """A function from binary texts to their binary ids. Added tokens that stand in a text are recognized.
 
         A space before a visible character always starts a word, so texts are cut there and equal chunks done once.
         """
-        data, offsets = flat(texts)
-        border = np.zeros(len(data) + 1, bool)
-        border[:-2] = (data[:-1] == ord(" ")) & self.starts_word[data[1:]]
-        border[offsets] = True
-        cuts = np.flatnonzero(border)
-        chunks = binary_array(data, cuts).dictionary_encode()
-        parts = [self._encode_chunks(chunks.dictionary[part]) for part in slices(chunks.dictionary, MERGE_SLICE_BYTES)]
-        encoded = pa.chunked_array(parts, pa.binary()).combine_chunks()
-        return joined(encoded.take(chunks.indices), np.searchsorted(cuts, offsets))
+
+        @remembering
+        def encode_distinct(chunks: pa.Array) -> pa.Array:
+            parts = [self._encode_chunks(chunks[part]) for part in slices(chunks, MERGE_SLICE_BYTES)]
+            return pa.chunked_array(parts, pa.binary()).combine_chunks()
+
+        def encode_texts(texts: pa.Array) -> pa.Array:
+            data, offsets = flat(texts)
+            border = np.zeros(len(data) + 1, bool)
+            border[:-2] = (data[:-1] == ord(" ")) & self.starts_word[data[1:]]
+            border[offsets] = True
+            cuts = np.flatnonzero(border)
+            chunks = binary_array(data, cuts).dictionary_encode()
+            return joined(encode_distinct(chunks.dictionary).take(chunks.indices), np.searchsorted(cuts, offsets))
+
+        return encode_texts
 
     def _encode_chunks(self, chunks: pa.Array) -> pa.Array:
         split = [self._split(chunk) for chunk in np.asarray(as_strings(chunks))]
@@ -88,7 +96,7 @@ class ByteBpe:
 
 def encode(text: Column | str, tokenizer: ByteBpe) -> Column:
     """The binary token ids of each whole text; empty for a null or empty one."""
-    return text_function(lambda: tokenizer.encode, "binary", ENCODE_SLICE_BYTES)(text)
+    return text_function(tokenizer.encoder, "binary", ENCODE_SLICE_BYTES)(text)
 
 
 def decode(ids: Column | str, tokenizer: ByteBpe) -> Column:

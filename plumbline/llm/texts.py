@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 SLICE_BYTES = 1 << 21
 SLICE_ROWS = 1 << 13
 # Work that is done once per distinct word of a slice gains from larger slices.
-WIDE_SLICE_BYTES = 12 << 20
+WIDE_SLICE_BYTES = 8 << 20
+REMEMBERED_WORDS = 1 << 20
 
 
 def utf8(text: Column | str) -> Column:
@@ -135,3 +136,20 @@ def coded_words(texts: pa.Array) -> Words:
     words, offsets = split_words(texts)
     encoded = words.dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), offsets)
+
+
+def remembering(compute: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+    """``compute`` for distinct words, spared for the first ``REMEMBERED_WORDS`` that it has been called with."""
+    known = pa.array([], pa.binary())
+    results = compute(known)
+
+    def recall(words: pa.Array) -> pa.Array:
+        nonlocal known, results
+        places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
+        new = words.filter(places < 0)
+        places[places < 0] = len(known) + np.arange(len(new))
+        all_results = pa.concat_arrays([results, compute(new)])
+        known, results = pa.concat_arrays([known, new])[:REMEMBERED_WORDS], all_results[:REMEMBERED_WORDS]
+        return all_results.take(places)
+
+    return recall

@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import json
 from collections import deque
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from functools import partial
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from plumbline.llm.texts import WIDE_SLICE_BYTES, as_strings, coded_words, segment_sums, text_function
+from plumbline.llm.texts import WIDE_SLICE_BYTES, as_strings, coded_words, remembering, segment_sums, text_function
 
 WORD_START, CONTINUATION, NOWHERE = 0, 1, -1
 COUNTS = ("n_words", "n_tokens", "n_unknown")
@@ -108,13 +109,18 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = "doc_
     Words are split at ASCII white space and may be of any length. One that cannot be cut into pieces is a single
     unknown token. A null or empty text counts zero everywhere.
     """
-    automaton = Automaton(vocabulary)
+    kind = ", ".join(f"{name} long" for name in COUNTS)
+    counts = text_function(partial(_counter, Automaton(vocabulary)), kind, WIDE_SLICE_BYTES)
+    return docs.select(id_col, counts(text_col).alias("counts")).select(id_col, "counts.*")
+
+
+def _counter(automaton: Automaton) -> Callable[[pa.Array], pa.Array]:
+    count_words = remembering(lambda words: pa.array(map(automaton.count, np.asarray(as_strings(words))), pa.int32()))
 
     def count(texts: pa.Array) -> pa.Array:
         words = coded_words(texts)
-        pieces = np.fromiter(map(automaton.count, np.asarray(as_strings(words.distinct))), np.int32)[words.codes]
-        unknown = segment_sums(pieces == 0, words.offsets)
-        return pa.StructArray.from_arrays([np.diff(words.offsets), segment_sums(pieces, words.offsets) + unknown, unknown], COUNTS)
+        pieces = count_words(words.distinct).to_numpy()[words.codes]
+        known, unknown = segment_sums(pieces, words.offsets), segment_sums(pieces == 0, words.offsets)
+        return pa.StructArray.from_arrays([np.diff(words.offsets), known + unknown, unknown], COUNTS)
 
-    counts = text_function(lambda: count, ", ".join(f"{name} long" for name in COUNTS), WIDE_SLICE_BYTES)
-    return docs.select(id_col, counts(text_col).alias("counts")).select(id_col, "counts.*")
+    return count

@@ -27,6 +27,11 @@ def binary(texts) -> pa.Array:
     return pa.array([text if isinstance(text, bytes) else (text or "").encode() for text in texts], pa.binary())
 
 
+# Pieces of text at whose borders tokenizers are easily got wrong.
+TRICKY = [
+    *" \n\t\xa0\u3000\x85\x1c'sdéΣ\u0301\u1c89\U00011db07².,!你🙂",
+    *("  ", "'ll", "The", "aaa", "<|endoftext|>", "<|ENDOFTEXT|>", "<|"),
+]
 PASSAGE = prose(100, 60)
 ODD_ROWS = [
     (1, None),
@@ -45,6 +50,6 @@ ODD_ROWS = [
     (11, prose(11, 30_000)),
     (12, "buy now " * 400),
     (13, "a" * 5_000),
-    (14, "Émile's ΟΔΟΣ İ 你好 世界 🙂 é \x00\x1c I'll  pay $12.50 <|endoftext|> x y\n\nsame\nsame\n"),
+    (14, "Émile's ΟΔΟΣ İ 你好 世界 🙂 é \x00\x1c \x01 I'll  pay $12.50 <|endoftext|> x y\n\nsame\nsame\n"),
     (-15, prose(6, 120).upper()),
 ]

@@ -14,9 +14,7 @@ from plumbline.llm import bpe, queries
 from plumbline.llm.merges import MergeTable
 from plumbline.llm.tokenizing import tokenizer_file
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_ROWS, binary, examples
-
-TRICKY = [*" \n\t 　\x85\x1c'sdé7².!你🙂", "  ", "'ll", "the", "aaa", "<|endoftext|>", "<|", "\U00011db0", "Ᲊ"]
+from tests.llm.corpus import ODD_ROWS, TRICKY, binary, examples
 
 
 @pytest.fixture(scope="module")
@@ -40,12 +38,12 @@ def library_ids(library: Tokenizer, text: str | None) -> bytes:
 @examples
 @given(st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)), min_size=1, max_size=6))
 def test_any_text_gets_the_ids_of_the_library(ours, library, texts):
-    assert ours.encode(binary(texts)).to_pylist() == [library_ids(library, text) for text in texts]
+    assert ours.encoder()(binary(texts)).to_pylist() == [library_ids(library, text) for text in texts]
 
 
 def test_every_latin_character_is_split_as_by_the_library(ours, library):
     texts = [f"a{sign}1{sign}. {sign}{sign} x" for sign in map(chr, range(ord(bpe.FIRST_UNSETTLED)))]
-    assert ours.encode(binary(texts)).to_pylist() == [library_ids(library, text) for text in texts]
+    assert ours.encoder()(binary(texts)).to_pylist() == [library_ids(library, text) for text in texts]
 
 
 @pytest.mark.parametrize("seed", range(20))
