@@ -32,13 +32,16 @@ IMPLIED_ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
-# Words in class, id and role attributes that mark what surrounds an article, and those that mark an article.
+# Words in class, id and role attributes that mark what surrounds an article, its readers' comments, and the article.
 CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup "
-    "promo related replies share sidebar social sponsor sponsored subscribe widget".split()
+    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
+    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share "
+    "sidebar social sponsor sponsored subscribe widget".split()
 )
+COMMENT_WORDS = frozenset("comment commentlist comments discussion replies".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
+# Classes that begin like this tell what an element has or is about, not what it is.
+MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
 LINK_PENALTY = 2
 NESTING_DECAY = 0.7
@@ -171,20 +174,20 @@ class Outline:
 
     def _container_for(self, tag: str, attribute_text: str, around: int) -> int:
         attributes = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attribute_text)}
-        names = " ".join(attributes.get(name, "") for name in ("class", "id", "role", "itemprop")) if attributes else ""
-        words = set(re.findall("[a-z]+", names))
+        names = [name for kind in ("class", "id", "role", "itemprop") for name in attributes.get(kind, "").split()]
+        words = {word for name in names if not name.startswith(MODIFIERS) for word in re.findall("[a-z]+", name)}
         parent = self.containers[around]
         page_header = (tag == "header" or "header" in words) and not self._open_tags["article"] and parent.weight <= 1
         clutter = tag == "form" or page_header or not words.isdisjoint(CLUTTER_WORDS)
         hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        if hidden or tag in PAGE_FURNITURE or tag in CONTROLS or clutter and tag not in BLOCKS:
+        if hidden or tag in PAGE_FURNITURE or tag in CONTROLS or words & COMMENT_WORDS or clutter and tag not in BLOCKS:
             return ~around
         parent.has_title |= tag == "h1" and not clutter
         if tag not in CONTAINERS and not clutter:
             return around
         bonus = ELEMENT_BONUS if tag in ("article", "main") else WORD_BONUS if words & CONTENT_WORDS else 1.0
         in_clutter = clutter or parent.in_clutter
-        eligible = not in_clutter or bonus > 1 and not clutter and "comment" not in names
+        eligible = not in_clutter or bonus > 1 and not clutter
         step = ".".join([tag, *sorted({name for name in attributes.get("class", "").split() if not re.search(r"\d", name)})])
         path = xxhash.xxh64_intdigest(step, parent.path) >> 1
         weight = eligible * bonus * (CLUTTER_PENALTY if in_clutter else 1)

@@ -51,9 +51,10 @@ def line(seed: int, words: int) -> str:
         ("<article><b><p>Mis</b>nested</p><p>too<svg/> late<script>never closed", "Misnested\ntoo late"),
         ("<article>Before<div class=ad>Buy</div>after</article>", "Before\nafter"),
         ("<article><a class=ad href=x><div>Buy</div></a><p>Text</p></article>", "Text"),
+        (f"<article class='tag-social'>Short</article><div id=comments><article>{'Talk. ' * 99}", "Short"),
         ("<div>" * 20_000 + "Deep", "Deep"),
     ],
-    ids=range(10),
+    ids=range(11),
 )
 def test_a_page_alone_gives_its_article(page, text):
     assert own_text(page) == text
