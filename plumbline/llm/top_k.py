@@ -20,7 +20,7 @@ from plumbline.llm import bit_slices
 from plumbline.session import scratch_table, shuffle_partitions
 
 SCALE = 1024
-BLOCK_ROWS = 1 << 15
+BLOCK_VALUES = 1 << 21
 BATCH_QUERIES = 128
 TILES_PER_TASK = 64
 
@@ -35,17 +35,22 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, scale: int = SCALE, *, id_col: str = "vec_id", vector_col: str = "embedding", block_rows: int = BLOCK_ROWS
+    vectors: DataFrame, scale: int = SCALE, *, id_col: str = "vec_id", vector_col: str = "embedding", block_values: int = BLOCK_VALUES
 ) -> VectorIndex:
-    """Index every row that has an id and a vector of finite components. Repeated rows are indexed each."""
+    """Index every row that has an id and a vector of finite components. Repeated rows are indexed each.
+
+    Rows are dealt out evenly, so that a block holds about ``block_values`` components at most.
+    """
     usable = _usable(vectors, id_col, vector_col)
-    block_count = max(math.ceil(vectors.count() / block_rows), 1)
+    rows, width = vectors.agg(F.count("*"), F.max(F.array_size(vector_col))).first()
+    block_count = max(math.ceil(rows * (width or 1) / block_values), 1)
 
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if arrived := list(batches):
-            rows = pa.Table.from_batches(arrived)
-            block = bit_slices.build_block(rows["id"].to_numpy(), _quantized(rows["vector"], scale))
-            yield pa.record_batch({"block": rows["block"].chunk(0)[:1], **{name: [part.tobytes()] for name, part in block._asdict().items()}})
+            own = pa.Table.from_batches(arrived)
+            block = bit_slices.build_block(own["id"].to_numpy(), _quantized(own["vector"], scale))
+            parts = {name: [part.tobytes()] for name, part in block._asdict().items()}
+            yield pa.record_batch({"block": arrived[0]["block"][:1], **parts})
 
     dealt = usable.repartition(block_count).withColumn("block", F.spark_partition_id())
     blocks = dealt.mapInArrow(build, "block int, ids binary, floors binary, slices binary")
