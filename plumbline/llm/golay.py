@@ -1,4 +1,4 @@
-"""List decoding of the binary Golay code, as Spark SQL over one small lookup table.
+"""List decoding of the binary Golay code, by a join with one small table.
 
 The code is perfect: each 23-bit word lies within 3 bits of exactly one of its 4,096 codewords. So if two words differ
 in at most e bits, the codeword nearest to one is among those within 3 + e bits of the other. A codeword's index is
@@ -7,10 +7,16 @@ its upper 12 bits. The errors that turn a word into a codeword depend only on th
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 from itertools import combinations
 from operator import xor
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from plumbline.session import small_frame
+
 LENGTH = 23
 CHECK_BITS = 11
 COVERING_RADIUS = 3
@@ -36,9 +42,15 @@ def corrections(slack: int) -> list[list[int]]:
     return table
 
 
-def nearby_indices(word: str, slack: int) -> str:
-    """SQL for the indices of all codewords within 3 + ``slack`` bits of ``word``, the nearest first."""
+def with_nearby_indices(rows: DataFrame, words: Mapping[str, str], slack: int) -> DataFrame:
+    """For each name in ``words``, add the indices of all codewords within 3 + ``slack`` bits of its column.
+
+    The nearest comes first. The table that is broadcast has one row for each of the 2,048 syndromes.
+    """
+    table = F.broadcast(small_frame(rows.sparkSession, enumerate(corrections(slack)), "syndrome int, errors array<int>"))
     checks = [sum((syndrome(1 << bit) >> row & 1) << bit for bit in range(LENGTH)) for row in range(CHECK_BITS)]
-    remainder = " | ".join(f"shiftleft(bit_count({word} & {check}) & 1, {row})" for row, check in enumerate(checks))
-    table = f"from_json('{corrections(slack)}', 'array<array<int>>')"
-    return f"transform({table}[{remainder}], error -> shiftright({word}, {CHECK_BITS}) ^ error)"
+    for name, word in words.items():
+        remainder = " | ".join(f"shiftleft(bit_count({word} & {check}) & 1, {row})" for row, check in enumerate(checks))
+        indices = f"transform(errors, error -> shiftright({word}, {CHECK_BITS}) ^ error) AS {name}"
+        rows = rows.withColumn("syndrome", F.expr(remainder)).join(table, "syndrome", "left").selectExpr(*rows.columns, indices)
+    return rows

@@ -14,6 +14,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plumbline.functions.literals import number_table
 from plumbline.llm import golay
 from plumbline.operators.joins import Link, lookup
 from plumbline.session import scratch_table
@@ -52,17 +53,15 @@ def _with_keys(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         f"shiftrightunsigned(fingerprint, {low}) & {(1 << width) - 1} AS segment{number}"
         for number, (low, width) in enumerate(SEGMENTS)
     ]
-    parts = [
-        f"{golay.nearby_indices(f'segment{number}', slack) if slack else f'array(segment{number})'} AS part{number}_{slack}"
-        for number in range(3)
-        for slack in sorted({slack for case in cases for slack in case})
-    ]
+    decoded = fingerprints.selectExpr("fingerprint", *segments)
+    decoded = decoded.withColumns({f"part{number}_0": F.array(f"segment{number}") for number in range(3)})
+    for slack in sorted({slack for case in cases for slack in case} - {0}):
+        decoded = golay.with_nearby_indices(decoded, {f"part{n}_{slack}": f"segment{n}" for n in range(3)}, slack)
     pairs = [(f"part{number}_{own}", f"part{(number + 1) % 3}_{other}") for number in range(3) for own, other in cases]
     tables = [
         f"flatten(transform({left}, x -> transform({right}, y -> shiftleft(shiftleft({table}L, 23) | x, 23) | y)))"
         for table, (left, right) in enumerate(pairs)
     ]
-    decoded = fingerprints.selectExpr("fingerprint", *segments).selectExpr("fingerprint", *parts)
     return decoded.selectExpr("fingerprint", f"array({', '.join(tables)}) AS keys")
 
 
@@ -75,7 +74,7 @@ def _links_by_flips(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     near, far = max_distance // 2, max_distance - max_distance // 2
     masks = [sum(1 << bit for bit in bits) for count in range(far + 1) for bits in combinations(range(64), count)]
     signed = [mask - (mask >> 63 << 64) for mask in masks]
-    flipped = fingerprints.selectExpr("fingerprint", f"explode(from_json('{signed}', 'array<long>')) AS flips")
+    flipped = fingerprints.selectExpr("fingerprint", f"explode({number_table(signed)}) AS flips")
     meetings = flipped.groupBy(F.expr("fingerprint ^ flips")).agg(
         F.expr(f"min(IF(bit_count(flips) <= {near}, fingerprint, NULL)) AS b"), F.collect_list("fingerprint").alias("met")
     )
