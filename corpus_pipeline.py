@@ -41,9 +41,11 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every row's token ids, piece by piece, in sequences of 2,048. A null or empty text is one end token."""
-    pieces = packing.cut_pieces(docs, packing_ids())
-    return packing.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    """Place every row's token ``ids``, piece by piece, in sequences of 2,048. A null or empty text is one end token.
+
+    ``packing.sequences`` joins the result into one row per sequence.
+    """
+    return packing.pack(packing.cut_pieces(docs, packing_ids()).withColumn("ids_crc32", F.crc32("ids")))
 
 
 STAGES = [
