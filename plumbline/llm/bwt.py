@@ -85,11 +85,11 @@ def merge(bwts: Sequence[np.ndarray], depth: int) -> Merged:
     return Merged(rows, common)
 
 
-def repeated_rows(merged: Merged, weights: np.ndarray, depth: int) -> np.ndarray:
-    """The weighted rows of all intervals that share ``depth`` bytes and weigh at least two together."""
-    weight = weights[merged.rows]
-    interval = np.cumsum(merged.common < depth)
-    return merged.rows[(weight > 0) & (np.bincount(interval, weight)[interval] > 1)]
+def intervals(merged: Merged, depth: int) -> np.ndarray:
+    """For each of the shards' rows, the number of the interval of merged rows that share its first ``depth`` bytes."""
+    interval = np.empty_like(merged.rows)
+    interval[merged.rows] = np.cumsum(merged.common < depth)
+    return interval
 
 
 def _in_company(opens: np.ndarray) -> np.ndarray:

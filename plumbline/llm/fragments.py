@@ -34,6 +34,14 @@ class Cuts(NamedTuple):
     digest_low: np.ndarray
 
 
+class Spans(NamedTuple):
+    """The bytes that runs of neighboring windows cover within their fragments."""
+
+    fragment: np.ndarray
+    start: np.ndarray
+    stop: np.ndarray
+
+
 def cut(texts: pa.Array, window: int, gram: int) -> Cuts:
     """Fragments that hold every ``window``-byte substring of ``texts`` exactly once."""
     data, offsets = flat(texts)
@@ -58,24 +66,33 @@ def cut(texts: pa.Array, window: int, gram: int) -> Cuts:
     return Cuts(text, starts - offsets[text], stops - starts, anchor, sightings, high, low)
 
 
-def repeated_spans(fragments: pa.Array, copies: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The fragment, start and stop of each run of windows that occur twice among ``fragments`` and their ``copies``.
+def compare_windows(fragments: pa.Array, copies: np.ndarray, window: int) -> tuple[Spans, Spans]:
+    """The runs of windows that occur twice among ``fragments`` and their ``copies``, and the runs of first occurrences.
 
-    The fragments are laid out in shards, whose transforms are merged. A rotation that starts a window weighs as
-    much as its fragment has copies; one that runs over the fragment's end weighs nothing.
+    The fragments are laid out in shards, whose transforms are merged. Equal windows then start the rows of one
+    interval. A rotation that runs over its fragment's end before a window is full does not count.
     """
     data, offsets = flat(fragments)
     lengths = np.diff(offsets)
     firsts = offsets[:-1][changes(offsets[:-1] // (bwt.SHARD_BYTES - lengths.max()))]
     shards = [bwt.transform(data[start:stop]) for start, stop in pairwise([*firsts, len(data)])]
     positions = np.concatenate([first + shard.positions for first, shard in zip(firsts, shards)])
-    merged = bwt.merge([shard.bwt for shard in shards], window)
+    interval_at = np.empty_like(positions)
+    interval_at[positions] = bwt.intervals(bwt.merge([shard.bwt for shard in shards], window), window)
 
     windows = lengths - window + 1
-    weights = np.zeros(len(data), np.uint8)
-    weights[ranges(offsets[:-1], windows)] = np.repeat(np.minimum(copies, 2), windows)
-    repeated = np.zeros(len(data), bool)
-    repeated[positions[bwt.repeated_rows(merged, weights[positions], window)]] = True
-    starts, stops = runs(repeated, offsets)
+    starts = ranges(offsets[:-1], windows)
+    interval = interval_at[starts]
+    occurrences = np.bincount(interval, np.repeat(copies, windows))
+    earliest = np.full(len(occurrences), len(data))
+    np.minimum.at(earliest, interval, starts)
+    repeated, first_seen = starts[occurrences[interval] > 1], starts[earliest[interval] == starts]
+    return _spans(repeated, offsets, window), _spans(first_seen, offsets, window)
+
+
+def _spans(window_starts: np.ndarray, offsets: np.ndarray, window: int) -> Spans:
+    marked = np.zeros(offsets[-1], bool)
+    marked[window_starts] = True
+    starts, stops = runs(marked, offsets)
     fragment = np.searchsorted(offsets, starts, "right") - 1
-    return fragment, starts - offsets[fragment], stops + window - 1 - offsets[fragment]
+    return Spans(fragment, starts - offsets[fragment], stops + window - 1 - offsets[fragment])

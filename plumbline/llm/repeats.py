@@ -6,8 +6,11 @@ transforms of its shards to find the repeated intervals (see ``bwt``). Three ste
 
 - A fragment whose anchor occurs once in the corpus can hold no repeat and stays where it is.
 - Identical fragments travel once, with their number of copies.
-- The fragments of a crowded anchor are cut again with longer grams. The last gram is the whole window, where
-  equal windows are identical fragments, so that no crowd is left.
+- The fragments of a crowded anchor are salted over several buckets. Each bucket settles its own repeats and passes
+  on one occurrence of every window, and those are cut again with longer grams to find the repeats between buckets.
+  The last gram is the whole window, where equal windows are identical fragments, so that no crowd is left.
+
+Joins on anchors and digests read two stored tables, which is the shape in which adaptive execution splits hot keys.
 """
 
 from __future__ import annotations
@@ -20,14 +23,17 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import fragments
 from plumbline.llm.rows import KEY, row_key
+from plumbline.llm.steps import settled
 from plumbline.llm.texts import slices, utf8
-from plumbline.session import scratch_table, shuffle_partitions
+from plumbline.session import shuffle_partitions
 
 MIN_BYTES = 200
 BUCKET_BYTES = 1 << 18
 BUCKETS_PER_TASK = 32
 CUT_SLICE_BYTES = 1 << 16
 DIGEST = ["digest_high", "digest_low"]
+# A text under search is the part of a document or fragment that starts at this origin.
+PART = [*KEY, "origin"]
 
 
 def remove_repeats(
@@ -74,30 +80,35 @@ def repeated_spans(
     """The ``KEY`` and the ``spans`` of the documents that have any."""
     if not 1 <= min_bytes <= fragments.MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must lie between 1 and {fragments.MAX_WINDOW_BYTES}.")
-    texts = docs.select(*row_key(id_col, text_col), utf8(text_col).alias("text"), F.lit(1).cast("long").alias("copies"))
+    texts = docs.select(*row_key(id_col, text_col), utf8(text_col).alias("text"), F.lit(0).cast("long").alias("origin"))
     grams = sorted({max(1, min_bytes * tenths // 10) for tenths in (3, 9, 10)})
-    found = _find_spans(texts, min_bytes, grams, bucket_bytes)
-    ordered = found.groupBy(KEY).agg(
-        F.sort_array(F.collect_list("start")).alias("starts"), F.sort_array(F.collect_list("stop")).alias("stops")
-    )
-    united = """arrays_zip(
-        filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1)),
-        filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < get(starts, i + 1)))"""
-    spans = F.expr(united).cast("array<struct<start: int, stop: int>>")
-    return scratch_table(ordered.select(*KEY, spans.alias("spans")), "repeated-spans")
+    return _united(_find_spans(texts, min_bytes, grams, bucket_bytes))
 
 
 def _find_spans(texts: DataFrame, window: int, grams: Sequence[int], bucket_bytes: int) -> DataFrame:
     """Overlapping spans, as ``KEY``, ``start`` and ``stop``, that cover just the repeated windows of ``texts``."""
     places = _shared_places(texts, window, grams[0])
-    distinct = _distinct_fragments(places, texts)
-    crowded = F.col("anchor_bytes") > bucket_bytes // 2 if len(grams) > 1 else F.lit(False)
-    sizes = dict(distinct.groupBy(crowded.alias("crowded")).agg(F.sum("length")).collect())
-    spans = _merge_in_buckets(distinct.where(~crowded), window, buckets=sizes.get(False, 0) // bucket_bytes + 1)
-    if True in sizes:
-        spans = spans.unionByName(_find_spans(distinct.where(crowded), window, grams[1:], bucket_bytes))
-    within = spans.toDF(*DIGEST, "first", "last")
-    return places.join(within, DIGEST).selectExpr(*KEY, "start + first AS start", "start + last AS stop")
+    salts = F.ceil(F.sum("length") * 2 / bucket_bytes) if len(grams) > 1 else F.lit(1)
+    distinct = _distinct_fragments(places, texts, salts)
+    size, crowded = distinct.selectExpr("coalesce(sum(length), 0)", "max(salts) > 1").first()
+    merged = settled(_merge_in_buckets(distinct, window, buckets=size // bucket_bytes + 1), "merged-buckets")
+    spans = merged.where("text IS NULL").drop("text")
+    if crowded:
+        passed_on = merged.where("text IS NOT NULL").withColumnRenamed("start", "origin")
+        between_buckets = _find_spans(passed_on, window, grams[1:], bucket_bytes)
+        spans = _united(spans.unionByName(between_buckets)).select(*KEY, F.inline("spans"))
+    located = places.join(spans.toDF(*DIGEST, "first", "last"), DIGEST)
+    return located.selectExpr(*KEY, "origin + start + first AS start", "origin + start + last AS stop")
+
+
+def _united(spans: DataFrame) -> DataFrame:
+    """One row per ``KEY`` with its ``spans`` in order, of which those that touch or overlap have become one."""
+    distinct = spans.groupBy(KEY).agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
+    ordered = distinct.selectExpr(*KEY, "sort_array(spans.start) AS starts", "sort_array(spans.stop) AS stops")
+    united = """arrays_zip(
+        filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1)),
+        filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < get(starts, i + 1)))"""
+    return settled(ordered.selectExpr(*KEY, f"CAST({united} AS array<struct<start: int, stop: int>>) AS spans"), "spans")
 
 
 def _shared_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -107,42 +118,50 @@ def _shared_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch["text"], CUT_SLICE_BYTES):
                 columns = fragments.cut(batch["text"][part], window, gram)._asdict()
-                owner = batch[part].drop_columns("text").take(columns.pop("text"))
-                yield pa.record_batch({**dict(zip(owner.column_names, owner.columns)), **columns})
+                owner = batch[part].select(PART).take(columns.pop("text"))
+                yield pa.record_batch(dict(zip(PART, owner.columns)) | columns)
 
-    schema = ", ".join(f"{name} long" for name in (*KEY, "copies", *fragments.Cuts._fields[1:]))
-    cuts = scratch_table(texts.select(*KEY, "copies", "text").mapInArrow(cut, schema), "fragment-places")
-    shared = cuts.groupBy("anchor").agg(F.expr("sum(copies * sightings) AS total")).where("total > 1").select("anchor")
-    return scratch_table(cuts.drop("sightings").join(shared.hint("shuffle_hash"), "anchor"), "shared-places")
+    schema = ", ".join(f"{name} long" for name in (*PART, *fragments.Cuts._fields[1:]))
+    cuts = settled(texts.select(*PART, "text").mapInArrow(cut, schema), "fragment-places")
+    shared = cuts.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1").select("anchor")
+    found = cuts.drop("sightings").join(settled(shared, "shared-anchors").hint("shuffle_hash"), "anchor")
+    return settled(found, "shared-places")
 
 
-def _distinct_fragments(places: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each distinct fragment as a text whose ``KEY`` is its digest, with the bytes of all that share its anchor."""
+def _distinct_fragments(places: DataFrame, texts: DataFrame, salts: Column) -> DataFrame:
+    """Each distinct fragment with its ``text``, its ``copies`` and the ``salts`` that its anchor is spread over."""
     distinct = places.groupBy(*DIGEST, "anchor", "length").agg(
-        F.sum("copies").alias("copies"), F.min(F.struct(*KEY, "start")).alias("place")
+        F.count("*").alias("copies"), F.min(F.struct(*PART, "start")).alias("place")
     )
-    load = distinct.groupBy("anchor").agg(F.sum("length").alias("anchor_bytes"))
-    wanted = distinct.join(load, "anchor").select("*", "place.*").drop("place")
-    by_text = wanted.groupBy(KEY).agg(F.collect_list(F.struct(*wanted.drop(*KEY).columns)).alias("wanted"))
-    located = texts.select(*KEY, "text").dropDuplicates(KEY).join(by_text.hint("shuffle_hash"), KEY)
-    cut_out = located.selectExpr(f"""inline(transform(wanted, f -> struct(
-        f.digest_high AS {KEY[0]}, f.digest_low AS {KEY[1]}, substring(text, f.start + 1, f.length) AS text,
-        f.copies AS copies, f.length AS length, f.anchor AS anchor, f.anchor_bytes AS anchor_bytes)))""")
-    return scratch_table(cut_out, "fragments")
+    distinct = settled(distinct.select("*", "place.*").drop("place"), "distinct-places")
+    crowds = distinct.groupBy("anchor").agg(salts.alias("salts")).where("salts > 1")
+    wanted = distinct.join(settled(crowds, "crowds"), "anchor", "left").fillna({"salts": 1})
+    by_text = wanted.groupBy(PART).agg(F.collect_list(F.struct(*wanted.drop(*PART).columns)).alias("wanted"))
+    located = texts.select(*PART, "text").dropDuplicates(PART).join(by_text.hint("shuffle_hash"), PART)
+    cut_out = F.transform("wanted", lambda one: one.withField("text", F.substring("text", one.start + 1, one.length)))
+    return settled(located.select(F.inline(cut_out)).drop("start"), "fragments")
 
 
 def _merge_in_buckets(distinct: DataFrame, window: int, buckets: int) -> DataFrame:
-    """The repeated spans within fragments, found by one merge per bucket of anchors."""
+    """Spans within fragments, keyed by digest: repeated ones without a ``text``, and those passed on with theirs."""
 
     def merge(bucket: pa.Table) -> pa.Table:
-        texts, copies = bucket["text"].combine_chunks(), bucket["copies"].to_numpy()
-        fragment, start, stop = fragments.repeated_spans(texts, copies, window)
-        return bucket.select(KEY).take(fragment).append_column("start", [start]).append_column("stop", [stop])
+        texts, keys = bucket["text"].combine_chunks(), bucket.select(DIGEST)
+
+        def as_rows(spans: fragments.Spans, cut_out: list[bytes | None]) -> pa.Table:
+            columns = [*keys.take(spans.fragment).columns, spans.start, spans.stop, pa.array(cut_out, pa.binary())]
+            return pa.table(columns, [*KEY, "start", "stop", "text"])
+
+        repeated, first_seen = fragments.compare_windows(texts, bucket["copies"].to_numpy(), window)
+        salted = bucket["salts"].to_numpy()[first_seen.fragment] > 1
+        onward = fragments.Spans(*(column[salted] for column in first_seen))
+        parts = [texts[fragment].as_py()[start:stop] for fragment, start, stop in zip(*onward)]
+        return pa.concat_tables([as_rows(repeated, [None] * len(repeated.start)), as_rows(onward, parts)])
 
     tasks = max(shuffle_partitions(distinct.sparkSession), buckets // BUCKETS_PER_TASK)
-    dealt = distinct.select(*KEY, "text", "copies", F.pmod(F.xxhash64("anchor"), F.lit(buckets)).alias("bucket"))
-    schema = f"{KEY[0]} long, {KEY[1]} long, start long, stop long"
-    return dealt.repartition(min(tasks, buckets), "bucket").groupBy("bucket").applyInArrow(merge, schema)
+    dealt = distinct.selectExpr("*", f"pmod(xxhash64(anchor, pmod(digest_low, salts)), {buckets}) AS bucket")
+    grouped = dealt.drop("anchor", "length").repartition(min(tasks, buckets), "bucket").groupBy("bucket")
+    return grouped.applyInArrow(merge, f"{KEY[0]} long, {KEY[1]} long, start long, stop long, text binary")
 
 
 def _outside(text: Column, spans: Column) -> Column:

@@ -68,7 +68,7 @@ def test_every_window_lies_in_one_fragment_and_equal_windows_share_their_anchor(
 def test_a_repeat_is_found_across_the_shards_of_a_bucket():
     texts = [f"<{PASSAGE}>", *(prose(seed, 50) for seed in range(200, 700)), f"[[{PASSAGE}]]"]
     assert sum(map(len, texts)) > 2 * bwt.SHARD_BYTES
-    found = fragments.repeated_spans(binary(texts), np.ones(len(texts), int), 200)
+    found, _ = fragments.compare_windows(binary(texts), np.ones(len(texts), int), 200)
     size = len(PASSAGE.encode())
     assert list(zip(*found)) == [(0, 1, 1 + size), (len(texts) - 1, 2, 2 + size)]
 
