@@ -3,3 +3,7 @@
 Models that fit in a few numbers score rows with a SQL expression. Nearest neighbors and the deep tree cut
 the feature space into cells of bounded size, which Spark distributes and numpy works through.
 """
+
+
+class ConvergenceError(RuntimeError):
+    """A fit used up its steps before it came to rest."""

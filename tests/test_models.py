@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from plumbline.ml import cell_index, decision_tree, neighbors
+from plumbline.ml import ConvergenceError, cell_index, decision_tree, kmeans, logistic, neighbors
 from plumbline.ml.decision_tree import DecisionTree
 from plumbline.ml.kmeans import fit_kmeans
 from plumbline.ml.logistic import LogisticModel
@@ -18,6 +18,7 @@ from plumbline.sources.tables import read_table
 from plumbline.studies import fraud
 from tests import brute_force
 from tests.compare import assert_rows, rows_of
+from tests.made_up import write_tables
 
 FEATURES = list(fraud.FEATURES)
 POINTS = "id bigint, label int, x double, y double, z double"
@@ -86,9 +87,9 @@ def test_the_sweep_counts_the_right_votes_of_every_k(spark, folder, split):
     assert_rows(cards.knn_accuracy_sweep(spark, folder), expected)
 
 
-@pytest.mark.parametrize("max_cells", [100, 2])
-def test_approximate_neighbors_are_mostly_the_true_ones(spark, folder, split, monkeypatch, max_cells):
-    monkeypatch.setattr(neighbors, "MAX_CELLS", max_cells)
+@pytest.mark.parametrize("cells_per_cut", [100, 2])
+def test_approximate_neighbors_are_mostly_the_true_ones(spark, folder, split, monkeypatch, cells_per_cut):
+    monkeypatch.setattr(neighbors, "CELLS_PER_CUT", cells_per_cut)
     monkeypatch.setattr(neighbors, "MIN_CELL_ROWS", 100)
     _, train, test = split
     found = pandas(cards.knn_approximate_neighbors(spark, folder)).sort_values(["txn_id", "distance", "neighbor_id"])
@@ -111,10 +112,10 @@ def points(table):
 
 
 @pytest.mark.usefixtures("as_if_large")
-@pytest.mark.parametrize("max_cells", [100, 3])
-def test_neighbors_stay_exact_with_ties_hot_spots_and_outliers(points, monkeypatch, max_cells):
+@pytest.mark.parametrize("cells_per_cut", [100, 3])
+def test_neighbors_stay_exact_with_ties_hot_spots_and_outliers(points, monkeypatch, cells_per_cut):
     monkeypatch.setattr(neighbors, "MAX_CELL_ROWS", 80)
-    monkeypatch.setattr(neighbors, "MAX_CELLS", max_cells)
+    monkeypatch.setattr(neighbors, "CELLS_PER_CUT", cells_per_cut)
     for name, value in {"SMALLEST_LEAF": 1, "QUERIES_PER_PASS": 50, "QUERIES_PER_BLOCK": 20}.items():
         monkeypatch.setattr(cell_index, name, value)
     rng = np.random.default_rng(3)
@@ -127,6 +128,23 @@ def test_neighbors_stay_exact_with_ties_hot_spots_and_outliers(points, monkeypat
     assert_rows(found.selectExpr("id", "neighbors.neighbor_id", "neighbors.distance"), expected)
 
 
+def test_a_query_visits_about_as_many_cells_however_many_there_are(points, monkeypatch):
+    monkeypatch.setattr(neighbors, "MAX_CELL_ROWS", 200)
+    monkeypatch.setattr(neighbors, "CELLS_PER_CUT", 6)
+    meetings, meet, rng = [], neighbors.meet_in_cells, np.random.default_rng(6)
+
+    def recorded(visitors, residents, *arguments):
+        meetings.append((visitors.count(), max(size for _, size in residents.groupBy("cell").count().collect())))
+        return meet(visitors, residents, *arguments)
+
+    monkeypatch.setattr(neighbors, "meet_in_cells", recorded)
+    queries, _ = points(rng.random((500, 3)), first_id=10**6)
+    for count in (4_000, 32_000):
+        neighbors.nearest_neighbors(queries, points(rng.random((count, 3)))[0], "id", "label", "xyz", 3)
+    visits, largest_cells = np.array(meetings).T
+    assert visits[2:].sum() < 1.3 * visits[:2].sum() and largest_cells.max() < 600
+
+
 @pytest.mark.parametrize("count", [0, 2])
 def test_all_training_rows_are_neighbors_if_there_are_too_few(points, count):
     train, _ = points(np.ones((count, 3)), np.ones(count, int))
@@ -149,9 +167,26 @@ def test_a_ball_reaches_the_leaf_of_every_point_inside_it(coordinates, radius):
     assert np.unique(leaves, return_counts=True)[1].min() >= min(2, len(coordinates))
 
 
-@pytest.mark.parametrize("branch_points", [1_000_000, 60])
-def test_the_tree_is_as_accurate_as_an_exact_one(spark, folder, split, monkeypatch, branch_points):
-    monkeypatch.setattr(decision_tree, "MIN_BRANCH_POINTS", branch_points)
+def test_the_tree_is_the_same_wherever_its_trunk_ends(points, monkeypatch):
+    rng = np.random.default_rng(7)
+    coordinates = np.column_stack([rng.standard_cauchy(700), rng.integers(0, 6, 700), rng.normal(size=700).round(1)])
+    labels = (coordinates[:, 0] > 0) * 0.5 + (coordinates[:, 1] > 2) * 0.3 + (coordinates[:, 2] > 0) * 0.2 > rng.random(700)
+    train, _ = points(np.vstack([coordinates[:300], coordinates[:100]]), labels[:400].astype(int))
+    everything, _ = points(coordinates)
+    monkeypatch.setattr(decision_tree, "HISTOGRAM_BINS", 16)
+    monkeypatch.setattr(decision_tree, "EXACT_POINTS", 30)
+    leaves, trunk_sizes = [], []
+    for limit in (60, 1_000_000):
+        monkeypatch.setattr(decision_tree, "MIN_BRANCH_POINTS", limit)
+        monkeypatch.setattr(decision_tree, "MAX_BRANCH_POINTS", limit)
+        tree = DecisionTree.fit(train, list("xyz"), "label", seed=1)
+        by_leaf = pandas(tree.predict(everything, "id")).groupby(["leaf_id", "predicted_class"])
+        leaves.append({(frozenset(rows.id), said) for (_, said), rows in by_leaf})
+        trunk_sizes.append(len(tree.trunk.feature))
+    assert leaves[0] == leaves[1] and trunk_sizes[0] > 8 > trunk_sizes[1]
+
+
+def test_the_tree_is_as_accurate_as_an_exact_one(spark, folder, split):
     usable, train, test = split
     result = pandas(cards.decision_tree_predictions(spark, folder)).set_index("txn_id")
     assert sorted(result.index) == sorted(usable.index)
@@ -210,6 +245,40 @@ def test_the_inertia_curve_is_true_to_its_centers_and_near_the_best(spark, folde
         assert row.inertia <= 1.05 * brute_force.best_inertia(scaled, row.k)
 
 
+def test_every_start_runs_on_all_rows_until_it_rests_and_the_best_is_picked_last(points, monkeypatch):
+    coordinates = np.random.default_rng(8).standard_t(3, (10_000, 3))
+    runs, converge = [], kmeans._converge
+    monkeypatch.setattr(kmeans, "_converge", lambda *given, **named: runs.extend(converge(*given, **named)) or runs)
+    best = fit_kmeans(points(coordinates)[0], "id", "xyz", [4], starts=10, seed=0)[4]
+    inertias = []
+    for centers, _ in runs:
+        distances = brute_force.squared_distances(coordinates, centers)
+        means = [coordinates[distances.argmin(axis=1) == number].mean(axis=0) for number in range(4)]
+        assert np.linalg.norm(means - centers, axis=1).max() <= kmeans.TOLERANCE * np.sqrt(coordinates.var(axis=0).mean())
+        inertias.append(distances.min(axis=1).sum())
+    assert len(set(inertias)) == 10 and (best.inertia, best.row_count) == (pytest.approx(min(inertias)), 10_000)
+
+
+def test_an_unfinished_fit_is_an_error(points, monkeypatch):
+    rows, _ = points(np.random.default_rng(9).normal(size=(200, 3)), [0, 1] * 100)
+    for module in (kmeans, logistic):
+        monkeypatch.setattr(module, "MAX_STEPS", 1)
+    with pytest.raises(ConvergenceError):
+        fit_kmeans(rows, "id", "xyz", [2], starts=2, seed=0)
+    with pytest.raises(ConvergenceError):
+        LogisticModel.fit(rows, "xyz", "label")
+
+
+def test_both_fixed_size_queries_draw_the_same_50000_of_a_larger_table(spark, tmp_path):
+    values = np.random.default_rng(10).normal(size=(60_000, len(FEATURES))) + 9 * (np.arange(60_000) % 2)[:, None]
+    rows = [{"txn_id": number, **dict(zip(FEATURES, row))} for number, row in enumerate(values.tolist())]
+    folder = write_tables(tmp_path, {"card_transactions": rows})
+    drawn, clustered = (pandas(query(spark, folder)) for query in (cards.card_fixed_size_sample, cards.kmeans_sample_clusters))
+    assert len(drawn) == drawn.txn_id.nunique() == 50_000 and sorted(drawn.txn_id) == sorted(clustered.txn_id)
+    assert drawn.txn_id.mean() == pytest.approx(30_000, rel=0.01)
+    assert ((clustered.txn_id + clustered.cluster) % 2).nunique() == 1
+
+
 def test_more_clusters_than_distinct_points(points):
     rows, _ = points([[0, 0, 0], [0, 0, 0], [2, 0, 0], [2, 0, 0]])
     fitted = fit_kmeans(rows, "id", "xyz", [1, 2, 5], starts=3, seed=0)
