@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from plumbline.session import in_parallel
 from plumbline.sources.tables import read_table
 from plumbline.studies import films
+from plumbline.studies.adaptations import adaptation_matches
 from plumbline.studies.film_samples import ScoreSamples, sample_histograms
 
 
@@ -53,6 +54,11 @@ def game_units_by_adaptation(spark: SparkSession, folder: str) -> DataFrame:
     return films.units_by_adaptation(_games(spark, folder))
 
 
+def game_adaptation_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each best-selling game has been or will be adapted, by a search of film and announcement titles."""
+    return adaptation_matches(_games(spark, folder), _films(spark, folder), read_table(spark, folder, "upcoming_adaptations"))
+
+
 def era_gross_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The box office of three eras of films, as box plot figures."""
     return films.era_gross_summary(_films(spark, folder))

@@ -77,3 +77,20 @@ factors AS (
     WHERE factor * critic_score < 1 GROUP BY design)
 SELECT design, line_no, critic_score, IF(critic_score > 0, least(1, factor * critic_score), 0)::DOUBLE AS probability
 FROM members LEFT JOIN factors USING (design)"""
+
+
+def _spaced_words(text: str) -> str:
+    return rf"' ' || nullif(trim(regexp_replace(lower({text}), '[^\p{{L}}\p{{Nd}}]+', ' ', 'g')), '') || ' '"
+
+
+GAME_ADAPTATION_MATCHES = f"""
+WITH games AS MATERIALIZED (
+    SELECT DISTINCT title, game_series, {_spaced_words("coalesce(nullif(game_series, 'None'), title)")} AS name
+    FROM top_games),
+works AS MATERIALIZED (
+    SELECT {_spaced_words("title")} AS words, rel_date, TRUE AS made FROM game_films
+    UNION ALL SELECT {_spaced_words("title")}, NULL, FALSE FROM upcoming_adaptations)
+SELECT title, game_series, count(*) FILTER (made) AS film_count, count(*) FILTER (NOT made) AS upcoming_count,
+    min(rel_date) AS first_film_date,
+    CASE WHEN film_count > 0 THEN 'Yes' WHEN upcoming_count > 0 THEN 'Rumored' ELSE 'No' END AS found_status
+FROM games LEFT JOIN works ON contains(words, name) GROUP BY 1, 2"""

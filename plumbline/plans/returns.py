@@ -47,6 +47,11 @@ def strategy_value_paths(spark: SparkSession, folder: str) -> DataFrame:
     return returns.value_paths(_study(spark, folder).trading_days())
 
 
+def strategy_drawdowns(spark: SparkSession, folder: str) -> DataFrame:
+    """Each strategy's deepest fall from a peak, daily swings and number of purchases, beside buy-and-hold."""
+    return returns.drawdowns(_study(spark, folder).trading_days())
+
+
 def best_window_strategy(spark: SparkSession, folder: str) -> DataFrame:
     """Each ticker's most accurate pattern length, and how its outcome compares with holding."""
     return returns.best_windows(_study(spark, folder).trading_days())

@@ -97,6 +97,17 @@ SELECT ticker, strategy, trade_date, coalesce(said = '+', FALSE) AS invested,
     100 * product(IF(invested, 1 + gain, 1)) OVER (PARTITION BY ticker, strategy ORDER BY trade_date) AS account_value
 FROM strategy_days"""
 
+STRATEGY_DRAWDOWNS = f"""{WITH_LABELS}
+SELECT ticker, strategy, count(*) FILTER (invested) AS invested_days, count(*) FILTER (bought) AS entry_count,
+    max(100 * (1 - account_value / peak)) AS max_drawdown_pct,
+    stddev_samp(IF(invested, gain, 0)) FILTER (day_no > 1) AS daily_sd
+FROM (
+    SELECT *, max(account_value) OVER w AS peak, invested AND NOT lag(invested, 1, FALSE) OVER w AS bought,
+        row_number() OVER w AS day_no
+    FROM ({STRATEGY_VALUE_PATHS}) JOIN labeled USING (ticker, trade_date)
+    WINDOW w AS (PARTITION BY ticker, strategy ORDER BY trade_date))
+GROUP BY 1, 2"""
+
 STRATEGY_RESULTS = f"""{WITH_LABELS}
 SELECT ticker, strategy, count(*) AS test_days,
     IF(strategy = 'hold', NULL, 100 * count(*) FILTER (said = label) / count(*)) AS accuracy_pct,

@@ -9,7 +9,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.functions.literals import array_of, literal
@@ -28,7 +28,7 @@ WINDOW_PREDICTORS = tuple(f"w{size}" for size in WINDOWS)
 PREDICTORS = (*WINDOW_PREDICTORS, "ensemble")
 STRATEGIES = (*PREDICTORS, "hold")
 
-_IS_UP = "daily_return >= 0 AND NOT isnan(daily_return)"
+IS_UP = "daily_return >= 0 AND NOT isnan(daily_return)"
 _INVESTED = {**{name: f"({name} <=> '+')" for name in PREDICTORS}, "hold": "(NOT is_first_day)"}
 _GROWTH = {name: f"IF({invested}, 1 + gain, 1D)" for name, invested in _INVESTED.items()}
 
@@ -43,7 +43,7 @@ class ReturnStudy:
     def blocks(self, condition: str = "TRUE", *figures: str) -> DataFrame:
         """The packed labels of the days that meet ``condition``."""
         days = self.returns.where(f"ticker IS NOT NULL AND {condition}")
-        return series.pack_days(days, "ticker", "trade_date", _IS_UP, self.first_test_date, *figures)
+        return series.pack_days(days, "ticker", "trade_date", IS_UP, self.first_test_date, *figures)
 
     def label_contexts(self) -> DataFrame:
         """Every day with its period, its label and the labels of the two, three and four rows before it."""
@@ -211,6 +211,28 @@ def value_paths(trading_days: DataFrame) -> DataFrame:
     return grown.selectExpr("ticker", f"inline(array({paths}))")
 
 
+def drawdowns(trading_days: DataFrame) -> DataFrame:
+    """The risk of each ticker and strategy: its deepest fall from a peak, its daily swings, and how often it buys.
+
+    All strategies share one pass along each ticker, which has at most one row per calendar day.
+    """
+    in_time = Window.partitionBy("ticker").orderBy("trade_date")
+    so_far = in_time.rowsBetween(Window.unboundedPreceding, 0)
+    grown = trading_days.withColumns(
+        {f"grown_{name}": F.product(F.expr(_GROWTH[name])).over(so_far) for name in STRATEGIES}
+        | {f"held_{name}": F.lag(F.expr(_INVESTED[name]), default=False).over(in_time) for name in STRATEGIES}
+    )
+    peaked = grown.withColumns({f"peak_{name}": F.max(f"grown_{name}").over(so_far) for name in STRATEGIES})
+    risks = ", ".join(
+        f"""struct('{name}' AS strategy, count_if({invested}) AS invested_days,
+            count_if({invested} AND NOT held_{name}) AS entry_count,
+            max(100 * (1 - grown_{name} / peak_{name})) AS max_drawdown_pct,
+            stddev_samp(IF({invested}, gain, 0)) FILTER (WHERE NOT is_first_day) AS daily_sd)"""
+        for name, invested in _INVESTED.items()
+    )
+    return aggregate(peaked, ["ticker"], f"array({risks}) AS risks").selectExpr("ticker", "inline(risks)")
+
+
 def _results(trading_days: DataFrame) -> DataFrame:
     """Per ticker, the ``results`` of all strategies in the order of ``STRATEGIES``."""
     totals = trading_days.groupBy("ticker").agg(

@@ -13,6 +13,7 @@ from plumbline.operators.grouping import aggregate, first_per_key, last_per_key,
 from plumbline.operators.joins import Link, fits_broadcast, lookup
 from plumbline.operators.merging import absent_rows, upsert, version_history
 from plumbline.operators.ordering import number_rows, rank_by_count, running_totals, top_ranks, top_rows
+from plumbline.studies.adaptations import adaptation_matches
 from tests.compare import assert_rows
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -131,3 +132,15 @@ def test_every_kind_of_key_breach_is_counted(table):
             ("sale", "orphan", "seller", 1),
         ],
     )
+
+
+def test_a_game_is_found_by_whole_words_in_a_row(table):
+    games = [("Oak 2", "Oak"), ("Red Fox", "None"), ("Red Fox", None), ("Été", None), ("Ete", None), ("x", "!!"), (None, None)]
+    films = [("The OAK: Part 2, oak", date(2001, 1, 1)), *[("Oak", None)] * 2, ("Oaken fox red", date(1990, 1, 1)), (None, None)]
+    found = adaptation_matches(
+        table(games * 2, "title string, game_series string"),
+        table(films, "title string, rel_date date"),
+        table([("red-FOX, L'ÉTÉ",), ("Red big Fox",), ("!!",)], "title string"),
+    )
+    outcomes = [(3, 0, date(2001, 1, 1), "Yes"), *[(0, 1, None, "Rumored")] * 3, *[(0, 0, None, "No")] * 3]
+    assert_rows(found, [game + outcome for game, outcome in zip(games, outcomes)])
