@@ -1,6 +1,6 @@
 """CSV exports with a header line, quoted as in RFC 4180.
 
-Values may hold line breaks, so a file cannot be split: large exports should come as many files.
+Where values may hold line breaks, a file cannot be split: large exports with free text should come as many files.
 
 An export in someone else's shape gets a file ``<path>.layout.json`` beside it, which says where each
 deviating column comes from::
@@ -21,18 +21,18 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from plumbline.functions.literals import literal
 from plumbline.operators.ordering import number_rows
 from plumbline.session import in_parallel
 from plumbline.sources.files import Files
-from plumbline.sources.tables import SCHEMAS, ddl
+from plumbline.sources.tables import ONE_ROW_PER_LINE, SCHEMAS, ddl
 
 _OPTIONS = {
     "header": True,
     "enforceSchema": False,
     "escape": '"',
-    "multiLine": True,
     "mode": "FAILFAST",
     "recursiveFileLookup": True,
 }
@@ -49,14 +49,24 @@ def snake_case(heading: str) -> str:
     return re.sub(r"[\W_]+", "_", spaced).strip("_").lower()
 
 
-def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+def read_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    line_breaks: bool = True,
+    stream: DataStreamReader | None = None,
+) -> DataFrame:
     """Read the ``columns`` (name to type) of the CSV file or folder at ``path``.
 
     Columns are found by their heading in snake case, in any order; further columns are ignored.
     An empty field is null and all other text survives unchanged. The files of one export must share
     their header and line ending: one that differs fails the read, as does a value of the wrong type.
+    Without ``line_breaks`` in values, many tasks can share a file. With a ``stream`` reader the files are read
+    as they arrive; if none is there yet, they must have just the ``columns`` and end their lines with a line feed.
     """
     headings, line_end = _header(spark, path)
+    if stream is not None and not headings:
+        headings = list(columns)
     names = [snake_case(heading) for heading in headings]
     layout = _layout(spark, path)
     sources = {name: _source(layout.get(name, name)) for name in columns}
@@ -64,7 +74,8 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}.")
     schema = ddl(dict.fromkeys(headings, "string"))
-    rows = spark.read.schema(schema).options(**_OPTIONS, lineSep=line_end).csv(path).toDF(*names)
+    reader = (stream or spark.read).schema(schema).options(**_OPTIONS, lineSep=line_end, multiLine=line_breaks)
+    rows = reader.csv(path).toDF(*names)
     if layout:
         rows = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.file_name AS _name")
     if _DERIVED["position"] in sources.values():
@@ -73,9 +84,19 @@ def read_csv(spark: SparkSession, path: str, columns: Mapping[str, str]) -> Data
     return rows.selectExpr(*(_typed(sources[name], kind, name) for name, kind in columns.items()))
 
 
+def read_table_csv(spark: SparkSession, path: str, name: str, stream: DataStreamReader | None = None) -> DataFrame:
+    """The raw table ``name`` from the CSV file or folder at ``path``.
+
+    The rows of files that cannot be split are dealt out after parsing, so that later steps use all tasks.
+    """
+    line_breaks = name not in ONE_ROW_PER_LINE
+    rows = read_csv(spark, path, SCHEMAS[name], line_breaks, stream)
+    return rows.hint("rebalance") if line_breaks and stream is None else rows
+
+
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The raw table ``name`` from ``<folder>/<name>.csv``, which may be one file or a folder of files."""
-    return read_csv(spark, f"{folder}/{name}.csv", SCHEMAS[name])
+    return read_table_csv(spark, f"{folder}/{name}.csv", name)
 
 
 def read_exports(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -83,6 +104,13 @@ def read_exports(spark: SparkSession, folder: str, *names: str) -> dict[str, Dat
     return in_parallel(spark, {name: partial(read_export, spark, folder, name) for name in names})
 
 
+def delivered(spark: SparkSession, folder: str, *names: str) -> dict[str, str]:
+    """Those of the exports that ``folder`` holds, each with a digest of its files' names, sizes and times."""
+    files = Files(spark, folder)
+    paths = {name: f"{folder}/{name}.csv" for name in names}
+    return {name: files.digest(path) for name, path in paths.items() if files.exists(path)}
+
+
 def _typed(source: str, kind: str, name: str) -> str:
     """A cast that refuses bad values, ANSI mode or not. Unlike the CSV reader's, it takes ``nan`` and ``inf``."""
     if kind == "string":

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import json
 import uuid
 
@@ -27,6 +28,21 @@ class Files:
         found = self._system.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def size(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
+    def digest(self, path: str) -> str:
+        """A value that changes with the name, size or modification time of any file at or under ``path``."""
+        waiting, seen = [self._path(path)], []
+        while waiting:
+            for status in self._system.listStatus(waiting.pop()):
+                if status.isDirectory():
+                    waiting.append(status.getPath())
+                else:
+                    seen.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+        return hashlib.sha256(json.dumps(sorted(seen)).encode()).hexdigest()
+
     def read_json(self, path: str) -> dict:
         stream = self._system.open(self._path(path))
         try:

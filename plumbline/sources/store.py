@@ -4,6 +4,9 @@ A job writes each table to a new folder, ``<root>/<table>/<version>-<token>``, a
 small manifest that names the current folders of every table. Readers follow the newest manifest, so they
 see all of a load or none of it. Nothing is overwritten or deleted: a job can read the table it is
 replacing, and a failed job leaves only folders that no manifest names. A store has one writer at a time.
+
+A table with a ``scope`` has each file sorted by a hash of those columns, so that Parquet's page statistics let a small
+batch read only the pages that it touches.
 """
 
 from __future__ import annotations
@@ -21,10 +24,23 @@ from plumbline.session import in_parallel
 from plumbline.sources.files import Files
 
 MAX_CHANGE_FOLDERS = 8
+MAX_PROBED_SCOPES = 512
+PAGE_ROWS = 1000
 
+_SCOPE_HASH = "_scope_hash"
 _TABLE_FOLDER = re.compile(r"[^/]+/(?P<version>\d+)-[0-9a-f]{12}$")
 
 
+def _scope_hash(scope: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(scope)}) AS {_SCOPE_HASH}"
+
+
+def _any_of(conditions: Sequence[str]) -> str:
+    """A balanced OR, which Parquet tests against every page; of a long IN list it only tests the extremes."""
+    middle = len(conditions) // 2
+    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})" if middle else conditions[0]
+
+
 class Release:
     """The tables of one manifest, with the ``notes`` that their writers left."""
 
@@ -49,29 +65,47 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. After upserts, the newest row of each key hides the older ones."""
-        folders, table = self.folders(name), self._tables[name]
-        reader = self.store.spark.read.schema(StructType.fromJson(table["schema"]))
+        return self._merged(name, self.folders(name))
+
+    def get(self, name: str) -> DataFrame | None:
+        """Like :meth:`read`, but None for a table that has not been written yet."""
+        return self.read(name) if name in self else None
+
+    def probe(self, name: str, arrived: DataFrame) -> DataFrame:
+        """A part of a table that holds all rows which share their scope columns with an ``arrived`` row.
+
+        Beyond ``MAX_PROBED_SCOPES`` different scopes, or without a scope, that part is the whole table.
+        """
+        folders, scope = self.folders(name), self._tables[name].get("scope")
+        hashes = arrived.selectExpr(_scope_hash(scope)).distinct().take(MAX_PROBED_SCOPES + 1) if scope else []
+        if not scope or len(hashes) > MAX_PROBED_SCOPES:
+            return self._merged(name, folders)
+        return self._merged(name, folders, _any_of([f"{_SCOPE_HASH} = {row[0]}L" for row in hashes] or ["FALSE"]))
+
+    def _merged(self, name: str, folders: Sequence[str], wanted: str = "TRUE") -> DataFrame:
+        table = self._tables[name]
+        reader = self.store.spark.read.schema(StructType.fromJson(table["schema"]).add(_SCOPE_HASH, "long"))
+
+        def rows_in(*paths: str) -> DataFrame:
+            return reader.parquet(*paths).where(wanted).drop(_SCOPE_HASH)
+
         if not table["key"] or len(folders) == 1:
-            return reader.parquet(*folders)
-        base, *changes = map(reader.parquet, folders)
+            return rows_in(*folders)
+        base, *changes = map(rows_in, folders)
         newest = changes[0]
         if len(changes) > 1:
             aged = [rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(reversed(changes))]
             newest = first_per_key(reduce(DataFrame.union, aged), table["key"], "_age").drop("_age")
-        unchanged = base.join(reader.parquet(*folders[1:]), table["key"], "left_anti")
+        unchanged = base.join(rows_in(*folders[1:]), table["key"], "left_anti")
         return unchanged.unionByName(newest).selectExpr(*base.columns)
 
-    def get(self, name: str) -> DataFrame | None:
-        """Like :meth:`read`, but None for a table that has not been written yet."""
-        return self.read(name) if name in self else None
-
 
 class Draft(Release):
     """The next release. It reads its own writes; nobody else sees them before :meth:`publish`."""
 
-    def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table. Returns them as written."""
-        return self._write(name, rows, kept=[])
+    def replace(self, name: str, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table, to be probed by ``scope``. Returns them as written."""
+        return self._write(name, rows, kept=[], scope=scope)
 
     def replace_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Replace independent tables side by side. Returns them as written.
@@ -82,16 +116,19 @@ class Draft(Release):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table that takes no upserts, without rewriting it. Returns the added rows as written."""
-        return self._write(name, rows, kept=self._stored(name))
+        return self._write(name, rows, kept=self._compacted(name))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
         """Let ``rows``, one per non-null ``key``, replace or join the stored rows. Returns them as written.
 
-        Only ``rows`` are written; the table is rewritten once per ``MAX_CHANGE_FOLDERS`` upserts.
+        A new table is to be probed by ``scope``, whose values must never change for a key.
         """
-        if len(self._stored(name)) > MAX_CHANGE_FOLDERS:
-            self.replace(name, self.read(name))
-        return self._write(name, rows, kept=self._stored(name), key=key)
+        return self._write(name, rows, kept=self._compacted(name), key=key, scope=scope)
+
+    def check_current(self) -> None:
+        """Fail now, and not only at :meth:`publish`, if another writer has published since this draft began."""
+        if self.store.latest().version >= self.version:
+            raise FileExistsError(f"Another writer has published to {self.store.root}; pause it and run this again.")
 
     def publish(self, **notes: object) -> Release:
         """Show all written tables to readers in one step. ``notes`` update those of the last release."""
@@ -99,19 +136,41 @@ class Draft(Release):
         self.store.files.create_json(f"{self.store.root}/_manifests/{self.version:012d}.json", manifest)
         return Release(self.store, manifest)
 
-    def _stored(self, name: str) -> list[str]:
-        return self._tables[name]["folders"] if name in self else []
+    def _compacted(self, name: str) -> list[str]:
+        """The table's folders, after merging the newest ones if there are more than ``MAX_CHANGE_FOLDERS``.
+
+        An older folder takes part only if it is at most twice as large as all later ones, so small changes never
+        cause a large table to be rewritten.
+        """
+        if name not in self:
+            return []
+        folders, table = self.folders(name), self._tables[name]
+        if len(folders) > MAX_CHANGE_FOLDERS:
+            sizes, first = [self.store.files.size(folder) for folder in folders], len(folders) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            merged = self._merged(name, folders[first:])
+            self._write(name, merged, table["folders"][:first], table["key"], table.get("scope", ()))
+        return self._tables[name]["folders"]
 
     def _build(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         return self.replace(name, rows if isinstance(rows, DataFrame) else rows())
 
-    def _write(self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str] = (), scope: Sequence[str] = ()
+    ) -> DataFrame:
         if kept and (stored := StructType.fromJson(self._tables[name]["schema"]).names) != rows.columns:
             raise ValueError(f"{name} has the columns {stored}, so it cannot take rows with {rows.columns}.")
         folder = f"{name}/{self.version}-{uuid.uuid4().hex[:12]}"
         path = f"{self.store.root}/{folder}"
-        rows.write.parquet(path)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "key": list(key), "folders": [*kept, folder]}
+        scope = self._tables[name].get("scope", ()) if kept else scope
+        if scope:
+            clustered = rows.selectExpr("*", _scope_hash(scope)).sortWithinPartitions(_SCOPE_HASH)
+            clustered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
+        else:
+            rows.write.parquet(path)
+        layout = {"key": list(key), "scope": list(scope), "folders": [*kept, folder]}
+        self._tables[name] = {"schema": rows.schema.jsonValue(), **layout}
         return self.store.spark.read.schema(rows.schema).parquet(path)
 
 

@@ -102,6 +102,9 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
+# The tables without free text. No value of theirs holds a line break, so their CSV files can be split among tasks.
+ONE_ROW_PER_LINE = frozenset({"card_transactions", "stock_returns"})
+
 
 def ddl(columns: Mapping[str, str]) -> str:
     """Column names and types as the schema text that Spark's readers take."""

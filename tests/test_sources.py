@@ -8,10 +8,11 @@ from decimal import Decimal
 import pytest
 
 from plumbline.sources import store as store_module
-from plumbline.sources.csv_files import MissingColumnsError, read_csv, snake_case
+from plumbline.sources.csv_files import MissingColumnsError, read_csv, read_export, snake_case
 from plumbline.sources.store import TableStore
-from tests.compare import assert_rows, rows_of
-from tests.made_up import FREE_TEXT, NOT_NUMBERS, write_csv
+from plumbline.sources.tables import SCHEMAS
+from tests.compare import assert_rows, rows_of, rows_read_by
+from tests.made_up import FREE_TEXT, NOT_NUMBERS, odd_tables, write_csv, write_exports
 
 ID_AND_TEXT = {"id": "int", "free_text": "string"}
 
@@ -55,6 +56,16 @@ def test_a_layout_adapts_an_export_of_another_shape(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_one_file_without_free_text_is_read_by_many_tasks(spark, tmp_path, line_end):
+    name, session = "card_transactions", spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 40_000)
+    rows = odd_tables(seed=1)[name]
+    parsed = read_export(session, write_exports(tmp_path / "exports", {name: rows}, line_end), name)
+    assert parsed.selectExpr("spark_partition_id()").distinct().count() >= 5
+    assert_rows(parsed, [tuple(map(row.get, SCHEMAS[name])) for row in rows])
+
+
 def test_headings_become_snake_case():
     headings = ["Permit Number", "Parcel ID", "RelDate", " V27 ", "line_no"]
     assert list(map(snake_case, headings)) == ["permit_number", "parcel_id", "rel_date", "v27", "line_no"]
@@ -137,3 +148,15 @@ def test_upserts_keep_the_newest_row_of_each_key_across_a_rewrite(table, store,
         expected |= changes
         assert_rows(release.read("t"), [(value, key) for key, value in expected.items()])
         assert len(release.folders("t")) <= 3
+
+
+def test_small_changes_neither_rewrite_nor_scan_a_large_table(spark, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
+    draft = store.draft()
+    draft.upsert("t", spark.range(200_000, numPartitions=1).selectExpr("id", "0 AS edit"), ["id"], scope=["id"])
+    [large] = draft.folders("t")
+    for edit in range(1, 7):
+        draft.upsert("t", spark.range(edit, edit + 2).selectExpr("id", f"{edit} AS edit"), ["id"])
+    assert draft.folders("t")[0] == large and len(draft.folders("t")) <= 4
+    expected = [(key, min(key, 6) if key < 8 else 0) for key in range(20)]
+    assert rows_read_by(spark, lambda: assert_rows(draft.probe("t", spark.range(20)), expected)) < 25_000
