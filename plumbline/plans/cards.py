@@ -16,6 +16,10 @@ def _transactions(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "card_transactions")
 
 
+def _classifiers(spark: SparkSession, folder: str) -> Classifiers:
+    return Classifiers(_transactions(spark, folder)).stored()
+
+
 def _sample(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     rows = _transactions(spark, folder).selectExpr(KEY, *columns, LABEL)
     return Population(rows, KEY, fraud.SEED).without_replacement(fraud.SAMPLE_SIZE)
@@ -69,32 +73,37 @@ def train_fitted_scaling(spark: SparkSession, folder: str) -> DataFrame:
 
 def logistic_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The test transactions scored by a regularized logistic regression."""
-    return Classifiers(_transactions(spark, folder)).logistic()
+    return _classifiers(spark, folder).logistic()
 
 
 def knn_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The test transactions classified by their three exactly nearest training transactions."""
-    return Classifiers(_transactions(spark, folder)).knn()
+    return _classifiers(spark, folder).knn()
 
 
 def knn_accuracy_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out accuracy with one to nine neighbors."""
-    return Classifiers(_transactions(spark, folder)).knn_sweep()
+    return _classifiers(spark, folder).knn_sweep()
 
 
 def knn_approximate_neighbors(spark: SparkSession, folder: str) -> DataFrame:
     """Three near training transactions for every test transaction, nearly always the nearest, found in one step."""
-    return Classifiers(_transactions(spark, folder)).approximate_neighbors()
+    return _classifiers(spark, folder).approximate_neighbors()
 
 
 def naive_bayes_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """The test transactions scored by Gaussian naive Bayes."""
-    return Classifiers(_transactions(spark, folder)).naive_bayes()
+    return _classifiers(spark, folder).naive_bayes()
+
+
+def fraud_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """Caught fraud against false alarms for every alert threshold: the data of ROC and precision-recall curves."""
+    return _classifiers(spark, folder).threshold_curve()
 
 
 def decision_tree_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """All usable transactions with their leaf and its class in one unpruned decision tree."""
-    return Classifiers(_transactions(spark, folder)).decision_tree()
+    return _classifiers(spark, folder).decision_tree()
 
 
 def kmeans_clusters(spark: SparkSession, folder: str) -> DataFrame:

@@ -91,3 +91,15 @@ posteriors AS (
 NAIVE_BAYES_PREDICTIONS = f"""{WITH_POSTERIORS}
 SELECT txn_id, fraud_class, fraud_probability, predicted_class FROM usable JOIN posteriors USING (txn_id)
 WHERE split = 'test'"""
+
+FRAUD_THRESHOLD_CURVE = f"""
+SELECT threshold_pct::INT AS threshold_pct,
+    count(*) FILTER (flagged AND fraud_class = 1) AS tp, count(*) FILTER (flagged AND fraud_class = 0) AS fp,
+    count(*) FILTER (NOT flagged AND fraud_class = 0) AS tn, count(*) FILTER (NOT flagged AND fraud_class = 1) AS fn,
+    tp / nullif(tp + fp, 0) AS precision_pos, tp / nullif(tp + fn, 0) AS tpr, fp / nullif(fp + tn, 0) AS fpr,
+    sum(IF(flagged AND fraud_class = 1 AND isfinite(amount), amount, 0)) AS caught_amount,
+    sum(IF(NOT flagged AND fraud_class = 1 AND isfinite(amount), amount, 0)) AS missed_amount
+FROM (
+    SELECT *, fraud_probability > threshold_pct / 100 AS flagged FROM range(1, 100) t(threshold_pct)
+    LEFT JOIN (FROM ({NAIVE_BAYES_PREDICTIONS}) JOIN card_transactions USING (txn_id, fraud_class)) ON TRUE)
+GROUP BY 1"""

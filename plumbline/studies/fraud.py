@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -9,11 +10,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from plumbline.functions.literals import is_one_of, recoded
-from plumbline.functions.numbers import is_finite, ratio
+from plumbline.functions.numbers import finite, is_finite, ratio
 from plumbline.ml.decision_tree import DecisionTree
 from plumbline.ml.kmeans import Clustering, fit_kmeans
 from plumbline.ml.logistic import LogisticModel
-from plumbline.ml.metrics import confusion_counts, rates
+from plumbline.ml.metrics import confusion_counts, rates, threshold_curve
 from plumbline.ml.naive_bayes import NaiveBayes
 from plumbline.ml.neighbors import majority, nearest_neighbors, votes
 from plumbline.ml.scaling import Scaler
@@ -21,7 +22,7 @@ from plumbline.operators import profiling
 from plumbline.operators.correlation import correlation_matrix, top_correlated
 from plumbline.operators.grouping import aggregate, union_all, value_shares
 from plumbline.operators.sampling import stratified_split
-from plumbline.session import small_frame
+from plumbline.session import scratch_table, small_frame
 from plumbline.sources.store import Draft, Release
 
 KEY, LABEL = "txn_id", "fraud_class"
@@ -38,12 +39,16 @@ MAX_CLUSTERS = 8
 KMEANS_STARTS = 10
 SAMPLE_SIZE = 50_000
 
-HAS_FEATURES = "(" + " AND ".join(map(is_finite, FEATURES)) + ")"
-IS_USABLE = f"({HAS_FEATURES} AND {is_one_of(LABEL, CLASS_LABELS)})"
-
 _PREDICTED_CLASS = "int(fraud_probability > 0.5) AS predicted_class"
 
 
+def has_features(features: Sequence[str]) -> str:
+    """Whether all ``features``, which must be different measures, are finite."""
+    if not features or len(set(features) & set(MEASURES)) < len(features):
+        raise ValueError(f"Features must be different columns among {', '.join(MEASURES)}, not {list(features)}.")
+    return "(" + " AND ".join(map(is_finite, features)) + ")"
+
+
 def column_profile(transactions: DataFrame) -> DataFrame:
     """Missing values, moments and exact quartiles of every measured column and of the label."""
     return profiling.describe(transactions, {name: name for name in (*MEASURES, LABEL)})
@@ -75,10 +80,17 @@ def top_correlations(transactions: DataFrame, count: int = 10) -> DataFrame:
     return top_correlated(correlations(transactions), LABEL, count)
 
 
-def unusable_rows(transactions: DataFrame) -> DataFrame:
+def feature_ranking(transactions: DataFrame) -> DataFrame:
+    """Every measure with its ``position`` by signed correlation with fraud, largest first and nulls last."""
+    ranked = top_correlations(transactions, len(MEASURES)).where("position_a > 1 AND position_b = 1")
+    return ranked.selectExpr("position_a - 1 AS position", "column_a AS feature", "correlation")
+
+
+def unusable_rows(transactions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """The transactions that no classifier can learn from or be judged on, with the ``reason``."""
-    reason = f"IF({HAS_FEATURES}, 'bad_label', 'missing_feature') AS reason"
-    return transactions.where(f"{IS_USABLE} IS NOT TRUE").selectExpr("*", reason)
+    measured = has_features(features)
+    unusable = transactions.where(f"({measured} AND {is_one_of(LABEL, CLASS_LABELS)}) IS NOT TRUE")
+    return unusable.selectExpr("*", f"IF({measured}, 'bad_label', 'missing_feature') AS reason")
 
 
 def _train(rows: DataFrame) -> DataFrame:
@@ -99,9 +111,10 @@ class FraudModel:
 
     def score(self, transactions: DataFrame, *kept: str) -> DataFrame:
         """Score a table or a stream. Rows that lack a feature are kept, with ``scored`` false."""
-        scored = f"{HAS_FEATURES} IS TRUE" if self.bayes else "FALSE"
+        features = list(self.scaler.means)
+        scored = f"{has_features(features)} IS TRUE" if self.bayes else "FALSE"
         probability = self.bayes.probability() if self.bayes else "double(NULL)"
-        scaled = self.scaler.transform(transactions.selectExpr(KEY, *kept, f"{scored} AS scored", *FEATURES))
+        scaled = self.scaler.transform(transactions.selectExpr(KEY, *kept, f"{scored} AS scored", *features))
         rated = scaled.selectExpr(KEY, *kept, "scored", f"IF(scored, {probability}, NULL) AS fraud_probability")
         return rated.selectExpr("*", _PREDICTED_CLASS)
 
@@ -122,24 +135,34 @@ class Classifiers:
     The final neighbor model sees them standardized over the training rows alone.
     """
 
-    def __init__(self, transactions: DataFrame, seed: int = SEED):
-        self.seed = seed
-        rows = transactions.selectExpr(KEY, LABEL, *FEATURES).where(HAS_FEATURES)
-        self.split = stratified_split(rows, KEY, LABEL, list(CLASS_LABELS), TEST_SHARE, seed)
+    def __init__(self, transactions: DataFrame, seed: int = SEED, features: Sequence[str] = FEATURES):
+        self.seed, self.features = seed, features
+        self._measured = transactions.where(has_features(features))
+        self._labeled = stratified_split(self._measured, KEY, LABEL, list(CLASS_LABELS), TEST_SHARE, seed)
+        self.split = self._labeled.selectExpr(KEY, LABEL, *features, "split")
+
+    def stored(self) -> Classifiers:
+        """Store the split, so that the passes of a fit need not go back to the transactions. Returns this object."""
+        self.split = scratch_table(self.split, "split")
+        return self
 
     @cached_property
     def _scaler(self) -> Scaler:
-        return Scaler.fit(self.split, FEATURES)
+        return Scaler.fit(self.split, self.features)
 
     @cached_property
+    def _training_scaler(self) -> Scaler:
+        return Scaler.fit(_train(self.split), self.features)
+
+    @property
     def scaled_by_training(self) -> DataFrame:
         """The split rows, standardized so that no test row affects another row."""
-        return Scaler.fit(_train(self.split), FEATURES).transform(self.split)
+        return self._training_scaler.transform(self.split)
 
     def logistic(self) -> DataFrame:
         """The test rows scored by logistic regression; none if a class has no training rows."""
         scaled = self._scaler.transform(self.split)
-        model = LogisticModel.fit(_train(scaled), FEATURES, LABEL)
+        model = LogisticModel.fit(_train(scaled), self.features, LABEL)
         probability = model.probability() if model else "double(NULL)"
         rated = held_out(scaled).selectExpr(KEY, LABEL, f"{probability} AS fraud_probability")
         return rated.selectExpr("*", _PREDICTED_CLASS).where("TRUE" if model else "FALSE")
@@ -147,20 +170,27 @@ class Classifiers:
     @cached_property
     def fraud_model(self) -> FraudModel:
         """The naive Bayes model with its scaler, ready to be saved."""
-        return FraudModel(self._scaler, NaiveBayes.fit(self._scaler.transform(_train(self.split)), FEATURES, LABEL))
+        train = self._scaler.transform(_train(self.split))
+        return FraudModel(self._scaler, NaiveBayes.fit(train, self.features, LABEL))
 
     def naive_bayes(self) -> DataFrame:
         """The test rows scored by Gaussian naive Bayes; none if there is no model."""
         return self.fraud_model.score(held_out(self.split), LABEL).where("scored").drop("scored")
 
+    def threshold_curve(self) -> DataFrame:
+        """What alerts above each whole percent of naive Bayes probability would catch and miss among the test rows."""
+        priced = held_out(self._labeled).selectExpr("*", f"{finite('amount')} AS at_stake")
+        scored = self.fraud_model.score(priced, LABEL, "at_stake").where("scored")
+        return threshold_curve(scored, f"{LABEL} = 1", "fraud_probability", "at_stake")
+
     def decision_tree(self, test_only: bool = False) -> DataFrame:
         """The usable rows, or only the test rows, with their leaf and its class in an unpruned tree."""
-        tree = DecisionTree.fit(_train(self.split), FEATURES, LABEL, self.seed)
+        tree = DecisionTree.fit(_train(self.split), self.features, LABEL, self.seed)
         return tree.predict(held_out(self.split) if test_only else self.split, KEY)
 
     def knn(self, k: int = NEIGHBORS) -> DataFrame:
         """The test rows classified by the vote of their ``k`` exactly nearest training rows."""
-        return _neighbors(self.scaled_by_training, k).selectExpr(
+        return self._neighbors(self.scaled_by_training, k).selectExpr(
             KEY,
             LABEL,
             f"{votes(k)} AS fraud_votes",
@@ -169,9 +199,16 @@ class Classifiers:
             "try_element_at(neighbors, -1).distance AS last_distance",
         )
 
+    def knn_with_unlabeled(self, k: int) -> DataFrame:
+        """The votes of :meth:`knn` for the test rows and for the transactions without a label, told apart by ``split``."""
+        unlabeled = self._measured.where(f"{LABEL} IS NULL").selectExpr(KEY, LABEL, *self.features, "'unlabeled' AS split")
+        asked = self._training_scaler.transform(self.split.where("split = 'test'").union(unlabeled))
+        found = nearest_neighbors(asked, _train(self.scaled_by_training), KEY, LABEL, self.features, k)
+        return found.selectExpr(KEY, "split", LABEL, f"{votes(k)} AS fraud_votes", f"{majority(k)} AS predicted_class")
+
     def approximate_neighbors(self, k: int = NEIGHBORS) -> DataFrame:
         """One row per test row and near training row; a few true neighbors are traded for a one-step search."""
-        found = _neighbors(self.scaled_by_training, k, exact=False)
+        found = self._neighbors(self.scaled_by_training, k, exact=False)
         return found.selectExpr(KEY, "posexplode(neighbors) AS (place, near)").selectExpr(
             KEY, "place + 1 AS neighbor_no", "near.neighbor_id", "near.neighbor_class", "near.distance"
         )
@@ -179,7 +216,7 @@ class Classifiers:
     def knn_sweep(self, largest: int = MAX_NEIGHBORS) -> DataFrame:
         """Held-out accuracy for every k up to ``largest``, all from one neighbor search."""
         correct = ", ".join(f"count_if({majority(k)} = {LABEL})" for k in range(1, largest + 1))
-        found = _neighbors(self._scaler.transform(self.split), largest)
+        found = self._neighbors(self._scaler.transform(self.split), largest)
         totals = found.selectExpr("count(*) AS test_rows", f"array({correct}) AS correct")
         return totals.selectExpr("*", "posexplode(correct) AS (place, correct_rows)").selectExpr(
             "place + 1 AS k",
@@ -189,9 +226,8 @@ class Classifiers:
             "place + 1 = array_position(correct, array_max(correct)) AS is_best",
         )
 
-
-def _neighbors(scaled: DataFrame, k: int, exact: bool = True) -> DataFrame:
-    return nearest_neighbors(held_out(scaled), _train(scaled), KEY, LABEL, FEATURES, k, exact)
+    def _neighbors(self, scaled: DataFrame, k: int, exact: bool = True) -> DataFrame:
+        return nearest_neighbors(held_out(scaled), _train(scaled), KEY, LABEL, self.features, k, exact)
 
 
 def compare_models(predictions: dict[str, DataFrame]) -> DataFrame:
@@ -211,14 +247,14 @@ def compare_models(predictions: dict[str, DataFrame]) -> DataFrame:
 class Clusters:
     """k-means on the standardized features of every transaction that has them; labels play no part."""
 
-    def __init__(self, transactions: DataFrame, ks: range | tuple[int, ...], seed: int = SEED):
-        rows = transactions.selectExpr(KEY, LABEL, *FEATURES).where(HAS_FEATURES)
-        self.scaled = Scaler.fit(rows, FEATURES).transform(rows)
-        self.by_k: dict[int, Clustering] = fit_kmeans(self.scaled, KEY, FEATURES, ks, KMEANS_STARTS, seed)
+    def __init__(self, transactions: DataFrame, ks: Sequence[int], seed: int = SEED, features: Sequence[str] = FEATURES):
+        rows = transactions.selectExpr(KEY, LABEL, *features).where(has_features(features))
+        self.scaled = Scaler.fit(rows, features).transform(rows)
+        self.by_k: dict[int, Clustering] = fit_kmeans(self.scaled, KEY, features, ks, KMEANS_STARTS, seed)
 
     def members(self, k: int = 2) -> DataFrame:
         """Each transaction with its cluster, and the two leading features to plot it by."""
-        axes = (f"{name} AS {name}_scaled" for name in FEATURES[:2])
+        axes = (f"{name} AS {name}_scaled" for name in self.by_k[k].features[:2])
         return self.by_k[k].assign(self.scaled).selectExpr(KEY, LABEL, *axes, "cluster", "squared_distance")
 
     def inertia_curve(self) -> DataFrame:
