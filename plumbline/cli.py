@@ -11,8 +11,8 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.jobs.adaptation_report import report_adaptations
-from plumbline.jobs.development_report import report_development
-from plumbline.jobs.fraud_study import study_fraud
+from plumbline.jobs.development_report import ask_warehouse, report_development
+from plumbline.jobs.fraud_study import study_fraud, tune_fraud_model
 from plumbline.jobs.return_prediction import predict_returns
 from plumbline.jobs.staging_load import load_staging
 from plumbline.jobs.warehouse_load import build_warehouse, refresh_warehouse
@@ -24,6 +24,7 @@ from plumbline.streaming.inbox import Inbox
 from plumbline.streaming.permits import follow_renames, keep_current_permits, keep_daily_counts, stage_permits
 from plumbline.streaming.scoring import score_transactions
 from plumbline.streaming.signals import keep_signals
+from plumbline.streaming.warehouse import keep_warehouse
 
 QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
@@ -33,7 +34,14 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 _SHOWN_ROWS = 50
-_OPTION_TYPES = {"str": str, "int": int, "date": date.fromisoformat, "datetime": datetime.fromisoformat}
+_OPTION_TYPES = {
+    "str": str,
+    "int": int,
+    "date": date.fromisoformat,
+    "datetime": datetime.fromisoformat,
+    "Sequence[str]": lambda text: text.split(","),
+}
+_INBOX_OPTIONS = ("inbox", "interval", "files_per_batch", "file_format", "checkpoint_folder")
 
 
 def run_query(spark: SparkSession, name: str, input_folder: str, output_folder: str = "") -> DataFrame:
@@ -67,10 +75,13 @@ COMMANDS: dict[str, Callable] = {
     "load-staging": load_staging,
     "build-warehouse": build_warehouse,
     "refresh-warehouse": refresh_warehouse,
+    "ask-warehouse": ask_warehouse,
     "report-development": report_development,
     "predict-returns": predict_returns,
     "study-fraud": study_fraud,
+    "tune-fraud-model": tune_fraud_model,
     "report-adaptations": report_adaptations,
+    "stream-warehouse": keep_warehouse,
     "stream-staging": stage_permits,
     "stream-applicants": keep_applicants,
     "stream-contractors": keep_contractors,
@@ -91,7 +102,7 @@ def _summary(function: Callable) -> str:
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """One subcommand per function in ``COMMANDS``, with one option per text, number or date parameter."""
+    """One subcommand per function in ``COMMANDS``, with one option per text, list, number or date parameter."""
     parser = argparse.ArgumentParser(prog="plumbline", description=__doc__)
     subcommands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for command, function in COMMANDS.items():
@@ -101,14 +112,16 @@ def build_parser() -> argparse.ArgumentParser:
                 options.add_argument("--inbox", required=True, help="folder with one subfolder per raw table")
                 options.add_argument("--interval", help="such as '1 minute'; without it the stream ends when idle")
                 options.add_argument("--files-per-batch", type=int)
-            elif parameter.annotation in _OPTION_TYPES:
+                options.add_argument("--file-format", choices=("parquet", "csv"), default="parquet")
+                options.add_argument("--checkpoint-folder", help="default: _checkpoints in the output folder")
+            elif (kind := parameter.annotation.removesuffix(" | None")) in _OPTION_TYPES:
                 required = parameter.default is parameter.empty
                 options.add_argument(
                     f"--{name.replace('_', '-')}",
-                    type=_OPTION_TYPES[parameter.annotation],
+                    type=_OPTION_TYPES[kind],
                     required=required,
                     default=None if required else parameter.default,
-                    help=None if required or parameter.default == "" else "default: %(default)s",
+                    help=None if required or not parameter.default else "default: %(default)s",
                 )
     return parser
 
@@ -124,7 +137,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("plumbline").setLevel(logging.INFO)
     spark = build_session(f"plumbline {command}")
     if "inbox" in options:
-        inbox = Inbox(spark, options.pop("inbox"), options.pop("interval"), options.pop("files_per_batch"))
+        inbox = Inbox(spark, *map(options.pop, _INBOX_OPTIONS))
         inbox.wait_for(function(inbox, **options))
     elif (summary := function(spark, **options)) is not None:
-        summary.show(_SHOWN_ROWS, truncate=40)
+        for title, rows in (summary if isinstance(summary, dict) else {command: summary}).items():
+            print(title)
+            _in_order(rows).show(_SHOWN_ROWS, truncate=40)
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    """``rows`` from their first position, rank or month on, if they have such a column."""
+    ranks = [name for name in rows.columns if name.endswith("_rank")]
+    order = [name for name in ("position", *ranks, "year_month") if name in rows.columns]
+    return rows.orderBy(order) if order else rows

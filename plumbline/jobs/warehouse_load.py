@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterator
 from datetime import date
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from plumbline.functions.dates import midnight
-from plumbline.jobs.staging_load import staging_tables
+from plumbline.jobs.staging_load import STAGING_SOURCES, staging_tables
 from plumbline.operators.constraints import Keys, key_breaches
 from plumbline.operators.grouping import aggregate, union_all
+from plumbline.operators.ordering import number_rows
 from plumbline.session import in_parallel, small_frame
-from plumbline.sources.csv_files import read_exports
+from plumbline.sources.csv_files import delivered, read_exports
 from plumbline.sources.store import Draft, Release, TableStore
 from plumbline.warehouse import dimensions, facts
+from plumbline.warehouse.answers import market_answers
 from plumbline.warehouse.calendar import CALENDAR, Calendar
 from plumbline.warehouse.dimensions import Load
 from plumbline.warehouse.links import StoredLinks
@@ -50,10 +53,11 @@ KEYS = {
     ),
     "permits_by_date": Keys("date_id", foreign=_dates("date_id")),
     "permits_by_location": Keys("location_id", foreign={"location_id": "location_dimension"}),
-    "housing_snapshot": Keys(foreign=_dates("date_id")),
-    "workforce_snapshot": Keys(foreign=_dates("date_id")),
+    "housing_snapshot": Keys("snapshot_id", foreign=_dates("date_id")),
+    "workforce_snapshot": Keys("snapshot_id", foreign=_dates("date_id")),
 }
 
+MONTHLY = ("housing", "workforce")
 _REFRESHED = ("applicant_dimension", "contractor_dimension", "location_dimension", "permit_fact", "planning_fact")
 
 
@@ -73,8 +77,8 @@ class KeyBreachError(RuntimeError):
 def build_warehouse(spark: SparkSession, staging_folder: str, warehouse_folder: str, load_date: date) -> DataFrame:
     """Build all twelve tables from empty, check their keys, and publish them in place of earlier ones.
 
-    Monthly rows with an unreadable month go to ``housing_rejects`` and ``workforce_rejects``.
-    Returns the :class:`TableFigures` of the twelve.
+    Monthly rows with an unreadable month go to ``housing_rejects`` and ``workforce_rejects``, and the monthly
+    staging tables are kept for the day when the calendar grows. Returns the :class:`TableFigures` of the twelve.
     """
     staging = TableStore(spark, staging_folder).latest()
     warehouse = TableStore(spark, warehouse_folder).draft(from_empty=True)
@@ -88,10 +92,8 @@ def build_warehouse(spark: SparkSession, staging_folder: str, warehouse_folder:
 
     def calendar_tables() -> None:
         _rebuild_calendar(warehouse, permits, plans, calendar)
-        for name in ("housing", "workforce"):
-            months = staging.read(f"{name}_staging")
-            report_unreadable_months(warehouse, name, months)
-            warehouse.replace(f"{name}_snapshot", facts.month_snapshot(months, calendar))
+        warehouse.replace_all({f"{name}_staging": staging.read(f"{name}_staging") for name in MONTHLY})
+        _rebuild_snapshots(warehouse, MONTHLY, calendar)
 
     in_parallel(spark, {"star": star, "calendar": calendar_tables})
     figures = _publish_checked(warehouse, Load(load_date))
@@ -107,33 +109,32 @@ def refresh_warehouse(
     cutoff: date = CUTOFF,
     on_step: Callable[[str], None] = _log.info,
 ) -> DataFrame:
-    """Stage one export of permits and plans, merge it into the stored dimensions and rebuild the facts.
+    """Stage the exports that a folder holds, merge them into the stored warehouse and rebuild what follows from them.
 
-    Stored ids never change. Bridges and count tables are rebuilt where the warehouse has them. The load
-    starts from the last published one and shows nothing before its end, so after a stop it is simply run
-    again; repeating a load that was published does nothing. ``on_step`` hears of each finished step.
-    Returns the rows of the dimensions and facts, and their growth.
+    A delivered export replaces its staging table, and an absent one keeps it. Applications are merged into the
+    dimensions, whose ids never change. A warehouse that has been built whole or has monthly figures also gets new
+    bridges and count tables, and one with both snapshots gets the two market answers for ``load_date``.
+
+    The load starts from the last published one and shows nothing before its end, so after a stop it is simply run
+    again. Repeating a published load does nothing, but other files under its date raise an error. ``on_step`` hears
+    of each finished step. Returns the rows of the dimensions and facts, and their growth.
     """
     store = TableStore(spark, warehouse_folder)
     warehouse = store.draft()
+    files = delivered(spark, export_folder, *STAGING_SOURCES.values())
     published = warehouse.notes.get("load_date", "")
+    if not files:
+        raise FileNotFoundError(f"{export_folder} holds none of the exports.")
     if load_date.isoformat() < published:
         raise ValueError(f"The warehouse already holds the later load of {published}.")
-    if load_date.isoformat() == published:
-        _log.warning("The load of %s is published already; %s is not read.", published, export_folder)
-    else:
+    if load_date.isoformat() > published:
         load = Load(load_date, warehouse.notes.get("load_no", 0) + 1)
-        exports = read_exports(spark, export_folder, PERMITS.table, PLANS.table)
-        permits, plans = warehouse.replace_all(staging_tables(exports, cutoff, midnight(load_date))).values()
-        on_step("staging written")
-        _merge_dimensions(warehouse, permits, plans, load)
-        on_step("dimensions written")
-        _rebuild_facts(warehouse, permits, plans)
-        if "date_dimension" in warehouse:
-            _rebuild_calendar(warehouse, permits, plans, CALENDAR.reaching(load_date))
-            _rebuild_bridges(warehouse, permits, plans, CALENDAR.reaching(load_date))
-        on_step("facts written")
-        _publish_checked(warehouse, load)
+        for step in _refresh(warehouse, read_exports(spark, export_folder, *files), load, cutoff):
+            on_step(step)
+            warehouse.check_current()
+        _publish_checked(warehouse, load, export_files=files)
+    elif files != warehouse.notes.get("export_files"):
+        raise ValueError(f"The load of {published} was made from other files; give {export_folder} a later load date.")
     notes = store.latest().notes
     now, before = notes["row_counts"], notes["previous_row_counts"]
     growth = [
@@ -143,11 +144,45 @@ def refresh_warehouse(
     return small_frame(spark, growth, "load_no int, table_name string, row_count bigint, rows_added bigint")
 
 
+def _refresh(warehouse: Draft, exports: dict[str, DataFrame], load: Load, cutoff: date) -> Iterator[str]:
+    """Write the tables of one refresh, and name each step when it is done."""
+    calendar = CALENDAR.reaching(load.day)
+    grown = calendar != CALENDAR.reaching(date.fromisoformat(warehouse.notes.get("load_date", load.day.isoformat())))
+    new_applications = PERMITS.table in exports or PLANS.table in exports or "permit_fact" not in warehouse
+    for export in (PERMITS, PLANS):
+        if new_applications and export.table not in exports and f"{export.source}_staging" not in warehouse:
+            raise FileNotFoundError(f"This load needs {export.table}.csv, of which the warehouse holds no earlier copy.")
+    warehouse.replace_all(staging_tables(exports, cutoff, midnight(load.day)))
+    yield "staging written"
+    if new_applications:
+        _merge_dimensions(warehouse, *_applications(warehouse), load)
+        yield "dimensions written"
+        _rebuild_facts(warehouse, *_applications(warehouse))
+        yield "facts written"
+    monthly = [name for name in MONTHLY if f"{name}_staging" in warehouse]
+    if not monthly and "date_dimension" not in warehouse:
+        return
+    if new_applications or "date_dimension" not in warehouse:
+        _rebuild_calendar(warehouse, *_applications(warehouse), calendar)
+        _rebuild_bridges(warehouse, *_applications(warehouse), calendar)
+    elif grown:
+        _extend_calendar(warehouse, calendar)
+    _rebuild_snapshots(warehouse, [name for name in monthly if grown or STAGING_SOURCES[name] in exports], calendar)
+    yield "calendar tables written"
+    if all(f"{name}_snapshot" in warehouse for name in MONTHLY):
+        warehouse.replace_all(market_answers(warehouse, load.day))
+
+
+def _applications(warehouse: Release) -> tuple[DataFrame, DataFrame]:
+    return warehouse.read("permit_staging"), warehouse.read("planning_staging")
+
+
 def _merge_dimensions(warehouse: Draft, permits: DataFrame, plans: DataFrame, load: Load) -> None:
     stored = {name: warehouse.get(f"{name}_dimension") for name in ("applicant", "contractor", "location")}
 
     def applicants() -> None:
-        warehouse.replace("applicant_dimension", dimensions.merge_applicants(stored["applicant"], permits, plans, load))
+        merged = dimensions.merge_applicants(stored["applicant"], permits, plans, load)
+        warehouse.replace("applicant_dimension", merged, scope=dimensions.APPLICANT_KEY)
 
     def contractors() -> None:
         warehouse.replace("contractor_dimension", dimensions.merge_contractors(stored["contractor"], permits, load))
@@ -160,11 +195,12 @@ def _merge_dimensions(warehouse: Draft, permits: DataFrame, plans: DataFrame, lo
 
 def _rebuild_facts(warehouse: Draft, permits: DataFrame, plans: DataFrame) -> None:
     links = StoredLinks(warehouse)
-    warehouse.replace_all(
+    in_parallel(
+        permits.sparkSession,
         {
-            "permit_fact": lambda: facts.permit_fact(permits, links),
-            "planning_fact": lambda: facts.planning_fact(plans, links),
-        }
+            "permits": lambda: warehouse.replace("permit_fact", facts.permit_fact(permits, links), ["applicant_id"]),
+            "plans": lambda: warehouse.replace("planning_fact", facts.planning_fact(plans, links)),
+        },
     )
 
 
@@ -186,6 +222,22 @@ def _rebuild_calendar(warehouse: Draft, permits: DataFrame, plans: DataFrame, ca
     warehouse.replace("permits_by_date", facts.daily_counts(permits, plans, calendar, spine=days))
 
 
+def _extend_calendar(warehouse: Draft, calendar: Calendar) -> None:
+    """The bridges hold the dates of every staged row, so no staging is needed for that."""
+    bridges = {name: facts.in_calendar(warehouse.read(name), calendar) for name in KEYS if name.endswith("_bridge")}
+    _rebuild_calendar(warehouse, *warehouse.replace_all(bridges).values(), calendar)
+
+
+def _rebuild_snapshots(warehouse: Draft, names: Collection[str], calendar: Calendar) -> None:
+    def rebuild(name: str) -> None:
+        months = warehouse.read(f"{name}_staging")
+        report_unreadable_months(warehouse, name, months)
+        snapshot = facts.month_snapshot(months, calendar)
+        warehouse.replace(f"{name}_snapshot", number_rows(snapshot, snapshot.columns, "snapshot_id"))
+
+    in_parallel(warehouse.store.spark, {name: partial(rebuild, name) for name in names})
+
+
 def audit(warehouse: Release) -> tuple[dict[str, TableFigures], list[Row]]:
     """The figures of each stored table, and every broken key."""
     tables = {name: warehouse.read(name) for name in KEYS if name in warehouse}
@@ -213,7 +265,7 @@ def audit(warehouse: Release) -> tuple[dict[str, TableFigures], list[Row]]:
     return figures, found["keys"]
 
 
-def _publish_checked(warehouse: Draft, load: Load) -> dict[str, TableFigures]:
+def _publish_checked(warehouse: Draft, load: Load, **notes: object) -> dict[str, TableFigures]:
     figures, broken = audit(warehouse)
     if broken:
         listed = "; ".join(f"{row.table_name} ({row.columns}): {row.breaches} x {row.rule}" for row in broken)
@@ -223,5 +275,6 @@ def _publish_checked(warehouse: Draft, load: Load) -> dict[str, TableFigures]:
         load_no=load.number,
         previous_row_counts=warehouse.notes.get("row_counts", {}),
         row_counts={name: counts.row_count for name, counts in figures.items()},
+        **notes,
     )
     return figures

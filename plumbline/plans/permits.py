@@ -4,24 +4,28 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.dates import midnight
 from plumbline.functions.literals import literal
+from plumbline.jobs.development_report import ask_warehouse, report_lines
 from plumbline.jobs.staging_load import STAGING_SOURCES, staging_tables
 from plumbline.jobs.warehouse_load import build_warehouse
 from plumbline.operators.grouping import first_per_key, side_by_side_counts, union_all
-from plumbline.session import scratch_folder
+from plumbline.session import in_parallel, scratch_folder
 from plumbline.sources.store import Draft, TableStore
 from plumbline.sources.tables import read_table
 from plumbline.warehouse import dimensions, facts, quality, questions, renames
 from plumbline.warehouse.calendar import CALENDAR
 from plumbline.warehouse.dimensions import APPLICANT_KEY, LOCATION_KEY, Load
+from plumbline.warehouse.lead_times import plan_lead_times
 from plumbline.warehouse.links import StagedLinks
 from plumbline.warehouse.staging import CUTOFF, PERMITS, PLANS, stamped
 
 REPORT_DATE = date(2024, 4, 10)
+NEXT_REPORT_DATE = date(2025, 1, 1)
 ONLY_LOAD = Load(REPORT_DATE)
 FIRST_LOAD, SECOND_LOAD = Load(date(2023, 4, 10), 1), Load(REPORT_DATE, 2)
 
@@ -298,6 +302,11 @@ def days_to_issue_spread(spark: SparkSession, folder: str) -> DataFrame:
     return questions.days_to_issue_spread(_permits(spark, folder))
 
 
+def plan_to_permit_lead_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Each planning approval with the permits that followed at its address, and the days until the first."""
+    return plan_lead_times(_permits(spark, folder), _plans(spark, folder))
+
+
 def cumulative_neighborhood_activity(spark: SparkSession, folder: str) -> DataFrame:
     """Each neighborhood's monthly and running counts from the cut-off to the end of the calendar."""
     permits, plans = _permits(spark, folder), _plans(spark, folder)
@@ -312,7 +321,28 @@ def development_market_correlation(spark: SparkSession, folder: str) -> DataFram
 
 def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the four city tables, build the whole warehouse from them in scratch space, and return its audit."""
+    return _build(spark, folder, scratch_folder(spark, "warehouse"))
+
+
+def warehouse_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a warehouse once and list its answers in order: five for each of two report dates, and two for any."""
+    warehouse = scratch_folder(spark, "warehouse")
+    _build(spark, folder, warehouse)
+    days = (REPORT_DATE, NEXT_REPORT_DATE)
+    asked = in_parallel(
+        spark, {literal(day): partial(ask_warehouse, spark, warehouse, day, scratch_folder(spark, "answers")) for day in days}
+    )
+    undated = ("top_planning_applicants", "days_to_issue_listing")
+    asked["date(NULL)"] = {name: answers.pop(name) for answers in asked.values() for name in undated}
+    lines = union_all(report_lines(answers, f"{day} AS report_date", "position") for day, answers in asked.items())
+    return lines.select(
+        "report_date", "question", "position", "label", "review_type", "applications", "answer_rank", "market_value",
+        "line_no", "days_to_issue",
+    )
+
+
+def _build(spark: SparkSession, folder: str, warehouse_folder: str) -> DataFrame:
     staging = _scratch_tables(spark, "staging")
     exports = {name: read_table(spark, folder, name) for name in STAGING_SOURCES.values()}
     staging.replace_all(staging_tables(exports, CUTOFF, midnight(REPORT_DATE)))
-    return build_warehouse(spark, staging.publish().store.root, scratch_folder(spark, "warehouse"), REPORT_DATE)
+    return build_warehouse(spark, staging.publish().store.root, warehouse_folder, REPORT_DATE)

@@ -184,8 +184,8 @@ FROM (
     FROM permits p)
 WHERE joined_rows > 1"""
 
-_LINE_ID = "1 + 4 * abs(line_no) + IF(line_no < 0, 2, 0)"
-_APPLICANT_ID = f"{_LINE_ID} + IF(source = 'permit', 0, 1)"
+_CONTRACTOR_ID = "row_number() OVER (ORDER BY line_no)"
+_APPLICANT_ID = "row_number() OVER (ORDER BY line_no, source)"
 
 APPLICANT_DIMENSION = f"""{WITH_STAGING}
 SELECT {_APPLICANT_ID} AS applicant_id, *, TRUE AS is_active, {_LOAD_TIME} AS valid_from
@@ -200,8 +200,8 @@ SELECT k.* REPLACE (
     TRUE AS is_active, IF(l.source IS NULL, TIMESTAMP '2023-04-10', {_LOAD_TIME}) AS valid_from
 FROM known k LEFT JOIN later l USING (owner_name, address, parcel_number)
 UNION ALL
-SELECT (SELECT coalesce(max(applicant_id), 0) FROM known) + {_APPLICANT_ID}, *, TRUE, {_LOAD_TIME}
-FROM later ANTI JOIN known USING (owner_name, address, parcel_number)"""
+FROM (SELECT (SELECT count(*) FROM known) + {_APPLICANT_ID}, *, TRUE, {_LOAD_TIME} FROM later)
+ANTI JOIN known USING (owner_name, address, parcel_number)"""
 
 APPLICANT_TYPE_HISTORY = WITH_STAGING + _history(
     """SELECT DISTINCT ON (owner_name, address, parcel_number, file_date) property_owner_name AS owner_name,
@@ -212,13 +212,13 @@ APPLICANT_TYPE_HISTORY = WITH_STAGING + _history(
 )
 
 CONTRACTOR_DIMENSION = f"""{WITH_STAGING}
-SELECT {_LINE_ID} AS contractor_id, line_no, contractor_name, contractor_address,
+SELECT {_CONTRACTOR_ID} AS contractor_id, line_no, contractor_name, contractor_address,
     IF(contractor_name IS NULL, 'Default Type', t.contractor_type) AS contractor_type, curr_permits,
     TRUE AS is_active, DATE '2024-04-10' AS valid_from, NULL::DATE AS valid_to
 FROM ({_open_contractors("permits")}) LEFT JOIN ({contractor_types("permits")}) t USING (contractor_name)"""
 
 CONTRACTOR_DIMENSION_UPSERT = f"""{WITH_STAGING}
-, known AS (SELECT {_LINE_ID} AS contractor_id, * FROM ({_open_contractors("early_permits")}))
+, known AS (SELECT {_CONTRACTOR_ID} AS contractor_id, * FROM ({_open_contractors("early_permits")}))
 , later AS ({_open_contractors("late_permits")})
 , merged AS (
     SELECT k.* REPLACE (coalesce(l.curr_permits, k.curr_permits) AS curr_permits),
@@ -226,8 +226,8 @@ CONTRACTOR_DIMENSION_UPSERT = f"""{WITH_STAGING}
         IF(l.curr_permits <> k.curr_permits, DATE '2024-04-10', NULL) AS valid_to
     FROM known k LEFT JOIN later l USING (contractor_name, contractor_address)
     UNION ALL
-    SELECT (SELECT coalesce(max(contractor_id), 0) FROM known) + {_LINE_ID}, *, DATE '2024-04-10', NULL
-    FROM later ANTI JOIN known USING (contractor_name, contractor_address))
+    FROM (SELECT (SELECT count(*) FROM known) + {_CONTRACTOR_ID}, *, DATE '2024-04-10', NULL FROM later)
+    ANTI JOIN known USING (contractor_name, contractor_address))
 SELECT contractor_id, line_no, m.contractor_name, contractor_address,
     CASE WHEN m.contractor_name IS NULL THEN 'Default Type'
          WHEN l.contractor_name IS NULL THEN e.contractor_type ELSE l.contractor_type END AS contractor_type,
@@ -420,6 +420,14 @@ FROM (FROM months UNPIVOT (x FOR activity IN (commercial, residential, planning)
     UNPIVOT INCLUDE NULLS (y FOR measure IN (median_sale_price, num_homes_sold, homes_for_sale, total_workforce))
 GROUP BY ALL"""
 
+PLAN_TO_PERMIT_LEAD_TIME = f"""{WITH_STAGING}
+SELECT application_number, address, approval_date, count(permit_number) AS following_permits,
+    first(permit_number ORDER BY processed_date, p.line_no) AS first_permit_number,
+    min(processed_date) AS first_permit_date, (first_permit_date - approval_date)::INT AS lead_days
+FROM first_plans
+LEFT JOIN first_permits p ON permit_address = address AND processed_date >= approval_date AND permit_number IS NOT NULL
+WHERE application_number IS NOT NULL AND approval_date IS NOT NULL GROUP BY 1, 2, 3"""
+
 _UNLINKED = {
     "date_dimension": (PERMITS_BY_DATE, "1"),
     "applicant_dimension": (APPLICANT_DIMENSION, "1"),
@@ -443,3 +451,33 @@ WAREHOUSE_BUILD = " UNION ALL ".join(
         0::BIGINT AS orphan_rows, 0::BIGINT AS duplicate_ids FROM ({rows})"""
     for name, (rows, links) in _UNLINKED.items()
 )
+
+DEVELOPMENT_REPORT = f"""
+SELECT 'top_contractor_types' AS question, contractor_type AS label, plan_review_type AS review_type,
+    total_hires AS applications, type_rank AS answer_rank, NULL::DECIMAL(18, 2) AS market_value
+FROM ({TOP_CONTRACTOR_TYPES})
+UNION ALL SELECT 'commercial_neighborhood_rank', neighborhood, NULL, total_applications, neighborhood_rank, NULL
+FROM ({COMMERCIAL_NEIGHBORHOOD_RANK})
+UNION ALL SELECT 'residential_neighborhood_rank', neighborhood, NULL, total_applications, neighborhood_rank, NULL
+FROM ({RESIDENTIAL_NEIGHBORHOOD_RANK})
+UNION ALL SELECT 'housing_vs_permits', year_month, NULL, first_day_permits + first_day_plans, NULL, median_sale_price
+FROM ({HOUSING_VS_PERMITS})
+UNION ALL SELECT 'workforce_vs_development', year_month, NULL, total_commercial_apps, NULL,
+    total_workforce::DECIMAL(18, 2)
+FROM ({WORKFORCE_VS_DEVELOPMENT})"""
+
+_REPORT_A_YEAR_LATER = DEVELOPMENT_REPORT.replace("= 2023", "= 2024").replace("IN (2022, 2023)", "IN (2023, 2024)")
+
+WAREHOUSE_ANSWERS = f"""
+SELECT report_date, question,
+    row_number() OVER (PARTITION BY report_date, question ORDER BY review_type, answer_rank, label, market_value)
+        AS position,
+    * EXCLUDE (report_date, question)
+FROM (SELECT DATE '2024-04-10' AS report_date, * FROM ({DEVELOPMENT_REPORT})
+      UNION ALL SELECT DATE '2025-01-01', * FROM ({_REPORT_A_YEAR_LATER}))
+UNION ALL BY NAME
+SELECT 'top_planning_applicants' AS question, position, owner_name AS label, curr_plan_permits AS applications, line_no
+FROM ({TOP_PLANNING_APPLICANTS})
+UNION ALL BY NAME
+SELECT 'days_to_issue_listing' AS question, position, permit_number AS label, line_no, days_to_issue
+FROM ({DAYS_TO_ISSUE_LISTING})"""

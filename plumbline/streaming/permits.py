@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from plumbline.operators.grouping import aggregate, union_all
 from plumbline.sources.store import Draft
-from plumbline.streaming.inbox import Inbox, folded
+from plumbline.streaming.inbox import Inbox
 from plumbline.warehouse.calendar import CALENDAR, Calendar
 from plumbline.warehouse.renames import apply_renames
 from plumbline.warehouse.staging import CUTOFF, PERMITS, PLANS
@@ -31,18 +31,17 @@ def stage_permits(inbox: Inbox, output_folder: str, cutoff: date = CUTOFF) -> li
 def keep_current_permits(inbox: Inbox, output_folder: str, cutoff: date = CUTOFF) -> list[StreamingQuery]:
     """Keep ``current_permits`` at the newest version of each permit number, with the number of rows seen.
 
-    The latest file wins, then the highest line, so an old version that arrives late replaces nothing.
+    The latest file wins, then the highest line, so an old version that arrives late replaces nothing. Versions
+    and counts live in Spark's state store, so a batch writes the permits that it brings and never reads the table.
     """
 
-    def apply(tables: Draft, batch: DataFrame) -> None:
-        newest = f"max_by(struct({', '.join(_PERMIT_VERSION)}), struct(file_date, line_no)) AS newest"
-        merged = folded(tables.get("current_permits"), batch, ["permit_number"], newest, "sum(rows_seen) AS rows_seen")
-        tables.upsert("current_permits", merged.selectExpr("permit_number", "newest.*", "rows_seen"), ["permit_number"])
+    def apply(tables: Draft, changed: DataFrame) -> None:
+        tables.upsert("current_permits", changed.selectExpr("permit_number", "newest.*", "rows_seen"), ["permit_number"])
 
     staged = PERMITS.stage(inbox.read(PERMITS.table), cutoff).withColumnRenamed("issue_permit_date", "issue_date")
-    numbered = staged.where("permit_number IS NOT NULL")
-    versions = numbered.selectExpr("permit_number", *_PERMIT_VERSION, "1L AS rows_seen")
-    return [inbox.merge(versions, output_folder, "current_permits", apply)]
+    newest = f"max_by(struct({', '.join(_PERMIT_VERSION)}), struct(file_date, line_no)) AS newest"
+    current = aggregate(staged.where("permit_number IS NOT NULL"), ["permit_number"], newest, "count(*) AS rows_seen")
+    return [inbox.merge(current, output_folder, "current_permits", apply)]
 
 
 def follow_renames(inbox: Inbox, warehouse_folder: str) -> list[StreamingQuery]:
@@ -51,17 +50,20 @@ def follow_renames(inbox: Inbox, warehouse_folder: str) -> list[StreamingQuery]:
 
 
 def keep_daily_counts(
-    inbox: Inbox, output_folder: str, cutoff: date = CUTOFF, calendar: Calendar = CALENDAR
+    inbox: Inbox, output_folder: str, cutoff: date = CUTOFF, last_day: date = CALENDAR.last
 ) -> list[StreamingQuery]:
-    """Keep ``permits_by_date`` current from both exports. The table, one row per calendar day, is the whole state."""
-    totals = ("total_permits", "total_planning_permits")
+    """Keep ``permits_by_date``, one row per day of the calendar up to ``last_day``, current from both exports.
+
+    ``counted_days`` also keeps the days beyond it, so they show up once the stream runs with a later ``last_day``.
+    """
+    totals, calendar = ("total_permits", "total_planning_permits"), Calendar(CALENDAR.first, last_day)
+    sums = [f"coalesce(sum({name}), 0) AS {name}" for name in totals]
 
     def apply(tables: Draft, batch: DataFrame) -> None:
-        known = [calendar.dimension(inbox.spark)]
-        if "permits_by_date" in tables:
-            known.append(tables.read("permits_by_date"))
-        sums = (f"coalesce(sum({name}), 0) AS {name}" for name in totals)
-        counts = aggregate(union_all([*known, batch]), ["full_date"], *sums)
+        known = [tables.read("counted_days")] if "counted_days" in tables else []
+        counted = tables.replace("counted_days", aggregate(union_all([*known, batch]), ["full_date"], *sums))
+        shown = union_all([calendar.dimension(inbox.spark), counted.where(calendar.holds("full_date"))])
+        counts = aggregate(shown, ["full_date"], *sums)
         tables.replace("permits_by_date", counts.selectExpr(f"{calendar.date_id('full_date')} AS date_id", "*"))
 
     days = union_all(
@@ -70,4 +72,4 @@ def keep_daily_counts(
         )
         for export, total in zip((PERMITS, PLANS), totals)
     )
-    return [inbox.merge(days.where(calendar.holds("full_date")), output_folder, "permits_by_date", apply)]
+    return [inbox.merge(days, output_folder, "permits_by_date", apply)]

@@ -5,26 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from plumbline.operators.series import BLOCK_BITS
+from plumbline.operators.grouping import aggregate
 from plumbline.sources.store import Draft
-from plumbline.streaming.inbox import Inbox, folded, touched_rows
-from plumbline.studies.returns import ReturnStudy, next_day_signals
-
-_BLOCK_KEY = ("ticker", "block_start")
+from plumbline.streaming.inbox import Inbox
+from plumbline.studies.returns import IS_UP, ReturnStudy, next_day_signals
 
 
 def keep_signals(inbox: Inbox, output_folder: str) -> list[StreamingQuery]:
     """Keep ``signals`` current as daily returns arrive.
 
-    A late day shifts every match after it, so counts cannot simply be added to. The state is each ticker's
-    labels, two bits per day, in which late and repeated days find their place by themselves; the tickers
-    that a batch touches are then counted again.
+    A late day shifts every match after it, so counts cannot simply be added to. Spark's state store holds each
+    ticker's set of labeled days, which the calendar bounds, and the tickers that a batch touches are counted again.
     """
-    return [inbox.merge(inbox.read("stock_returns"), output_folder, "signals", _merge_returns)]
+    labeled_days = f"collect_set(2 * unix_date(trade_date) + IF({IS_UP}, 1, 0)) AS days"
+    histories = aggregate(inbox.read("stock_returns"), ["ticker"], labeled_days)
+    return [inbox.merge(histories, output_folder, "signals", _recount)]
 
 
-def _merge_returns(tables: Draft, batch: DataFrame) -> None:
-    blocks = folded(tables.get("label_blocks"), ReturnStudy(batch).blocks(), _BLOCK_KEY, *BLOCK_BITS)
-    changed = tables.upsert("label_blocks", blocks, _BLOCK_KEY)
-    histories = touched_rows(tables.read("label_blocks"), changed, ["ticker"], _BLOCK_KEY)
-    tables.upsert("signals", next_day_signals(histories), ["ticker", "window_size"])
+def _recount(tables: Draft, histories: DataFrame) -> None:
+    days = histories.selectExpr("ticker", "explode(days) AS day").selectExpr(
+        "ticker", "date_from_unix_date(shiftright(day, 1)) AS trade_date", "IF(day & 1 = 1, 1D, -1D) AS daily_return"
+    )
+    tables.upsert("signals", next_day_signals(ReturnStudy(days).blocks()), ["ticker", "window_size"])

@@ -2,7 +2,8 @@
 
 Each ``merge_*`` or ``new_*`` function takes the stored dimension, or None for the first load, and the
 staged rows of one load. A key with a null part matches nothing, so every load adds such rows anew.
-Where staged rows disagree, the one with the lowest ``line_no`` wins.
+Where staged rows disagree, the one with the lowest ``line_no`` wins. A load numbers its entries
+from the highest stored id on, and an entry that turns out to be known keeps the id that it has.
 """
 
 from __future__ import annotations
@@ -28,6 +29,13 @@ SITE_KEY = ("owner_name", "address")
 PERMIT_APPLICANT = ("property_owner_name AS owner_name", "permit_address AS address", "parcel_number")
 PLAN_APPLICANT = ("applicant AS owner_name", "address", "parcel_name AS parcel_number")
 
+# The order in which applicants are created, and what tells apart the entries whose key has a null part.
+APPLICANT_ORDER = "struct(source, line_no)"
+APPLICANT_VARIANT = f"IF({is_complete(APPLICANT_KEY)}, NULL, {APPLICANT_ORDER})"
+LOCATION_VARIANT = (
+    f"IF({is_complete(LOCATION_KEY)}, NULL, struct(commissioner_district, mainstreet_district, neighborhood))"
+)
+
 IS_OPEN = "application_status != 'Closed'"
 
 # Contractor categories that differ from the application type they come from, and that of a nameless firm.
@@ -48,14 +56,6 @@ class Load:
     number: int = 1
 
 
-def line_id(after: int = 0, source_no: str = "0") -> str:
-    """An id above ``after`` that differs for every line of two sources, negative line numbers included.
-
-    Such ids have gaps, but they need no sort and come out the same when a task is retried.
-    """
-    return f"{literal(after + 1)} + 4 * abs(line_no) + IF(line_no < 0, 2, 0) + {source_no}"
-
-
 def applicant_entries(permits: DataFrame, plans: DataFrame | None) -> DataFrame:
     """The rows that one load offers the applicant dimension, each with its ``source`` and ``line_no``.
 
@@ -81,9 +81,8 @@ def applicant_entries(permits: DataFrame, plans: DataFrame | None) -> DataFrame:
 
 def distinct_applicants(*mentions: DataFrame) -> DataFrame:
     """The first mention, by ``source`` and ``line_no``, of each complete key, and all mentions of the others."""
-    order = "struct(source, line_no)"
-    marked = union_all(mentions).selectExpr("*", f"IF({is_complete(APPLICANT_KEY)}, NULL, {order}) AS _alone")
-    return first_per_key(marked, [*APPLICANT_KEY, "_alone"], order).drop("_alone")
+    marked = union_all(mentions).selectExpr("*", f"{APPLICANT_VARIANT} AS _variant")
+    return first_per_key(marked, [*APPLICANT_KEY, "_variant"], APPLICANT_ORDER).drop("_variant")
 
 
 def merge_applicants(stored: DataFrame | None, permits: DataFrame, plans: DataFrame | None, load: Load) -> DataFrame:
@@ -92,9 +91,8 @@ def merge_applicants(stored: DataFrame | None, permits: DataFrame, plans: DataFr
     An applicant named by a permit takes that permit's type. One named only by plans takes their count.
     ``owner_name`` stays as first loaded, while ``applicant_name`` follows later name edits.
     """
-    applicant_id = line_id(highest_id(stored, "applicant_id"), source_no="IF(source = 'permit', 0, 1)")
-    incoming = applicant_entries(permits, plans).selectExpr(
-        f"{applicant_id} AS applicant_id",
+    last_id = highest_id(stored, "applicant_id")
+    incoming = number_rows(applicant_entries(permits, plans), ["line_no", "source"], "applicant_id", last_id).selectExpr(
         "*",
         "TRUE AS is_active",
         f"{literal(midnight(load.day))} AS valid_from",
@@ -155,8 +153,9 @@ def merge_contractors(stored: DataFrame | None, permits: DataFrame, load: Load)
     A known contractor takes the load's count of open permits, and ``valid_to`` marks the last day on which
     that count changed. Every firm that the load names is categorized anew, at all of its addresses.
     """
-    incoming = open_contractors(permits).selectExpr(
-        f"{line_id(highest_id(stored, 'contractor_id'))} AS contractor_id",
+    last_id = highest_id(stored, "contractor_id")
+    incoming = number_rows(open_contractors(permits), ["line_no"], "contractor_id", last_id).selectExpr(
+        "contractor_id",
         "line_no",
         *CONTRACTOR_KEY,
         f"{literal(UNCATEGORIZED)} AS contractor_type",
@@ -201,8 +200,7 @@ def location_mentions(permits: DataFrame) -> DataFrame:
 
 def location_entries(permits: DataFrame) -> DataFrame:
     """The first mention of each complete parcel and address, and of each distinct incomplete location."""
-    variant = f"IF({is_complete(LOCATION_KEY)}, NULL, struct(commissioner_district, mainstreet_district, neighborhood))"
-    marked = location_mentions(permits).selectExpr("*", f"{variant} AS _variant")
+    marked = location_mentions(permits).selectExpr("*", f"{LOCATION_VARIANT} AS _variant")
     return first_per_key(marked, [*LOCATION_KEY, "_variant"], "line_no").drop("_variant")
 
 

@@ -12,16 +12,17 @@ from plumbline.functions.text import name_key
 from plumbline.operators.grouping import first_per_key, side_by_side_counts
 from plumbline.operators.joins import Link, lookup
 from plumbline.operators.ordering import number_rows
+from plumbline.session import in_parallel
 from plumbline.warehouse.calendar import CALENDAR, Calendar
 from plumbline.warehouse.links import Links
 
 DAYS_TO_ISSUE = "datediff(issue_permit_date, processed_date)"
 
-_PERMIT_COLUMNS = (
+PERMIT_COLUMNS = (
     "permit_number", "application_type", "plan_review_type", "project_name", "neighborhood", "permit_address",
     "square_footage", "estimated_cost", "application_status",
 )
-_PLAN_COLUMNS = (
+PLAN_COLUMNS = (
     "application_number", "applicant", "application_name", "neighborhood", "address", "application_status",
     "application_description",
 )
@@ -42,29 +43,24 @@ def permit_fact(permits: DataFrame, links: Links) -> DataFrame:
 
     Owners match whatever their case and outer spaces; addresses and contractors match exactly.
     """
-    wanted = permits.selectExpr("line_no", *_PERMIT_COLUMNS, "property_owner_name", "contractor_name")
-    linked = lookup(
-        first_per_key(wanted, ["permit_number"], "line_no"),
-        Link(links.location_by_address(), {"matched": "permit_address"}),
-        Link(links.applicant_by_name_key(), {"matched": name_key("property_owner_name")}),
-        Link(links.contractor_by_name(), {"matched": "contractor_name"}),
-        spread_by="line_no",
-        like=permits,
-    )
+    wanted = permits.selectExpr("line_no", *PERMIT_COLUMNS, "property_owner_name", "contractor_name")
+    first_lines = first_per_key(wanted, ["permit_number"], "line_no")
+    steps = {"rows": lambda: number_permits(first_lines), "links": links.for_permits}
+    numbered, winners = in_parallel(permits.sparkSession, steps).values()
+    matches = ("permit_address", name_key("property_owner_name"), "contractor_name")
+    linked = lookup(numbered, *(Link(table, {"matched": own}) for table, own in zip(winners, matches)), spread_by="line_no")
     known_contractor = F.expr("IF(contractor_line_no IS NULL, NULL, contractor_name)")
-    return number_permits(linked.withColumn("contractor_name", known_contractor).drop("property_owner_name"))
+    return linked.withColumn("contractor_name", known_contractor).drop("property_owner_name")
 
 
 def planning_fact(plans: DataFrame, links: Links) -> DataFrame:
     """One row per application number, from its first line, linked by exact text to location and applicant."""
-    linked = lookup(
-        first_per_key(plans.selectExpr("line_no", *_PLAN_COLUMNS), ["application_number"], "line_no"),
+    return lookup(
+        number_plans(first_per_key(plans.selectExpr("line_no", *PLAN_COLUMNS), ["application_number"], "line_no")),
         Link(links.location_by_address(), {"matched": "address"}),
         Link(links.applicant_by_name(), {"matched": "applicant"}),
         spread_by="line_no",
-        like=plans,
     )
-    return number_plans(linked)
 
 
 def permit_date_bridge(permits: DataFrame, fact: DataFrame, calendar: Calendar = CALENDAR) -> DataFrame:
@@ -103,6 +99,15 @@ def _bridge(
     return linked.selectExpr("line_no", fact_id, *dates, *measures, *months)
 
 
+def in_calendar(bridge: DataFrame, calendar: Calendar) -> DataFrame:
+    """A stored date bridge with its dates looked up again in ``calendar``."""
+    roles = [name.removesuffix("_date_id") for name in bridge.columns if name.endswith("_date_id")]
+    return bridge.withColumns(
+        {f"{role}_date_id": F.expr(calendar.date_id(f"{role}_date")) for role in roles}
+        | {f"{role}_year_month": F.expr(calendar.year_month(f"{role}_date")) for role in roles}
+    )
+
+
 def daily_counts(
     permits: DataFrame, plans: DataFrame, calendar: Calendar = CALENDAR, spine: DataFrame | None = None
 ) -> DataFrame:

@@ -12,6 +12,7 @@ from plumbline.functions.text import matches, name_key
 from plumbline.operators.grouping import aggregate, union_all
 from plumbline.operators.joins import Link, lookup
 from plumbline.operators.merging import is_complete
+from plumbline.session import scratch_table
 from plumbline.sources.store import Draft
 from plumbline.warehouse import dimensions
 from plumbline.warehouse.calendar import CALENDAR, Calendar
@@ -134,6 +135,9 @@ def orphan_values(permits: DataFrame, plans: DataFrame, calendar: Calendar = CAL
 
 def ambiguous_matches(permits: DataFrame, plans: DataFrame) -> DataFrame:
     """The staged permits that match several dimension rows, and how many rows a plain join would give them."""
+    places = ("permit_address", "parcel_number", "commissioner_district", "mainstreet_district", "neighborhood")
+    parties = ("property_owner_name", *dimensions.CONTRACTOR_KEY, "application_status")
+    permits = scratch_table(permits.select("line_no", "permit_number", *places, *parties), "permits")
     applicants = dimensions.distinct_applicants(
         permits.selectExpr("'permit' AS source", "line_no", *dimensions.PERMIT_APPLICANT),
         plans.selectExpr("'planning' AS source", "line_no", *dimensions.PLAN_APPLICANT),

@@ -34,9 +34,9 @@ def renamed_permits(fact: DataFrame, edited: DataFrame) -> DataFrame:
 
 def apply_renames(warehouse: Draft, edits: DataFrame) -> None:
     """Write the applicants and permits that ``edits`` change; all other rows stay where they are."""
-    edited = edited_applicants(warehouse.read("applicant_dimension"), edits)
+    edited = edited_applicants(warehouse.probe("applicant_dimension", edits), edits)
     edited = warehouse.upsert("applicant_dimension", edited, ["applicant_id"])
-    warehouse.upsert("permit_fact", renamed_permits(warehouse.read("permit_fact"), edited), ["line_no"])
+    warehouse.upsert("permit_fact", renamed_permits(warehouse.probe("permit_fact", edited), edited), ["line_no"])
 
 
 def permits_with_edits(warehouse: Release) -> DataFrame:
@@ -52,8 +52,9 @@ def store_permit_applicants(warehouse: Draft, permits: DataFrame, load: Load) ->
     That is the applicant dimension of the permits, and the permit fact with its applicant link alone.
     The fact keeps each name as loaded in ``old_name``.
     """
-    warehouse.replace("applicant_dimension", merge_applicants(None, permits, None, load))
+    warehouse.replace("applicant_dimension", merge_applicants(None, permits, None, load), scope=APPLICANT_KEY)
     applicants = Link(StoredLinks(warehouse).applicant_by_name_key(), {"matched": name_key("property_owner_name")})
     owners = permits.selectExpr("line_no", "permit_number", "property_owner_name")
     fact = lookup(first_per_key(owners, ["permit_number"], "line_no"), applicants, spread_by="line_no", like=permits)
-    warehouse.replace("permit_fact", fact.drop("property_owner_name").selectExpr("*", "applicant_name AS old_name"))
+    traceable = fact.drop("property_owner_name").selectExpr("*", "applicant_name AS old_name")
+    warehouse.replace("permit_fact", traceable, scope=["applicant_id"])

@@ -1,26 +1,31 @@
 """The batch jobs, from made-up CSV exports to their published tables."""
 
+import shutil
 from datetime import date
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from plumbline.cli import build_parser, main
 from plumbline.functions.dates import midnight
 from plumbline.jobs.adaptation_report import report_adaptations
-from plumbline.jobs.development_report import answer_questions, report_development
-from plumbline.jobs.fraud_study import study_fraud
+from plumbline.jobs.development_report import ask_warehouse, report_development
+from plumbline.jobs.fraud_study import study_fraud, tune_fraud_model
 from plumbline.jobs.staging_load import load_staging
 from plumbline.jobs.warehouse_load import KEYS, KeyBreachError, build_warehouse, refresh_warehouse
 from plumbline.plans import cards_sql, films_sql, permits_sql, returns_sql
-from plumbline.plans.permits import REPORT_DATE
+from plumbline.plans.permits import REPORT_DATE, applicant_dimension, contractor_dimension
 from plumbline.sources.csv_files import MissingColumnsError
 from plumbline.sources.store import TableStore
 from plumbline.sources.tables import read_table
 from plumbline.warehouse import dimensions
+from plumbline.warehouse.answers import answer_questions
 from plumbline.warehouse.renames import apply_renames
 from plumbline.warehouse.staging import CUTOFF
+from tests import brute_force
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.made_up import odd_tables, write_exports
+from tests.made_up import odd_tables, write_exports, write_tables
 
 
 def assert_holds(release, name: str, sql: str, folder: str) -> None:
@@ -96,7 +101,7 @@ def test_year_windows_follow_the_report_date(spark, development, odd_folder):
 
 
 def test_a_build_that_breaks_a_key_publishes_nothing(spark, development, tmp_path, monkeypatch):
-    monkeypatch.setattr(dimensions, "line_id", lambda *arguments, **options: "1L")
+    monkeypatch.setattr(dimensions, "number_rows", lambda rows, _, name, after: rows.selectExpr(f"1L AS {name}", "*"))
     with pytest.raises(KeyBreachError, match=r"applicant_dimension \(applicant_id\): 1 x duplicate_id"):
         build_warehouse(spark, str(development[0] / "staging"), str(tmp_path), REPORT_DATE)
     assert TableStore(spark, tmp_path).latest().names == []
@@ -133,6 +138,69 @@ def test_a_refresh_keeps_ids_and_names_and_survives_a_stop(spark, development, e
         refresh_warehouse(spark, exports, str(tmp_path), REPORT_DATE)
 
 
+def test_a_later_export_brings_new_keys_and_new_answers(spark, exports, odd_folder, tmp_path, capsys):
+    tables, store = odd_tables(seed=1), TableStore(spark, tmp_path / "warehouse")
+    early = {name: sorted(tables[name], key=lambda row: row["line_no"])[:8] for name in ("permit_applications", "planning_applications")}
+    early |= {"housing_months": tables["housing_months"][:20], "workforce_months": tables["workforce_months"]}
+    refresh_warehouse(spark, write_exports(tmp_path / "early", early), store.root, date(2023, 4, 10))
+    before = store.latest()
+    later = {name: tables[name] for name in ("permit_applications", "planning_applications", "housing_months")}
+    refresh_warehouse(spark, write_exports(tmp_path / "later", later), store.root, REPORT_DATE)
+    for name in ("applicant", "contractor", "location"):
+        keys = KEYS[f"{name}_dimension"]
+        states = (release.read(f"{name}_dimension") for release in (before, store.latest()))
+        old, new = (set(rows_of(rows.select(keys.primary, *keys.unique))) for rows in states)
+        assert old < new and any(None not in row for row in new - old)
+    for name in ("housing_snapshot", "workforce_snapshot", "housing_vs_permits", "workforce_vs_development"):
+        assert_holds(store.latest(), name, getattr(permits_sql, name.upper()), odd_folder)
+
+    main(["ask-warehouse", "--warehouse-folder", store.root, "--report-date", "2024-04-10", "--output-folder", f"{tmp_path}/answers"])
+    answers = TableStore(spark, tmp_path / "answers").latest()
+    assert len(answers.names) == 7 and store.latest().version == 2
+    for name in ("commercial_neighborhood_rank", "housing_vs_permits", "days_to_issue_listing"):
+        assert_holds(answers, name, getattr(permits_sql, name.upper()), odd_folder)
+    shown = capsys.readouterr().out.partition("days_to_issue_listing")[2].splitlines()
+    assert [int(line.split("|")[1]) for line in shown[4:54]] == list(range(1, 51))
+    with pytest.raises(ValueError, match="other files"):
+        refresh_warehouse(spark, exports, store.root, REPORT_DATE)
+
+
+def test_monthly_files_alone_carry_a_built_warehouse_into_the_next_year(spark, development, tmp_path):
+    store = TableStore(spark, shutil.copytree(development[0] / "warehouse", tmp_path / "warehouse"))
+    before = store.latest()
+    march = {"report_year": 2025, "month_name": "March", "homes_for_sale": 7}
+    refresh_warehouse(spark, write_exports(tmp_path / "months", {"housing_months": [march] * 2}), store.root, date(2025, 4, 1))
+    after = store.latest()
+    housing = after.read("housing_snapshot").select("snapshot_id", "month_start", "homes_for_sale")
+    assert_rows(housing, [(number, date(2025, 3, 1), 7) for number in (1, 2)])
+    assert after.read("workforce_snapshot").count() > before.read("workforce_snapshot").count()
+    assert set(rows_of(before.read("permits_by_date"))) < set(rows_of(after.read("permits_by_date")))
+    assert after.folders("permit_fact") == before.folders("permit_fact")
+
+
+def test_a_refresh_stops_at_once_when_another_writer_publishes(spark, exports, tmp_path):
+    steps = []
+
+    def interfere(step: str) -> None:
+        steps.append(step)
+        TableStore(spark, tmp_path).draft().publish()
+
+    with pytest.raises(FileExistsError, match="pause it"):
+        refresh_warehouse(spark, exports, str(tmp_path), REPORT_DATE, on_step=interfere)
+    assert steps == ["staging written"]
+    with pytest.raises(LookupError, match="no complete warehouse"):
+        ask_warehouse(spark, str(tmp_path), REPORT_DATE, str(tmp_path / "answers"))
+
+
+@pytest.mark.parametrize("query", [applicant_dimension, contractor_dimension])
+def test_ids_are_positive_and_unique_for_any_line_numbers(spark, tmp_path, query):
+    lines = [-(2**63), -1, 0, 2**62, 2**63 - 1]
+    dated = {"processed_date": "1/2/2023", "application_date": "2023-01-02", "application_status": "Issued"}
+    rows = [{"line_no": line, "contractor_name": str(line), **dated} for line in lines]
+    ids = [row[0] for row in query(spark, write_tables(tmp_path, {"permit_applications": rows, "planning_applications": rows})).collect()]
+    assert len(set(ids)) == len(ids) >= len(lines) and min(ids) > 0
+
+
 def test_the_return_job_runs_from_the_command_line(spark, exports, odd_folder, tmp_path, capsys):
     main(["predict-returns", "--input-folder", exports, "--output-folder", str(tmp_path)])
     assert "final_value" in capsys.readouterr().out
@@ -164,6 +232,44 @@ def test_the_fraud_study_judges_all_models_on_the_same_rows(spark, exports, odd_
     assert_holds(report, "unusable_rows", unusable, odd_folder)
     assert_holds(report, "column_profile", cards_sql.CARD_COLUMN_PROFILE, odd_folder)
     assert {"class_moments", "class_shares", "top_correlations", "inertia_curve", "clusters"} < set(report.names)
+    assert report.read("knn_sweep").count() == 9
+
+
+def test_the_fraud_study_takes_other_features_and_another_k(spark, exports, tmp_path):
+    main(["study-fraud", "--input-file", f"{exports}/card_transactions.csv", "--output-folder", str(tmp_path), "--features", "v8,amount", "--k", "7"])
+    report = TableStore(spark, tmp_path).latest()
+    assert list(report.notes["fraud_model"]["scaler"]["means"]) == ["v8", "amount"]
+    assert "amount_scaled" in report.read("clusters").columns
+    assert report.read("knn_predictions").where("fraud_votes > 3").count() > 0
+
+
+@pytest.mark.parametrize("given", [{}, {"features": ["v2", "amount"], "k": 4}])
+def test_the_tuned_model_votes_as_brute_force_does(spark, exports, tmp_path, given):
+    rows = pd.DataFrame(odd_tables(seed=1)["card_transactions"]).set_index("txn_id").astype(float)
+    rows = rows.where(np.isfinite(rows))
+    ranking = rows.drop(columns=["fraud_class", "v1", "v3", "v6"]).corrwith(rows.fraud_class)
+    features = given.get("features", ranking.nlargest(5).index.tolist())
+    measured = rows.dropna(subset=features)
+    usable = measured[measured.fraud_class.isin([0, 1])]
+    by_class = (sorted(own.index, key=brute_force.md5_draw) for _, own in usable.groupby("fraud_class"))
+    test = usable.loc[[key for keys in by_class for key in keys[: (3 * len(keys) + 5) // 10]]]
+    train = usable.drop(test.index)
+
+    def votes(asked: pd.DataFrame, fitted_on: pd.DataFrame, k: int) -> np.ndarray:
+        known, queries = (((own[features] - fitted_on[features].mean()) / fitted_on[features].std(ddof=0)).values for own in (train, asked))
+        return np.array([train.fraud_class.iloc[brute_force.neighbors(known, train.index, query, k)[0]].sum() for query in queries], int)
+
+    correct = [((2 * votes(test, usable, k) > k) == test.fraud_class).sum() for k in range(1, 10)]
+    k = given.get("k", int(np.argmax(correct)) + 1)
+    expected = [
+        (key, split, ",".join(features), k, count, int(2 * count > k))
+        for split, asked in (("test", test), ("unlabeled", measured[measured.fraud_class.isna()]))
+        for key, count in zip(asked.index, votes(asked, train, k).tolist())
+    ]
+    assert_rows(tune_fraud_model(spark, f"{exports}/card_transactions.csv", str(tmp_path), **given).drop("fraud_class"), expected)
+    report = TableStore(spark, tmp_path).latest()
+    assert_rows(report.read("knn_sweep").select("k", "correct_rows"), enumerate(map(int, correct), 1))
+    assert (report.read("feature_ranking").count(), report.read("confusion").first().test_rows) == (29, len(test))
 
 
 def test_the_adaptation_report_names_the_leaders(spark, exports, odd_folder, tmp_path):

@@ -5,7 +5,8 @@ import re
 import pytest
 
 from plumbline.cli import QUERIES
-from plumbline.warehouse import facts
+from plumbline.plans import cards, permits
+from plumbline.sources.tables import read_table
 from tests.compare import executed_plan
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -44,7 +45,30 @@ def test_daily_counts_read_one_column_and_parse_it_once(plan_of):
     assert plan.count("gettimestamp(") == 1
 
 
-def test_all_three_links_of_the_permit_fact_are_salted(plan_of, monkeypatch):
-    """The numbering is left out, because its checkpoint would hide the joins from the plan."""
-    monkeypatch.setattr(facts, "number_permits", lambda rows: rows.selectExpr("0L AS permit_id", "*"))
+def test_all_three_links_of_the_permit_fact_are_salted(plan_of):
     assert len(re.findall(r"SortMergeJoin \[_key0#\d+, _salt#", plan_of("permit_fact"))) == 3
+
+
+@pytest.mark.parametrize(
+    ("module", "name", "source", "scans"),
+    [
+        (permits, "permit_fact", "permit_applications", 2),
+        (permits, "ambiguous_dimension_matches", "permit_applications", 1),
+        *((cards, f"{model}_predictions", "card_transactions", 3) for model in ("logistic", "knn", "decision_tree")),
+    ],
+)
+def test_a_query_scans_its_largest_table_only_a_few_times(spark, odd_folder, monkeypatch, module, name, source, scans):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    def counted_table(session, folder: str, table: str):
+        rows = read_table(session, folder, table)
+        return rows.mapInArrow(counting, rows.schema) if table == source else rows
+
+    monkeypatch.setattr(module, "read_table", counted_table)
+    QUERIES[name](spark, odd_folder).collect()
+    assert seen.value == scans * read_table(spark, odd_folder, source).count()

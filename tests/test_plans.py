@@ -24,12 +24,14 @@ ROWS_WITHOUT_INPUT = {
     "workforce_vs_development": 24,
     "development_market_correlation": 12,
     "warehouse_build": 12,
+    "warehouse_answers": 48,
     "card_column_profile": 30,
     "card_quartiles_approx": 87,
     "card_class_moments": 87,
     "feature_correlation_matrix": 900,
     "top_correlated_features": 121,
     "knn_accuracy_sweep": 9,
+    "fraud_threshold_curve": 99,
     "kmeans_inertia_curve": 8,
     "score_gross_correlation": 3,
     "critic_score_histogram": 10,

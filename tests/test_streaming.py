@@ -5,17 +5,18 @@ from functools import partial
 
 import pytest
 
+from plumbline.plans import permits_sql
 from plumbline.plans.cards import naive_bayes_predictions
 from plumbline.plans.permits import ONLY_LOAD
 from plumbline.sources.store import TableStore
 from plumbline.sources.tables import SCHEMAS, read_table
-from plumbline.streaming import dimensions, permits, scoring, signals
+from plumbline.streaming import dimensions, permits, scoring, signals, warehouse
 from plumbline.streaming.inbox import Inbox
 from plumbline.studies.fraud import Classifiers
 from plumbline.warehouse.renames import permits_with_edits, store_permit_applicants
 from plumbline.warehouse.staging import PERMITS
-from tests.compare import assert_rows, rows_of
-from tests.made_up import odd_tables, write_parquet, write_tables
+from tests.compare import assert_rows, rows_of, rows_read_by, run_sql
+from tests.made_up import odd_tables, write_csv, write_parquet, write_tables
 
 SITE = {"property_owner_name": "Ana", "permit_address": "1 Elm St", "parcel_number": "01"}
 
@@ -32,18 +33,23 @@ def plan(line_no: int, **values) -> dict:
 class Feed:
     """Delivers files to one stream, which is restarted for every delivery and replays its last batch."""
 
-    def __init__(self, spark, folder, start):
+    def __init__(self, spark, folder, start, file_format="parquet"):
         self.inbox, self.output, self.deliveries = folder / "inbox", folder / "output", 0
-        self.start = lambda: start(Inbox(spark, str(self.inbox)), str(self.output))
+        self.file_format = file_format
+        self.start = lambda: start(Inbox(spark, str(self.inbox), file_format=file_format), str(self.output))
         self.store = TableStore(spark, self.output)
         for name in SCHEMAS:
             (self.inbox / name).mkdir(parents=True)
 
-    def deliver(self, **tables) -> None:
-        for marker in list(self.output.glob(f"_checkpoints/*/commits/*{self.deliveries - 1}*")):
+    def deliver(self, replay: bool = True, **tables) -> None:
+        for marker in list(self.output.glob(f"_checkpoints/*/commits/*{self.deliveries - 1}*")) if replay else ():
             marker.unlink()
         for name, rows in tables.items():
-            write_parquet(self.inbox / name / f"{self.deliveries}.parquet", name, rows)
+            path = self.inbox / name / f"{self.deliveries}.{self.file_format}"
+            if self.file_format == "csv":
+                write_csv(path, SCHEMAS[name], (map(row.get, SCHEMAS[name]) for row in rows))
+            else:
+                write_parquet(path, name, rows)
         self.deliveries += 1
         Inbox.wait_for(self.start())
 
@@ -153,6 +159,74 @@ def test_a_far_future_date_does_not_push_late_rows_out(feed):
     assert len(days) == 2192 and [day for day in days if day[1:] != (0, 0)] == [(date(2023, 1, 2), 2, 1)]
 
 
+def test_a_longer_calendar_shows_the_days_that_were_counted_beyond_the_old_one(feed):
+    calendar = {}
+    stream = feed(lambda *arguments: permits.keep_daily_counts(*arguments, **calendar))
+    stream.deliver(permit_applications=[permit(1, processed_date="3/1/2025")])
+    calendar["last_day"] = date(2025, 12, 31)
+    stream.deliver(permit_applications=[permit(2, processed_date="3/1/2025")])
+    days = stream.rows("permits_by_date", "full_date", "total_permits")
+    assert len(days) == 2192 + 365 and [day for day in days if day[1]] == [(date(2025, 3, 1), 2)]
+
+
+def numbered_permit(number: int) -> dict:
+    own = dict.fromkeys(("permit_number", "property_owner_name", "permit_address", "contractor_name"), str(number))
+    return permit(number, **own, contractor_address="Yard", application_status="Issued")
+
+
+def numbered_return(number: int) -> dict:
+    return {"ticker": str(number // 2), "trade_date": date(2020, 1, 1 + number % 2), "daily_return": 0.1}
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        permits.keep_current_permits,
+        permits.follow_renames,
+        dimensions.keep_applicants,
+        dimensions.keep_contractors,
+        dimensions.keep_locations,
+        signals.keep_signals,
+    ],
+)
+def test_a_batch_of_one_row_reads_little_of_a_large_table(spark, tmp_path, start):
+    session, size = spark.newSession(), 40_000
+    session.conf.set("spark.sql.shuffle.partitions", 1)
+    stream = Feed(session, tmp_path, start)
+    source, row = ("stock_returns", numbered_return) if start is signals.keep_signals else (PERMITS.table, numbered_permit)
+    history, news = {source: list(map(row, range(size)))}, {source: [row(7) | {"line_no": size}]}
+    if start is permits.follow_renames:
+        tables = stream.store.draft()
+        store_permit_applicants(tables, PERMITS.stage(read_table(session, write_tables(tmp_path, history), source)), ONLY_LOAD)
+        tables.publish()
+        news = {"applicant_renames": [dict(zip(SCHEMAS["applicant_renames"], (1, datetime(2024, 5, 1), "7", "7", "01", "Z")))]}
+    else:
+        stream.deliver(**history)
+    assert 0 < rows_read_by(session, partial(stream.deliver, replay=False, **news)) < size / 5
+    assert stream.store.latest().version == 2
+
+
+def test_csv_exports_in_any_order_end_in_the_warehouse_of_one_load(feed, odd_folder):
+    stream, tables = feed(warehouse.keep_warehouse, "csv"), odd_tables(seed=1)
+    permit_rows, plan_rows = (sorted(tables[f"{name}_applications"], key=lambda row: row["line_no"]) for name in ("permit", "planning"))
+    stream.deliver(permit_applications=permit_rows[-40:], planning_applications=plan_rows[5:])
+    ids = set(stream.rows("permit_fact", "permit_number", "permit_id"))
+    stream.deliver(permit_applications=permit_rows[:-40], planning_applications=plan_rows[:5])
+    assert ids < set(final_ids := stream.rows("permit_fact", "permit_number", "permit_id"))
+    assert len({permit_id for _, permit_id in final_ids}) == len(final_ids)
+    left_open = {
+        "permit_staging": "update_timestamp",
+        "permit_fact": "permit_id",
+        "planning_fact": "plan_app_id",
+        "location_dimension": "location_id",
+        "applicant_dimension": "applicant_id, curr_plan_permits, is_active, valid_from",
+        "contractor_dimension": "contractor_id, contractor_type, is_active, valid_from, valid_to",
+    }
+    for name, ignored in left_open.items():
+        columns, rows = run_sql(f"SELECT * EXCLUDE ({ignored}) FROM ({getattr(permits_sql, name.upper())})", odd_folder)
+        assert_rows(stream.store.latest().read(name).select(columns), rows)
+
+
 def test_a_late_day_takes_its_place_in_the_series(feed):
     def days(**returns: float) -> list[dict]:
         return [
