@@ -7,7 +7,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.components import connected_components
@@ -61,25 +61,24 @@ def drop_near_duplicates(
     It is the one with the lowest id, nulls last. Among rows with that id, a hash decides.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, id_col, text_col)
-    leads = " AND ".join(f"{name} = leader.{name}" for name in KEY)
-    verdicts = scratch_table(grouped.where("members > 1").selectExpr(*KEY, f"{leads} AS leads").distinct(), "verdicts")
+    followers = grouped.where(" OR ".join(f"{name} != leader.{name}" for name in KEY)).select(KEY).distinct()
+    draw = F.xxhash64(F.to_json(F.col("document").dropFields(f"`{text_col}`")))
     rows = docs.select(*row_key(id_col, text_col), F.struct("*").alias("document"))
-    judged = rows.join(verdicts, KEY, "left").where("leads IS NOT FALSE")
-    first = f"row_number() OVER (PARTITION BY {', '.join(KEY)} ORDER BY IF(leads, xxhash64(to_json(document)), 0)) AS turn"
-    return judged.selectExpr("document", first).where("turn = 1").select("document.*")
+    single = rows.withColumn("turn", F.row_number().over(Window.partitionBy(KEY).orderBy(draw))).where("turn = 1")
+    return single.join(scratch_table(followers, "followers"), KEY, "left_anti").select("document.*")
 
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, id_col: str, text_col: str) -> DataFrame:
-    """Each row's ``id``, ``KEY`` and ``fingerprint``, with the ``leader`` and the number of ``members`` of its group."""
+    """Each row's ``id``, ``KEY`` and ``fingerprint``, with the ``leader`` of its group."""
     marks = fingerprint(text_col, shingle_words).alias("fingerprint")
     marked = scratch_table(docs.select(F.col(id_col).alias("id"), *row_key(id_col, text_col), marks), "fingerprints")
     precedence = F.struct(F.isnull("id").alias("unnamed"), "id", *KEY)
-    copies = marked.groupBy("fingerprint").agg(F.min(precedence).alias("leader"), F.count("*").alias("members"))
+    copies = marked.groupBy("fingerprint").agg(F.min(precedence).alias("leader"))
     distinct = scratch_table(copies, "distinct-fingerprints")
     labels = connected_components(hamming_links(distinct.select("fingerprint"), max_distance))
     labelled = distinct.join(labels.toDF("fingerprint", "label"), "fingerprint", "left")
     labelled = scratch_table(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "components")
-    leaders = labelled.groupBy("label").agg(F.min("leader").alias("leader"), F.sum("members").alias("members"))
+    leaders = labelled.groupBy("label").agg(F.min("leader").alias("leader"))
     led = lookup(labelled.select("fingerprint", "label"), Link.by(leaders, "label"), spread_by="fingerprint")
     return lookup(marked, Link.by(led.drop("label"), "fingerprint"), spread_by=", ".join(KEY))
 
