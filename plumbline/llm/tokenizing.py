@@ -3,19 +3,23 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Callable
 from functools import partial
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from tokenizers import AddedToken, Tokenizer
 
-from plumbline.llm.texts import WIDE_SLICE_BYTES, as_strings, binary_array, coded_words, joined, text_function
+from plumbline.llm.texts import WIDE_SLICE_BYTES, as_strings, binary_array, coded_words, joined, remembering, text_function
 
 ID_TYPE = np.dtype("<u4")
-WORDS_PER_CALL = 2000
+WORDS_PER_CALL = 500
+LETTERS_THEN_PUNCTUATION = r"^([A-Za-zß-öø-ÿÀ-ÖØ-Þ]+)([[:punct:]]+)$"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -32,15 +36,15 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 def token_ids(text: Column | str, tokenizer_path: str, *, by_word: bool = False) -> Column:
     """The ids of a whole text without added special tokens, truncation or padding; none for null.
 
-    ``by_word`` encodes each distinct word of a slice of texts only once, which is several times faster. It suits
-    tokenizers that split at white space and drop it, and raises an error for those that are seen to keep it.
+    ``by_word`` encodes each distinct word only once per task, which is several times faster. It suits tokenizers that
+    drop white space and split there and between letters and punctuation; for others it raises an error.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
-    if by_word and not _drops_white_space(_load(definition)):
-        raise ValueError(f"{tokenizer_path} gives white space a meaning, so it cannot encode word by word.")
+    if by_word and not _splits_into_words(_load(definition)):
+        raise ValueError(f"{tokenizer_path} keeps white space or joins punctuation, so it cannot encode word by word.")
     if by_word:
-        return text_function(partial(_word_encoder, definition), "binary", WIDE_SLICE_BYTES)(text)
-    return text_function(partial(_text_encoder, definition), "binary")(text)
+        return text_function(partial(word_encoder, definition), "binary", WIDE_SLICE_BYTES)(text)
+    return text_function(partial(text_encoder, definition), "binary")(text)
 
 
 def _load(definition: str) -> Tokenizer:
@@ -55,30 +59,47 @@ def _encode(tokenizer: Tokenizer, text: str) -> np.ndarray:
     return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, ID_TYPE)
 
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    probe = " One  more,\ttest\n\nof 12\r\x0b\x0cspaces. "
-    apart = np.concatenate([_encode(tokenizer, word) for word in probe.split()])
-    return np.array_equal(_encode(tokenizer, probe), apart)
+def _splits_into_words(tokenizer: Tokenizer) -> bool:
+    parts = [*"One more test of 12 spaces".split(), *(part for mark in string.punctuation for part in ("Été", mark))]
+    text = " One  more\ttest\n\nof 12\r\x0b\x0cspaces " + "".join(f"Été{mark} " for mark in string.punctuation)
+    return np.array_equal(_encode(tokenizer, text), np.concatenate([_encode(tokenizer, part) for part in parts]))
 
 
-def _text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+def text_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """A function from binary texts to binary ids that hands each text to the library whole."""
     tokenizer = _load(definition)
     return lambda texts: pa.array([_encode(tokenizer, text).tobytes() for text in as_strings(texts).to_pylist()])
 
 
-def _word_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
-    """Many words go into one call, each followed by a line feed that this copy of the tokenizer has an id for."""
+def word_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
+    """Like :func:`text_encoder`, but the library sees each word once, and the punctuation after it apart."""
     tokenizer = _load(definition)
-    tokenizer.add_tokens([AddedToken("\n", normalized=False)])
-    separator = tokenizer.token_to_id("\n")
+    suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+    word_ends = [id_ for token, id_ in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
+    encode_parts = remembering(partial(_encode_words, tokenizer, np.array(word_ends, ID_TYPE)))
 
     def encode(texts: pa.Array) -> pa.Array:
         words = coded_words(texts)
-        distinct = as_strings(words.distinct)
-        groups = (distinct[first : first + WORDS_PER_CALL] for first in range(0, len(distinct) + 1, WORDS_PER_CALL))
-        ids = np.concatenate([_encode(tokenizer, "\n".join([*np.asarray(group), ""])) for group in groups])
-        ends = np.flatnonzero(ids == separator)
-        by_word = binary_array(ids[ids != separator], np.append(0, ends - np.arange(len(ends))))
+        parts = coded_words(pc.replace_substring_regex(as_strings(words.distinct), LETTERS_THEN_PUNCTUATION, r"\1 \2"))
+        by_word = joined(encode_parts(parts.distinct).take(parts.codes), parts.offsets)
         return joined(by_word.take(words.codes), words.offsets)
 
     return encode
+
+
+def _encode_words(tokenizer: Tokenizer, word_ends: np.ndarray, words: pa.Array) -> pa.Array:
+    """The library is faster on one text than on many, so words of letters alone go in together.
+
+    They are cut apart after the tokens that end a word, provided that there is one for each. All other words go singly.
+    """
+    strings = as_strings(words)
+    together = np.asarray(pc.utf8_is_alpha(strings))
+    lines = map(" ".join, batched(np.asarray(strings.filter(together)), WORDS_PER_CALL))
+    ids = np.concatenate([np.empty(0, ID_TYPE), *(_encode(tokenizer, line) for line in lines)])
+    offsets = np.append(0, np.flatnonzero(np.isin(ids, word_ends)) + 1)
+    if len(offsets) != together.sum() + 1:
+        together, offsets = np.zeros_like(together), offsets[:1]
+    groups = batched(np.asarray(strings.filter(~together)), WORDS_PER_CALL)
+    singly = (one.ids for group in groups for one in tokenizer.encode_batch_fast(group, add_special_tokens=False))
+    both = [binary_array(ids, offsets), pa.array([np.array(own, ID_TYPE).tobytes() for own in singly], pa.binary())]
+    return pa.concat_arrays(both).take(np.argsort(np.argsort(~together, kind="stable")))

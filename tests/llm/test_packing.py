@@ -4,6 +4,7 @@ import math
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -13,9 +14,15 @@ from tokenizers import Tokenizer
 
 from plumbline.llm import packing, queries
 from plumbline.llm.bin_slack import minimum_slack_patterns
-from plumbline.llm.tokenizing import token_ids, tokenizer_file
+from plumbline.llm.tokenizing import text_encoder, token_ids, tokenizer_file, word_encoder
 from tests.compare import assert_rows
-from tests.llm.corpus import ODD_ROWS, examples
+from tests.llm.corpus import ODD_ROWS, TRICKY, binary, examples
+
+
+@pytest.fixture(scope="module")
+def encoders():
+    definition = Path(tokenizer_file(queries.PACKING_TOKENIZER)).read_text(encoding="utf-8")
+    return word_encoder(definition), text_encoder(definition)
 
 
 def expected_pieces(rows, capacity: int, name: str = queries.PACKING_TOKENIZER):
@@ -54,6 +61,13 @@ def test_it_beats_first_fit_decreasing_and_does_not_grow_with_the_counts():
     assert patterns == [({3: 1, 2: 2}, 2 * 10**12)]
 
 
+@examples
+@given(st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)), min_size=1, max_size=6))
+def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
+    by_word, whole = encoders
+    assert by_word(binary(texts)) == whole(binary(texts))
+
+
 def test_odd_rows_come_back_whole_from_their_sequences(odd_docs):
     packed = packing.pack(packing.cut_pieces(odd_docs, queries.packing_ids(), 128), 128)
     assert_rows(packed.drop("sequence_id", "offset"), expected_pieces(ODD_ROWS, 128))
