@@ -6,12 +6,14 @@ last return the columns that they were given, whatever those are named. An empty
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import packing, quality_classifier, quality_rules, repeats, simhash
 from plumbline.llm.queries import packing_ids, quality_model, read_corpus_table
-from plumbline.session import scratch_table
+from plumbline.session import build_session, scratch_table
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,3 +65,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = scratch_table(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--input-folder", required=True, help="holds documents.parquet and labels.parquet")
+    parser.add_argument("--output-folder", required=True, help="a new folder for the sequences")
+    options = parser.parse_args()
+    packed = run(build_session("plumbline corpus pipeline"), options.input_folder)
+    packing.sequences(packed).write.parquet(options.output_folder)
+
+
+if __name__ == "__main__":
+    main()

@@ -37,6 +37,7 @@ def text_function(
         for texts in batches:
             for part in slices(texts, slice_bytes):
                 yield work(texts[part])
+            pa.default_memory_pool().release_unused()
 
     return lambda text: F.arrow_udf(apply, result_type).asNondeterministic()(utf8(text))
 
