@@ -12,7 +12,7 @@ import numpy as np
 
 
 class Block(NamedTuple):
-    """Rows in order of ``ids``. ``slices[attribute, bit]`` holds their values above the attribute's entry in ``floors``."""
+    """Rows in order of ``ids``. ``slices[attribute, bit]`` holds their values less the attribute's floor."""
 
     ids: np.ndarray
     floors: np.ndarray

@@ -114,7 +114,9 @@ def decode(ids: Column | str, tokenizer: ByteBpe) -> Column:
     return text_function(lambda: texts, "string")(ids)
 
 
-def encode_documents(docs: DataFrame, tokenizer: ByteBpe, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode_documents(
+    docs: DataFrame, tokenizer: ByteBpe, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """One row per input row, however its id or text repeats: the id, the binary ``ids`` and ``n_tokens``."""
     encoded = docs.select(id_col, encode(text_col, tokenizer).alias("ids"))
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
@@ -129,7 +131,9 @@ def _byte_alphabet() -> dict[int, int]:
 def _check_supported(definition: dict, path: str) -> None:
     model, splitter = definition["model"], definition["pre_tokenizer"] or {}
     options = [definition["normalizer"], splitter.get("add_prefix_space"), not splitter.get("use_regex", True)]
-    options += (model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges"))
+    options += (
+        model.get(name) for name in ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
+    )
     options += (token[name] for token in definition["added_tokens"] for name in ("single_word", "lstrip", "rstrip"))
     if model["type"] != "BPE" or splitter.get("type") != "ByteLevel" or any(options):
         raise ValueError(f"{path} is not a plain byte-level BPE tokenizer.")

@@ -22,24 +22,26 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     which shrinks the graph by a constant factor. Once at most ``task_links`` links are left, one task joins them up.
     """
     links, rounds = scratch_table(links.select("a", "b"), "links"), []
-    while True:
-        ends = links.selectExpr("explode(array(a, b)) AS node", f"least({_draw('a', len(rounds))}, {_draw('b', len(rounds))}) AS draw")
-        labels = scratch_table(ends.groupBy("node").agg(F.min("draw")["node"].alias("label")), "labels")
-        rounds.append(labels)
-        renamed = lookup(links, *(Link(labels.toDF("node", f"new_{end}"), {"node": end}) for end in "ab"), spread_by="a, b")
-        contracted = renamed.where("new_a != new_b").selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b")
-        links = scratch_table(contracted.distinct(), "links")
-        if links.count() <= task_links:
-            break
+    while not rounds or links.count() > task_links:
+        rounds.append(scratch_table(_lowest_neighbors(links, seed=len(rounds)), "labels"))
+        links = scratch_table(_contracted(links, rounds[-1]), "links")
     final = links.coalesce(1).mapInArrow(_join_up, "node long, label long")
     for labels in reversed(rounds):
-        later = Link(scratch_table(final.toDF("label", "final"), "labels"), {"label": "label"})
-        final = lookup(labels, later, spread_by="node", how="left").selectExpr("node", "coalesce(final, label) AS label")
+        later = Link.by(scratch_table(final.toDF("label", "final"), "labels"), "label")
+        final = lookup(labels, later, spread_by="node").selectExpr("node", "coalesce(final, label) AS label")
     return final
 
 
-def _draw(node: str, seed: int) -> str:
-    return f"named_struct('hash', xxhash64({node}, {seed}), 'node', {node})"
+def _lowest_neighbors(links: DataFrame, seed: int) -> DataFrame:
+    draws = (F.struct(F.xxhash64(end, F.lit(seed)).alias("hash"), F.col(end).alias("node")) for end in "ab")
+    ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*draws).alias("draw"))
+    return ends.groupBy("node").agg(F.min("draw")["node"].alias("label"))
+
+
+def _contracted(links: DataFrame, labels: DataFrame) -> DataFrame:
+    new_ends = (Link(labels.toDF("node", f"new_{end}"), {"node": end}) for end in "ab")
+    between = lookup(links, *new_ends, spread_by="a, b").where("new_a != new_b")
+    return between.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
 def _join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

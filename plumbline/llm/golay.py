@@ -47,10 +47,11 @@ def with_nearby_indices(rows: DataFrame, words: Mapping[str, str], slack: int) -
 
     The nearest comes first. The table that is broadcast has one row for each of the 2,048 syndromes.
     """
-    table = F.broadcast(small_frame(rows.sparkSession, enumerate(corrections(slack)), "syndrome int, errors array<int>"))
+    table = small_frame(rows.sparkSession, enumerate(corrections(slack)), "syndrome int, errors array<int>")
     checks = [sum((syndrome(1 << bit) >> row & 1) << bit for bit in range(LENGTH)) for row in range(CHECK_BITS)]
     for name, word in words.items():
         remainder = " | ".join(f"shiftleft(bit_count({word} & {check}) & 1, {row})" for row, check in enumerate(checks))
         indices = f"transform(errors, error -> shiftright({word}, {CHECK_BITS}) ^ error) AS {name}"
-        rows = rows.withColumn("syndrome", F.expr(remainder)).join(table, "syndrome", "left").selectExpr(*rows.columns, indices)
+        correctable = rows.withColumn("syndrome", F.expr(remainder)).join(F.broadcast(table), "syndrome", "left")
+        rows = correctable.selectExpr(*rows.columns, indices)
     return rows

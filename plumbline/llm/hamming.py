@@ -76,6 +76,7 @@ def _links_by_flips(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     signed = [mask - (mask >> 63 << 64) for mask in masks]
     flipped = fingerprints.selectExpr("fingerprint", f"explode({number_table(signed)}) AS flips")
     meetings = flipped.groupBy(F.expr("fingerprint ^ flips")).agg(
-        F.expr(f"min(IF(bit_count(flips) <= {near}, fingerprint, NULL)) AS b"), F.collect_list("fingerprint").alias("met")
+        F.expr(f"min(IF(bit_count(flips) <= {near}, fingerprint, NULL)) AS b"),
+        F.collect_list("fingerprint").alias("met"),
     )
     return meetings.selectExpr("explode(filter(met, other -> other != b)) AS a", "b")

@@ -32,14 +32,22 @@ def host_paths(pages: DataFrame, *, url_col: str = "url", html_col: str = "html"
     """
     ballot = text_function(lambda: _ballots, "path long, steps string")
     ballots = pages.select(_host(url_col), ballot(html_col).alias("ballot")).select("host", "ballot.*")
-    tally = ballots.where("host != '' AND path IS NOT NULL").groupBy("host", "path", "steps").agg(F.count("*").alias("votes"))
+    valid = ballots.where("host != '' AND path IS NOT NULL")
+    tally = valid.groupBy("host", "path", "steps").agg(F.count("*").alias("votes"))
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
     leading = tally.where(f"votes >= {MIN_VOTES}").withColumn("place", place).where(f"place <= {PATHS_PER_HOST}")
-    return leading.groupBy("host").agg(F.sort_array(F.collect_list(F.struct("place", "votes", "path", "steps"))).alias("winners"))
+    return leading.groupBy("host").agg(
+        F.sort_array(F.collect_list(F.struct("place", "votes", "path", "steps"))).alias("winners")
+    )
 
 
 def extract_main_text(
-    pages: DataFrame, paths: DataFrame | None = None, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html"
+    pages: DataFrame,
+    paths: DataFrame | None = None,
+    *,
+    id_col: str = "page_id",
+    url_col: str = "url",
+    html_col: str = "html",
 ) -> DataFrame:
     """One row per input row, however it repeats: its id and url, the article's ``text``, and ``by_consensus``.
 
@@ -49,7 +57,9 @@ def extract_main_text(
     """
     if paths is None:
         paths = scratch_table(host_paths(pages, url_col=url_col, html_col=html_col), "host-paths")
-    rows = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), utf8(html_col).alias("html"), _host(url_col))
+    rows = pages.select(
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), utf8(html_col).alias("html"), _host(url_col)
+    )
     guided = lookup(rows, Link.by(paths.selectExpr("host", "winners.path AS paths"), "host"), spread_by="id, url")
     extract = F.arrow_udf(_extract, "text string, by_consensus boolean").asNondeterministic()
     extracted = guided.select("id", "url", extract("html", "paths").alias("extract"))

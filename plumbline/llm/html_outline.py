@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 from typing import NamedTuple
 
 import xxhash
@@ -43,7 +44,6 @@ CONTENT_WORDS = frozenset("article articlebody content entry main post story".sp
 # Classes that begin like this tell what an element has or is about, not what it is.
 MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
-LINK_PENALTY = 2
 NESTING_DECAY = 0.7
 ELEMENT_BONUS, WORD_BONUS, TITLE_BONUS, CLUTTER_PENALTY = 2.0, 1.3, 1.5, 0.1
 SHOWN_STEPS = 16
@@ -62,6 +62,7 @@ class Container:
 
     ``path`` is a hash of the ``step`` of every container from the root to this one. A step is the tag and its sorted
     classes, without those that hold digits, so that it is the same on all pages made from one template.
+    ``prose`` counts its own characters, and those in links against it. With ``weight`` 0 it is never the article.
     """
 
     parent: int
@@ -81,13 +82,22 @@ class Block(NamedTuple):
     text: str
 
 
+class _Open(NamedTuple):
+    """An open element, the innermost container and block around its content, and whether that content is unwanted."""
+
+    tag: str
+    container: int
+    block: str
+    muted: bool
+
+
 class Outline:
     """The ``containers`` of a page, parents first, and its ``blocks`` in page order."""
 
     def __init__(self, page: str) -> None:
         self.containers = [Container(0, "body", 0, clutter=False, in_clutter=False, weight=1.0)]
         self.blocks: list[Block] = []
-        self._open: list[tuple[str, int, str]] = [("", 0, "")]
+        self._open = [_Open("", 0, "", muted=False)]
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
         for text, closes, tag, attributes in _events(page):
@@ -103,7 +113,7 @@ class Outline:
                 self._start(tag, attributes)
 
     def scores(self) -> dict[int, float]:
-        """For each path that could hold the article, how much prose it holds, less for each level that it lies above."""
+        """The weighted prose under each path that could hold the article. Deeper prose counts less."""
         prose = [container.prose for container in self.containers]
         titled = [container.has_title for container in self.containers]
         totals: dict[int, float] = defaultdict(float)
@@ -112,7 +122,8 @@ class Outline:
                 prose[container.parent] += NESTING_DECAY * prose[number]
                 titled[container.parent] |= titled[number]
             if container.weight:
-                totals[container.path] += max(prose[number], 0) * container.weight * (TITLE_BONUS if titled[number] else 1)
+                bonus = TITLE_BONUS if titled[number] else 1
+                totals[container.path] += max(prose[number], 0) * container.weight * bonus
         return totals
 
     def best_path(self) -> int | None:
@@ -125,7 +136,8 @@ class Outline:
         """The blocks within the containers of ``path`` and outside their clutter, one per line."""
         included: list[bool] = []
         for number, container in enumerate(self.containers):
-            included.append(container.path == path or number > 0 and included[container.parent] and not container.clutter)
+            inherits = number > 0 and included[container.parent] and not container.clutter
+            included.append(container.path == path or inherits)
         return "\n".join(block.text for block in self.blocks if included[block.container])
 
     def describe(self, path: int) -> str:
@@ -138,63 +150,73 @@ class Outline:
         return " > ".join(reversed(steps))
 
     def _add_text(self, text: str) -> None:
-        number = self._open[-1][1]
-        if number >= 0:
+        if not self._open[-1].muted:
             self._pending.append(text := html.unescape(text))
-            self.containers[number].prose += len(text.strip()) * (1 - LINK_PENALTY if self._open_tags["a"] else 1)
+            self.containers[self._open[-1].container].prose += len(text.strip()) * (-1 if self._open_tags["a"] else 1)
 
     def _end_block(self) -> None:
         if text := WHITE_SPACE.sub(" ", "".join(self._pending)).strip(" "):
-            number = self._open[-1][1]
-            self.blocks.append(Block(number if number >= 0 else ~number, text))
+            self.blocks.append(Block(self._open[-1].container, text))
         self._pending.clear()
 
     def _close(self, tag: str) -> None:
+        """Close the innermost ``tag`` and all within it. A misnested inline end tag does not end a visible block."""
         while self._open_tags[tag]:
-            if self._open[-1][0] in BLOCKS:
-                if tag not in BLOCKS and self._open[-1][1] >= 0:
+            if self._open[-1].tag in BLOCKS:
+                if tag not in BLOCKS and not self._open[-1].muted:
                     self._open_tags[tag] = 0
                     return
                 self._end_block()
-            closed = self._open.pop()[0]
+            closed = self._open.pop().tag
             self._open_tags[closed] = max(self._open_tags[closed] - 1, 0)
             if closed == tag:
                 return
 
     def _start(self, tag: str, attribute_text: str) -> None:
-        """Open an element, noting its container (negated where its text is never wanted) and its innermost block."""
         for ended in ("p", *IMPLIED_ENDS.get(tag, ())) if tag in BLOCKS else ():
-            if self._open[-1][2] == ended:
+            if self._open[-1].block == ended:
                 self._close(ended)
-        _, number, block = self._open[-1]
-        if number >= 0:
-            number = self._container_for(tag, attribute_text, number)
-        self._open.append((tag, number, tag if tag in BLOCKS else block))
+        _, container, block, muted = self._open[-1]
+        if not muted:
+            classes, words, hidden = _read_attributes(attribute_text)
+            in_article = self._open_tags["article"] > 0 or self.containers[container].weight > 1
+            clutter = tag == "form" or bool(words & CLUTTER_WORDS) or ("header" in {tag, *words} and not in_article)
+            unwanted = tag in PAGE_FURNITURE or tag in CONTROLS or bool(words & COMMENT_WORDS)
+            muted = hidden or unwanted or (clutter and tag not in BLOCKS)
+            if not muted and (clutter or tag in CONTAINERS):
+                bonus = ELEMENT_BONUS if tag in ("article", "main") else WORD_BONUS if words & CONTENT_WORDS else 1.0
+                container = self._add_container(container, ".".join([tag, *classes]), clutter, bonus)
+            self.containers[container].has_title |= tag == "h1" and not muted
+        self._open.append(_Open(tag, container, tag if tag in BLOCKS else block, muted))
         self._open_tags[tag] += 1
 
-    def _container_for(self, tag: str, attribute_text: str, around: int) -> int:
-        attributes = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(attribute_text)}
-        names = [name for kind in ("class", "id", "role", "itemprop") for name in attributes.get(kind, "").split()]
-        words = {word for name in names if not name.startswith(MODIFIERS) for word in re.findall("[a-z]+", name)}
+    def _add_container(self, around: int, step: str, clutter: bool, bonus: float) -> int:
+        """Inside clutter, such as a form around the whole page, only what is marked as content can be the article."""
         parent = self.containers[around]
-        page_header = (tag == "header" or "header" in words) and not self._open_tags["article"] and parent.weight <= 1
-        clutter = tag == "form" or page_header or not words.isdisjoint(CLUTTER_WORDS)
-        hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-        if hidden or tag in PAGE_FURNITURE or tag in CONTROLS or words & COMMENT_WORDS or clutter and tag not in BLOCKS:
-            return ~around
-        parent.has_title |= tag == "h1" and not clutter
-        if tag not in CONTAINERS and not clutter:
-            return around
-        bonus = ELEMENT_BONUS if tag in ("article", "main") else WORD_BONUS if words & CONTENT_WORDS else 1.0
         in_clutter = clutter or parent.in_clutter
-        eligible = not in_clutter or bonus > 1 and not clutter
-        step = ".".join([tag, *sorted({name for name in attributes.get("class", "").split() if not re.search(r"\d", name)})])
+        if not in_clutter:
+            weight = bonus
+        else:
+            weight = bonus * CLUTTER_PENALTY if bonus > 1 and not clutter else 0.0
         path = xxhash.xxh64_intdigest(step, parent.path) >> 1
-        weight = eligible * bonus * (CLUTTER_PENALTY if in_clutter else 1)
         self.containers.append(Container(around, step, path, clutter, in_clutter, weight))
         return len(self.containers) - 1
 
 
+def _read_attributes(text: str) -> tuple[list[str], set[str], bool]:
+    """An element's sorted classes without digits, the words in all its names, and whether it is hidden."""
+    if not text:
+        return [], set(), False
+    attributes = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(text)}
+    classes, *others = (
+        [name for name in attributes.get(kind, "").split() if not name.startswith(MODIFIERS)]
+        for kind in ("class", "id", "role", "itemprop")
+    )
+    words = set(re.findall("[a-z]+", " ".join(chain(classes, *others))))
+    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    return sorted({name for name in classes if not re.search(r"\d", name)}), words, hidden
+
+
 def _events(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag as the text before it, whether it closes, its name and its attributes; a nameless one ends the page."""
     position, text = 0, []

@@ -17,7 +17,14 @@ class Template(NamedTuple):
 LEAD_INS = ("licensed under", "released under", "distributed under", "this work is licensed under")
 
 # The conditions of the Creative Commons licenses, by their abbreviations.
-CC_CONDITIONS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+CC_CONDITIONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-NoDerivatives",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
 
 # What notices call each license.
 NAMES = {
@@ -35,11 +42,8 @@ NAMES = {
     "CC0-1.0": ("{CC0} 1.0",),
     "Unlicense": ("the {Unlicense}",),
     **{
-        f"CC-{kind}-4.0": (
-            f"{{CC {kind} 4}}.0",
-            f"a Creative Commons {{{'-'.join(CC_CONDITIONS[part] for part in kind.split('-'))} 4}}.0 International License",
-        )
-        for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
+        f"CC-{kind}-4.0": (f"{{CC {kind} 4}}.0", f"a Creative Commons {{{conditions} 4}}.0 International License")
+        for kind, conditions in CC_CONDITIONS.items()
     },
 }
 

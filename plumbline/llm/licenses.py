@@ -132,7 +132,9 @@ def scan_licenses(
         raise ValueError("min_coverage must be above 0 and at most 1.")
     index = LicenseIndex(templates, min_coverage)
     kind = "array<struct<license: string, form: string, coverage: double, start: long, stop: long>>"
-    return docs.select(F.col(id_col), text_function(lambda: index.scan, kind, SCAN_SLICE_BYTES)(text_col).alias("matches"))
+    return docs.select(
+        F.col(id_col), text_function(lambda: index.scan, kind, SCAN_SLICE_BYTES)(text_col).alias("matches")
+    )
 
 
 def _letters(text: bytes) -> bytes:

@@ -66,8 +66,10 @@ class MergeTable:
         self.rank[self.merged], self.left[self.merged], self.right[self.merged] = ranks, left, right
         if (self.rank[self.merged] != ranks).any() or (np.maximum(self.rank[left], self.rank[right]) >= ranks).any():
             raise ValueError("Each token must come from one merge that ranks after the merges of its parts.")
+        # Only tokens that are the encoding of their own bytes may be proposed.
         sound = set(self.byte_ids)
-        for token, *parts, holds in zip(self.merged, left.tolist(), right.tolist(), self.compatible(left, right, ranks)):
+        reached = self.compatible(left, right, ranks)
+        for token, *parts, holds in zip(self.merged, left.tolist(), right.tolist(), reached):
             if holds and sound.issuperset(parts):
                 sound.add(token)
         sound.update(ids[token] for token in whole)

@@ -1,7 +1,8 @@
 """Best-fit packing of tokenized documents into training sequences, cutting only what cannot fit one.
 
 The whole corpus is packed as one problem. Its histogram of piece lengths has at most ``capacity`` entries, the
-plan is made from that, and each piece finds its place from its rank among the pieces of its length.
+plan is made from that, and each piece finds its place from its rank among the pieces of its length. The plan is
+broadcast: each of its patterns at least halves the stock of one length, so there are under 64 per length.
 """
 
 from __future__ import annotations
@@ -32,8 +33,8 @@ def cut_pieces(
     """
     width = ID_TYPE.itemsize
     ended = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
-    pieces = f"""posexplode(transform(
-        sequence(1, length(ids), {capacity * width}), first -> substring(ids, first, {capacity * width}))) AS (piece, ids)"""
+    step = capacity * width
+    pieces = f"posexplode(transform(sequence(1, length(ids), {step}), at -> substr(ids, at, {step}))) AS (piece, ids)"
     cut = docs.select(F.col(id_col).alias("id"), ended.alias("ids")).selectExpr("id", pieces)
     return cut.selectExpr(
         f"id AS `{id_col}`", "piece", f"piece * {capacity}L AS start", f"length(ids) DIV {width} AS length", "ids"
@@ -52,8 +53,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     valid = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(stored.groupBy(valid).count().collect())
     slots = small_frame(spark, _slots(minimum_slack_patterns(histogram, capacity)), SLOTS)
-    placed = _ranked(stored, histogram).join(F.broadcast(slots), "length").where("rank BETWEEN first_rank AND last_rank")
-    return placed.selectExpr(
+    offered = _ranked(stored, histogram).join(F.broadcast(slots), "length")
+    return offered.where("rank BETWEEN first_rank AND last_rank").selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
         "first_offset + (rank - first_rank) % per_sequence * length AS offset",

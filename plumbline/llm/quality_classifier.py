@@ -61,7 +61,9 @@ def score_documents(docs: DataFrame, model: Model, *, id_col: str = "doc_id", te
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
-def accepted_documents(docs: DataFrame, model: Model, threshold: float = THRESHOLD, *, text_col: str = "text") -> DataFrame:
+def accepted_documents(
+    docs: DataFrame, model: Model, threshold: float = THRESHOLD, *, text_col: str = "text"
+) -> DataFrame:
     """The rows of ``docs``, with all their columns, that score ``threshold`` or more."""
     return docs.where(quality_score(text_col, model) >= threshold)
 

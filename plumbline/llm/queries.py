@@ -107,7 +107,9 @@ def top_inner_products(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's learned quality score, and whether its label was held out of the fit."""
-    scored = quality_classifier.score_documents(read_corpus_table(spark, folder, "documents"), quality_model(spark, folder))
+    scored = quality_classifier.score_documents(
+        read_corpus_table(spark, folder, "documents"), quality_model(spark, folder)
+    )
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 
 

@@ -15,7 +15,17 @@ import numpy as np
 import pyarrow as pa
 
 from plumbline.llm.hashing import MULTIPLIER, mixed
-from plumbline.llm.texts import Words, as_strings, changes, coded_words, offsets_of, owners, ranges, segment_sums, slices
+from plumbline.llm.texts import (
+    Words,
+    as_strings,
+    changes,
+    coded_words,
+    offsets_of,
+    owners,
+    ranges,
+    segment_sums,
+    slices,
+)
 
 END_OF_TEXT, REPEATED_WORD, RESERVED_BUCKETS = 0, 1, 2
 
@@ -93,7 +103,9 @@ def bags(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.n
     for (start, stop), repeats in zip(pairwise(words.offsets), _repeated_words(words)):
         codes = words.codes[start:stop]
         marks = np.repeat(np.int32([END_OF_TEXT, REPEATED_WORD]), [1, repeats])
-        distinct, counts = np.unique(np.append(buckets[ranges(offsets[codes], sizes[codes])], marks), return_counts=True)
+        distinct, counts = np.unique(
+            np.append(buckets[ranges(offsets[codes], sizes[codes])], marks), return_counts=True
+        )
         yield distinct, (counts / counts.sum()).astype(np.float32)
 
 

@@ -25,7 +25,9 @@ SYMBOLS = b"#*$%&|<>"
 def measure(texts: pa.Array) -> pa.StructArray:
     """The ``MEASURES`` of each binary text."""
     words = coded_words(texts)
-    counts = {name: segment_sums(values[words.codes], words.offsets) for name, values in _per_word(words.distinct).items()}
+    counts = {
+        name: segment_sums(values[words.codes], words.offsets) for name, values in _per_word(words.distinct).items()
+    }
     counts["n_words"] = np.diff(words.offsets)
     counts["n_repeat_words"] = segment_sums(_in_repeated_window(words), words.offsets)
     counts["n_lines"], counts["n_dup_lines"] = np.array([_line_counts(text) for text in texts.to_pylist()]).T

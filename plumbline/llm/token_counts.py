@@ -75,7 +75,9 @@ class Automaton:
                 if node in ends:
                     self.failure[node], self.popped[node] = CONTINUATION, 1
                 else:
-                    self.failure[node], self.popped[node] = self._read(self.failure[parent], self.popped[parent], character)
+                    self.failure[node], self.popped[node] = self._read(
+                        self.failure[parent], self.popped[parent], character
+                    )
                 waiting.append(node)
 
     def count(self, word: str) -> int:
@@ -103,7 +105,9 @@ class Automaton:
         return node, pieces
 
 
-def count_tokens(docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def count_tokens(
+    docs: DataFrame, vocabulary: Vocabulary, *, id_col: str = "doc_id", text_col: str = "text"
+) -> DataFrame:
     """One row per input row, however its id or text repeats: the id, ``n_words``, ``n_tokens`` and ``n_unknown``.
 
     Words are split at ASCII white space and may be of any length. One that cannot be cut into pieces is a single

@@ -13,9 +13,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
-from tokenizers import AddedToken, Tokenizer
-
-from plumbline.llm.texts import WIDE_SLICE_BYTES, as_strings, binary_array, coded_words, joined, remembering, text_function
+from tokenizers import Tokenizer
+
+from plumbline.llm.texts import (
+    WIDE_SLICE_BYTES,
+    as_strings,
+    binary_array,
+    coded_words,
+    joined,
+    remembering,
+    text_function,
+)
 
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 500

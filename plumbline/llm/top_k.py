@@ -22,7 +22,6 @@ from plumbline.session import scratch_table, shuffle_partitions
 SCALE = 1024
 BLOCK_VALUES = 1 << 21
 BATCH_QUERIES = 128
-TILES_PER_TASK = 64
 
 
 @dataclass(frozen=True)
@@ -35,7 +34,12 @@ class VectorIndex:
 
 
 def build_index(
-    vectors: DataFrame, scale: int = SCALE, *, id_col: str = "vec_id", vector_col: str = "embedding", block_values: int = BLOCK_VALUES
+    vectors: DataFrame,
+    scale: int = SCALE,
+    *,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+    block_values: int = BLOCK_VALUES,
 ) -> VectorIndex:
     """Index every row that has an id and a vector of finite components. Repeated rows are indexed each.
 
@@ -72,10 +76,11 @@ def search(
     vector has no rows. Of queries that share an id, the one with the lowest vector is asked. Shorter vectors, empty
     ones too, count as padded with zeros. Scores that may not fit a long raise an error.
     """
-    asked = scratch_table(_usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")), "queries")
+    asked = scratch_table(
+        _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")), "queries"
+    )
     batch_count, block_count, scale = max(math.ceil(asked.count() / batch_queries), 1), index.block_count, index.scale
-    tiles = batch_count * block_count
-    tasks = min(tiles, max(shuffle_partitions(queries.sparkSession), tiles // TILES_PER_TASK))
+    tasks = min(batch_count * block_count, shuffle_partitions(queries.sparkSession))
 
     def by_tile(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
         copies = rows.selectExpr("*", f"explode(sequence(0L, {(count - 1) * step}L, {step}L)) AS copy")
@@ -86,7 +91,9 @@ def search(
         if not len(batch) or not len(stored):
             return pa.table(dict.fromkeys(("query_id", "id", "score"), np.empty(0, np.int64)))
         block, query_ids = _stored_block(stored), batch["id"].to_numpy()
-        ids, scores = zip(*bit_slices.search(block, query_ids, _quantized(batch["vector"], scale, len(block.floors)), k))
+        ids, scores = zip(
+            *bit_slices.search(block, query_ids, _quantized(batch["vector"], scale, len(block.floors)), k)
+        )
         owners = np.repeat(query_ids, list(map(len, ids)))
         return pa.table({"query_id": owners, "id": np.concatenate(ids), "score": np.concatenate(scores)})
 

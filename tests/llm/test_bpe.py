@@ -36,7 +36,9 @@ def library_ids(library: Tokenizer, text: str | None) -> bytes:
 
 
 @examples
-@given(st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)), min_size=1, max_size=6))
+@given(
+    st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)), min_size=1, max_size=6)
+)
 def test_any_text_gets_the_ids_of_the_library(ours, library, texts):
     assert ours.encoder()(binary(texts)).to_pylist() == [library_ids(library, text) for text in texts]
 
@@ -58,12 +60,18 @@ def test_random_merge_tables_with_unreachable_tokens_agree_with_the_library(seed
     table = MergeTable(ids, [(left.encode(), right.encode()) for left, right in merges])
     model = BPE({token: ids[token.encode()] for token in tokens}, merges)
     words = tokens + ["".join(generator.choices(tokens, k=generator.randint(1, 5))) for _ in range(200)]
-    assert table.encode(binary(words)).to_pylist() == [packed([token.id for token in model.tokenize(word)]) for word in words]
+    assert table.encode(binary(words)).to_pylist() == [
+        packed([token.id for token in model.tokenize(word)]) for word in words
+    ]
 
 
 def test_just_the_words_with_a_wrong_proposal_are_merged(ours, sample_texts, monkeypatch):
-    words = sorted({f" {word}".encode() for word in sample_texts[min(sample_texts)].split() if word.isalpha()} | {b" the"})
-    proposals = {word: ours.table.trie.greedy(np.frombuffer(word, np.uint8), np.array([0, len(word)]))[0] for word in words}
+    words = sorted(
+        {f" {word}".encode() for word in sample_texts[min(sample_texts)].split() if word.isalpha()} | {b" the"}
+    )
+    proposals = {
+        word: ours.table.trie.greedy(np.frombuffer(word, np.uint8), np.array([0, len(word)]))[0] for word in words
+    }
     wrong = [word for word in words if proposals[word].tolist() != ours.table.merge_exactly(word)]
     merged = []
     monkeypatch.setattr(MergeTable, "merge_exactly", lambda _, word: merged.append(word) or [0])
@@ -80,7 +88,10 @@ def test_odd_rows_make_the_round_trip(odd_docs, no_docs, ours, library):
 
 def test_arbitrary_ids_decode_as_in_the_library(table, ours, library):
     generator = random.Random(1)
-    lists = [[generator.choice([generator.randrange(300), generator.randrange(52_000)]) for _ in range(9)] for _ in range(300)]
+    lists = [
+        [generator.choice([generator.randrange(300), generator.randrange(52_000)]) for _ in range(9)]
+        for _ in range(300)
+    ]
     rows = table([(n, packed(ids)) for n, ids in enumerate(lists)] + [(-1, None)], "n int, ids binary")
     expected = [(n, library.decode(ids, skip_special_tokens=False)) for n, ids in enumerate(lists)]
     assert_rows(rows.select("n", bpe.decode("ids", ours)), [*expected, (-1, "")])
@@ -94,7 +105,12 @@ def test_other_kinds_of_tokenizer_are_refused():
 def test_the_query_digests_the_sample(spark, sample_folder, sample_texts, library):
     ids = {doc_id: library_ids(library, text) for doc_id, text in sample_texts.items()}
     expected = [
-        (doc_id, len(own) // 4, hashlib.sha256(own).hexdigest(), hashlib.sha256(sample_texts[doc_id].encode()).hexdigest())
+        (
+            doc_id,
+            len(own) // 4,
+            hashlib.sha256(own).hexdigest(),
+            hashlib.sha256(sample_texts[doc_id].encode()).hexdigest(),
+        )
         for doc_id, own in ids.items()
     ]
     assert_rows(queries.bpe_round_trip(spark, sample_folder), expected)

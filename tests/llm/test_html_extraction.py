@@ -17,7 +17,8 @@ PAGES = "page_id long, url string, html string"
 CLUTTERED = """<!DOCTYPE html><html><head><title>Site</title><style>p{}</style><script>x="</p><p>no"</script></head>
 <body class="has-sidebar"><header><h1>Site name</h1></header><div class="cookie-notice">We use cookies, and more.</div>
 <ul class="menu"><li><a href="/">Home<li><a href="/a">About</a></ul><main><article>
-<header><h1>The  title</h1></header><p>First <a href="/x?a>b">link</a>ed &amp; <b>bold<br>line<p>Second&nbsp;&#65;&lt;p&gt;
+<header><h1>The  title</h1></header>
+<p>First <a href="/x?a>b">link</a>ed &amp; <b>bold<br>line<p>Second&nbsp;&#65;&lt;p&gt;
 <div class="ad-slot">Buy things</div><aside>See also</aside><!-- <p>hidden</p> --><p hidden>secret</p>
 <ul><li>One<li>Two <span class="share">Share</span></ul><form><label>Mail</label><button>Go</button></form>
 <table><tr><td>A<td>B<tr><td>C</table><footer>Posted today</footer>
@@ -32,7 +33,7 @@ def own_text(page: str) -> str:
 
 
 def blog_page(number: int, article: str, talk: str) -> str:
-    return f'<div class="w"><div class="a1x b n-{number}"><p>{article}</p></div><div class="c"><p>{talk}</p></div></div>'
+    return f'<div class="w"><div class="a1x b n-{number}"><p>{article}</div><div class="c"><p>{talk}</div></div>'
 
 
 def line(seed: int, words: int) -> str:
@@ -61,7 +62,9 @@ def test_a_page_alone_gives_its_article(page, text):
 
 
 @examples
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <a </a> <nav> </nav> <td> <li> <!-- = \" > x &".split())))
+@given(
+    st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <a </a> <nav> </nav> <td> <li> <!-- = \" > x &".split()))
+)
 def test_any_tag_soup_gives_trimmed_blocks(parts):
     text = own_text(" ".join(parts))
     assert not text or all(block and block == " ".join(block.split()) for block in text.split("\n"))
@@ -74,7 +77,9 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(table, as_if_large):
     alone = (7, "https://other.example/", rows[0][2])
     pages = table([*rows, other_layout, alone], PAGES)
     paths = host_paths(pages)
-    assert_rows(paths.select("host", "winners.votes", "winners.steps"), [("blog.example", [5], ["body > div.w > div.b"])])
+    assert_rows(
+        paths.select("host", "winners.votes", "winners.steps"), [("blog.example", [5], ["body > div.w > div.b"])]
+    )
     expected = [*((n, text, True) for n, text in articles.items()), (6, "About us", False), (7, line(50, 20), False)]
     assert_rows(extract_main_text(pages).drop("url"), expected)
 
@@ -89,8 +94,12 @@ def test_odd_rows_are_each_extracted(table):
         *[(4, "https://a.example/", "<article>Twice</article>", "Twice")] * 2,
         (5, "https://a.example/", f"<article><p>{'<p><b>'.join(long)}", "\n".join(long)),
     ]
-    pages = table([case[:3] for case in cases], PAGES).selectExpr("*", *(f"1 AS `{name}`" for name in (*CLASHING_NAMES, "text")))
-    assert_rows(extract_main_text(pages).drop("by_consensus"), [(page_id, url, text) for page_id, url, _, text in cases])
+    pages = table([case[:3] for case in cases], PAGES).selectExpr(
+        "*", *(f"1 AS `{name}`" for name in (*CLASHING_NAMES, "text"))
+    )
+    assert_rows(
+        extract_main_text(pages).drop("by_consensus"), [(page_id, url, text) for page_id, url, _, text in cases]
+    )
     assert_rows(extract_main_text(table([], PAGES)), [])
 
 

@@ -32,7 +32,9 @@ def test_recomputed_stages_give_the_same_rows(spark, sample_folder, query):
         (queries.bpe_round_trip, 2),
     ],
 )
-def test_a_query_on_single_documents_reads_two_columns_once_and_shuffles_nothing(spark, sample_folder, query, python_steps):
+def test_a_query_on_single_documents_reads_two_columns_once_and_shuffles_nothing(
+    spark, sample_folder, query, python_steps
+):
     plan = executed_plan(query(spark, sample_folder))
     assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("ArrowEvalPython")) == (1, 0, python_steps)
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan

@@ -53,7 +53,12 @@ def test_each_of_several_notices_gets_its_span():
 
 
 @pytest.mark.parametrize(
-    "text", ["Released under the Acme License.", "All rights were never reserved.", "mit der License", license_templates.MIT[:300]]
+    "text", [
+        "Released under the Acme License.",
+        "All rights were never reserved.",
+        "mit der License",
+        license_templates.MIT[:300],
+    ]
 )
 def test_lookalikes_are_left_alone(text):
     assert found_in(text) == []
@@ -82,7 +87,9 @@ def test_the_query_finds_what_a_text_search_finds_in_the_sample(spark, sample_fo
         "LicenseRef-All-Rights-Reserved": "All rights reserved",
     }
     rows = queries.license_matches(spark, sample_folder).collect()
-    searched = {(doc_id, id_) for doc_id, text in sample_texts.items() for id_, words in wordings.items() if words in text}
+    searched = {
+        (doc_id, id_) for doc_id, text in sample_texts.items() for id_, words in wordings.items() if words in text
+    }
     assert {row.doc_id for row in rows} == sample_texts.keys()
     assert {(row.doc_id, row.license) for row in rows if row.license} == searched != set()
     assert all(wordings[row.license] in sample_texts[row.doc_id][row.start : row.stop] for row in rows if row.license)

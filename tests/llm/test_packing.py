@@ -62,7 +62,9 @@ def test_it_beats_first_fit_decreasing_and_does_not_grow_with_the_counts():
 
 
 @examples
-@given(st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)), min_size=1, max_size=6))
+@given(
+    st.lists(st.one_of(st.text(), st.lists(st.sampled_from(TRICKY), max_size=25).map("".join)), min_size=1, max_size=6)
+)
 def test_encoding_word_by_word_gives_the_ids_of_whole_texts(encoders, texts):
     by_word, whole = encoders
     assert by_word(binary(texts)) == whole(binary(texts))
@@ -89,7 +91,9 @@ def test_a_tokenizer_that_keeps_white_space_must_encode_whole_texts(odd_docs):
     path = tokenizer_file(queries.BYTE_TOKENIZER)
     with pytest.raises(ValueError, match="white space"):
         token_ids("text", path, by_word=True)
-    assert_rows(packing.cut_pieces(odd_docs, token_ids("text", path)), expected_pieces(ODD_ROWS, 2048, queries.BYTE_TOKENIZER))
+    assert_rows(
+        packing.cut_pieces(odd_docs, token_ids("text", path)), expected_pieces(ODD_ROWS, 2048, queries.BYTE_TOKENIZER)
+    )
 
 
 def test_an_empty_table_needs_no_sequence_and_an_overlong_piece_is_refused(no_docs, table):
@@ -100,5 +104,7 @@ def test_an_empty_table_needs_no_sequence_and_an_overlong_piece_is_refused(no_do
 
 def test_the_query_packs_the_sample_into_nearly_the_fewest_sequences(spark, sample_folder, sample_texts):
     rows = queries.packed_pieces(spark, sample_folder).collect()
-    assert sorted(row[:5] for row in rows) == sorted((*row[:4], zlib.crc32(row[4])) for row in expected_pieces(sample_texts.items(), 2048))
+    assert sorted(row[:5] for row in rows) == sorted(
+        (*row[:4], zlib.crc32(row[4])) for row in expected_pieces(sample_texts.items(), 2048)
+    )
     assert count_valid_sequences(rows, 2048) <= math.ceil(sum(row.length for row in rows) / 2048) + 1

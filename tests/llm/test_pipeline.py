@@ -25,7 +25,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, sample_folder, odd_doc
     windows = Counter(text[at : at + 200] for _, text in cleaned for at in range(len(text) - 199))
     assert max(windows.values()) == 1 and (cleaned & distinct).total() > distinct.total() / 2
     assert all(row.n_chars == len(row.text) for row in seen[3])
-    assert Counter(row.doc_id for row in seen[4] if row.piece == 0) == Counter(doc_id for doc_id, _ in cleaned.elements())
+    assert Counter(row.doc_id for row in seen[4] if row.piece == 0) == Counter(
+        doc_id for doc_id, _ in cleaned.elements()
+    )
     assert count_valid_sequences(seen[4], 2048) <= sum(row.length for row in seen[4]) / 2048 * 1.02
 
 

@@ -25,7 +25,9 @@ def measured(text: str | None) -> dict[str, int]:
         "n_symbols": len(re.findall(r"[#*$%&|<>]", text or "")),
         "n_alphabetic_words": sum(any(map(str.isalpha, word)) for word in words),
         "n_upper_words": sum(map(str.isupper, words)),
-        "n_repeat_words": len({at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}),
+        "n_repeat_words": len(
+            {at + step for at, window in enumerate(windows) if seen[window] > 1 for step in range(3)}
+        ),
         "n_lines": len(lines),
         "n_dup_lines": len(lines) - len(set(lines)),
     }

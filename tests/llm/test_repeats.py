@@ -42,7 +42,9 @@ def found_rows(docs, *arguments, **options):
 @given(st.lists(few_symbols.filter(len), min_size=1, max_size=4), st.integers(1, 30))
 def test_merged_transforms_give_the_order_and_common_prefixes_of_all_rotations(texts, depth):
     shards = [bwt.transform(np.frombuffer(text, np.uint8)) for text in texts]
-    prefixes = [(text * (depth + 1))[start : start + depth] for text, shard in zip(texts, shards) for start in shard.positions]
+    prefixes = [
+        (text * (depth + 1))[start : start + depth] for text, shard in zip(texts, shards) for start in shard.positions
+    ]
     merged = bwt.merge([shard.bwt for shard in shards], depth)
     in_order = [prefixes[row] for row in merged.rows]
     assert in_order == sorted(prefixes)
@@ -86,7 +88,9 @@ def test_a_passage_in_many_contexts_is_cut_again_and_stays_exact(table, as_if_la
 
 def test_cleaned_documents_keep_their_columns_and_whole_characters(table):
     # "é" and "ê" share their first byte, and "é" and "ũ" their last.
-    rows = [(1, f"aé{PASSAGE}éb", 1), (2, f"cũ{PASSAGE}êd", 2), (3, PASSAGE, 3), (4, None, 4), (5, "", 5), (6, "short", 6)]
+    rows = [
+        (1, f"aé{PASSAGE}éb", 1), (2, f"cũ{PASSAGE}êd", 2), (3, PASSAGE, 3), (4, None, 4), (5, "", 5), (6, "short", 6)
+    ]
     cleaned = repeats.without_repeats(table(rows, "doc_id long, text string, spans int"))
     assert cleaned.columns == ["doc_id", "text", "spans"]
     assert_rows(cleaned, [(1, "ab", 1), (2, "cd", 2), *rows[3:]])

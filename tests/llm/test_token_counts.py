@@ -56,7 +56,8 @@ def test_vocabularies_are_read_from_json_and_from_lines(tmp_path):
     pieces = ["[UNK]", "un", "##do"]
     Tokenizer(library_model(pieces[1:])).save(str(tmp_path / "pieces.json"))
     (tmp_path / "pieces.txt").write_text("\n".join(pieces))
-    assert read_vocabulary(str(tmp_path / "pieces.json")) == read_vocabulary(str(tmp_path / "pieces.txt")) == word_pieces(pieces)
+    for name in ("pieces.json", "pieces.txt"):
+        assert read_vocabulary(str(tmp_path / name)) == word_pieces(pieces)
     with pytest.raises(ValueError, match="BPE"):
         read_vocabulary(tokenizer_file(queries.BYTE_TOKENIZER))
 

@@ -22,7 +22,8 @@ def test_a_block_finds_the_best_rows_and_their_exact_scores(rows, width, largest
     ids, vectors = generator.permutation(rows), generator.integers(-largest, largest + 1, (rows, width))
     found = bit_slices.search(bit_slices.build_block(ids, vectors), ids[:4], vectors[:4], k)
     for query_id, query, (best, scores) in zip(ids, vectors, found):
-        assert sorted(zip(-scores, best)) == sorted(pair for pair in zip(-vectors @ query, ids) if pair[1] != query_id)[:k]
+        ranking = sorted(pair for pair in zip(-vectors @ query, ids) if pair[1] != query_id)
+        assert sorted(zip(-scores, best)) == ranking[:k]
 
 
 def test_scores_beyond_a_long_are_refused():
@@ -36,10 +37,14 @@ def test_many_tiles_of_odd_rows_give_the_ranking_of_all_pairs(table, as_if_large
     usable += [(n, usable[0][1]) for n in range(60, 90)] + [usable[5], (-10, []), (100, [0.5] * 6), (101, [-0.25])]
     unusable = [(None, [1.0] * 4), (110, None), (120, [1.0, None]), (130, [math.nan]), (140, [-math.inf, 1.0])]
     vectors = table(usable + unusable, VECTORS).selectExpr("*", "1 AS id", "2 AS block", "3 AS score", "4 AS vector")
-    found = top_k.search(top_k.build_index(vectors, block_values=180), vectors.where("vec_id % 5 = 0"), 7, batch_queries=8)
+    found = top_k.search(
+        top_k.build_index(vectors, block_values=180), vectors.where("vec_id % 5 = 0"), 7, batch_queries=8
+    )
     expected = []
     for query_id, query in dict(usable).items():
-        scores = [(-sum(math.floor(1024 * x) * math.floor(1024 * y) for x, y in zip(query, row)), id_) for id_, row in usable]
+        scores = [
+            (-sum(math.floor(1024 * x) * math.floor(1024 * y) for x, y in zip(query, row)), id_) for id_, row in usable
+        ]
         best = sorted(pair for pair in scores if pair[1] != query_id)[:7] if query_id % 5 == 0 else []
         expected += [(query_id, rank, id_, -score) for rank, (score, id_) in enumerate(best, 1)]
     assert_rows(found, expected)
