@@ -151,7 +151,9 @@ def _refresh(warehouse: Draft, exports: dict[str, DataFrame], load: Load, cutoff
     new_applications = PERMITS.table in exports or PLANS.table in exports or "permit_fact" not in warehouse
     for export in (PERMITS, PLANS):
         if new_applications and export.table not in exports and f"{export.source}_staging" not in warehouse:
-            raise FileNotFoundError(f"This load needs {export.table}.csv, of which the warehouse holds no earlier copy.")
+            raise FileNotFoundError(
+                f"This load needs {export.table}.csv, of which the warehouse holds no earlier copy."
+            )
     warehouse.replace_all(staging_tables(exports, cutoff, midnight(load.day)))
     yield "staging written"
     if new_applications:

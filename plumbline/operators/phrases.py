@@ -27,7 +27,9 @@ def candidate_phrases(texts: DataFrame, phrases: DataFrame) -> DataFrame:
         ["substring_index(phrase, ' ', 1) AS word"],
         "collect_set(size(split(phrase, ' '))) AS lengths",
     )
-    keyed = texts.where("words IS NOT NULL").selectExpr("*", "unhex(md5(words)) AS text_key", "split(words, ' ') AS parts")
+    keyed = texts.where("words IS NOT NULL").selectExpr(
+        "*", "unhex(md5(words)) AS text_key", "split(words, ' ') AS parts"
+    )
     places = keyed.selectExpr("text_key", "posexplode(parts) AS (place, word)")
     openings = lookup(places, Link.by(lengths, "word"), spread_by="text_key", how="inner")
     by_text = aggregate(openings, ["text_key"], "collect_list(struct(place, lengths)) AS openings")

@@ -56,7 +56,9 @@ def game_units_by_adaptation(spark: SparkSession, folder: str) -> DataFrame:
 
 def game_adaptation_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each best-selling game has been or will be adapted, by a search of film and announcement titles."""
-    return adaptation_matches(_games(spark, folder), _films(spark, folder), read_table(spark, folder, "upcoming_adaptations"))
+    return adaptation_matches(
+        _games(spark, folder), _films(spark, folder), read_table(spark, folder, "upcoming_adaptations")
+    )
 
 
 def era_gross_summary(spark: SparkSession, folder: str) -> DataFrame:

@@ -328,10 +328,11 @@ def warehouse_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a warehouse once and list its answers in order: five for each of two report dates, and two for any."""
     warehouse = scratch_folder(spark, "warehouse")
     _build(spark, folder, warehouse)
-    days = (REPORT_DATE, NEXT_REPORT_DATE)
-    asked = in_parallel(
-        spark, {literal(day): partial(ask_warehouse, spark, warehouse, day, scratch_folder(spark, "answers")) for day in days}
-    )
+    visits = {
+        literal(day): partial(ask_warehouse, spark, warehouse, day, scratch_folder(spark, "answers"))
+        for day in (REPORT_DATE, NEXT_REPORT_DATE)
+    }
+    asked = in_parallel(spark, visits)
     undated = ("top_planning_applicants", "days_to_issue_listing")
     asked["date(NULL)"] = {name: answers.pop(name) for answers in asked.values() for name in undated}
     lines = union_all(report_lines(answers, f"{day} AS report_date", "position") for day, answers in asked.items())

@@ -36,7 +36,9 @@ def keep_current_permits(inbox: Inbox, output_folder: str, cutoff: date = CUTOFF
     """
 
     def apply(tables: Draft, changed: DataFrame) -> None:
-        tables.upsert("current_permits", changed.selectExpr("permit_number", "newest.*", "rows_seen"), ["permit_number"])
+        tables.upsert(
+            "current_permits", changed.selectExpr("permit_number", "newest.*", "rows_seen"), ["permit_number"]
+        )
 
     staged = PERMITS.stage(inbox.read(PERMITS.table), cutoff).withColumnRenamed("issue_permit_date", "issue_date")
     newest = f"max_by(struct({', '.join(_PERMIT_VERSION)}), struct(file_date, line_no)) AS newest"

@@ -19,7 +19,9 @@ def adaptation_matches(games: DataFrame, films: DataFrame, upcoming: DataFrame)
     """
     name = f"coalesce(nullif(game_series, '{NO_SERIES}'), title)"
     named = games.select("title", "game_series").distinct().selectExpr("*", f"{words_of(name)} AS phrase")
-    works = union_all([films.selectExpr("title", "rel_date", "TRUE AS made"), upcoming.selectExpr("title", "FALSE AS made")])
+    works = union_all(
+        [films.selectExpr("title", "rel_date", "TRUE AS made"), upcoming.selectExpr("title", "FALSE AS made")]
+    )
     titles = aggregate(
         works,
         [f"{words_of('title')} AS words"],

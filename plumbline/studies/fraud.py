@@ -200,8 +200,10 @@ class Classifiers:
         )
 
     def knn_with_unlabeled(self, k: int) -> DataFrame:
-        """The votes of :meth:`knn` for the test rows and for the transactions without a label, told apart by ``split``."""
-        unlabeled = self._measured.where(f"{LABEL} IS NULL").selectExpr(KEY, LABEL, *self.features, "'unlabeled' AS split")
+        """The votes of :meth:`knn` for the test rows and the unlabeled transactions, told apart by ``split``."""
+        unlabeled = self._measured.where(f"{LABEL} IS NULL").selectExpr(
+            KEY, LABEL, *self.features, "'unlabeled' AS split"
+        )
         asked = self._training_scaler.transform(self.split.where("split = 'test'").union(unlabeled))
         found = nearest_neighbors(asked, _train(self.scaled_by_training), KEY, LABEL, self.features, k)
         return found.selectExpr(KEY, "split", LABEL, f"{votes(k)} AS fraud_votes", f"{majority(k)} AS predicted_class")
@@ -247,7 +249,9 @@ def compare_models(predictions: dict[str, DataFrame]) -> DataFrame:
 class Clusters:
     """k-means on the standardized features of every transaction that has them; labels play no part."""
 
-    def __init__(self, transactions: DataFrame, ks: Sequence[int], seed: int = SEED, features: Sequence[str] = FEATURES):
+    def __init__(
+        self, transactions: DataFrame, ks: Sequence[int], seed: int = SEED, features: Sequence[str] = FEATURES
+    ):
         rows = transactions.selectExpr(KEY, LABEL, *features).where(has_features(features))
         self.scaled = Scaler.fit(rows, features).transform(rows)
         self.by_k: dict[int, Clustering] = fit_kmeans(self.scaled, KEY, features, ks, KMEANS_STARTS, seed)

@@ -14,7 +14,9 @@ from plumbline.warehouse import questions
 
 def answer_questions(warehouse: Release, report_date: date) -> dict[str, DataFrame]:
     """The five answers that look at the full years before ``report_date``."""
-    activity = questions.stored_activity(warehouse.read("permit_fact"), warehouse.read("permit_date_bridge"), report_date)
+    activity = questions.stored_activity(
+        warehouse.read("permit_fact"), warehouse.read("permit_date_bridge"), report_date
+    )
     locations = warehouse.read("location_dimension")
     return {
         "commercial_neighborhood_rank": questions.rank_neighborhoods(activity, locations, questions.COMMERCIAL),
@@ -26,7 +28,9 @@ def answer_questions(warehouse: Release, report_date: date) -> dict[str, DataFra
 
 def market_answers(warehouse: Release, report_date: date) -> dict[str, DataFrame]:
     """The two of those answers that depend on the monthly housing and workforce figures."""
-    development = questions.stored_development(*map(warehouse.read, ("permit_fact", "permit_date_bridge", "planning_date_bridge")))
+    development = questions.stored_development(
+        *map(warehouse.read, ("permit_fact", "permit_date_bridge", "planning_date_bridge"))
+    )
     housing, workforce = warehouse.read("housing_snapshot"), warehouse.read("workforce_snapshot")
     return {
         "housing_vs_permits": questions.housing_vs_permits(housing, warehouse.read("permits_by_date"), report_date),
@@ -52,4 +56,6 @@ def market_months(warehouse: Release) -> DataFrame:
         warehouse.read(f"{name}_snapshot").selectExpr(f"'{name}' AS snapshot", "*") for name in ("housing", "workforce")
     )
     beside = snapshots.join(questions.monthly_counts(warehouse.read("permits_by_date")), "month_start", "left")
-    return beside.selectExpr(*snapshots.columns, *(f"coalesce({name}, 0) AS {name}" for name in ("month_permits", "month_plans")))
+    return beside.selectExpr(
+        *snapshots.columns, *(f"coalesce({name}, 0) AS {name}" for name in ("month_permits", "month_plans"))
+    )

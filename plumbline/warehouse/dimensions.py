@@ -92,7 +92,8 @@ def merge_applicants(stored: DataFrame | None, permits: DataFrame, plans: DataFr
     ``owner_name`` stays as first loaded, while ``applicant_name`` follows later name edits.
     """
     last_id = highest_id(stored, "applicant_id")
-    incoming = number_rows(applicant_entries(permits, plans), ["line_no", "source"], "applicant_id", last_id).selectExpr(
+    numbered = number_rows(applicant_entries(permits, plans), ["line_no", "source"], "applicant_id", last_id)
+    incoming = numbered.selectExpr(
         "*",
         "TRUE AS is_active",
         f"{literal(midnight(load.day))} AS valid_from",

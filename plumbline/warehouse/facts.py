@@ -48,7 +48,9 @@ def permit_fact(permits: DataFrame, links: Links) -> DataFrame:
     steps = {"rows": lambda: number_permits(first_lines), "links": links.for_permits}
     numbered, winners = in_parallel(permits.sparkSession, steps).values()
     matches = ("permit_address", name_key("property_owner_name"), "contractor_name")
-    linked = lookup(numbered, *(Link(table, {"matched": own}) for table, own in zip(winners, matches)), spread_by="line_no")
+    linked = lookup(
+        numbered, *(Link(table, {"matched": own}) for table, own in zip(winners, matches)), spread_by="line_no"
+    )
     known_contractor = F.expr("IF(contractor_line_no IS NULL, NULL, contractor_name)")
     return linked.withColumn("contractor_name", known_contractor).drop("property_owner_name")
 

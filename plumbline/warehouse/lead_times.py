@@ -44,4 +44,6 @@ def plan_lead_times(permits: DataFrame, plans: DataFrame) -> DataFrame:
 
 
 def _first_lines(staged: DataFrame, number: str, *columns: str) -> DataFrame:
-    return first_per_key(staged.where(f"{number} IS NOT NULL").selectExpr(number, "line_no", *columns), [number], "line_no")
+    return first_per_key(
+        staged.where(f"{number} IS NOT NULL").selectExpr(number, "line_no", *columns), [number], "line_no"
+    )

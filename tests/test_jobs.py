@@ -140,7 +140,10 @@ def test_a_refresh_keeps_ids_and_names_and_survives_a_stop(spark, development, e
 
 def test_a_later_export_brings_new_keys_and_new_answers(spark, exports, odd_folder, tmp_path, capsys):
     tables, store = odd_tables(seed=1), TableStore(spark, tmp_path / "warehouse")
-    early = {name: sorted(tables[name], key=lambda row: row["line_no"])[:8] for name in ("permit_applications", "planning_applications")}
+    early = {
+        name: sorted(tables[name], key=lambda row: row["line_no"])[:8]
+        for name in ("permit_applications", "planning_applications")
+    }
     early |= {"housing_months": tables["housing_months"][:20], "workforce_months": tables["workforce_months"]}
     refresh_warehouse(spark, write_exports(tmp_path / "early", early), store.root, date(2023, 4, 10))
     before = store.latest()
@@ -154,7 +157,17 @@ def test_a_later_export_brings_new_keys_and_new_answers(spark, exports, odd_fold
     for name in ("housing_snapshot", "workforce_snapshot", "housing_vs_permits", "workforce_vs_development"):
         assert_holds(store.latest(), name, getattr(permits_sql, name.upper()), odd_folder)
 
-    main(["ask-warehouse", "--warehouse-folder", store.root, "--report-date", "2024-04-10", "--output-folder", f"{tmp_path}/answers"])
+    main(
+        [
+            "ask-warehouse",
+            "--warehouse-folder",
+            store.root,
+            "--report-date",
+            "2024-04-10",
+            "--output-folder",
+            f"{tmp_path}/answers",
+        ]
+    )
     answers = TableStore(spark, tmp_path / "answers").latest()
     assert len(answers.names) == 7 and store.latest().version == 2
     for name in ("commercial_neighborhood_rank", "housing_vs_permits", "days_to_issue_listing"):
@@ -169,7 +182,9 @@ def test_monthly_files_alone_carry_a_built_warehouse_into_the_next_year(spark, d
     store = TableStore(spark, shutil.copytree(development[0] / "warehouse", tmp_path / "warehouse"))
     before = store.latest()
     march = {"report_year": 2025, "month_name": "March", "homes_for_sale": 7}
-    refresh_warehouse(spark, write_exports(tmp_path / "months", {"housing_months": [march] * 2}), store.root, date(2025, 4, 1))
+    refresh_warehouse(
+        spark, write_exports(tmp_path / "months", {"housing_months": [march] * 2}), store.root, date(2025, 4, 1)
+    )
     after = store.latest()
     housing = after.read("housing_snapshot").select("snapshot_id", "month_start", "homes_for_sale")
     assert_rows(housing, [(number, date(2025, 3, 1), 7) for number in (1, 2)])
@@ -197,7 +212,8 @@ def test_ids_are_positive_and_unique_for_any_line_numbers(spark, tmp_path, query
     lines = [-(2**63), -1, 0, 2**62, 2**63 - 1]
     dated = {"processed_date": "1/2/2023", "application_date": "2023-01-02", "application_status": "Issued"}
     rows = [{"line_no": line, "contractor_name": str(line), **dated} for line in lines]
-    ids = [row[0] for row in query(spark, write_tables(tmp_path, {"permit_applications": rows, "planning_applications": rows})).collect()]
+    folder = write_tables(tmp_path, {"permit_applications": rows, "planning_applications": rows})
+    ids = [row[0] for row in query(spark, folder).collect()]
     assert len(set(ids)) == len(ids) >= len(lines) and min(ids) > 0
 
 
@@ -236,7 +252,19 @@ def test_the_fraud_study_judges_all_models_on_the_same_rows(spark, exports, odd_
 
 
 def test_the_fraud_study_takes_other_features_and_another_k(spark, exports, tmp_path):
-    main(["study-fraud", "--input-file", f"{exports}/card_transactions.csv", "--output-folder", str(tmp_path), "--features", "v8,amount", "--k", "7"])
+    main(
+        [
+            "study-fraud",
+            "--input-file",
+            f"{exports}/card_transactions.csv",
+            "--output-folder",
+            str(tmp_path),
+            "--features",
+            "v8,amount",
+            "--k",
+            "7",
+        ]
+    )
     report = TableStore(spark, tmp_path).latest()
     assert list(report.notes["fraud_model"]["scaler"]["means"]) == ["v8", "amount"]
     assert "amount_scaled" in report.read("clusters").columns
@@ -256,8 +284,14 @@ def test_the_tuned_model_votes_as_brute_force_does(spark, exports, tmp_path, giv
     train = usable.drop(test.index)
 
     def votes(asked: pd.DataFrame, fitted_on: pd.DataFrame, k: int) -> np.ndarray:
-        known, queries = (((own[features] - fitted_on[features].mean()) / fitted_on[features].std(ddof=0)).values for own in (train, asked))
-        return np.array([train.fraud_class.iloc[brute_force.neighbors(known, train.index, query, k)[0]].sum() for query in queries], int)
+        known, queries = (
+            ((own[features] - fitted_on[features].mean()) / fitted_on[features].std(ddof=0)).values
+            for own in (train, asked)
+        )
+        return np.array(
+            [train.fraud_class.iloc[brute_force.neighbors(known, train.index, query, k)[0]].sum() for query in queries],
+            int,
+        )
 
     correct = [((2 * votes(test, usable, k) > k) == test.fraud_class).sum() for k in range(1, 10)]
     k = given.get("k", int(np.argmax(correct)) + 1)
@@ -266,7 +300,10 @@ def test_the_tuned_model_votes_as_brute_force_does(spark, exports, tmp_path, giv
         for split, asked in (("test", test), ("unlabeled", measured[measured.fraud_class.isna()]))
         for key, count in zip(asked.index, votes(asked, train, k).tolist())
     ]
-    assert_rows(tune_fraud_model(spark, f"{exports}/card_transactions.csv", str(tmp_path), **given).drop("fraud_class"), expected)
+    assert_rows(
+        tune_fraud_model(spark, f"{exports}/card_transactions.csv", str(tmp_path), **given).drop("fraud_class"),
+        expected,
+    )
     report = TableStore(spark, tmp_path).latest()
     assert_rows(report.read("knn_sweep").select("k", "correct_rows"), enumerate(map(int, correct), 1))
     assert (report.read("feature_ranking").count(), report.read("confusion").first().test_rows) == (29, len(test))

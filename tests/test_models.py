@@ -170,7 +170,7 @@ def test_a_ball_reaches_the_leaf_of_every_point_inside_it(coordinates, radius):
 def test_the_tree_is_the_same_wherever_its_trunk_ends(points, monkeypatch):
     rng = np.random.default_rng(7)
     coordinates = np.column_stack([rng.standard_cauchy(700), rng.integers(0, 6, 700), rng.normal(size=700).round(1)])
-    labels = (coordinates[:, 0] > 0) * 0.5 + (coordinates[:, 1] > 2) * 0.3 + (coordinates[:, 2] > 0) * 0.2 > rng.random(700)
+    labels = (coordinates > [0, 2, 0]) @ [0.5, 0.3, 0.2] > rng.random(700)
     train, _ = points(np.vstack([coordinates[:300], coordinates[:100]]), labels[:400].astype(int))
     everything, _ = points(coordinates)
     monkeypatch.setattr(decision_tree, "HISTOGRAM_BINS", 16)
@@ -254,7 +254,8 @@ def test_every_start_runs_on_all_rows_until_it_rests_and_the_best_is_picked_last
     for centers, _ in runs:
         distances = brute_force.squared_distances(coordinates, centers)
         means = [coordinates[distances.argmin(axis=1) == number].mean(axis=0) for number in range(4)]
-        assert np.linalg.norm(means - centers, axis=1).max() <= kmeans.TOLERANCE * np.sqrt(coordinates.var(axis=0).mean())
+        largest_move = np.linalg.norm(means - centers, axis=1).max()
+        assert largest_move <= kmeans.TOLERANCE * np.sqrt(coordinates.var(axis=0).mean())
         inertias.append(distances.min(axis=1).sum())
     assert len(set(inertias)) == 10 and (best.inertia, best.row_count) == (pytest.approx(min(inertias)), 10_000)
 
@@ -273,7 +274,9 @@ def test_both_fixed_size_queries_draw_the_same_50000_of_a_larger_table(spark, tm
     values = np.random.default_rng(10).normal(size=(60_000, len(FEATURES))) + 9 * (np.arange(60_000) % 2)[:, None]
     rows = [{"txn_id": number, **dict(zip(FEATURES, row))} for number, row in enumerate(values.tolist())]
     folder = write_tables(tmp_path, {"card_transactions": rows})
-    drawn, clustered = (pandas(query(spark, folder)) for query in (cards.card_fixed_size_sample, cards.kmeans_sample_clusters))
+    drawn, clustered = (
+        pandas(query(spark, folder)) for query in (cards.card_fixed_size_sample, cards.kmeans_sample_clusters)
+    )
     assert len(drawn) == drawn.txn_id.nunique() == 50_000 and sorted(drawn.txn_id) == sorted(clustered.txn_id)
     assert drawn.txn_id.mean() == pytest.approx(30_000, rel=0.01)
     assert ((clustered.txn_id + clustered.cluster) % 2).nunique() == 1

@@ -135,8 +135,21 @@ def test_every_kind_of_key_breach_is_counted(table):
 
 
 def test_a_game_is_found_by_whole_words_in_a_row(table):
-    games = [("Oak 2", "Oak"), ("Red Fox", "None"), ("Red Fox", None), ("Été", None), ("Ete", None), ("x", "!!"), (None, None)]
-    films = [("The OAK: Part 2, oak", date(2001, 1, 1)), *[("Oak", None)] * 2, ("Oaken fox red", date(1990, 1, 1)), (None, None)]
+    games = [
+        ("Oak 2", "Oak"),
+        ("Red Fox", "None"),
+        ("Red Fox", None),
+        ("Été", None),
+        ("Ete", None),
+        ("x", "!!"),
+        (None, None),
+    ]
+    films = [
+        ("The OAK: Part 2, oak", date(2001, 1, 1)),
+        *[("Oak", None)] * 2,
+        ("Oaken fox red", date(1990, 1, 1)),
+        (None, None),
+    ]
     found = adaptation_matches(
         table(games * 2, "title string, game_series string"),
         table(films, "title string, rel_date date"),

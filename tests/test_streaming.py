@@ -193,13 +193,21 @@ def test_a_batch_of_one_row_reads_little_of_a_large_table(spark, tmp_path, start
     session, size = spark.newSession(), 40_000
     session.conf.set("spark.sql.shuffle.partitions", 1)
     stream = Feed(session, tmp_path, start)
-    source, row = ("stock_returns", numbered_return) if start is signals.keep_signals else (PERMITS.table, numbered_permit)
+    source, row = ("stock_returns", numbered_return) if start is signals.keep_signals else (
+        PERMITS.table, numbered_permit
+    )
     history, news = {source: list(map(row, range(size)))}, {source: [row(7) | {"line_no": size}]}
     if start is permits.follow_renames:
         tables = stream.store.draft()
-        store_permit_applicants(tables, PERMITS.stage(read_table(session, write_tables(tmp_path, history), source)), ONLY_LOAD)
+        store_permit_applicants(
+            tables, PERMITS.stage(read_table(session, write_tables(tmp_path, history), source)), ONLY_LOAD
+        )
         tables.publish()
-        news = {"applicant_renames": [dict(zip(SCHEMAS["applicant_renames"], (1, datetime(2024, 5, 1), "7", "7", "01", "Z")))]}
+        news = {
+            "applicant_renames": [
+                dict(zip(SCHEMAS["applicant_renames"], (1, datetime(2024, 5, 1), "7", "7", "01", "Z")))
+            ]
+        }
     else:
         stream.deliver(**history)
     assert 0 < rows_read_by(session, partial(stream.deliver, replay=False, **news)) < size / 5
@@ -208,7 +216,9 @@ def test_a_batch_of_one_row_reads_little_of_a_large_table(spark, tmp_path, start
 
 def test_csv_exports_in_any_order_end_in_the_warehouse_of_one_load(feed, odd_folder):
     stream, tables = feed(warehouse.keep_warehouse, "csv"), odd_tables(seed=1)
-    permit_rows, plan_rows = (sorted(tables[f"{name}_applications"], key=lambda row: row["line_no"]) for name in ("permit", "planning"))
+    permit_rows, plan_rows = (
+        sorted(tables[f"{name}_applications"], key=lambda row: row["line_no"]) for name in ("permit", "planning")
+    )
     stream.deliver(permit_applications=permit_rows[-40:], planning_applications=plan_rows[5:])
     ids = set(stream.rows("permit_fact", "permit_number", "permit_id"))
     stream.deliver(permit_applications=permit_rows[:-40], planning_applications=plan_rows[:5])
