@@ -111,7 +111,8 @@ def _merge_runs(words: np.ndarray, opens: np.ndarray) -> tuple[np.ndarray, np.nd
     if not len(falls):
         return falls, falls
     borders = np.flatnonzero(np.append(opens, True))
-    blocks = np.unique(np.searchsorted(borders, falls, "right")) - 1
+    blocks = np.searchsorted(borders, falls, "right") - 1
+    blocks = blocks[changes(blocks)]
     sizes = borders[blocks + 1] - borders[blocks]
     places = ranges(borders[blocks], sizes)
     return places, places[np.lexsort((words[places], np.repeat(blocks, sizes)))]

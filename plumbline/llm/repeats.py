@@ -70,6 +70,7 @@ def without_repeats(
     original = F.col("document")[text_col]
     whole = F.transform("spans", lambda span: _to_whole_characters(utf8(original), span))
     rest = F.when(F.size("spans") == 0, original).otherwise(_outside(utf8(original), whole).cast("string"))
+    # A one-element explode keeps Spark from cutting each text a second time for the filter.
     left = rows.select("document", F.explode(F.array(rest)).alias("rest"), "spans").where("size(spans) = 0 OR rest != ''")
     return left.select([(left.rest if name == text_col else left.document[name]).alias(name) for name in docs.columns])
 
@@ -136,8 +137,9 @@ def _distinct_fragments(places: DataFrame, texts: DataFrame, salts: Column) -> D
     distinct = settled(distinct.select("*", "place.*").drop("place"), "distinct-places")
     crowds = distinct.groupBy("anchor").agg(salts.alias("salts")).where("salts > 1")
     wanted = distinct.join(settled(crowds, "crowds"), "anchor", "left").fillna({"salts": 1})
-    by_text = wanted.groupBy(PART).agg(F.collect_list(F.struct(*wanted.drop(*PART).columns)).alias("wanted"))
-    located = texts.select(*PART, "text").dropDuplicates(PART).join(by_text.hint("shuffle_hash"), PART)
+    part, on = [KEY[0], F.expr(f"{KEY[1]} ^ origin AS part")], [KEY[0], "part"]
+    by_text = wanted.groupBy(part).agg(F.collect_list(F.struct(*wanted.drop(*PART).columns)).alias("wanted"))
+    located = texts.select(*part, "text").dropDuplicates(on).join(by_text.hint("shuffle_hash"), on)
     cut_out = F.transform("wanted", lambda one: one.withField("text", F.substring("text", one.start + 1, one.length)))
     return settled(located.select(F.inline(cut_out)).drop("start"), "fragments")
 
