@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from plumbline.llm.bin_slack import Pattern, minimum_slack_patterns
+from plumbline.llm.texts import read_once
 from plumbline.llm.tokenizing import ID_TYPE
 from plumbline.session import scratch_table, small_frame
 
@@ -33,9 +34,13 @@ def cut_pieces(
     """
     width = ID_TYPE.itemsize
     ended = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))
-    step = capacity * width
-    pieces = f"posexplode(transform(sequence(1, length(ids), {step}), at -> substr(ids, at, {step}))) AS (piece, ids)"
-    cut = docs.select(F.col(id_col).alias("id"), ended.alias("ids")).selectExpr("id", pieces)
+    step = F.lit(capacity * width)
+
+    def pieces(data: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(data), step), lambda first: F.substring(data, first, step))
+
+    encoded = docs.select(F.col(id_col).alias("id"), ended.alias("ids"))
+    cut = encoded.select("id", F.posexplode(read_once("ids", pieces)).alias("piece", "ids"))
     return cut.selectExpr(
         f"id AS `{id_col}`", "piece", f"piece * {capacity}L AS start", f"length(ids) DIV {width} AS length", "ids"
     )

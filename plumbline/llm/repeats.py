@@ -24,12 +24,12 @@ from pyspark.sql import functions as F
 from plumbline.llm import fragments
 from plumbline.llm.rows import KEY, row_key
 from plumbline.llm.steps import settled
-from plumbline.llm.texts import slices, utf8
+from plumbline.llm.texts import read_once, slices, utf8
 from plumbline.session import shuffle_partitions
 
 MIN_BYTES = 200
 BUCKET_BYTES = 1 << 18
-BUCKETS_PER_TASK = 32
+PART_WINDOWS = 1 << 20
 CUT_SLICE_BYTES = 1 << 16
 DIGEST = ["digest_high", "digest_low"]
 # A text under search is the part of a document or fragment that starts at this origin.
@@ -54,8 +54,11 @@ def remove_repeats(
     spans = repeated_spans(docs, min_bytes, id_col=id_col, text_col=text_col, bucket_bytes=bucket_bytes)
     rows = docs.select(*row_key(id_col, text_col), F.struct("*").alias("document"))
     text, found = utf8(F.col("document")[text_col]), F.coalesce("spans", F.array())
-    return rows.join(spans.hint("shuffle_hash"), KEY, "left").select(
-        "document", F.length(text).cast("long").alias("n_bytes"), found.alias("spans"), _outside(text, found).alias("kept")
+    return rows.join(spans, KEY, "left").select(
+        "document",
+        F.length(text).cast("long").alias("n_bytes"),
+        found.alias("spans"),
+        read_once(text, lambda data: _outside(data, found)).alias("kept"),
     )
 
 
@@ -68,20 +71,23 @@ def without_repeats(
     """
     rows = remove_repeats(docs, min_bytes, id_col=id_col, text_col=text_col)
     original = F.col("document")[text_col]
-    whole = F.transform("spans", lambda span: _to_whole_characters(utf8(original), span))
-    rest = F.when(F.size("spans") == 0, original).otherwise(_outside(utf8(original), whole).cast("string"))
+    cleaned = read_once(utf8(original), lambda data: _outside(data, _to_whole_characters(data, F.col("spans"))))
+    rest = F.when(F.size("spans") == 0, original).otherwise(cleaned.cast("string"))
     # A one-element explode keeps Spark from cutting each text a second time for the filter.
-    left = rows.select("document", F.explode(F.array(rest)).alias("rest"), "spans").where("size(spans) = 0 OR rest != ''")
+    cut = rows.select("document", "spans", F.explode(F.array(rest)).alias("rest"))
+    left = cut.where("size(spans) = 0 OR rest != ''")
     return left.select([(left.rest if name == text_col else left.document[name]).alias(name) for name in docs.columns])
 
 
 def repeated_spans(
     docs: DataFrame, min_bytes: int, *, id_col: str, text_col: str, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
-    """The ``KEY`` and the ``spans`` of the documents that have any."""
+    """The ``KEY`` and the ``spans`` of the documents that have any. Very long ones are searched in parts."""
     if not 1 <= min_bytes <= fragments.MAX_WINDOW_BYTES:
         raise ValueError(f"min_bytes must lie between 1 and {fragments.MAX_WINDOW_BYTES}.")
-    texts = docs.select(*row_key(id_col, text_col), utf8(text_col).alias("text"), F.lit(0).cast("long").alias("origin"))
+    whole = docs.select(*row_key(id_col, text_col), utf8(text_col).alias("text"))
+    part = f"struct(origin, substring(text, origin + 1, {PART_WINDOWS + min_bytes - 1}) AS text)"
+    texts = whole.selectExpr(*KEY, f"inline(transform(sequence(0L, length(text), {PART_WINDOWS}), origin -> {part}))")
     grams = sorted({max(1, min_bytes * tenths // 10) for tenths in (3, 9, 10)})
     return _united(_find_spans(texts, min_bytes, grams, bucket_bytes))
 
@@ -109,7 +115,8 @@ def _united(spans: DataFrame) -> DataFrame:
     united = """arrays_zip(
         filter(starts, (start, i) -> i = 0 OR start > get(stops, i - 1)),
         filter(stops, (stop, i) -> i = size(stops) - 1 OR stop < get(starts, i + 1)))"""
-    return settled(ordered.selectExpr(*KEY, f"CAST({united} AS array<struct<start: int, stop: int>>) AS spans"), "spans")
+    as_spans = F.expr(united).cast("array<struct<start: int, stop: int>>")
+    return settled(ordered.select(*KEY, as_spans.alias("spans")), "spans")
 
 
 def _shared_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
@@ -125,7 +132,7 @@ def _shared_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in (*PART, *fragments.Cuts._fields[1:]))
     cuts = settled(texts.select(*PART, "text").mapInArrow(cut, schema), "fragment-places")
     shared = cuts.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1").select("anchor")
-    found = cuts.drop("sightings").join(settled(shared, "shared-anchors").hint("shuffle_hash"), "anchor")
+    found = cuts.drop("sightings").join(settled(shared, "shared-anchors"), "anchor")
     return settled(found, "shared-places")
 
 
@@ -137,11 +144,13 @@ def _distinct_fragments(places: DataFrame, texts: DataFrame, salts: Column) -> D
     distinct = settled(distinct.select("*", "place.*").drop("place"), "distinct-places")
     crowds = distinct.groupBy("anchor").agg(salts.alias("salts")).where("salts > 1")
     wanted = distinct.join(settled(crowds, "crowds"), "anchor", "left").fillna({"salts": 1})
-    part, on = [KEY[0], F.expr(f"{KEY[1]} ^ origin AS part")], [KEY[0], "part"]
-    by_text = wanted.groupBy(part).agg(F.collect_list(F.struct(*wanted.drop(*PART).columns)).alias("wanted"))
-    located = texts.select(*part, "text").dropDuplicates(on).join(by_text.hint("shuffle_hash"), on)
-    cut_out = F.transform("wanted", lambda one: one.withField("text", F.substring("text", one.start + 1, one.length)))
-    return settled(located.select(F.inline(cut_out)).drop("start"), "fragments")
+    by_text = wanted.groupBy(PART).agg(F.collect_list(F.struct(*wanted.drop(*PART).columns)).alias("wanted"))
+    located = texts.select(*PART, "text").dropDuplicates(PART).join(by_text, PART)
+
+    def cut_out(data: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("text", F.substring(data, one.start + 1, one.length)))
+
+    return settled(located.select(F.inline(read_once("text", cut_out))).drop("start"), "fragments")
 
 
 def _merge_in_buckets(distinct: DataFrame, window: int, buckets: int) -> DataFrame:
@@ -160,9 +169,9 @@ def _merge_in_buckets(distinct: DataFrame, window: int, buckets: int) -> DataFra
         parts = [texts[fragment].as_py()[start:stop] for fragment, start, stop in zip(*onward)]
         return pa.concat_tables([as_rows(repeated, [None] * len(repeated.start)), as_rows(onward, parts)])
 
-    tasks = max(shuffle_partitions(distinct.sparkSession), buckets // BUCKETS_PER_TASK)
+    tasks = min(shuffle_partitions(distinct.sparkSession), buckets)
     dealt = distinct.selectExpr("*", f"pmod(xxhash64(anchor, pmod(digest_low, salts)), {buckets}) AS bucket")
-    grouped = dealt.drop("anchor", "length").repartition(min(tasks, buckets), "bucket").groupBy("bucket")
+    grouped = dealt.drop("anchor", "length").repartition(tasks, "bucket").groupBy("bucket")
     return grouped.applyInArrow(merge, f"{KEY[0]} long, {KEY[1]} long, start long, stop long, text binary")
 
 
@@ -174,8 +183,8 @@ def _outside(text: Column, spans: Column) -> Column:
     return F.array_join(gaps, "").cast("binary")
 
 
-def _to_whole_characters(text: Column, span: Column) -> Column:
-    """``span`` widened at both ends to the nearest byte that starts a UTF-8 character."""
+def _to_whole_characters(text: Column, spans: Column) -> Column:
+    """``spans`` widened at both ends to the nearest byte that starts a UTF-8 character."""
 
     def border(position: Column, step: int) -> Column:
         nearest = position + 3 * step
@@ -184,4 +193,6 @@ def _to_whole_characters(text: Column, span: Column) -> Column:
             nearest = F.when(continues, nearest).otherwise(position + distance * step)
         return nearest
 
-    return F.struct(border(span["start"], -1).alias("start"), border(span["stop"], 1).alias("stop"))
+    return F.transform(
+        spans, lambda span: F.struct(border(span.start, -1).alias("start"), border(span.stop, 1).alias("stop"))
+    )

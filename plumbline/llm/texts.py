@@ -24,6 +24,11 @@ def utf8(text: Column | str) -> Column:
     return F.coalesce((F.col(text) if isinstance(text, str) else text).cast("binary"), F.lit(b""))
 
 
+def read_once(value: Column | str, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for a long binary value that a loop cuts up. Spark would copy the column whole in every turn."""
+    return F.transform(F.array(value), use)[0]
+
+
 def text_function(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, slice_bytes: int = SLICE_BYTES
 ) -> Callable[[Column | str], Column]:

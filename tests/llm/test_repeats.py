@@ -75,7 +75,8 @@ def test_a_repeat_is_found_across_the_shards_of_a_bucket():
     assert list(zip(*found)) == [(0, 1, 1 + size), (len(texts) - 1, 2, 2 + size)]
 
 
-def test_odd_rows_lose_just_their_repeated_bytes(odd_docs):
+def test_odd_rows_lose_just_their_repeated_bytes(odd_docs, monkeypatch):
+    monkeypatch.setattr(repeats, "PART_WINDOWS", 700)
     assert_rows(found_rows(odd_docs), expected_rows(ODD_ROWS, 200))
 
 
