@@ -117,7 +117,11 @@ def decode(ids: Column | str, tokenizer: ByteBpe) -> Column:
 def encode_documents(
     docs: DataFrame, tokenizer: ByteBpe, *, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """One row per input row, however its id or text repeats: the id, the binary ``ids`` and ``n_tokens``."""
+    """One row per input row, however its id or text repeats: the id, the binary ``ids`` and ``n_tokens``.
+
+    A null or empty text has no tokens.
+    Long texts are encoded whole, other columns are ignored, and an empty table gives no rows.
+    """
     encoded = docs.select(id_col, encode(text_col, tokenizer).alias("ids"))
     return encoded.withColumn("n_tokens", F.expr(f"length(ids) DIV {ID_TYPE.itemsize}"))
 

@@ -54,6 +54,7 @@ def extract_main_text(
     A page is read by the first of its host's winners that it has, and else by its own best container. ``paths`` may
     bring the :func:`host_paths` of an earlier crawl. Blocks are joined by line feeds, with character references decoded
     and each run of white space as one space. Null, empty or articleless html gives an empty text.
+    Long pages are read whole, other columns are ignored, and an empty table gives no rows.
     """
     if paths is None:
         paths = scratch_table(host_paths(pages, url_col=url_col, html_col=html_col), "host-paths")

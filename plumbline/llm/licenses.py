@@ -127,6 +127,7 @@ def scan_licenses(
     A match has a ``license``, the template's ``form``, its ``coverage`` (the share of the template's words found in
     order) and its span from ``start`` to ``stop`` in code points. Of overlapping matches the best aligned stays, then
     the best covered, then that of the earlier template. A null or empty text has no matches.
+    Long texts are scanned whole, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1.")

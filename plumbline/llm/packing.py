@@ -31,6 +31,7 @@ def cut_pieces(
 
     Gives the id, ``piece`` (from 0), ``start``, ``length`` and ``ids``. A null or empty text is one piece that holds
     only ``end_id``. Every input row is cut, also where its id is null or repeated.
+    Long texts are encoded whole, other columns are ignored, and an empty table gives no rows.
     """
     width = ID_TYPE.itemsize
     ended = F.concat(F.coalesce(ids, F.lit(b"")), F.lit(np.array(end_id, ID_TYPE).tobytes()))

@@ -56,7 +56,11 @@ def quality_score(text: Column | str, model: Model) -> Column:
 
 
 def score_documents(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per input row: its id, ``score``, and ``predicted``, which is 1 from a score of ``THRESHOLD`` on."""
+    """One row per input row: its id, ``score``, and ``predicted``, which is 1 from a score of ``THRESHOLD`` on.
+
+    A null text scores as an empty one, and repeated rows score alike.
+    Long texts are scored whole, other columns are ignored, and an empty table gives no rows.
+    """
     scored = docs.select(id_col, quality_score(text_col, model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

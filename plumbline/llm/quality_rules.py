@@ -64,6 +64,7 @@ def rule_ledger(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "tex
     """One row per input row, however its id or text repeats: the id, all ``MEASURES`` and the bits of ``failures``.
 
     A null or empty text measures zero everywhere and fails only ``too_few_words``.
+    Long texts are measured whole, other columns are ignored, and an empty table gives no rows.
     """
     return _ledger(docs, F.col(id_col), text_col).withColumnRenamed("entry", id_col)
 

@@ -50,6 +50,7 @@ def remove_repeats(
     document, but never cross documents. Null, empty and shorter texts lose nothing. Each input row gives one row:
     ``document`` (the input row as a struct), ``n_bytes``, ``spans`` (the maximal removed runs as ``start`` and
     ``stop``, in order) and ``kept`` (the remaining bytes, in which a span may have cut a character).
+    Long texts are searched whole, other columns stay inside ``document``, and an empty table gives no rows.
     """
     spans = repeated_spans(docs, min_bytes, id_col=id_col, text_col=text_col, bucket_bytes=bucket_bytes)
     rows = docs.select(*row_key(id_col, text_col), F.struct("*").alias("document"))

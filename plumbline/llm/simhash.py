@@ -43,6 +43,7 @@ def near_duplicate_groups(
 
     Fingerprints link at ``max_distance`` differing bits or fewer. Null and empty texts share the fingerprint zero and
     link like any other, as do repeated rows. ``component_id`` is null only where all ids of a group are.
+    Long texts are hashed whole, other columns are ignored, and an empty table gives no rows.
     """
     grouped = _with_leaders(docs, shingle_words, max_distance, id_col, text_col)
     return grouped.select(F.col("id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id"))

@@ -32,12 +32,13 @@ END_OF_TEXT, REPEATED_WORD, RESERVED_BUCKETS = 0, 1, 2
 
 @dataclass(frozen=True)
 class Settings:
-    """The shape of a model and how it is trained."""
+    """The shape of a model and how it is trained. Few texts get more epochs, to reach ``min_steps``."""
 
     buckets: int = 1 << 18
     dimensions: int = 16
     gram_lengths: tuple[int, ...] = (2, 3, 4)
     epochs: int = 8
+    min_steps: int = 5000
     learning_rate: float = 2.0
     seed: int = 7
 
@@ -61,7 +62,8 @@ def train(texts: pa.Array, labels: Sequence[int], classes: int, settings: Settin
     embeddings = np.zeros(shape, np.float32)
     output = random.normal(size=(settings.dimensions, classes)).astype(np.float32)
     examples = [bag for part in slices(texts) for bag in bags(texts[part], settings)]
-    order = [example for _ in range(settings.epochs) for example in random.permutation(len(examples))]
+    epochs = max(settings.epochs, settings.min_steps // max(len(examples), 1))
+    order = [example for _ in range(epochs) for example in random.permutation(len(examples))]
     for step, example in enumerate(order):
         buckets, shares = examples[example]
         vectors = embeddings.take(buckets, axis=0)

@@ -112,6 +112,7 @@ def count_tokens(
 
     Words are split at ASCII white space and may be of any length. One that cannot be cut into pieces is a single
     unknown token. A null or empty text counts zero everywhere.
+    Long texts are counted whole, other columns are ignored, and an empty table gives no rows.
     """
     kind = ", ".join(f"{name} long" for name in COUNTS)
     counts = text_function(partial(_counter, Automaton(vocabulary)), kind, WIDE_SLICE_BYTES)

@@ -75,6 +75,7 @@ def search(
     Rows with the query's own id are left out, and equal scores go to the lower id. A query without an id or a finite
     vector has no rows. Of queries that share an id, the one with the lowest vector is asked. Shorter vectors, empty
     ones too, count as padded with zeros. Scores that may not fit a long raise an error.
+    Other columns are ignored, and an empty index or query table gives no rows.
     """
     asked = scratch_table(
         _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")), "queries"
