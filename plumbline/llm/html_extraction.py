@@ -28,7 +28,7 @@ def host_paths(pages: DataFrame, *, url_col: str = "url", html_col: str = "html"
     """For each ``host``, its ``winners``: the ``PATHS_PER_HOST`` most voted paths that have ``MIN_VOTES``, best first.
 
     Each has its ``place``, ``votes``, ``path`` hash and readable ``steps``. Equal votes go to the lower hash. Pages
-    without a host or without prose do not vote, and repeated rows vote each.
+    without a host or without text do not vote, and repeated rows vote each.
     """
     ballot = text_function(lambda: _ballots, "path long, steps string")
     ballots = pages.select(_host(url_col), ballot(html_col).alias("ballot")).select("host", "ballot.*")
@@ -74,8 +74,8 @@ def _host(url_col: str) -> Column:
 def _ballots(pages: pa.Array) -> pa.Array:
     ballots = []
     for outline in map(Outline, as_strings(pages).to_pylist()):
-        path = outline.best_path()
-        ballots.append((path, None if path is None else outline.describe(path)))
+        best = outline.candidates()[0]
+        ballots.append((best.path, outline.describe(best)) if outline.text(best) else (None, None))
     return pa.array(ballots, BALLOT)
 
 
@@ -87,6 +87,6 @@ def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]
 
 def _article(page: str, winners: list[int] | None) -> tuple[str, bool]:
     outline = Outline(page)
-    present = {container.path for container in outline.containers if container.weight}
-    agreed = [path for path in winners or () if path in present]
-    return outline.text(agreed[0] if agreed else outline.best_path()), bool(agreed)
+    candidates = outline.candidates()
+    agreed = [candidate for path in winners or () for candidate in candidates if candidate.path == path]
+    return outline.text((agreed or candidates)[0]), bool(agreed)

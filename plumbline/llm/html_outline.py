@@ -16,13 +16,14 @@ import xxhash
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("article center div form header main section td".split())
+LISTS = frozenset(("ol", "ul"))
 TEXT_BLOCKS = frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre "
-    "summary table tbody tfoot th thead tr ul".split()
+    "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li p pre "
+    "summary table tbody tfoot th thead tr".split()
 )
 PAGE_FURNITURE = frozenset("aside dialog footer menu nav".split())
 CONTROLS = frozenset("audio button canvas object select svg template video".split())
-BLOCKS = CONTAINERS | TEXT_BLOCKS | PAGE_FURNITURE
+BLOCKS = CONTAINERS | LISTS | TEXT_BLOCKS | PAGE_FURNITURE
 # The open elements that a start tag ends where their end tags were left out, innermost first.
 IMPLIED_ENDS = {
     "li": ("li",),
@@ -44,8 +45,10 @@ CONTENT_WORDS = frozenset("article articlebody content entry main post story".sp
 # Classes that begin like this tell what an element has or is about, not what it is.
 MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
 
-NESTING_DECAY = 0.7
-ELEMENT_BONUS, WORD_BONUS, TITLE_BONUS, CLUTTER_PENALTY = 2.0, 1.3, 1.5, 0.1
+NESTING_DECAY = 0.5
+ELEMENT_BONUS, WORD_BONUS, TITLE_BONUS, CLUTTER_PENALTY = 3.0, 1.3, 3.0, 0.1
+# A container with at least so many links, which hold this share of its text, is a menu.
+MENU_LINKS, MENU_LINK_SHARE = 3, 0.7
 SHOWN_STEPS = 16
 
 MARKUP = re.compile(
@@ -53,6 +56,9 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+# A word of a name may end in digits, but letters between digits are part of a generated code.
+NAME_WORD = re.compile(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])")
+SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 WHITE_SPACE = re.compile(r"[^\S \x1c-\x1f][^\S\x1c-\x1f]*| [^\S\x1c-\x1f]+")
 
 
@@ -60,21 +66,30 @@ WHITE_SPACE = re.compile(r"[^\S \x1c-\x1f][^\S\x1c-\x1f]*| [^\S\x1c-\x1f]+")
 class Container:
     """An element that may hold the article, or ``clutter`` that is kept out of the containers around it.
 
-    ``path`` is a hash of the ``step`` of every container from the root to this one. A step is the tag and its sorted
-    classes, without those that hold digits, so that it is the same on all pages made from one template.
-    ``prose`` counts its own characters, and those in links against it. With ``weight`` 0 it is never the article.
+    ``name`` is its tag with its id and sorted classes. ``path`` is a hash of the names of all containers from the root
+    to this one, less their serial numbers, so that it is the same on all pages made from one template. ``weight`` tells
+    how much it looks like an article; with 0 it never is one. The counts leave out the containers within it.
     """
 
     parent: int
-    step: str
+    name: str
     path: int
     clutter: bool
     in_clutter: bool
     weight: float
-    prose: float = 0.0
+    plain_chars: int = 0
+    link_chars: int = 0
+    links: int = 0
     has_title: bool = False
 
 
+class Candidate(NamedTuple):
+    """One container that could hold the article, or several that are its equally named parts."""
+
+    path: int
+    containers: list[int]
+
+
 class Block(NamedTuple):
     """A paragraph, heading or the like, and the innermost container around it."""
 
@@ -111,48 +126,58 @@ class Outline:
                 self._close(tag)
             elif tag not in VOID and tag not in ("", "html", "head", "body") and not _closes_itself(tag, attributes):
                 self._start(tag, attributes)
+        self._mark_menus()
+
+    def candidates(self) -> list[Candidate]:
+        """All candidates, by their weighted prose from most to least, and outer ones first on ties.
 
-    def scores(self) -> dict[int, float]:
-        """The weighted prose under each path that could hold the article. Deeper prose counts less."""
-        prose = [container.prose for container in self.containers]
-        titled = [container.has_title for container in self.containers]
-        totals: dict[int, float] = defaultdict(float)
+        Text in links counts against a container, and text in deeper containers counts less.
+        """
+        prose = [float(container.plain_chars - container.link_chars) for container in self.containers]
         for number, container in reversed(list(enumerate(self.containers))):
             if number and not container.clutter:
                 prose[container.parent] += NESTING_DECAY * prose[number]
-                titled[container.parent] |= titled[number]
+        parts, scores = defaultdict(list), Counter()
+        for number, container in enumerate(self.containers):
             if container.weight:
-                bonus = TITLE_BONUS if titled[number] else 1
-                totals[container.path] += max(prose[number], 0) * container.weight * bonus
-        return totals
-
-    def best_path(self) -> int | None:
-        """The path with the highest score, the outer one on ties; None if no container holds prose."""
-        scores = self.scores()
-        best = max(reversed(scores), key=scores.get)
-        return best if scores[best] > 0 else None
-
-    def text(self, path: int | None) -> str:
-        """The blocks within the containers of ``path`` and outside their clutter, one per line."""
-        included: list[bool] = []
+                alone = container.name in CONTAINERS and container.name != "section"
+                key = (container.path, number if alone else container.name)
+                parts[key].append(number)
+                scores[key] += max(prose[number], 0) * container.weight * (TITLE_BONUS if container.has_title else 1)
+        return [Candidate(key[0], parts[key]) for key, _ in scores.most_common()]
+
+    def text(self, candidate: Candidate) -> str:
+        """The blocks within a candidate and outside its clutter, one per line."""
+        included = set(candidate.containers)
         for number, container in enumerate(self.containers):
-            inherits = number > 0 and included[container.parent] and not container.clutter
-            included.append(container.path == path or inherits)
-        return "\n".join(block.text for block in self.blocks if included[block.container])
-
-    def describe(self, path: int) -> str:
-        """The last steps of ``path``, as in ``body > div.page > article``."""
-        number = next(number for number, container in enumerate(self.containers) if container.path == path)
-        steps = [self.containers[number].step]
-        while number and len(steps) < SHOWN_STEPS:
+            if container.parent in included and not container.clutter:
+                included.add(number)
+        return "\n".join(block.text for block in self.blocks if block.container in included)
+
+    def describe(self, candidate: Candidate) -> str:
+        """The last steps of a candidate's path, as in ``body > div#page > article.post-``."""
+        number = candidate.containers[0]
+        names = [self.containers[number].name]
+        while number and len(names) < SHOWN_STEPS:
             number = self.containers[number].parent
-            steps.append(self.containers[number].step)
-        return " > ".join(reversed(steps))
+            names.append(self.containers[number].name)
+        return SERIAL_NUMBER.sub("", " > ".join(reversed(names)))
+
+    def _mark_menus(self) -> None:
+        plain_chars = [container.plain_chars for container in self.containers]
+        for number, container in reversed(list(enumerate(self.containers))):
+            mostly_links = container.link_chars >= MENU_LINK_SHARE * (container.link_chars + plain_chars[number])
+            container.clutter |= container.links >= MENU_LINKS and mostly_links
+            plain_chars[container.parent] += plain_chars[number]
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].muted:
             self._pending.append(text := html.unescape(text))
-            self.containers[self._open[-1].container].prose += len(text.strip()) * (-1 if self._open_tags["a"] else 1)
+            container = self.containers[self._open[-1].container]
+            if self._open_tags["a"]:
+                container.link_chars += len(text.strip())
+            else:
+                container.plain_chars += len(text.strip())
 
     def _end_block(self) -> None:
         if text := WHITE_SPACE.sub(" ", "".join(self._pending)).strip(" "):
@@ -178,19 +203,28 @@ class Outline:
                 self._close(ended)
         _, container, block, muted = self._open[-1]
         if not muted:
-            classes, words, hidden = _read_attributes(attribute_text)
+            marks, words, hidden = _read_attributes(attribute_text)
             in_article = self._open_tags["article"] > 0 or self.containers[container].weight > 1
             clutter = tag == "form" or bool(words & CLUTTER_WORDS) or ("header" in {tag, *words} and not in_article)
             unwanted = tag in PAGE_FURNITURE or tag in CONTROLS or bool(words & COMMENT_WORDS)
             muted = hidden or unwanted or (clutter and tag not in BLOCKS)
-            if not muted and (clutter or tag in CONTAINERS):
+            if not muted and (clutter or tag in CONTAINERS or tag in LISTS):
                 bonus = ELEMENT_BONUS if tag in ("article", "main") else WORD_BONUS if words & CONTENT_WORDS else 1.0
-                container = self._add_container(container, ".".join([tag, *classes]), clutter, bonus)
-            self.containers[container].has_title |= tag == "h1" and not muted
+                container = self._add_container(container, tag + marks, clutter, 0.0 if tag in LISTS else bonus)
+            if not muted:
+                self._count(tag, self.containers[container])
         self._open.append(_Open(tag, container, tag if tag in BLOCKS else block, muted))
         self._open_tags[tag] += 1
 
-    def _add_container(self, around: int, step: str, clutter: bool, bonus: float) -> int:
+    def _count(self, tag: str, container: Container) -> None:
+        """A title also speaks for the container around its own, if that one is marked as content."""
+        container.links += tag == "a"
+        if tag == "h1" and not container.clutter:
+            container.has_title = True
+            parent = self.containers[container.parent]
+            parent.has_title |= parent.weight > container.weight and not parent.name.startswith("main")
+
+    def _add_container(self, around: int, name: str, clutter: bool, bonus: float) -> int:
         """Inside clutter, such as a form around the whole page, only what is marked as content can be the article."""
         parent = self.containers[around]
         in_clutter = clutter or parent.in_clutter
@@ -198,23 +232,23 @@ class Outline:
             weight = bonus
         else:
             weight = bonus * CLUTTER_PENALTY if bonus > 1 and not clutter else 0.0
-        path = xxhash.xxh64_intdigest(step, parent.path) >> 1
-        self.containers.append(Container(around, step, path, clutter, in_clutter, weight))
+        path = xxhash.xxh64_intdigest(SERIAL_NUMBER.sub("", name), parent.path) >> 1
+        self.containers.append(Container(around, name, path, clutter, in_clutter, weight))
         return len(self.containers) - 1
 
 
-def _read_attributes(text: str) -> tuple[list[str], set[str], bool]:
-    """An element's sorted classes without digits, the words in all its names, and whether it is hidden."""
+def _read_attributes(text: str) -> tuple[str, set[str], bool]:
+    """An element's id and sorted classes as in ``#id.a.b``, the words in all its names, and whether it is hidden."""
     if not text:
-        return [], set(), False
+        return "", set(), False
     attributes = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(text)}
-    classes, *others = (
-        [name for name in attributes.get(kind, "").split() if not name.startswith(MODIFIERS)]
-        for kind in ("class", "id", "role", "itemprop")
+    ids, classes, *others = (
+        sorted(name for name in attributes.get(kind, "").split() if not name.startswith(MODIFIERS))
+        for kind in ("id", "class", "role", "itemprop")
     )
-    words = set(re.findall("[a-z]+", " ".join(chain(classes, *others))))
+    words = set(NAME_WORD.findall(" ".join(chain(ids, classes, *others))))
     hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    return sorted({name for name in classes if not re.search(r"\d", name)}), words, hidden
+    return ".".join(["#".join(["", *ids]), *classes]), words, hidden
 
 
 def _events(page: str) -> Iterator[tuple[str, bool, str, str]]:

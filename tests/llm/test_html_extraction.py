@@ -29,7 +29,7 @@ and on and on and on and on.</p></article></section></article></main><div class=
 
 def own_text(page: str) -> str:
     outline = Outline(page)
-    return outline.text(outline.best_path())
+    return outline.text(outline.candidates()[0])
 
 
 def blog_page(number: int, article: str, talk: str) -> str:
@@ -61,6 +61,28 @@ def test_a_page_alone_gives_its_article(page, text):
     assert own_text(page) == text
 
 
+@pytest.mark.parametrize(
+    ("part", "page"),
+    [
+        ("<div class='x{n}q'>{html}</div>", "<div id=wrap>{parts}</div>"),
+        ("<div>{html}</div>", "{parts}"),
+        ("<td>{html}", "<table><tr>{parts}</table>"),
+        ("<div class='box-{n}'>{html}</div>", "<main>{parts}</main>"),
+    ],
+)
+def test_an_article_is_found_among_parts_that_have_no_telling_names(part, page):
+    links = "".join(f"<li><a href='/{n}'>{line(n, 2)}</a>" for n in range(5))
+    blocks = ["Title", line(10, 50), line(11, 30)]
+    parts = [
+        f"<h1>Site</h1><ul>{links}</ul>",
+        "<h1>{}</h1><p>{}</p><ul>{links}</ul><p>{}</p>".format(*blocks, links=links),
+        f"<p>{line(12, 20)}</p>",
+        "".join(f"<div><p>{line(n, 25)}</p></div>" for n in (13, 14, 15)),
+    ]
+    whole = page.format(parts="".join(part.format(n=n, html=own) for n, own in enumerate(parts)))
+    assert own_text(whole) == "\n".join(blocks)
+
+
 @examples
 @given(
     st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <a </a> <nav> </nav> <td> <li> <!-- = \" > x &".split()))
@@ -78,7 +100,7 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(table, as_if_large):
     pages = table([*rows, other_layout, alone], PAGES)
     paths = host_paths(pages)
     assert_rows(
-        paths.select("host", "winners.votes", "winners.steps"), [("blog.example", [5], ["body > div.w > div.b"])]
+        paths.select("host", "winners.votes", "winners.steps"), [("blog.example", [5], ["body > div.w > div.a1x.b.n-"])]
     )
     expected = [*((n, text, True) for n, text in articles.items()), (6, "About us", False), (7, line(50, 20), False)]
     assert_rows(extract_main_text(pages).drop("url"), expected)
