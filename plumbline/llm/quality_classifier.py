@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import json
+from dataclasses import asdict
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plumbline.llm import subwords
 from plumbline.llm.rows import KEY, row_key
 from plumbline.llm.subwords import Model, Settings
 from plumbline.llm.texts import text_function, utf8
-from plumbline.session import scratch_table
+from plumbline.session import scratch_table, small_frame
 
 SAMPLE_ROWS = 6000
 SAMPLE_BYTES = 24 << 20
@@ -45,6 +48,21 @@ def fit_quality_model(
     return subwords.train(examples["text"].combine_chunks(), examples["label"].to_pylist(), 2, settings)
 
 
+def save_model(spark: SparkSession, model: Model, folder: str) -> None:
+    """Write ``model`` as one Parquet row into a new folder, so that later crawls are scored without a new fit."""
+    row = (json.dumps(asdict(model.settings)), model.embeddings.tobytes(), model.output.tobytes())
+    small_frame(spark, [row], "settings string, embeddings binary, output binary").write.parquet(folder)
+
+
+def load_model(spark: SparkSession, folder: str) -> Model:
+    """The model that :func:`save_model` wrote."""
+    stored, *matrices = spark.read.parquet(folder).first()
+    options = json.loads(stored)
+    settings = Settings(**options | {"gram_lengths": tuple(options["gram_lengths"])})
+    embeddings, output = (np.frombuffer(matrix, np.float32) for matrix in matrices)
+    return Model(settings, embeddings.reshape(-1, settings.dimensions), output.reshape(settings.dimensions, -1))
+
+
 def quality_score(text: Column | str, model: Model) -> Column:
     """The probability of label 1 for each whole text. A null text scores as an empty one does."""
     bucket_logits, settings = model.embeddings @ model.output, model.settings
