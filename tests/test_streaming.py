@@ -5,6 +5,7 @@ from functools import partial
 
 import pytest
 
+from plumbline.cli import main
 from plumbline.plans import permits_sql
 from plumbline.plans.cards import naive_bayes_predictions
 from plumbline.plans.permits import ONLY_LOAD
@@ -73,6 +74,17 @@ def test_each_permit_row_is_staged_or_quarantined_once(spark, feed):
     assert_rows(reasons, [(2, None, "missing_date"), (5, "soon", "bad_date")])
 
 
+def test_the_command_line_streams_csv_with_a_checkpoint_of_its_own(spark, tmp_path):
+    (arrivals := tmp_path / "inbox" / PERMITS.table).mkdir(parents=True)
+    row, columns = permit(1, permit_number='a,"b"\r\n'), SCHEMAS[PERMITS.table]
+    write_csv(arrivals / "1.csv", map(str.title, reversed(columns)), [map(row.get, reversed(columns))], "\r\n")
+    folders = (f"--{name}={tmp_path / name}" for name in ("inbox", "output-folder", "checkpoint-folder"))
+    main(["stream-permits", "--file-format=csv", *folders])
+    current = TableStore(spark, tmp_path / "output-folder").latest().read("current_permits")
+    assert_rows(current.select("permit_number", "rows_seen"), [(row["permit_number"], 1)])
+    assert (tmp_path / "checkpoint-folder" / "current_permits" / "commits" / "0").exists()
+
+
 def test_an_old_version_that_arrives_late_replaces_nothing(feed):
     stream, version = feed(permits.keep_current_permits), partial(permit, permit_number="P")
     stream.deliver(permit_applications=[version(2, month=5), version(1, month=5, estimated_cost=1.0), permit(3)])
