@@ -59,6 +59,8 @@ ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 # A word of a name may end in digits, but letters between digits are part of a generated code.
 NAME_WORD = re.compile(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])")
 SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
+# Eight digits are beyond Unicode already, and Python refuses to read thousands.
+LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 WHITE_SPACE = re.compile(r"[^\S \x1c-\x1f][^\S\x1c-\x1f]*| [^\S\x1c-\x1f]+")
 
 
@@ -172,7 +174,7 @@ class Outline:
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].muted:
-            self._pending.append(text := html.unescape(text))
+            self._pending.append(text := html.unescape(LONG_NUMBER.sub(r"&#\1", text)))
             container = self.containers[self._open[-1].container]
             if self._open_tags["a"]:
                 container.link_chars += len(text.strip())

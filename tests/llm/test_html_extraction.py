@@ -53,9 +53,10 @@ def line(seed: int, words: int) -> str:
         ("<article>Before<div class=ad>Buy</div>after</article>", "Before\nafter"),
         ("<article><a class=ad href=x><div>Buy</div></a><p>Text</p></article>", "Text"),
         (f"<article class='tag-social'>Short</article><div id=comments><article>{'Talk. ' * 99}", "Short"),
+        (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
         ("<div>" * 20_000 + "Deep", "Deep"),
     ],
-    ids=range(11),
+    ids=range(12),
 )
 def test_a_page_alone_gives_its_article(page, text):
     assert own_text(page) == text
