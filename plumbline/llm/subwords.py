@@ -28,6 +28,7 @@ from plumbline.llm.texts import (
 )
 
 END_OF_TEXT, REPEATED_WORD, RESERVED_BUCKETS = 0, 1, 2
+TRAINING_SLICE_BYTES = 1 << 18
 
 
 @dataclass(frozen=True)
@@ -61,11 +62,12 @@ def train(texts: pa.Array, labels: Sequence[int], classes: int, settings: Settin
     shape = (settings.buckets, settings.dimensions)
     embeddings = np.zeros(shape, np.float32)
     output = random.normal(size=(settings.dimensions, classes)).astype(np.float32)
-    examples = [bag for part in slices(texts) for bag in bags(texts[part], settings)]
+    examples = [bag for part in slices(texts, TRAINING_SLICE_BYTES) for bag in bags(texts[part], settings)]
     epochs = max(settings.epochs, settings.min_steps // max(len(examples), 1))
     order = [example for _ in range(epochs) for example in random.permutation(len(examples))]
     for step, example in enumerate(order):
-        buckets, shares = examples[example]
+        buckets, counts = examples[example]
+        shares = counts.astype(np.float32) / np.float32(counts.sum())
         vectors = embeddings.take(buckets, axis=0)
         hidden = shares @ vectors
         error = softmax(hidden @ output)
@@ -98,7 +100,7 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 
 def bags(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each text, its distinct buckets and the share of its hashes that falls into each."""
+    """For each text, its distinct buckets and how many of its hashes fall into each."""
     words = coded_words(texts)
     buckets, offsets = subword_buckets(words.distinct, settings)
     sizes = np.diff(offsets)
@@ -108,7 +110,7 @@ def bags(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.n
         distinct, counts = np.unique(
             np.append(buckets[ranges(offsets[codes], sizes[codes])], marks), return_counts=True
         )
-        yield distinct, (counts / counts.sum()).astype(np.float32)
+        yield distinct, counts.astype(np.min_scalar_type(counts.max()))
 
 
 def _repeated_words(words: Words) -> np.ndarray:
