@@ -2,6 +2,8 @@
 
 One page can mislead: its comments may be longer than its article. But the pages of a host come from a few templates.
 So every page votes for the tag-and-class path of its best container, and all are then read by the winning paths.
+A path that most pages which have it pass over never wins, so the stray votes of a common template cannot outnumber
+the pages of a rare one.
 """
 
 from __future__ import annotations
@@ -17,25 +19,32 @@ from plumbline.llm.texts import as_strings, slices, text_function, utf8
 from plumbline.operators.joins import Link, lookup
 from plumbline.session import scratch_table
 
-PATHS_PER_HOST = 4
+PATHS_PER_HOST = 16
 MIN_VOTES = 2
+MIN_SUPPORT = 1 / 3
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-BALLOT = pa.struct({"path": pa.int64(), "steps": pa.string()})
+BALLOT = pa.struct({"path": pa.int64(), "steps": pa.string(), "offered": pa.list_(pa.int64())})
 EXTRACT = pa.struct({"text": pa.string(), "by_consensus": pa.bool_()})
 
 
 def host_paths(pages: DataFrame, *, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """For each ``host``, its ``winners``: the ``PATHS_PER_HOST`` most voted paths that have ``MIN_VOTES``, best first.
+    """For each ``host``, its ``winners``: the ``PATHS_PER_HOST`` most voted paths, best first.
 
-    Each has its ``place``, ``votes``, ``path`` hash and readable ``steps``. Equal votes go to the lower hash. Pages
-    without a host or without text do not vote, and repeated rows vote each.
+    A winner needs ``MIN_VOTES``, and those of ``MIN_SUPPORT`` of the pages that have it. Each has its ``place``,
+    ``votes``, ``path`` hash and readable ``steps``. Equal votes go to the lower hash. Pages without a host or without
+    text do not vote, and repeated rows vote each.
     """
-    ballot = text_function(lambda: _ballots, "path long, steps string")
-    ballots = pages.select(_host(url_col), ballot(html_col).alias("ballot")).select("host", "ballot.*")
-    valid = ballots.where("host != '' AND path IS NOT NULL")
-    tally = valid.groupBy("host", "path", "steps").agg(F.count("*").alias("votes"))
+    ballot = text_function(lambda: _ballots, "path long, steps string, offered array<long>")
+    ballots = pages.select(_host(url_col), ballot(html_col).alias("ballot")).where("host != ''")
+    offers = ballots.selectExpr("host", "ballot.path AS chosen", "ballot.steps", "explode(ballot.offered) AS path")
+    tally = offers.groupBy("host", "path").agg(
+        F.count("*").alias("pages"),
+        F.expr("count_if(path = chosen) AS votes"),
+        F.expr("array_min(collect_set(IF(path = chosen, steps, NULL))) AS steps"),
+    )
+    supported = tally.where(F.col("votes") >= F.greatest(F.lit(MIN_VOTES), MIN_SUPPORT * F.col("pages")))
     place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = tally.where(f"votes >= {MIN_VOTES}").withColumn("place", place).where(f"place <= {PATHS_PER_HOST}")
+    leading = supported.withColumn("place", place).where(f"place <= {PATHS_PER_HOST}")
     return leading.groupBy("host").agg(
         F.sort_array(F.collect_list(F.struct("place", "votes", "path", "steps"))).alias("winners")
     )
@@ -74,8 +83,9 @@ def _host(url_col: str) -> Column:
 def _ballots(pages: pa.Array) -> pa.Array:
     ballots = []
     for outline in map(Outline, as_strings(pages).to_pylist()):
-        best = outline.candidates()[0]
-        ballots.append((best.path, outline.describe(best)) if outline.text(best) else (None, None))
+        candidates = outline.candidates()
+        best, offered = candidates[0], sorted({candidate.path for candidate in candidates})
+        ballots.append((best.path, outline.describe(best), offered if outline.text(best) else []))
     return pa.array(ballots, BALLOT)
 
 

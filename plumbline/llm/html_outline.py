@@ -17,6 +17,7 @@ RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea tit
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("article center div form header main section td".split())
 LISTS = frozenset(("ol", "ul"))
+SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
 TEXT_BLOCKS = frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li p pre "
     "summary table tbody tfoot th thead tr".split()
@@ -36,14 +37,21 @@ IMPLIED_ENDS = {
 
 # Words in class, id and role attributes that mark what surrounds an article, its readers' comments, and the article.
 CLUTTER_WORDS = frozenset(
-    "ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie "
-    "cookies footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo related share "
-    "sidebar social sponsor sponsored subscribe widget".split()
+    "ad adbox ads adsbygoogle adslot advert advertisement advertising adverts alert banner breadcrumb breadcrumbs "
+    "complementary consent contentinfo cookie cookies footer gdpr masthead menu modal nav navbar navigation newsletter "
+    "notice notices pager pagination popup promo recommendations related share sharing sidebar sidenav signup social "
+    "sponsor sponsored submenu subscribe toolbar topbar widget".split()
 )
-COMMENT_WORDS = frozenset("comment commentlist comments discussion replies".split())
+COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
-# Classes that begin like this tell what an element has or is about, not what it is.
-MODIFIERS = ("category-", "has-", "no-", "tag-", "with-")
+# Names like these tell what an element has, is about or has switched on, not what it is.
+MODIFIER = re.compile(r"^(?:category|tag)-|(?<![a-z])(?:has|no|with|without)[-_]|[-_](?:open|closed|enabled|disabled)$")
+# Subheadings that open the comments or the further reading beside an article.
+CLUTTER_HEADING = re.compile(
+    r"(?:(?:\d+|reader|user) )?comments?(?: \(\d+\))?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
+    r"|(?:more|related) (?:articles|posts|stories)|most (?:popular|read)|advertisement",
+    re.IGNORECASE,
+)
 
 NESTING_DECAY = 0.5
 ELEMENT_BONUS, WORD_BONUS, TITLE_BONUS, CLUTTER_PENALTY = 3.0, 1.3, 3.0, 0.1
@@ -56,8 +64,11 @@ MARKUP = re.compile(
     re.DOTALL | re.VERBOSE,
 )
 ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+TELLING_ATTRIBUTE = re.compile(r"(?:id|class|role|itemprop|style)\s*=|hidden", re.IGNORECASE)
 # A word of a name may end in digits, but letters between digits are part of a generated code.
 NAME_WORD = re.compile(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])")
+HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
+CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
 SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
 LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
@@ -79,6 +90,7 @@ class Container:
     clutter: bool
     in_clutter: bool
     weight: float
+    first_block: int = 0
     plain_chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -183,9 +195,18 @@ class Outline:
 
     def _end_block(self) -> None:
         if text := WHITE_SPACE.sub(" ", "".join(self._pending)).strip(" "):
+            if self._open[-1].block in SUBHEADINGS and CLUTTER_HEADING.fullmatch(text):
+                self._mark_headed_clutter()
             self.blocks.append(Block(self._open[-1].container, text))
         self._pending.clear()
 
+    def _mark_headed_clutter(self) -> None:
+        """A container that begins with the current heading is clutter, unless it is the body or marked as content."""
+        number = self._open[-1].container
+        container = self.containers[number]
+        if number and container.first_block == len(self.blocks) and container.weight <= 1:
+            container.clutter, container.in_clutter, container.weight = True, True, 0.0
+
     def _close(self, tag: str) -> None:
         """Close the innermost ``tag`` and all within it. A misnested inline end tag does not end a visible block."""
         while self._open_tags[tag]:
@@ -206,6 +227,8 @@ class Outline:
         _, container, block, muted = self._open[-1]
         if not muted:
             marks, words, hidden = _read_attributes(attribute_text)
+            if tag == "main":
+                words &= CONTENT_WORDS
             in_article = self._open_tags["article"] > 0 or self.containers[container].weight > 1
             clutter = tag == "form" or bool(words & CLUTTER_WORDS) or ("header" in {tag, *words} and not in_article)
             unwanted = tag in PAGE_FURNITURE or tag in CONTROLS or bool(words & COMMENT_WORDS)
@@ -235,24 +258,27 @@ class Outline:
         else:
             weight = bonus * CLUTTER_PENALTY if bonus > 1 and not clutter else 0.0
         path = xxhash.xxh64_intdigest(SERIAL_NUMBER.sub("", name), parent.path) >> 1
-        self.containers.append(Container(around, name, path, clutter, in_clutter, weight))
+        self.containers.append(Container(around, name, path, clutter, in_clutter, weight, len(self.blocks)))
         return len(self.containers) - 1
 
 
 def _read_attributes(text: str) -> tuple[str, set[str], bool]:
     """An element's id and sorted classes as in ``#id.a.b``, the words in all its names, and whether it is hidden."""
-    if not text:
+    if not TELLING_ATTRIBUTE.search(text):
         return "", set(), False
-    attributes = {name.lower(): value.strip("\"'").lower() for name, value in ATTRIBUTE.findall(text)}
-    ids, classes, *others = (
-        sorted(name for name in attributes.get(kind, "").split() if not name.startswith(MODIFIERS))
-        for kind in ("id", "class", "role", "itemprop")
-    )
+    attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(text)}
+    ids, classes, *others = (_names(attributes.get(kind, "")) for kind in ("id", "class", "role", "itemprop"))
     words = set(NAME_WORD.findall(" ".join(chain(ids, classes, *others))))
-    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+    words.update(name.replace("-", "") for name in (*ids, *classes))
+    hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
     return ".".join(["#".join(["", *ids]), *classes]), words, hidden
 
 
+def _names(value: str) -> list[str]:
+    """The names in an attribute that are no modifiers, sorted, and with ``cookieBar`` written as ``cookie-bar``."""
+    return sorted(name for name in CAMEL_HUMP.sub("-", value).lower().split() if not MODIFIER.search(name))
+
+
 def _events(page: str) -> Iterator[tuple[str, bool, str, str]]:
     """Each tag as the text before it, whether it closes, its name and its attributes; a nameless one ends the page."""
     position, text = 0, []

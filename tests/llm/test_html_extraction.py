@@ -62,6 +62,38 @@ def test_a_page_alone_gives_its_article(page, text):
     assert own_text(page) == text
 
 
+@pytest.mark.parametrize(
+    "clutter",
+    [
+        "<div class=commentList><p>{}</div>",
+        "<div id=cookieBar>{}</div>",
+        "<div class=side-bar>{}</div>",
+        "<div class=sideBar>{}</div>",
+        "<ins class=adsbygoogle>{}</ins>",
+        "<div id=disqus_thread><p>{}</div>",
+        "<p style='Visibility : hidden'>{}</p>",
+        "<section><h2>12 Comments</h2><div><p>{}</div></section>",
+        "<div class=q7><h3>Related articles</h3><p>{}</div>",
+    ],
+)
+def test_clutter_within_an_article_goes_however_long_it_is(clutter):
+    assert own_text(f"<article><h1>Title</h1><p>Text</p>{clutter.format(line(1, 200))}</article>") == "Title\nText"
+
+
+@pytest.mark.parametrize(
+    "wrapper",
+    [
+        "<article class='post comments-open'>",
+        "<div class=page-with-sidebar><div>",
+        "<div class=hasSidebar>",
+        "<main class=sidebar-left>",
+        "<div style='backface-visibility: hidden'>",
+    ],
+)
+def test_a_wrapper_that_only_mentions_clutter_keeps_its_article(wrapper):
+    assert own_text(f"{wrapper}<h1>Title</h1><p>Text<h2>Comments</h2><p>More") == "Title\nText\nComments\nMore"
+
+
 @pytest.mark.parametrize(
     ("part", "page"),
     [
@@ -107,6 +139,14 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(table, as_if_large):
     assert_rows(extract_main_text(pages).drop("url"), expected)
 
 
+def test_stray_votes_of_a_common_layout_do_not_outnumber_a_rare_one(table):
+    articles = [line(number, 5 if number < 3 else 80) for number in range(14)]
+    common = [blog_page(number, text, line(number + 50, 20)) for number, text in enumerate(articles)]
+    mixed = [*common[:12], *(page.replace("a1x", "gallery") for page in common[12:])]
+    pages = table([(number, "https://blog.example/", page) for number, page in enumerate(mixed)], PAGES)
+    assert_rows(extract_main_text(pages).drop("url"), [(number, text, True) for number, text in enumerate(articles)])
+
+
 def test_odd_rows_are_each_extracted(table):
     long = [line(seed, 60) for seed in range(1500)]
     cases = [
