@@ -10,7 +10,7 @@ transforms of its shards to find the repeated intervals (see ``bwt``). Three ste
   on one occurrence of every window, and those are cut again with longer grams to find the repeats between buckets.
   The last gram is the whole window, where equal windows are identical fragments, so that no crowd is left.
 
-Joins on anchors and digests read two stored tables, which is the shape in which adaptive execution splits hot keys.
+The places of a passage that many documents share have one anchor and one digest, so the joins on those salt hot keys.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from plumbline.llm import fragments
 from plumbline.llm.rows import KEY, row_key
 from plumbline.llm.steps import settled
 from plumbline.llm.texts import read_once, slices, utf8
+from plumbline.operators.joins import Link, lookup
 from plumbline.session import shuffle_partitions
 
 MIN_BYTES = 200
@@ -34,6 +35,7 @@ CUT_SLICE_BYTES = 1 << 16
 DIGEST = ["digest_high", "digest_low"]
 # A text under search is the part of a document or fragment that starts at this origin.
 PART = [*KEY, "origin"]
+PLACE = ", ".join([*PART, "start"])
 
 
 def remove_repeats(
@@ -103,9 +105,10 @@ def _find_spans(texts: DataFrame, window: int, grams: Sequence[int], bucket_byte
     spans = merged.where("text IS NULL").drop("text")
     if crowded:
         passed_on = merged.where("text IS NOT NULL").withColumnRenamed("start", "origin")
-        between_buckets = _find_spans(passed_on, window, grams[1:], bucket_bytes)
-        spans = _united(spans.unionByName(between_buckets)).select(*KEY, F.inline("spans"))
-    located = places.join(spans.toDF(*DIGEST, "first", "last"), DIGEST)
+        spans = spans.unionByName(_find_spans(passed_on, window, grams[1:], bucket_bytes))
+    by_digest = Link.by(_united(spans).toDF(*DIGEST, "spans"), *DIGEST)
+    spanned = lookup(places, by_digest, spread_by=PLACE, how="inner")
+    located = spanned.select(*PART, "start", F.inline("spans").alias("first", "last"))
     return located.selectExpr(*KEY, "origin + start + first AS start", "origin + start + last AS stop")
 
 
@@ -133,8 +136,8 @@ def _shared_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
     schema = ", ".join(f"{name} long" for name in (*PART, *fragments.Cuts._fields[1:]))
     cuts = settled(texts.select(*PART, "text").mapInArrow(cut, schema), "fragment-places")
     shared = cuts.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1").select("anchor")
-    found = cuts.drop("sightings").join(settled(shared, "shared-anchors"), "anchor")
-    return settled(found, "shared-places")
+    by_anchor = Link.by(settled(shared, "shared-anchors"), "anchor")
+    return settled(lookup(cuts.drop("sightings"), by_anchor, spread_by=PLACE, how="left_semi"), "shared-places")
 
 
 def _distinct_fragments(places: DataFrame, texts: DataFrame, salts: Column) -> DataFrame:
@@ -144,7 +147,7 @@ def _distinct_fragments(places: DataFrame, texts: DataFrame, salts: Column) -> D
     )
     distinct = settled(distinct.select("*", "place.*").drop("place"), "distinct-places")
     crowds = distinct.groupBy("anchor").agg(salts.alias("salts")).where("salts > 1")
-    wanted = distinct.join(settled(crowds, "crowds"), "anchor", "left").fillna({"salts": 1})
+    wanted = lookup(distinct, Link.by(settled(crowds, "crowds"), "anchor"), spread_by=PLACE).fillna({"salts": 1})
     by_text = wanted.groupBy(PART).agg(F.collect_list(F.struct(*wanted.drop(*PART).columns)).alias("wanted"))
     located = texts.select(*PART, "text").dropDuplicates(PART).join(by_text, PART)
 
