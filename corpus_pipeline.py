@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from plumbline.llm import packing, quality_classifier, quality_rules, repeats, simhash
 from plumbline.llm.queries import packing_ids, quality_model, read_corpus_table
 from plumbline.session import build_session, scratch_table
+from plumbline.sources.files import Files
+from plumbline.sources.store import TableStore
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,12 +69,33 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
-def main() -> None:
+def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like :func:`run`, but each result is published in ``work_folder``, so a restarted job skips finished stages.
+
+    A work folder belongs to one state of the input tables. If their files have changed, an error is raised.
+    """
+    store, files = TableStore(spark, work_folder), Files(spark, sf_dir)
+    inputs = [files.digest(f"{sf_dir}/{table}.parquet") for table in ("documents", "labels")]
+    if store.latest().notes.get("inputs", inputs) != inputs:
+        raise ValueError(f"{work_folder} holds the stages of other input files; choose a new work folder.")
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        finished = store.draft()
+        if name not in finished:
+            finished.replace(name, stage(spark, docs, sf_dir))
+            finished.publish(inputs=inputs)
+        docs = finished.read(name)
+    return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
     parser.add_argument("--input-folder", required=True, help="holds documents.parquet and labels.parquet")
     parser.add_argument("--output-folder", required=True, help="a new folder for the sequences")
-    options = parser.parse_args()
-    packed = run(build_session("plumbline corpus pipeline"), options.input_folder)
+    parser.add_argument("--work-folder", help="keeps each stage's result, so that a stopped run can be continued")
+    options = parser.parse_args(arguments)
+    spark, tables = build_session("plumbline corpus pipeline"), options.input_folder
+    packed = resume(spark, tables, options.work_folder) if options.work_folder else run(spark, tables)
     packing.sequences(packed).write.parquet(options.output_folder)
 
 

@@ -2,9 +2,12 @@
 
 from collections import Counter
 
+import pytest
+
 import corpus_pipeline
 from plumbline.llm.queries import read_corpus_table
 from plumbline.session import scratch_table
+from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import ODD_ROWS
 from tests.llm.test_packing import count_valid_sequences
 
@@ -36,3 +39,40 @@ def test_an_empty_corpus_gives_no_sequences(spark, sample_folder, tmp_path):
         read_corpus_table(spark, sample_folder, name).where("FALSE").write.parquet(f"{tmp_path}/{name}.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() == 0 and {"doc_id", "sequence_id", "offset"} <= set(packed.columns)
+
+
+def test_a_stopped_run_continues_after_its_finished_stages_but_not_on_other_input(spark, tmp_path, monkeypatch):
+    for name in ("documents", "labels"):
+        spark.range(4).write.parquet(f"{tmp_path}/{name}.parquet")
+    started = []
+
+    def keep_even(spark, docs, folder):
+        started.append("even")
+        return docs.where("id % 2 = 0")
+
+    def fail_once(spark, docs, folder):
+        started.append("shifted")
+        return docs.where(f"assert_true(id < {len(started)}) IS NULL").selectExpr("id + 1 AS id")
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("even", keep_even), ("shifted", fail_once)])
+    folders = str(tmp_path), f"{tmp_path}/work"
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.resume(spark, *folders)
+    assert_rows(corpus_pipeline.resume(spark, *folders), [(1,), (3,)])
+    assert started == ["even", "shifted", "shifted"]
+    spark.range(4, 6).write.mode("append").parquet(f"{tmp_path}/documents.parquet")
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.resume(spark, *folders)
+
+
+def test_the_command_line_writes_sequences_and_a_second_call_reuses_the_stages(spark, table, tmp_path):
+    table([row for row in ODD_ROWS if row[0] != 11], "doc_id long, text string").write.parquet(
+        f"{tmp_path}/documents.parquet"
+    )
+    table([(6, 1), (9, 1), (12, 0)], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")
+    folders = ["--input-folder", str(tmp_path), "--work-folder", f"{tmp_path}/work"]
+    for output in ("first", "second"):
+        corpus_pipeline.main([*folders, "--output-folder", f"{tmp_path}/{output}"])
+    first = rows_of(spark.read.parquet(f"{tmp_path}/first"))
+    assert first and first == rows_of(spark.read.parquet(f"{tmp_path}/second"))
+    assert all(len(list((tmp_path / "work" / name).iterdir())) == 1 for name, _ in corpus_pipeline.STAGES)
