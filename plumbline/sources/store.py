@@ -6,7 +6,7 @@ see all of a load or none of it. Nothing is overwritten or deleted: a job can re
 replacing, and a failed job leaves only folders that no manifest names. A store has one writer at a time.
 
 A table with a ``scope`` has each file sorted by a hash of those columns, so that Parquet's page statistics let a small
-batch read only the pages that it touches.
+batch read only the pages that it touches. A larger batch filters the scan instead, so untouched rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -17,14 +17,17 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from plumbline.operators.grouping import first_per_key
+from plumbline.operators.joins import fits_broadcast
 from plumbline.session import in_parallel
 from plumbline.sources.files import Files
 
 MAX_CHANGE_FOLDERS = 8
 MAX_PROBED_SCOPES = 512
+MAX_BROADCAST_SCOPES = 1_000_000
 PAGE_ROWS = 1000
 
 _SCOPE_HASH = "_scope_hash"
@@ -74,20 +77,29 @@ class Release:
     def probe(self, name: str, arrived: DataFrame) -> DataFrame:
         """A part of a table that holds all rows which share their scope columns with an ``arrived`` row.
 
-        Beyond ``MAX_PROBED_SCOPES`` different scopes, or without a scope, that part is the whole table.
+        Up to ``MAX_PROBED_SCOPES`` different scopes are looked up by page. The hashes of up to ``MAX_BROADCAST_SCOPES``
+        are broadcast to the scans of a large table. Beyond that, or without a scope, the part is the whole table.
         """
         folders, scope = self.folders(name), self._tables[name].get("scope")
-        hashes = arrived.selectExpr(_scope_hash(scope)).distinct().take(MAX_PROBED_SCOPES + 1) if scope else []
-        if not scope or len(hashes) > MAX_PROBED_SCOPES:
+        if not scope:
             return self._merged(name, folders)
-        return self._merged(name, folders, _any_of([f"{_SCOPE_HASH} = {row[0]}L" for row in hashes] or ["FALSE"]))
-
-    def _merged(self, name: str, folders: Sequence[str], wanted: str = "TRUE") -> DataFrame:
+        hashes = arrived.selectExpr(_scope_hash(scope)).distinct()
+        if len(first := hashes.take(MAX_PROBED_SCOPES + 1)) <= MAX_PROBED_SCOPES:
+            on_pages = _any_of([f"{_SCOPE_HASH} = {row[0]}L" for row in first] or ["FALSE"])
+            return self._merged(name, folders, lambda rows: rows.where(on_pages))
+        whole = self._merged(name, folders)
+        if fits_broadcast(whole) or hashes.count() > MAX_BROADCAST_SCOPES:
+            return whole
+        return self._merged(name, folders, lambda rows: rows.join(F.broadcast(hashes), _SCOPE_HASH, "left_semi"))
+
+    def _merged(
+        self, name: str, folders: Sequence[str], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
         table = self._tables[name]
         reader = self.store.spark.read.schema(StructType.fromJson(table["schema"]).add(_SCOPE_HASH, "long"))
 
         def rows_in(*paths: str) -> DataFrame:
-            return reader.parquet(*paths).where(wanted).drop(_SCOPE_HASH)
+            return narrowed(reader.parquet(*paths)).drop(_SCOPE_HASH)
 
         if not table["key"] or len(folders) == 1:
             return rows_in(*folders)

@@ -25,12 +25,21 @@ def executed_plan(frame: DataFrame) -> str:
 
 def rows_read_by(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many rows the stages that ``action`` starts read from files."""
+    return sum(stage.inputRecords() for stage in _stages_of(spark, action))
+
+
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many rows the stages that ``action`` starts write to shuffles."""
+    return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
+
+
+def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     stages = filter(spark.sparkContext.statusTracker().getStageInfo, range(first, context.dagScheduler().nextStageId()))
-    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+    return [context.statusStore().lastStageAttempt(stage) for stage in stages]
 
 
 def run_sql(sql: str, folder: str) -> tuple[list[str], list[tuple]]:

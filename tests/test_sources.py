@@ -11,7 +11,7 @@ from plumbline.sources import store as store_module
 from plumbline.sources.csv_files import MissingColumnsError, read_csv, read_export, snake_case
 from plumbline.sources.store import TableStore
 from plumbline.sources.tables import SCHEMAS
-from tests.compare import assert_rows, rows_of, rows_read_by
+from tests.compare import assert_rows, rows_of, rows_read_by, rows_shuffled_by
 from tests.made_up import FREE_TEXT, NOT_NUMBERS, odd_tables, write_csv, write_exports
 
 ID_AND_TEXT = {"id": "int", "free_text": "string"}
@@ -160,3 +160,14 @@ def test_small_changes_neither_rewrite_nor_scan_a_large_table(spark, store, monk
     assert draft.folders("t")[0] == large and len(draft.folders("t")) <= 4
     expected = [(key, min(key, 6) if key < 8 else 0) for key in range(20)]
     assert rows_read_by(spark, lambda: assert_rows(draft.probe("t", spark.range(20)), expected)) < 25_000
+
+
+def test_a_batch_of_thousands_of_keys_shuffles_only_the_rows_that_it_touches(spark, store, as_if_large, monkeypatch):
+    draft = store.draft()
+    for edit, rows in enumerate([200_000, 50_000, 1_000]):
+        draft.upsert("t", spark.range(rows).selectExpr("id", f"{edit} AS edit"), ["id"], scope=["id"])
+    arrived = spark.range(0, 200_000, 100)
+    expected = [(key, (key < 50_000) + (key < 1_000)) for key in range(0, 200_000, 100)]
+    assert rows_shuffled_by(spark, lambda: assert_rows(draft.probe("t", arrived), expected)) < 20_000
+    monkeypatch.setattr(store_module, "MAX_BROADCAST_SCOPES", 1_999)
+    assert draft.probe("t", arrived).count() == 200_000
