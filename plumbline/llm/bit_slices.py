@@ -2,14 +2,22 @@
 
 Slice s of an attribute is a bitmap of bit s of that attribute in all rows. One operation on a 64-bit word thus works
 on 64 rows, and a weighted sum of attributes is again a list of slices.
+
+A search adds only the leading bits of attributes and weights. What that leaves out has a known bound, so the rows
+whose coarse sum lies further below the k-th are out for certain, and only the few others are scored exactly.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 import numpy as np
 
+# Fewer bits mean fewer additions but more rows at the boundary. They never change a result.
+ATTRIBUTE_BITS = 7
+WEIGHT_BITS = 5
+
 
 class Block(NamedTuple):
     """Rows in order of ``ids``. ``slices[attribute, bit]`` holds their values less the attribute's floor."""
@@ -34,19 +42,37 @@ def bitmap(flags: np.ndarray) -> np.ndarray:
     return np.packbits(np.pad(flags, padding), axis=-1, bitorder="little").view("<u8")
 
 
+def flags_of(bitmaps: np.ndarray) -> np.ndarray:
+    """The inverse of :func:`bitmap`, with the padding left on."""
+    return np.unpackbits(np.ascontiguousarray(bitmaps).view(np.uint8), axis=-1, bitorder="little").view(bool)
+
+
+def vectors_of(block: Block) -> np.ndarray:
+    """The matrix that a block was built from, in order of its ids."""
+    vectors = np.repeat(block.floors[:, None], len(block.ids), axis=1)
+    for bit in range(block.slices.shape[1]):
+        vectors += flags_of(block.slices[:, bit])[:, : len(block.ids)].astype(np.int64) << bit
+    return np.ascontiguousarray(vectors.T)
+
+
 def search(block: Block, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the ids and inner products of the ``k`` best rows that do not have the query's id."""
+    """For each query, the ids and inner products of the ``k`` best rows without the query's id; lower ids win ties."""
     depth = block.slices.shape[1]
     if (np.abs(queries).astype(float) @ (np.abs(block.floors) + 2.0**depth)).max() >= 2.0**62:
         raise OverflowError("The inner products do not fit 64 bits; choose a smaller scale.")
-    signed = np.stack((block.slices, ~block.slices))
+    dropped = max(depth - ATTRIBUTE_BITS, 0)
+    signed = np.stack((block.slices[:, dropped:], ~block.slices[:, dropped:]))
+    vectors = vectors_of(block)
+    diameter = _diameter(vectors - block.floors)
     found = []
     for query_id, weights in zip(query_ids, queries):
-        total = weighted_sum(signed, weights)
-        rows = top_rows(total, bitmap(block.ids != query_id), k)
-        bits = (total[:, rows // 64] >> (rows % 64).astype(np.uint64) & 1).astype(np.int64)
-        constant = weights @ block.floors + weights[weights < 0].sum() * ((1 << depth) - 1)
-        found.append((block.ids[rows], (1 << np.arange(len(total))) @ bits + constant))
+        coarse, margin = _coarse_weights(weights, 1 << dropped, diameter)
+        total, eligible = weighted_sum(signed, coarse), bitmap(block.ids != query_id)
+        boundary = max(kth_highest(total, eligible, k) - margin, 0)
+        rows = np.flatnonzero(flags_of(eligible & at_least(total, boundary)))
+        scores = vectors[rows] @ weights
+        best = np.argsort(-scores, kind="stable")[:k]
+        found.append((block.ids[rows[best]], scores[best]))
     return found
 
 
@@ -79,18 +105,43 @@ def weighted_sum(signed: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return total
 
 
-def top_rows(total: np.ndarray, eligible: np.ndarray, k: int) -> np.ndarray:
-    """The ``k`` eligible rows with the highest sums, and of those with equal sums the first.
+def kth_highest(total: np.ndarray, eligible: np.ndarray, k: int) -> int:
+    """The ``k``-th highest sum of the eligible rows, or 0 if they are fewer.
 
-    From the most significant slice down, undecided rows that have the bit either all win or become the only ones
-    still undecided. What is undecided at the end ties exactly, and fills the places left.
+    From the most significant slice down, undecided rows that have the bit either all lie ahead of the ``k``-th or
+    become the only ones still undecided.
     """
-    winners, undecided = np.zeros_like(eligible), eligible
+    value, undecided = 0, eligible
     for bits in total[::-1]:
-        ahead = winners | undecided & bits
-        if np.bitwise_count(ahead).sum() > k:
-            undecided = undecided & bits
+        ahead = int(np.bitwise_count(undecided & bits).sum())
+        if ahead >= k:
+            value, undecided = 2 * value + 1, undecided & bits
         else:
-            winners, undecided = ahead, undecided & ~bits
-    won, tied = (np.flatnonzero(np.unpackbits(rows.view(np.uint8), bitorder="little")) for rows in (winners, undecided))
-    return np.concatenate((won, tied[: k - len(won)]))
+            value, undecided, k = 2 * value, undecided & ~bits, k - ahead
+    return value
+
+
+def at_least(total: np.ndarray, value: int) -> np.ndarray:
+    """The bitmap of the rows whose sum reaches ``value``, which has no more bits than ``total`` has slices."""
+    reached = ~np.zeros(total.shape[1], np.uint64)
+    for level, bits in enumerate(total):
+        reached = reached & bits if value >> level & 1 else reached | bits
+    return reached
+
+
+def _diameter(vectors: np.ndarray) -> float:
+    """An upper bound on the distance between any two rows."""
+    return 2 * float(np.linalg.norm(vectors - vectors.mean(axis=0), axis=1).max())
+
+
+def _coarse_weights(weights: np.ndarray, attribute_step: int, diameter: float) -> tuple[np.ndarray, int]:
+    """``weights`` rounded to their leading bits, and the lead in coarse sums beyond which a row must score higher.
+
+    Dropped slices hide less than one step of each attribute. Rounding the weights shifts the difference between two
+    rows by at most their distance times the length of the rounding error (Cauchy-Schwarz).
+    """
+    step = 1 << max(int(np.abs(weights).max()).bit_length() - WEIGHT_BITS, 0)
+    coarse = (weights + step // 2) // step
+    rounding = float(np.linalg.norm((weights - coarse * step) / step))
+    hidden = int(np.abs(coarse).sum()) * (attribute_step - 1) + rounding * diameter
+    return coarse, math.ceil(hidden / attribute_step)

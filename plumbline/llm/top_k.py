@@ -1,7 +1,8 @@
 """Exact top-k search by inner product over a bit-sliced index.
 
 The index is a table of blocks with a bounded number of rows. Each batch of queries meets each block in one tile, which
-returns its k best rows per query, so nothing is broadcast and no task's memory grows with the tables.
+returns its k best rows per query, so nothing is broadcast and no task's memory grows with the tables. A block is
+copied once per batch, so batches are as large as memory allows, and smaller only to give every core a tile.
 """
 
 from __future__ import annotations
@@ -21,7 +22,8 @@ from plumbline.session import scratch_table, shuffle_partitions
 
 SCALE = 1024
 BLOCK_VALUES = 1 << 21
-BATCH_QUERIES = 128
+BATCH_VALUES = 1 << 20
+MIN_BATCH_QUERIES = 128
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ def search(
     *,
     id_col: str = "vec_id",
     vector_col: str = "embedding",
-    batch_queries: int = BATCH_QUERIES,
+    batch_values: int = BATCH_VALUES,
 ) -> DataFrame:
     """Each query's ``k`` highest integer inner products, or all if fewer: ``query_id``, ``rank``, the id and ``score``.
 
@@ -77,10 +79,13 @@ def search(
     ones too, count as padded with zeros. Scores that may not fit a long raise an error.
     Other columns are ignored, and an empty index or query table gives no rows.
     """
+    if k < 1:
+        raise ValueError("k must be at least 1.")
     asked = scratch_table(
         _usable(queries, id_col, vector_col).groupBy("id").agg(F.min("vector").alias("vector")), "queries"
     )
-    batch_count, block_count, scale = max(math.ceil(asked.count() / batch_queries), 1), index.block_count, index.scale
+    block_count, scale = index.block_count, index.scale
+    batch_count = _batch_count(asked, k, block_count, batch_values)
     tasks = min(batch_count * block_count, shuffle_partitions(queries.sparkSession))
 
     def by_tile(rows: DataFrame, first: str, count: int, step: int) -> GroupedData:
@@ -105,6 +110,14 @@ def search(
     return found.select("query_id", rank.alias("rank"), F.col("id").alias(id_col), "score").where(F.col("rank") <= k)
 
 
+def _batch_count(asked: DataFrame, k: int, block_count: int, batch_values: int) -> int:
+    """Enough batches that each has about ``batch_values`` components and results at most, and that no core idles."""
+    count, width = asked.agg(F.count("*"), F.max(F.array_size("vector"))).first()
+    cores = asked.sparkSession.sparkContext.defaultParallelism
+    to_fit, to_spread = count * ((width or 0) + k) / batch_values, min(cores / block_count, count / MIN_BATCH_QUERIES)
+    return math.ceil(max(to_fit, to_spread, 1))
+
+
 def _usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector_col).alias("vector"))
     return rows.where("id IS NOT NULL AND forall(vector, x -> abs(x) < double('inf'))")

@@ -26,6 +26,28 @@ def test_a_block_finds_the_best_rows_and_their_exact_scores(rows, width, largest
         assert sorted(zip(-scores, best)) == ranking[:k]
 
 
+@pytest.mark.parametrize(("attribute_bits", "weight_bits"), [(1, 1), (2, 12), (12, 2), (7, 5)])
+def test_no_coarseness_changes_a_result(monkeypatch, attribute_bits, weight_bits):
+    monkeypatch.setattr(bit_slices, "ATTRIBUTE_BITS", attribute_bits)
+    monkeypatch.setattr(bit_slices, "WEIGHT_BITS", weight_bits)
+    generator = np.random.default_rng(5)
+    near_ties = generator.integers(-900, 900, (40, 3)).repeat(10, axis=0) + generator.integers(-2, 3, (400, 3))
+    ids = np.arange(len(near_ties))
+    found = bit_slices.search(bit_slices.build_block(ids, near_ties), ids, near_ties, 6)
+    for query_id, (best, _) in enumerate(found):
+        ranking = np.argsort(-near_ties @ near_ties[query_id], kind="stable")
+        assert best.tolist() == ranking[ranking != query_id][:6].tolist()
+
+
+@examples
+@given(st.lists(st.integers(0, 63), min_size=1, max_size=130), st.integers(1, 20), st.integers(0, 63))
+def test_slices_are_ranked_and_compared_like_their_numbers(numbers, k, value):
+    sums = np.array(numbers)
+    total = bit_slices.bitmap(sums >> np.arange(6)[:, None] & 1 == 1)
+    assert bit_slices.kth_highest(total, bit_slices.bitmap(sums >= 0), k) == sorted(numbers + [0] * k)[-k]
+    assert bit_slices.flags_of(bit_slices.at_least(total, value))[: len(sums)].tolist() == (sums >= value).tolist()
+
+
 def test_scores_beyond_a_long_are_refused():
     vectors = np.array([[2**40], [-(2**40)]])
     with pytest.raises(OverflowError):
@@ -38,7 +60,7 @@ def test_many_tiles_of_odd_rows_give_the_ranking_of_all_pairs(table, as_if_large
     unusable = [(None, [1.0] * 4), (110, None), (120, [1.0, None]), (130, [math.nan]), (140, [-math.inf, 1.0])]
     vectors = table(usable + unusable, VECTORS).selectExpr("*", "1 AS id", "2 AS block", "3 AS score", "4 AS vector")
     found = top_k.search(
-        top_k.build_index(vectors, block_values=180), vectors.where("vec_id % 5 = 0"), 7, batch_queries=8
+        top_k.build_index(vectors, block_values=180), vectors.where("vec_id % 5 = 0"), 7, batch_values=100
     )
     expected = []
     for query_id, query in dict(usable).items():
