@@ -9,6 +9,7 @@ distance of 2 that gives about 16 keys of 33 bits per fingerprint.
 
 from __future__ import annotations
 
+from functools import partial
 from itertools import combinations
 
 from pyspark.sql import DataFrame
@@ -28,8 +29,9 @@ BUCKET_RESIDENTS = 64
 def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_residents: int = BUCKET_RESIDENTS) -> DataFrame:
     """Pairs ``a``, ``b`` of distinct values of ``fingerprint`` within ``max_distance`` that connect all such pairs.
 
-    A visitor is compared with at most ``bucket_residents`` residents. The fingerprints of fuller buckets are linked
-    by :func:`_links_by_flips` instead, so no bucket is compared pair by pair and no connection is lost.
+    A visitor is compared with at most ``bucket_residents`` residents. Fuller buckets are taken out before the join,
+    and only their visitors are linked by :func:`_links_by_flips`. So no bucket is compared pair by pair or meets in one
+    task, and no connection is lost.
     """
     if not 0 <= max_distance <= MAX_DISTANCE:
         raise ValueError(f"max_distance must lie between 0 and {MAX_DISTANCE}.")
@@ -37,13 +39,19 @@ def hamming_links(fingerprints: DataFrame, max_distance: int, bucket_residents:
     homes = keyed.selectExpr("fingerprint", "explode(transform(keys, table -> table[0])) AS key")
     visits = keyed.selectExpr("fingerprint", "explode(flatten(keys)) AS key")
     crowded = scratch_table(homes.groupBy("key").count().where(f"count > {bucket_residents}").select("key"), "crowds")
-    roomy = homes.join(crowded, "key", "left_anti").groupBy("key").agg(F.collect_list("fingerprint").alias("residents"))
-    partners = f"filter(residents, other -> other < fingerprint AND bit_count(other ^ fingerprint) <= {max_distance})"
-    verified = visits.join(roomy, "key").selectExpr("fingerprint AS a", f"explode({partners}) AS b")
     if crowded.isEmpty():
-        return verified.distinct()
-    in_crowds = lookup(visits, Link.by(crowded, "key"), spread_by="fingerprint").select("fingerprint").distinct()
-    return verified.unionByName(_links_by_flips(in_crowds, max_distance)).distinct()
+        return _links_in_buckets(homes, visits, max_distance).distinct()
+    by_crowds = partial(lookup, spread_by="fingerprint", like=homes)
+    roomy = (by_crowds(rows, Link.by(crowded, "key"), how="left_anti") for rows in (homes, visits))
+    in_crowds = by_crowds(visits, Link.by(crowded, "key"), how="left_semi").select("fingerprint").distinct()
+    return _links_in_buckets(*roomy, max_distance).unionByName(_links_by_flips(in_crowds, max_distance)).distinct()
+
+
+def _links_in_buckets(homes: DataFrame, visits: DataFrame, max_distance: int) -> DataFrame:
+    """Compare each visitor of a ``key`` with all that live there."""
+    buckets = homes.groupBy("key").agg(F.collect_list("fingerprint").alias("residents"))
+    partners = f"filter(residents, other -> other < fingerprint AND bit_count(other ^ fingerprint) <= {max_distance})"
+    return visits.join(buckets, "key").selectExpr("fingerprint AS a", f"explode({partners}) AS b")
 
 
 def _with_keys(fingerprints: DataFrame, max_distance: int) -> DataFrame:
