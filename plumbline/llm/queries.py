@@ -8,8 +8,13 @@ from pyspark.sql import functions as F
 from plumbline.llm import bpe, packing, quality_classifier, quality_rules, repeats, simhash, token_counts, top_k
 from plumbline.llm.html_extraction import extract_main_text
 from plumbline.llm.licenses import scan_licenses
+from plumbline.llm.prefix_trie import build_trie, redundant_conversations
+from plumbline.llm.sharding import write_shards
 from plumbline.llm.subwords import Model
+from plumbline.llm.texts import utf8
 from plumbline.llm.tokenizing import token_ids, tokenizer_file
+from plumbline.llm.whitening import fit_whitening, whiten
+from plumbline.session import scratch_folder
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
@@ -113,6 +118,31 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", "predicted")
 
 
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the documents into 16 shards of near-equal bytes, and list what each slot of the written files holds."""
+    shards = write_shards(read_corpus_table(spark, folder, "documents"), scratch_folder(spark, "shards"))
+    return shards.read().select(
+        *("document.doc_id", "size", F.crc32(utf8("document.text")).alias("text_crc32"), F.lit("bytes").alias("law")),
+        *("shard", "slot", F.lit(None).cast("int").alias("grown_shard")),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sequence of first turns, with the conversations that share it and the bytes that sharing would save."""
+    return build_trie(read_corpus_table(spark, folder, "conversations")).nodes
+
+
+def contained_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The conversations that copy another one or are only its beginning."""
+    return redundant_conversations(build_trie(read_corpus_table(spark, folder, "conversations")))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as its eight leading principal components, uncorrelated and of unit variance."""
+    vectors = read_corpus_table(spark, folder, "embeddings")
+    return whiten(vectors, fit_whitening(vectors)).drop("embedding")
+
+
 QUERIES = (
     packed_pieces,
     repeated_substring_removal,
@@ -125,4 +155,8 @@ QUERIES = (
     page_main_texts,
     top_inner_products,
     quality_scores,
+    balanced_shards,
+    conversation_prefixes,
+    contained_conversations,
+    whitened_embeddings,
 )
