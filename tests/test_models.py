@@ -1,5 +1,7 @@
 """Classifiers and clusters against brute force, also with cells so small that every path is taken."""
 
+from pathlib import Path
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 
-from plumbline.ml import ConvergenceError, cell_index, decision_tree, kmeans, logistic, neighbors
+from plumbline.ml import ConvergenceError, cell_index, decision_tree, kmeans, logistic, neighbors, trunk
 from plumbline.ml.decision_tree import DecisionTree
 from plumbline.ml.kmeans import fit_kmeans
 from plumbline.ml.logistic import LogisticModel
@@ -173,8 +175,8 @@ def test_the_tree_is_the_same_wherever_its_trunk_ends(points, monkeypatch):
     labels = (coordinates > [0, 2, 0]) @ [0.5, 0.3, 0.2] > rng.random(700)
     train, _ = points(np.vstack([coordinates[:300], coordinates[:100]]), labels[:400].astype(int))
     everything, _ = points(coordinates)
-    monkeypatch.setattr(decision_tree, "HISTOGRAM_BINS", 16)
-    monkeypatch.setattr(decision_tree, "EXACT_POINTS", 30)
+    monkeypatch.setattr(trunk, "MAX_BINS", 16)
+    monkeypatch.setattr(trunk, "MAX_HELD_POINTS", 30)
     leaves, trunk_sizes = [], []
     for limit in (60, 1_000_000):
         monkeypatch.setattr(decision_tree, "MIN_BRANCH_POINTS", limit)
@@ -186,6 +188,18 @@ def test_the_tree_is_the_same_wherever_its_trunk_ends(points, monkeypatch):
     assert leaves[0] == leaves[1] and trunk_sizes[0] > 8 > trunk_sizes[1]
 
 
+def test_thirty_levels_of_trunk_take_at_most_fifteen_passes(spark, sample_folder, monkeypatch):
+    larger, passes, leaves = str(Path(sample_folder).with_name("sf0.1")), [], []
+    one_pass = trunk._one_pass
+    monkeypatch.setattr(trunk, "_one_pass", lambda *arguments: passes.append(arguments[1]) or one_pass(*arguments))
+    for limit in (1_000_000, 2_000):
+        monkeypatch.setattr(decision_tree, "MIN_BRANCH_POINTS", limit)
+        monkeypatch.setattr(decision_tree, "MAX_BRANCH_POINTS", limit)
+        by_leaf = pandas(cards.decision_tree_predictions(spark, larger)).groupby(["leaf_id", "predicted_class"])
+        leaves.append({(frozenset(rows.txn_id), said) for (_, said), rows in by_leaf})
+    assert leaves[0] == leaves[1] and len(passes) <= 15 and len(passes[-1].feature) > 100
+
+
 def test_the_tree_is_as_accurate_as_an_exact_one(spark, folder, split):
     usable, train, test = split
     result = pandas(cards.decision_tree_predictions(spark, folder)).set_index("txn_id")
