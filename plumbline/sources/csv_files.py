@@ -1,6 +1,7 @@
 """CSV exports with a header line, quoted as in RFC 4180.
 
-Where values may hold line breaks, a file cannot be split: large exports with free text should come as many files.
+Where values may hold line breaks, Spark's reader gives each file to one task. A file that is too large for that is
+read by :mod:`plumbline.sources.csv_splits` instead, with the same result.
 
 An export in someone else's shape gets a file ``<path>.layout.json`` beside it, which says where each
 deviating column comes from::
@@ -24,18 +25,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from plumbline.functions.literals import literal
-from plumbline.operators.ordering import number_rows
 from plumbline.session import in_parallel
+from plumbline.sources.csv_splits import DIALECT, read_in_splits
 from plumbline.sources.files import Files
 from plumbline.sources.tables import ONE_ROW_PER_LINE, SCHEMAS, ddl
 
-_OPTIONS = {
-    "header": True,
-    "enforceSchema": False,
-    "escape": '"',
-    "mode": "FAILFAST",
-    "recursiveFileLookup": True,
-}
+_OPTIONS = {**DIALECT, "header": True, "enforceSchema": False, "recursiveFileLookup": True}
 _DERIVED = {"position": "_position", "file_name": "substring_index(_name, '.csv', 1)"}
 
 
@@ -55,43 +50,42 @@ def read_csv(
     columns: Mapping[str, str],
     line_breaks: bool = True,
     stream: DataStreamReader | None = None,
+    layout: Mapping[str, str | Mapping] | None = None,
 ) -> DataFrame:
     """Read the ``columns`` (name to type) of the CSV file or folder at ``path``.
 
     Columns are found by their heading in snake case, in any order; further columns are ignored.
     An empty field is null and all other text survives unchanged. The files of one export must share
     their header and line ending: one that differs fails the read, as does a value of the wrong type.
-    Without ``line_breaks`` in values, many tasks can share a file. With a ``stream`` reader the files are read
+    Without ``line_breaks`` in values, a large file takes one pass less. With a ``stream`` reader the files are read
     as they arrive; if none is there yet, they must have just the ``columns`` and end their lines with a line feed.
+    A ``layout`` adds to the one that may lie beside the export.
     """
     headings, line_end = _header(spark, path)
     if stream is not None and not headings:
         headings = list(columns)
     names = [snake_case(heading) for heading in headings]
-    layout = _layout(spark, path)
+    layout = {**(layout or {}), **_layout(spark, path)}
     sources = {name: _source(layout.get(name, name)) for name in columns}
     missing = [name for name in columns if isinstance(layout.get(name, name), str) and sources[name] not in names]
     if missing:
         raise MissingColumnsError(f"{path} lacks the columns {', '.join(missing)}.")
+    typed = [_typed(sources[name], kind, name) for name, kind in columns.items()]
+    unsplit = line_breaks and stream is None
+    if _DERIVED["position"] in sources.values() or unsplit and _has_oversized_file(spark, path):
+        if stream is not None:
+            raise ValueError(f"The files of the stream {path} must bring their own line numbers.")
+        return read_in_splits(spark, path, headings, line_end).toDF(*names, "_position", "_name").selectExpr(*typed)
     schema = ddl(dict.fromkeys(headings, "string"))
     reader = (stream or spark.read).schema(schema).options(**_OPTIONS, lineSep=line_end, multiLine=line_breaks)
     rows = reader.csv(path).toDF(*names)
-    if layout:
-        rows = rows.selectExpr("*", "_metadata.file_path AS _path", "_metadata.file_name AS _name")
-    if _DERIVED["position"] in sources.values():
-        in_file_order = rows.selectExpr("*", "monotonically_increasing_id() AS _place")
-        rows = number_rows(in_file_order, ["_path", "_place"], _DERIVED["position"])
-    return rows.selectExpr(*(_typed(sources[name], kind, name) for name, kind in columns.items()))
+    rows = (rows.selectExpr("*", "_metadata.file_name AS _name") if layout else rows).selectExpr(*typed)
+    return rows.hint("rebalance") if unsplit else rows
 
 
 def read_table_csv(spark: SparkSession, path: str, name: str, stream: DataStreamReader | None = None) -> DataFrame:
-    """The raw table ``name`` from the CSV file or folder at ``path``.
-
-    The rows of files that cannot be split are dealt out after parsing, so that later steps use all tasks.
-    """
-    line_breaks = name not in ONE_ROW_PER_LINE
-    rows = read_csv(spark, path, SCHEMAS[name], line_breaks, stream)
-    return rows.hint("rebalance") if line_breaks and stream is None else rows
+    """The raw table ``name`` from the CSV file or folder at ``path``."""
+    return read_csv(spark, path, SCHEMAS[name], name not in ONE_ROW_PER_LINE, stream)
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -119,6 +113,14 @@ def _typed(source: str, kind: str, name: str) -> str:
     return f"IF({source} IS NULL, NULL, coalesce(try_cast({source} AS {kind}), {refusal})) AS {name}"
 
 
+def _has_oversized_file(spark: SparkSession, path: str) -> bool:
+    """Whether a file is over twice as large as the splits that Spark would cut if it could."""
+    settings, files = spark._jsparkSession.sessionState().conf(), Files(spark, path)
+    per_core = files.size(path) / spark.sparkContext.defaultParallelism
+    split_bytes = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
+    return any(size > 2 * split_bytes for _, size, _ in files.listing(path))
+
+
 def _layout(spark: SparkSession, path: str) -> dict:
     files, layout = Files(spark, path), f"{path.rstrip('/')}.layout.json"
     return files.read_json(layout) if files.exists(layout) else {}

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import json
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -32,16 +33,19 @@ class Files:
         """The bytes of a file, or of all files under a folder."""
         return self._system.getContentSummary(self._path(path)).getLength()
 
-    def digest(self, path: str) -> str:
-        """A value that changes with the name, size or modification time of any file at or under ``path``."""
-        waiting, seen = [self._path(path)], []
+    def listing(self, path: str) -> Iterator[tuple[str, int, int]]:
+        """The name, size and modification time of every file at or under ``path``."""
+        waiting = [self._path(path)]
         while waiting:
             for status in self._system.listStatus(waiting.pop()):
                 if status.isDirectory():
                     waiting.append(status.getPath())
                 else:
-                    seen.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
-        return hashlib.sha256(json.dumps(sorted(seen)).encode()).hexdigest()
+                    yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+
+    def digest(self, path: str) -> str:
+        """A value that changes with the :meth:`listing` of ``path``."""
+        return hashlib.sha256(json.dumps(sorted(self.listing(path))).encode()).hexdigest()
 
     def read_json(self, path: str) -> dict:
         stream = self._system.open(self._path(path))

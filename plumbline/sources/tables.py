@@ -102,7 +102,7 @@ SCHEMAS: dict[str, dict[str, str]] = {
     },
 }
 
-# The tables without free text. No value of theirs holds a line break, so their CSV files can be split among tasks.
+# The tables without free text. No value of theirs holds a line break, so Spark can split their CSV files by itself.
 ONE_ROW_PER_LINE = frozenset({"card_transactions", "stock_returns"})
 
 
