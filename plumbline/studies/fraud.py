@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from plumbline.functions.literals import is_one_of, recoded
 from plumbline.functions.numbers import finite, is_finite, ratio
 from plumbline.ml.decision_tree import DecisionTree
+from plumbline.ml.hashed_neighbors import similar_rows
 from plumbline.ml.kmeans import Clustering, fit_kmeans
 from plumbline.ml.logistic import LogisticModel
 from plumbline.ml.metrics import confusion_counts, rates, threshold_curve
@@ -93,6 +94,20 @@ def unusable_rows(transactions: DataFrame, features: Sequence[str] = FEATURES) -
     return unusable.selectExpr("*", f"IF({measured}, 'bad_label', 'missing_feature') AS reason")
 
 
+def label_audit(transactions: DataFrame, seed: int = SEED, k: int = NEIGHBORS) -> DataFrame:
+    """Each usable transaction with ``k`` of its most similar others over all standardized measures, one per row.
+
+    It is ``suspect`` if more than half of them have the other class. Labels play no part in the search.
+    """
+    usable = transactions.where(f"{has_features(MEASURES)} AND {is_one_of(LABEL, CLASS_LABELS)}")
+    found = similar_rows(Scaler.fit(usable, MEASURES).transform(usable), KEY, LABEL, MEASURES, k, seed)
+    outvoted = f"2 * size(filter(neighbors, other -> other.neighbor_class != {LABEL})) > size(neighbors) AS suspect"
+    listed = found.selectExpr("*", outvoted).selectExpr("*", "posexplode(neighbors) AS (place, other)")
+    return listed.selectExpr(
+        KEY, "place + 1 AS neighbor_no", LABEL, "other.neighbor_id", "other.neighbor_class", "other.distance", "suspect"
+    )
+
+
 def _train(rows: DataFrame) -> DataFrame:
     return rows.where("split = 'train'").drop("split")
 

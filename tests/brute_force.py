@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
+import pandas as pd
 
 
 def md5_draw(key: int, seed: int = 92) -> str:
@@ -78,3 +79,18 @@ def inclusion_probabilities(weights: np.ndarray, sample_size: int) -> np.ndarray
         if chances.max() <= 1:
             return chances
         capped = chances >= 1
+
+
+def neighbor_recall(points: pd.DataFrame, found: pd.DataFrame, k: int) -> float:
+    """The share of the ``found`` neighbors, listed by the ids in its first column, that are within the true k-th.
+
+    Every point must have k different others, or all if fewer, in order and with their true distances.
+    """
+    hits, lists = [], dict(list(found.groupby(found.columns[0])))
+    assert sorted(lists) == sorted(points.index)
+    for key, own in lists.items():
+        distances = pd.Series(np.linalg.norm(points.values - points.loc[key].values, axis=1), points.index).drop(key)
+        assert own.neighbor_id.nunique() == len(own) == min(k, len(distances)) and own.distance.is_monotonic_increasing
+        assert np.allclose(own.distance, distances[own.neighbor_id], rtol=1e-9, atol=1e-12)
+        hits += (own.distance <= np.sort(distances.values)[len(own) - 1] * (1 + 1e-9)).tolist()
+    return np.mean(hits)
