@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
 from collections.abc import Callable, Sequence
@@ -12,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.jobs.adaptation_report import report_adaptations
 from plumbline.jobs.development_report import ask_warehouse, report_development
-from plumbline.jobs.fraud_study import study_fraud, tune_fraud_model
+from plumbline.jobs.fraud_study import audit_fraud_labels, study_fraud, tune_fraud_model
 from plumbline.jobs.return_prediction import predict_returns
-from plumbline.jobs.staging_load import load_staging
+from plumbline.jobs.staging_load import load_export_files, load_staging
+from plumbline.jobs.warehouse_access import look_up, query_warehouse
 from plumbline.jobs.warehouse_load import build_warehouse, refresh_warehouse
 from plumbline.plans import cards, films, permits, returns
 from plumbline.session import build_session
@@ -39,7 +41,7 @@ _OPTION_TYPES = {
     "int": int,
     "date": date.fromisoformat,
     "datetime": datetime.fromisoformat,
-    "Sequence[str]": lambda text: text.split(","),
+    "Sequence[str]": lambda text: next(csv.reader([text])),
 }
 _INBOX_OPTIONS = ("inbox", "interval", "files_per_batch", "file_format", "checkpoint_folder")
 
@@ -73,13 +75,17 @@ def list_tables(spark: SparkSession, folder: str) -> None:
 
 COMMANDS: dict[str, Callable] = {
     "load-staging": load_staging,
+    "load-export-files": load_export_files,
     "build-warehouse": build_warehouse,
     "refresh-warehouse": refresh_warehouse,
     "ask-warehouse": ask_warehouse,
+    "query-warehouse": query_warehouse,
+    "look-up": look_up,
     "report-development": report_development,
     "predict-returns": predict_returns,
     "study-fraud": study_fraud,
     "tune-fraud-model": tune_fraud_model,
+    "audit-fraud-labels": audit_fraud_labels,
     "report-adaptations": report_adaptations,
     "stream-warehouse": keep_warehouse,
     "stream-staging": stage_permits,
@@ -114,7 +120,7 @@ def build_parser() -> argparse.ArgumentParser:
                 options.add_argument("--files-per-batch", type=int)
                 options.add_argument("--file-format", choices=("parquet", "csv"), default="parquet")
                 options.add_argument("--checkpoint-folder", help="default: _checkpoints in the output folder")
-            elif (kind := parameter.annotation.removesuffix(" | None")) in _OPTION_TYPES:
+            elif (kind := parameter.annotation.partition(" | ")[0]) in _OPTION_TYPES:
                 required = parameter.default is parameter.empty
                 options.add_argument(
                     f"--{name.replace('_', '-')}",

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Collection, Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import partial
 from typing import NamedTuple
@@ -12,52 +12,29 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from plumbline.functions.dates import midnight
 from plumbline.jobs.staging_load import STAGING_SOURCES, staging_tables
-from plumbline.operators.constraints import Keys, key_breaches
+from plumbline.operators.constraints import key_breaches
 from plumbline.operators.grouping import aggregate, union_all
-from plumbline.operators.ordering import number_rows
 from plumbline.session import in_parallel, small_frame
 from plumbline.sources.csv_files import delivered, read_exports
 from plumbline.sources.store import Draft, Release, TableStore
-from plumbline.warehouse import dimensions, facts
+from plumbline.warehouse import dimensions, facts, lookups
 from plumbline.warehouse.answers import market_answers
 from plumbline.warehouse.calendar import CALENDAR, Calendar
 from plumbline.warehouse.dimensions import Load
 from plumbline.warehouse.links import StoredLinks
-from plumbline.warehouse.quality import report_unreadable_months
+from plumbline.warehouse.schema import KEYS, LAYOUTS
 from plumbline.warehouse.staging import CUTOFF, PERMITS, PLANS
+from plumbline.warehouse.time_tables import (
+    MONTHLY,
+    extend_calendar,
+    rebuild_calendar,
+    rebuild_snapshots,
+    stored_bridge,
+    stored_calendar,
+)
 
 _log = logging.getLogger(__name__)
 
-
-def _dates(*columns: str) -> dict[str, str]:
-    return dict.fromkeys(columns, "date_dimension")
-
-
-_PLACE_AND_APPLICANT = {"location_id": "location_dimension", "applicant_id": "applicant_dimension"}
-
-KEYS = {
-    "date_dimension": Keys("date_id", ("full_date",)),
-    "applicant_dimension": Keys("applicant_id", dimensions.APPLICANT_KEY),
-    "contractor_dimension": Keys("contractor_id", dimensions.CONTRACTOR_KEY),
-    "location_dimension": Keys("location_id", dimensions.LOCATION_KEY),
-    "permit_fact": Keys(
-        "permit_id", ("permit_number",), {**_PLACE_AND_APPLICANT, "contractor_id": "contractor_dimension"}
-    ),
-    "planning_fact": Keys("plan_app_id", ("application_number",), _PLACE_AND_APPLICANT),
-    "permit_date_bridge": Keys(foreign={"permit_id": "permit_fact", **_dates("processed_date_id", "issue_date_id")}),
-    "planning_date_bridge": Keys(
-        foreign={
-            "plan_app_id": "planning_fact",
-            **_dates("application_date_id", "approval_date_id", "last_action_date_id"),
-        }
-    ),
-    "permits_by_date": Keys("date_id", foreign=_dates("date_id")),
-    "permits_by_location": Keys("location_id", foreign={"location_id": "location_dimension"}),
-    "housing_snapshot": Keys("snapshot_id", foreign=_dates("date_id")),
-    "workforce_snapshot": Keys("snapshot_id", foreign=_dates("date_id")),
-}
-
-MONTHLY = ("housing", "workforce")
 _REFRESHED = ("applicant_dimension", "contractor_dimension", "location_dimension", "permit_fact", "planning_fact")
 
 
@@ -91,9 +68,9 @@ def build_warehouse(spark: SparkSession, staging_folder: str, warehouse_folder:
         _rebuild_bridges(warehouse, permits, plans, calendar)
 
     def calendar_tables() -> None:
-        _rebuild_calendar(warehouse, permits, plans, calendar)
+        rebuild_calendar(warehouse, permits, plans, calendar)
         warehouse.replace_all({f"{name}_staging": staging.read(f"{name}_staging") for name in MONTHLY})
-        _rebuild_snapshots(warehouse, MONTHLY, calendar)
+        rebuild_snapshots(warehouse, MONTHLY, calendar)
 
     in_parallel(spark, {"star": star, "calendar": calendar_tables})
     figures = _publish_checked(warehouse, Load(load_date))
@@ -123,6 +100,8 @@ def refresh_warehouse(
     warehouse = store.draft()
     files = delivered(spark, export_folder, *STAGING_SOURCES.values())
     published = warehouse.notes.get("load_date", "")
+    if "warehouse_stream" in warehouse.notes:
+        raise ValueError(f"A stream keeps {warehouse_folder}; deliver the exports to its inbox instead.")
     if not files:
         raise FileNotFoundError(f"{export_folder} holds none of the exports.")
     if load_date.isoformat() < published:
@@ -147,7 +126,7 @@ def refresh_warehouse(
 def _refresh(warehouse: Draft, exports: dict[str, DataFrame], load: Load, cutoff: date) -> Iterator[str]:
     """Write the tables of one refresh, and name each step when it is done."""
     calendar = CALENDAR.reaching(load.day)
-    grown = calendar != CALENDAR.reaching(date.fromisoformat(warehouse.notes.get("load_date", load.day.isoformat())))
+    grown = stored_calendar(warehouse) not in (None, calendar)
     new_applications = PERMITS.table in exports or PLANS.table in exports or "permit_fact" not in warehouse
     for export in (PERMITS, PLANS):
         if new_applications and export.table not in exports and f"{export.source}_staging" not in warehouse:
@@ -165,11 +144,11 @@ def _refresh(warehouse: Draft, exports: dict[str, DataFrame], load: Load, cutoff
     if not monthly and "date_dimension" not in warehouse:
         return
     if new_applications or "date_dimension" not in warehouse:
-        _rebuild_calendar(warehouse, *_applications(warehouse), calendar)
+        rebuild_calendar(warehouse, *_applications(warehouse), calendar)
         _rebuild_bridges(warehouse, *_applications(warehouse), calendar)
     elif grown:
-        _extend_calendar(warehouse, calendar)
-    _rebuild_snapshots(warehouse, [name for name in monthly if grown or STAGING_SOURCES[name] in exports], calendar)
+        extend_calendar(warehouse, calendar)
+    rebuild_snapshots(warehouse, [name for name in monthly if grown or STAGING_SOURCES[name] in exports], calendar)
     yield "calendar tables written"
     if all(f"{name}_snapshot" in warehouse for name in MONTHLY):
         warehouse.replace_all(market_answers(warehouse, load.day))
@@ -179,67 +158,51 @@ def _applications(warehouse: Release) -> tuple[DataFrame, DataFrame]:
     return warehouse.read("permit_staging"), warehouse.read("planning_staging")
 
 
-def _merge_dimensions(warehouse: Draft, permits: DataFrame, plans: DataFrame, load: Load) -> None:
-    stored = {name: warehouse.get(f"{name}_dimension") for name in ("applicant", "contractor", "location")}
+def _write(warehouse: Draft, **tables: Callable[[], DataFrame]) -> dict[str, DataFrame]:
+    """Build and write tables side by side, each in its layout. Locations are only ever added to."""
 
-    def applicants() -> None:
-        merged = dimensions.merge_applicants(stored["applicant"], permits, plans, load)
-        warehouse.replace("applicant_dimension", merged, scope=dimensions.APPLICANT_KEY)
+    def build(name: str) -> DataFrame:
+        store = warehouse.append if name == "location_dimension" else warehouse.replace
+        store(name, tables[name](), **LAYOUTS.get(name, {}))
+        return warehouse.read(name)
 
-    def contractors() -> None:
-        warehouse.replace("contractor_dimension", dimensions.merge_contractors(stored["contractor"], permits, load))
+    return in_parallel(warehouse.store.spark, {name: partial(build, name) for name in tables})
 
-    def locations() -> None:
-        warehouse.append("location_dimension", dimensions.new_locations(stored["location"], permits, load))
 
-    in_parallel(permits.sparkSession, {"applicants": applicants, "contractors": contractors, "locations": locations})
+def _merge_dimensions(warehouse: Draft, permits: DataFrame, plans: DataFrame, load: Load) -> None:
+    stored = {name: warehouse.get_bucketed(f"{name}_dimension") for name in ("applicant", "contractor", "location")}
+    _write(
+        warehouse,
+        applicant_dimension=partial(dimensions.merge_applicants, stored["applicant"], permits, plans, load),
+        contractor_dimension=partial(dimensions.merge_contractors, stored["contractor"], permits, load),
+        location_dimension=partial(dimensions.new_locations, stored["location"], permits, load),
+    )
 
 
 def _rebuild_facts(warehouse: Draft, permits: DataFrame, plans: DataFrame) -> None:
     links = StoredLinks(warehouse)
-    in_parallel(
-        permits.sparkSession,
-        {
-            "permits": lambda: warehouse.replace("permit_fact", facts.permit_fact(permits, links), ["applicant_id"]),
-            "plans": lambda: warehouse.replace("planning_fact", facts.planning_fact(plans, links)),
-        },
+    entries = {kind.dimension: warehouse.read(kind.dimension) for kind in lookups.KINDS.values()}
+    written = _write(
+        warehouse,
+        permit_fact=partial(facts.permit_fact, permits, links),
+        planning_fact=partial(facts.planning_fact, plans, links),
+        entry_index=partial(lookups.entry_index, entries),
     )
+    _write(warehouse, fact_index=partial(lookups.fact_index, written))
 
 
 def _rebuild_bridges(warehouse: Draft, permits: DataFrame, plans: DataFrame, calendar: Calendar) -> None:
     """Rebuild the tables that hold or count fact ids."""
     permit_fact, planning_fact = warehouse.read("permit_fact"), warehouse.read("planning_fact")
     places = warehouse.read("location_dimension").selectExpr("location_id", "line_no", *dimensions.LOCATION_KEY)
-    warehouse.replace_all(
-        {
-            "permit_date_bridge": lambda: facts.permit_date_bridge(permits, permit_fact, calendar),
-            "planning_date_bridge": lambda: facts.planning_date_bridge(plans, planning_fact, calendar),
-            "permits_by_location": lambda: facts.permits_by_location(places, permit_fact, planning_fact, "location_id"),
-        }
+    _write(
+        warehouse,
+        permit_date_bridge=partial(stored_bridge, PERMITS, permits, permit_fact, calendar),
+        planning_date_bridge=partial(stored_bridge, PLANS, plans, planning_fact, calendar),
+        permits_by_location=partial(facts.permits_by_location, places, permit_fact, planning_fact, "location_id"),
     )
 
 
-def _rebuild_calendar(warehouse: Draft, permits: DataFrame, plans: DataFrame, calendar: Calendar) -> None:
-    days = warehouse.replace("date_dimension", calendar.dimension(permits.sparkSession))
-    warehouse.replace("permits_by_date", facts.daily_counts(permits, plans, calendar, spine=days))
-
-
-def _extend_calendar(warehouse: Draft, calendar: Calendar) -> None:
-    """The bridges hold the dates of every staged row, so no staging is needed for that."""
-    bridges = {name: facts.in_calendar(warehouse.read(name), calendar) for name in KEYS if name.endswith("_bridge")}
-    _rebuild_calendar(warehouse, *warehouse.replace_all(bridges).values(), calendar)
-
-
-def _rebuild_snapshots(warehouse: Draft, names: Collection[str], calendar: Calendar) -> None:
-    def rebuild(name: str) -> None:
-        months = warehouse.read(f"{name}_staging")
-        report_unreadable_months(warehouse, name, months)
-        snapshot = facts.month_snapshot(months, calendar)
-        warehouse.replace(f"{name}_snapshot", number_rows(snapshot, snapshot.columns, "snapshot_id"))
-
-    in_parallel(warehouse.store.spark, {name: partial(rebuild, name) for name in names})
-
-
 def audit(warehouse: Release) -> tuple[dict[str, TableFigures], list[Row]]:
     """The figures of each stored table, and every broken key."""
     tables = {name: warehouse.read(name) for name in KEYS if name in warehouse}

@@ -44,10 +44,20 @@ def lookup(
     return rows
 
 
+def matching(rows: DataFrame, wanted: DataFrame, *key: str, spread_by: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``wanted``, however often."""
+    return lookup(rows, Link.by(wanted.select(*key).distinct(), *key), spread_by=spread_by, how="left_semi")
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     threshold = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return estimated_bytes(table) <= threshold
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """Spark's size estimate, which is close for stored rows and far too high after a join."""
+    return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
 def _key_hash(parts: Sequence[str]) -> str:

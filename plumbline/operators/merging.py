@@ -5,10 +5,15 @@ As under a SQL unique constraint, a key with a null part equals no other key, so
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
+from plumbline.operators.grouping import aggregate, last_per_key, union_all
+from plumbline.session import shuffle_partitions
+
+SPREAD = "_spread"
+
 
 def is_complete(key: Sequence[str]) -> str:
     """Whether no part of ``key`` is null."""
@@ -20,38 +25,67 @@ def highest_id(stored: DataFrame | None, column: str) -> int:
     return 0 if stored is None else stored.selectExpr(f"coalesce(max({column}), 0)").first()[0]
 
 
+def with_spread(rows: DataFrame, key: Sequence[str], spread_by: str) -> DataFrame:
+    """``rows`` with ``SPREAD``, an extra join key that scatters incomplete keys, which may repeat without limit.
+
+    It is 0 for a complete key. Written as a mask, Spark never folds it into a constant and drops it from a join's keys.
+    """
+    spread = f"IF({is_complete(key)}, 0L, -1L) & xxhash64({spread_by}) AS {SPREAD}"
+    return rows if SPREAD in rows.columns else rows.selectExpr("*", spread)
+
+
 def absent_rows(incoming: DataFrame, stored: DataFrame | None, key: Sequence[str], spread_by: str) -> DataFrame:
-    """The incoming rows whose key is not stored yet."""
+    """The incoming rows whose key is not stored yet. A table in buckets by key and ``SPREAD`` is not shuffled."""
     if stored is None:
         return incoming
-    left = incoming.selectExpr("*", _spread(key, spread_by))
-    right = stored.selectExpr(*key, _spread(key, spread_by))
-    return left.join(right, [*key, "_spread"], "left_anti").selectExpr(*incoming.columns)
+    left, right = (with_spread(rows, key, spread_by) for rows in (incoming, stored))
+    return left.join(right.select(*key, SPREAD), [*key, SPREAD], "left_anti").selectExpr(*incoming.columns)
 
 
 def upsert(
-    stored: DataFrame | None, incoming: DataFrame, key: Sequence[str], updates: Mapping[str, str], spread_by: str
+    stored: DataFrame | None,
+    incoming: DataFrame,
+    key: Sequence[str],
+    updates: Mapping[str, str],
+    spread_by: str,
+    completed: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """The stored table after inserting new keys and updating known ones. Other stored rows stay.
 
-    Both tables have the same columns and at most one row per complete key. ``updates`` maps a column to
-    its value in a matched row, as an expression over ``old.*`` and ``new.*``; other columns keep theirs.
+    Both tables have at most one row per complete key. ``completed`` gives the rows to insert whatever stored columns
+    they lack, such as ids. ``updates`` maps a column to its value in a matched row, as an expression over ``old.*``
+    and ``new.*``; other columns keep theirs. A table in buckets by key and ``SPREAD`` stays in them throughout.
     """
+    inserted = completed(absent_rows(incoming, stored, key, spread_by))
     if stored is None:
-        return incoming
-    old = stored.selectExpr(*key, _spread(key, spread_by), "struct(*) AS old")
-    new = incoming.selectExpr(*key, _spread(key, spread_by), "struct(*) AS new")
-    merged = (
-        f"CASE WHEN old IS NULL THEN new.{name} WHEN new IS NULL THEN old.{name} "
-        f"ELSE {updates.get(name, f'old.{name}')} END AS {name}"
-        for name in stored.columns
-    )
-    return old.join(new, [*key, "_spread"], "full").selectExpr(*merged)
-
-
-def _spread(key: Sequence[str], spread_by: str) -> str:
-    """An extra join key that scatters incomplete keys, which may repeat without limit, over all tasks."""
-    return f"IF({is_complete(key)}, 0, xxhash64({spread_by})) AS _spread"
+        return inserted
+    old = with_spread(stored.selectExpr("*", "struct(*) AS old"), key, spread_by)
+    new = with_spread(incoming, key, spread_by).selectExpr(*key, SPREAD, "struct(*) AS new")
+    changes = {name: f"IF(new IS NULL, {name}, {value}) AS {name}" for name, value in updates.items()}
+    updated = old.join(new, [*key, SPREAD], "left").selectExpr(*(changes.get(name, name) for name in stored.columns))
+    if SPREAD in stored.columns:
+        buckets = shuffle_partitions(stored.sparkSession)
+        inserted = with_spread(inserted, key, spread_by).repartition(buckets, *key, SPREAD)
+    return updated.unionByName(inserted)
+
+
+def overlaid(versions: Sequence[DataFrame], key: Sequence[str], folds: Mapping[str, str] | None = None) -> DataFrame:
+    """The first of ``versions`` with the later ones applied in turn. Each has one row per non-null ``key``.
+
+    A later row replaces an earlier one, unless ``folds`` names the aggregate that combines each other column; with
+    'sum', versions hold signed changes of a count. Rows of the first version that no other touches are not aggregated.
+    """
+    base, *changes = versions
+    if not changes:
+        return base
+    touched = union_all(changes).select(*key)
+    if folds:
+        history = union_all([base.join(touched, list(key), "left_semi"), *changes])
+        changes = [aggregate(history, key, *(f"{fold}({name}) AS {name}" for name, fold in folds.items()))]
+    elif len(changes) > 1:
+        history = union_all(rows.selectExpr("*", f"{number} AS _version") for number, rows in enumerate(changes))
+        changes = [last_per_key(history, key, "_version").drop("_version")]
+    return base.join(touched, list(key), "left_anti").unionByName(*changes).selectExpr(*base.columns)
 
 
 def version_history(states: DataFrame, key: Sequence[str], day: str, value: str) -> DataFrame:

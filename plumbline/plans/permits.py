@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from plumbline.functions.dates import midnight
 from plumbline.functions.literals import literal
-from plumbline.jobs.development_report import ask_warehouse, report_lines
+from plumbline.jobs.development_report import list_answers
 from plumbline.jobs.staging_load import STAGING_SOURCES, staging_tables
+from plumbline.jobs.warehouse_access import look_up, query_warehouse
 from plumbline.jobs.warehouse_load import build_warehouse
 from plumbline.operators.grouping import first_per_key, side_by_side_counts, union_all
 from plumbline.session import in_parallel, scratch_folder
 from plumbline.sources.store import Draft, TableStore
 from plumbline.sources.tables import read_table
-from plumbline.warehouse import dimensions, facts, quality, questions, renames
+from plumbline.warehouse import dimensions, facts, quality, questions, renames, statements
 from plumbline.warehouse.calendar import CALENDAR
 from plumbline.warehouse.dimensions import APPLICANT_KEY, LOCATION_KEY, Load
 from plumbline.warehouse.lead_times import plan_lead_times
 from plumbline.warehouse.links import StagedLinks
+from plumbline.warehouse.schema import LAYOUTS
 from plumbline.warehouse.staging import CUTOFF, PERMITS, PLANS, stamped
 
 REPORT_DATE = date(2024, 4, 10)
@@ -122,7 +123,7 @@ def applicant_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
     def merge(tables: Draft, name: str, load: Load) -> None:
         staged = _of_load(permits, load), _of_load(plans, load)
-        tables.replace(name, dimensions.merge_applicants(tables.get(name), *staged, load))
+        tables.replace(name, dimensions.merge_applicants(tables.get_bucketed(name), *staged, load), **LAYOUTS[name])
 
     return _after_both_loads(spark, "applicant_dimension", merge).selectExpr(*_APPLICANT_COLUMNS)
 
@@ -142,7 +143,8 @@ def contractor_dimension_upsert(spark: SparkSession, folder: str) -> DataFrame:
     permits = _permits(spark, folder)
 
     def merge(tables: Draft, name: str, load: Load) -> None:
-        tables.replace(name, dimensions.merge_contractors(tables.get(name), _of_load(permits, load), load))
+        merged = dimensions.merge_contractors(tables.get_bucketed(name), _of_load(permits, load), load)
+        tables.replace(name, merged, **LAYOUTS[name])
 
     return _after_both_loads(spark, "contractor_dimension", merge).drop("load_no")
 
@@ -162,7 +164,8 @@ def location_dimension_append(spark: SparkSession, folder: str) -> DataFrame:
     permits = _permits(spark, folder)
 
     def append(tables: Draft, name: str, load: Load) -> None:
-        tables.append(name, dimensions.new_locations(tables.get(name), _of_load(permits, load), load))
+        unseen = dimensions.new_locations(tables.get_bucketed(name), _of_load(permits, load), load)
+        tables.append(name, unseen, **LAYOUTS[name])
 
     return _after_both_loads(spark, "location_dimension", append)
 
@@ -326,20 +329,33 @@ def warehouse_build(spark: SparkSession, folder: str) -> DataFrame:
 
 def warehouse_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Store a warehouse once and list its answers in order: five for each of two report dates, and two for any."""
+    report_dates = (REPORT_DATE, NEXT_REPORT_DATE)
+    return list_answers(spark, _stored_warehouse(spark, folder), report_dates, scratch_folder(spark, "answers"))
+
+
+def warehouse_permit_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a warehouse, and total its permits, cost and area by quarter, district and contractor type in SQL."""
+    script = f"{statements.PERMIT_TOTALS}; {statements.LISTINGS}"
+    answers = query_warehouse(spark, _stored_warehouse(spark, folder), script, scratch_folder(spark, "answers"))
+    return answers["answer_1"]
+
+
+def warehouse_lookups(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a warehouse, and look up the owners and addresses of the name edits and the contractors working there."""
+    warehouse, edits = _stored_warehouse(spark, folder), read_table(spark, folder, "applicant_renames")
+
+    def places_and_firms() -> DataFrame:
+        places = look_up(spark, warehouse, "address", edits.select("address"))
+        return places.union(look_up(spark, warehouse, "contractor", places.select("contractor_name")))
+
+    steps = {"owners": lambda: look_up(spark, warehouse, "owner", edits.select("owner_name")), "rest": places_and_firms}
+    return union_all(in_parallel(spark, steps).values()).drop("address", "contractor_name")
+
+
+def _stored_warehouse(spark: SparkSession, folder: str) -> str:
     warehouse = scratch_folder(spark, "warehouse")
     _build(spark, folder, warehouse)
-    visits = {
-        literal(day): partial(ask_warehouse, spark, warehouse, day, scratch_folder(spark, "answers"))
-        for day in (REPORT_DATE, NEXT_REPORT_DATE)
-    }
-    asked = in_parallel(spark, visits)
-    undated = ("top_planning_applicants", "days_to_issue_listing")
-    asked["date(NULL)"] = {name: answers.pop(name) for answers in asked.values() for name in undated}
-    lines = union_all(report_lines(answers, f"{day} AS report_date", "position") for day, answers in asked.items())
-    return lines.select(
-        "report_date", "question", "position", "label", "review_type", "applications", "answer_rank", "market_value",
-        "line_no", "days_to_issue",
-    )
+    return warehouse
 
 
 def _build(spark: SparkSession, folder: str, warehouse_folder: str) -> DataFrame:

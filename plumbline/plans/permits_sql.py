@@ -200,8 +200,8 @@ SELECT k.* REPLACE (
     TRUE AS is_active, IF(l.source IS NULL, TIMESTAMP '2023-04-10', {_LOAD_TIME}) AS valid_from
 FROM known k LEFT JOIN later l USING (owner_name, address, parcel_number)
 UNION ALL
-FROM (SELECT (SELECT count(*) FROM known) + {_APPLICANT_ID}, *, TRUE, {_LOAD_TIME} FROM later)
-ANTI JOIN known USING (owner_name, address, parcel_number)"""
+SELECT (SELECT count(*) FROM known) + {_APPLICANT_ID}, *, TRUE, {_LOAD_TIME}
+FROM later ANTI JOIN known USING (owner_name, address, parcel_number)"""
 
 APPLICANT_TYPE_HISTORY = WITH_STAGING + _history(
     """SELECT DISTINCT ON (owner_name, address, parcel_number, file_date) property_owner_name AS owner_name,
@@ -226,8 +226,8 @@ CONTRACTOR_DIMENSION_UPSERT = f"""{WITH_STAGING}
         IF(l.curr_permits <> k.curr_permits, DATE '2024-04-10', NULL) AS valid_to
     FROM known k LEFT JOIN later l USING (contractor_name, contractor_address)
     UNION ALL
-    FROM (SELECT (SELECT count(*) FROM known) + {_CONTRACTOR_ID}, *, DATE '2024-04-10', NULL FROM later)
-    ANTI JOIN known USING (contractor_name, contractor_address))
+    SELECT (SELECT count(*) FROM known) + {_CONTRACTOR_ID}, *, DATE '2024-04-10', NULL
+    FROM later ANTI JOIN known USING (contractor_name, contractor_address))
 SELECT contractor_id, line_no, m.contractor_name, contractor_address,
     CASE WHEN m.contractor_name IS NULL THEN 'Default Type'
          WHEN l.contractor_name IS NULL THEN e.contractor_type ELSE l.contractor_type END AS contractor_type,
@@ -481,3 +481,40 @@ FROM ({TOP_PLANNING_APPLICANTS})
 UNION ALL BY NAME
 SELECT 'days_to_issue_listing' AS question, position, permit_number AS label, line_no, days_to_issue
 FROM ({DAYS_TO_ISSUE_LISTING})"""
+
+WAREHOUSE_PERMIT_TOTALS = f"""
+SELECT (3 - bit_count(grouping(year_quarter, commissioner_district, contractor_type)))::INT AS detail_level,
+    year_quarter, commissioner_district, contractor_type, count(*) AS permits,
+    count(DISTINCT applicant_line_no) AS applicants,
+    sum(estimated_cost) FILTER (isfinite(estimated_cost)) AS total_cost,
+    sum(square_footage) FILTER (isfinite(square_footage)) AS total_area
+FROM ({PERMIT_FACT}) f
+LEFT JOIN (
+    SELECT permit_id, year(min(processed_date)) || '-Q' || quarter(min(processed_date)) AS year_quarter
+    FROM ({PERMIT_DATE_BRIDGE}) WHERE year(processed_date) <= 2024 GROUP BY permit_id) USING (permit_id)
+LEFT JOIN ({LOCATION_DIMENSION}) l ON l.line_no = location_line_no
+LEFT JOIN ({CONTRACTOR_DIMENSION}) c ON c.line_no = contractor_line_no
+GROUP BY ROLLUP (year_quarter, commissioner_district, contractor_type)"""
+
+WAREHOUSE_LOOKUPS = f"""
+WITH permit_fact AS ({PERMIT_FACT}), planning_fact AS ({PLANNING_FACT}),
+requests(lookup_kind, lookup_value) AS (
+    SELECT 'owner', owner_name FROM applicant_renames UNION SELECT 'address', address FROM applicant_renames
+    UNION SELECT 'contractor', contractor_name FROM permit_fact
+    WHERE permit_address IN (SELECT address FROM applicant_renames)),
+entries(lookup_kind, lookup_value, entry_source, entry_line_no) AS (
+    SELECT 'owner', owner_name, source, line_no FROM ({APPLICANT_DIMENSION})
+    UNION ALL SELECT 'address', address, 'permit', line_no FROM ({LOCATION_DIMENSION})
+    UNION ALL SELECT 'contractor', contractor_name, 'permit', line_no FROM ({CONTRACTOR_DIMENSION})),
+links(lookup_kind, entry_source, entry_line_no, fact_source, fact_id, business_number, application_status) AS (
+    SELECT unnest(['owner', 'address', 'contractor']), 'permit',
+        unnest([applicant_line_no, location_line_no, contractor_line_no]),
+        'permit', permit_id, permit_number, application_status
+    FROM permit_fact
+    UNION ALL
+    SELECT unnest(['owner', 'address']), unnest([applicant_source, 'permit']),
+        unnest([applicant_line_no, location_line_no]), 'planning', plan_app_id, application_number, application_status
+    FROM planning_fact)
+SELECT * FROM requests
+LEFT JOIN entries USING (lookup_kind, lookup_value) LEFT JOIN links USING (lookup_kind, entry_source, entry_line_no)
+WHERE lookup_value IS NOT NULL"""

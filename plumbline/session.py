@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 import pyarrow as pa
@@ -67,6 +68,18 @@ def scratch_table(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def cached(*tables: DataFrame) -> Iterator[None]:
+    """Keep stored ``tables`` on the executors for a while. One that is lost with its executor is simply read again."""
+    for table in tables:
+        table.persist()
+    try:
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that a shuffle starts with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -4,9 +4,6 @@ A job writes each table to a new folder, ``<root>/<table>/<version>-<token>``, a
 small manifest that names the current folders of every table. Readers follow the newest manifest, so they
 see all of a load or none of it. Nothing is overwritten or deleted: a job can read the table it is
 replacing, and a failed job leaves only folders that no manifest names. A store has one writer at a time.
-
-A table with a ``scope`` has each file sorted by a hash of those columns, so that Parquet's page statistics let a small
-batch read only the pages that it touches. A larger batch filters the scan instead, so untouched rows are not shuffled.
 """
 
 from __future__ import annotations
@@ -16,34 +13,21 @@ import uuid
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial, reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.operators.grouping import first_per_key
-from plumbline.operators.joins import fits_broadcast
+from plumbline.operators.merging import SPREAD, overlaid
 from plumbline.session import in_parallel
 from plumbline.sources.files import Files
+from plumbline.sources.layouts import Layout
 
 MAX_CHANGE_FOLDERS = 8
-MAX_PROBED_SCOPES = 512
 MAX_BROADCAST_SCOPES = 1_000_000
-PAGE_ROWS = 1000
 
-_SCOPE_HASH = "_scope_hash"
 _TABLE_FOLDER = re.compile(r"[^/]+/(?P<version>\d+)-[0-9a-f]{12}$")
 
 
-def _scope_hash(scope: Sequence[str]) -> str:
-    return f"xxhash64({', '.join(scope)}) AS {_SCOPE_HASH}"
-
-
-def _any_of(conditions: Sequence[str]) -> str:
-    """A balanced OR, which Parquet tests against every page; of a long IN list it only tests the extremes."""
-    middle = len(conditions) // 2
-    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})" if middle else conditions[0]
-
-
 class Release:
     """The tables of one manifest, with the ``notes`` that their writers left."""
 
@@ -62,62 +46,56 @@ class Release:
 
     def folders(self, name: str) -> list[str]:
         """The Parquet folders of a table, oldest first."""
-        if name not in self:
-            raise LookupError(f"{self.store.root} has no published table {name}.")
-        return [f"{self.store.root}/{folder}" for folder in self._tables[name]["folders"]]
+        return [f"{self.store.root}/{folder}" for folder, _ in self._table(name)["folders"]]
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. After upserts, the newest row of each key hides the older ones."""
-        return self._merged(name, self.folders(name))
+        return self._merged(self._table(name))
 
     def get(self, name: str) -> DataFrame | None:
         """Like :meth:`read`, but None for a table that has not been written yet."""
         return self.read(name) if name in self else None
 
-    def probe(self, name: str, arrived: DataFrame) -> DataFrame:
-        """A part of a table that holds all rows which share their scope columns with an ``arrived`` row.
+    def get_bucketed(self, name: str) -> DataFrame | None:
+        """Like :meth:`get`, for a join on the table's key. Unless it has taken upserts, it needs no shuffle there."""
+        table = self._tables.get(name)
+        if table is None or table["key"] or not table["layout"].get("spread_by"):
+            return self.get(name)
+        return reduce(DataFrame.union, self._scans(table, Layout.read_bucketed))
 
-        Up to ``MAX_PROBED_SCOPES`` different scopes are looked up by page. The hashes of up to ``MAX_BROADCAST_SCOPES``
-        are broadcast to the scans of a large table. Beyond that, or without a scope, the part is the whole table.
+    def probe(self, name: str, wanted: DataFrame) -> DataFrame:
+        """A part of a table that holds all rows which share their scope columns with a ``wanted`` row.
+
+        With more than ``MAX_BROADCAST_SCOPES`` different scopes, or without a scope, the part is the whole table.
         """
-        folders, scope = self.folders(name), self._tables[name].get("scope")
-        if not scope:
-            return self._merged(name, folders)
-        hashes = arrived.selectExpr(_scope_hash(scope)).distinct()
-        if len(first := hashes.take(MAX_PROBED_SCOPES + 1)) <= MAX_PROBED_SCOPES:
-            on_pages = _any_of([f"{_SCOPE_HASH} = {row[0]}L" for row in first] or ["FALSE"])
-            return self._merged(name, folders, lambda rows: rows.where(on_pages))
-        whole = self._merged(name, folders)
-        if fits_broadcast(whole) or hashes.count() > MAX_BROADCAST_SCOPES:
-            return whole
-        return self._merged(name, folders, lambda rows: rows.join(F.broadcast(hashes), _SCOPE_HASH, "left_semi"))
-
-    def _merged(
-        self, name: str, folders: Sequence[str], narrowed: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        table = self._tables[name]
-        reader = self.store.spark.read.schema(StructType.fromJson(table["schema"]).add(_SCOPE_HASH, "long"))
+        table = self._table(name)
+        layout = Layout(**table["layout"])
+        hashes = layout.hashes(wanted).limit(MAX_BROADCAST_SCOPES + 1).toArrow() if layout.scope else None
+        return self._merged(table, None if hashes is None or len(hashes) > MAX_BROADCAST_SCOPES else hashes)
 
-        def rows_in(*paths: str) -> DataFrame:
-            return narrowed(reader.parquet(*paths)).drop(_SCOPE_HASH)
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise LookupError(f"{self.store.root} has no published table {name}.")
+        return self._tables[name]
+
+    def _scans(self, table: Mapping, read: Callable[..., DataFrame]) -> list[DataFrame]:
+        known = (Layout(**table["layout"]), self.store.spark, StructType.fromJson(table["schema"]))
+        return [read(*known, f"{self.store.root}/{folder}", buckets) for folder, buckets in table["folders"]]
 
-        if not table["key"] or len(folders) == 1:
-            return rows_in(*folders)
-        base, *changes = map(rows_in, folders)
-        newest = changes[0]
-        if len(changes) > 1:
-            aged = [rows.selectExpr("*", f"{age} AS _age") for age, rows in enumerate(reversed(changes))]
-            newest = first_per_key(reduce(DataFrame.union, aged), table["key"], "_age").drop("_age")
-        unchanged = base.join(rows_in(*folders[1:]), table["key"], "left_anti")
-        return unchanged.unionByName(newest).selectExpr(*base.columns)
+    def _merged(self, table: Mapping, hashes: pa.Table | None = None) -> DataFrame:
+        scans = self._scans(table, partial(Layout.read, hashes=hashes))
+        return overlaid(scans, table["key"], table["folds"]) if table["key"] else reduce(DataFrame.union, scans)
 
 
 class Draft(Release):
-    """The next release. It reads its own writes; nobody else sees them before :meth:`publish`."""
+    """The next release. It reads its own writes; nobody else sees them before :meth:`publish`.
 
-    def replace(self, name: str, rows: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-        """Make ``rows`` the whole table, to be probed by ``scope``. Returns them as written."""
-        return self._write(name, rows, kept=[], scope=scope)
+    The ``layout`` options of a write are those of :class:`Layout`. A table keeps them until it is replaced.
+    """
+
+    def replace(self, name: str, rows: DataFrame, **layout: object) -> DataFrame:
+        """Make ``rows`` the whole table. Returns them as written."""
+        return self._write(name, rows, _new_table(rows, layout))
 
     def replace_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Replace independent tables side by side. Returns them as written.
@@ -126,16 +104,19 @@ class Draft(Release):
         """
         return in_parallel(self.store.spark, {name: partial(self._build, name, rows) for name, rows in tables.items()})
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, **layout: object) -> DataFrame:
         """Add ``rows`` to a table that takes no upserts, without rewriting it. Returns the added rows as written."""
-        return self._write(name, rows, kept=self._compacted(name))
+        return self._write(name, rows, self._compacted(name) or _new_table(rows, layout))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], scope: Sequence[str] = ()) -> DataFrame:
+    def upsert(
+        self, name: str, rows: DataFrame, key: Sequence[str], folds: Mapping[str, str] | None = None, **layout: object
+    ) -> DataFrame:
         """Let ``rows``, one per non-null ``key``, replace or join the stored rows. Returns them as written.
 
-        A new table is to be probed by ``scope``, whose values must never change for a key.
+        A key's scope must never change. With ``folds``, rows of one key are combined as in :func:`overlaid`.
         """
-        return self._write(name, rows, kept=self._compacted(name), key=key, scope=scope)
+        table = self._compacted(name) or _new_table(rows, layout)
+        return self._write(name, rows, table | {"key": list(key), "folds": folds})
 
     def check_current(self) -> None:
         """Fail now, and not only at :meth:`publish`, if another writer has published since this draft began."""
@@ -148,42 +129,34 @@ class Draft(Release):
         self.store.files.create_json(f"{self.store.root}/_manifests/{self.version:012d}.json", manifest)
         return Release(self.store, manifest)
 
-    def _compacted(self, name: str) -> list[str]:
-        """The table's folders, after merging the newest ones if there are more than ``MAX_CHANGE_FOLDERS``.
+    def _compacted(self, name: str) -> dict | None:
+        """The table's entry, after merging its newest folders if there are more than ``MAX_CHANGE_FOLDERS``.
 
         An older folder takes part only if it is at most twice as large as all later ones, so small changes never
         cause a large table to be rewritten.
         """
-        if name not in self:
-            return []
-        folders, table = self.folders(name), self._tables[name]
-        if len(folders) > MAX_CHANGE_FOLDERS:
-            sizes, first = [self.store.files.size(folder) for folder in folders], len(folders) - 2
+        table = self._tables.get(name)
+        if table and len(folders := table["folders"]) > MAX_CHANGE_FOLDERS:
+            sizes, first = list(map(self.store.files.size, self.folders(name))), len(folders) - 2
             while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
                 first -= 1
-            merged = self._merged(name, folders[first:])
-            self._write(name, merged, table["folders"][:first], table["key"], table.get("scope", ()))
-        return self._tables[name]["folders"]
+            self._write(name, self._merged(table | {"folders": folders[first:]}), table | {"folders": folders[:first]})
+        return self._tables.get(name)
 
     def _build(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         return self.replace(name, rows if isinstance(rows, DataFrame) else rows())
 
-    def _write(
-        self, name: str, rows: DataFrame, kept: list[str], key: Sequence[str] = (), scope: Sequence[str] = ()
-    ) -> DataFrame:
-        if kept and (stored := StructType.fromJson(self._tables[name]["schema"]).names) != rows.columns:
+    def _write(self, name: str, rows: DataFrame, table: dict) -> DataFrame:
+        if (stored := StructType.fromJson(table["schema"]).names) != rows.drop(SPREAD).columns:
             raise ValueError(f"{name} has the columns {stored}, so it cannot take rows with {rows.columns}.")
         folder = f"{name}/{self.version}-{uuid.uuid4().hex[:12]}"
-        path = f"{self.store.root}/{folder}"
-        scope = self._tables[name].get("scope", ()) if kept else scope
-        if scope:
-            clustered = rows.selectExpr("*", _scope_hash(scope)).sortWithinPartitions(_SCOPE_HASH)
-            clustered.write.option("parquet.page.row.count.limit", PAGE_ROWS).parquet(path)
-        else:
-            rows.write.parquet(path)
-        layout = {"key": list(key), "scope": list(scope), "folders": [*kept, folder]}
-        self._tables[name] = {"schema": rows.schema.jsonValue(), **layout}
-        return self.store.spark.read.schema(rows.schema).parquet(path)
+        buckets = Layout(**table["layout"]).write(rows, f"{self.store.root}/{folder}", for_joins=not table["key"])
+        self._tables[name] = table | {"folders": [*table["folders"], (folder, buckets)]}
+        return self._merged(table | {"folders": [(folder, buckets)]})
+
+
+def _new_table(rows: DataFrame, layout: Mapping) -> dict:
+    return {"schema": rows.drop(SPREAD).schema.jsonValue(), "layout": layout, "key": [], "folds": None, "folders": []}
 
 
 class TableStore:

@@ -14,9 +14,8 @@ from plumbline.warehouse import questions
 
 def answer_questions(warehouse: Release, report_date: date) -> dict[str, DataFrame]:
     """The five answers that look at the full years before ``report_date``."""
-    activity = questions.stored_activity(
-        warehouse.read("permit_fact"), warehouse.read("permit_date_bridge"), report_date
-    )
+    last_year = _of_previous_years(warehouse, "permit_date_bridge", report_date, 1)
+    activity = questions.stored_activity(warehouse.read("permit_fact"), last_year, report_date)
     locations = warehouse.read("location_dimension")
     return {
         "commercial_neighborhood_rank": questions.rank_neighborhoods(activity, locations, questions.COMMERCIAL),
@@ -28,9 +27,8 @@ def answer_questions(warehouse: Release, report_date: date) -> dict[str, DataFra
 
 def market_answers(warehouse: Release, report_date: date) -> dict[str, DataFrame]:
     """The two of those answers that depend on the monthly housing and workforce figures."""
-    development = questions.stored_development(
-        *map(warehouse.read, ("permit_fact", "permit_date_bridge", "planning_date_bridge"))
-    )
+    bridges = (_of_previous_years(warehouse, f"{name}_date_bridge", report_date, 2) for name in ("permit", "planning"))
+    development = questions.stored_development(warehouse.read("permit_fact"), *bridges)
     housing, workforce = warehouse.read("housing_snapshot"), warehouse.read("workforce_snapshot")
     return {
         "housing_vs_permits": questions.housing_vs_permits(housing, warehouse.read("permits_by_date"), report_date),
@@ -38,6 +36,11 @@ def market_answers(warehouse: Release, report_date: date) -> dict[str, DataFrame
     }
 
 
+def _of_previous_years(warehouse: Release, bridge: str, report_date: date, years: int) -> DataFrame:
+    """A bridge is stored in folders by year, of which Spark opens only these."""
+    return warehouse.read(bridge).where(f"year >= {report_date.year - years} AND year < {report_date.year}")
+
+
 def top_planning_applicants(warehouse: Release) -> DataFrame:
     """The ten stored applicants with the most planning applications, each with its ``position``."""
     return questions.top_planning_applicants(warehouse.read("applicant_dimension"))

@@ -2,12 +2,13 @@
 
 Each ``merge_*`` or ``new_*`` function takes the stored dimension, or None for the first load, and the
 staged rows of one load. A key with a null part matches nothing, so every load adds such rows anew.
-Where staged rows disagree, the one with the lowest ``line_no`` wins. A load numbers its entries
-from the highest stored id on, and an entry that turns out to be known keeps the id that it has.
+Where staged rows disagree, the one with the lowest ``line_no`` wins. A load numbers its new entries
+from the highest stored id on, without gaps, and a known entry keeps the id that it has.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -20,6 +21,7 @@ from plumbline.operators.grouping import aggregate, first_per_key, most_frequent
 from plumbline.operators.joins import Link, lookup
 from plumbline.operators.merging import absent_rows, highest_id, is_complete, upsert, version_history
 from plumbline.operators.ordering import number_rows
+from plumbline.session import scratch_table
 
 APPLICANT_KEY = ("owner_name", "address", "parcel_number")
 CONTRACTOR_KEY = ("contractor_name", "contractor_address")
@@ -91,9 +93,7 @@ def merge_applicants(stored: DataFrame | None, permits: DataFrame, plans: DataFr
     An applicant named by a permit takes that permit's type. One named only by plans takes their count.
     ``owner_name`` stays as first loaded, while ``applicant_name`` follows later name edits.
     """
-    last_id = highest_id(stored, "applicant_id")
-    numbered = number_rows(applicant_entries(permits, plans), ["line_no", "source"], "applicant_id", last_id)
-    incoming = numbered.selectExpr(
+    incoming = applicant_entries(permits, plans).selectExpr(
         "*",
         "TRUE AS is_active",
         f"{literal(midnight(load.day))} AS valid_from",
@@ -107,7 +107,21 @@ def merge_applicants(stored: DataFrame | None, permits: DataFrame, plans: DataFr
         "curr_plan_permits": "IF(new.source = 'permit', old.curr_plan_permits, new.curr_plan_permits)",
         "valid_from": "new.valid_from",
     }
-    return upsert(stored, incoming, APPLICANT_KEY, updates, spread_by="line_no")
+    return _upsert_entries(stored, incoming, APPLICANT_KEY, updates, "applicant_id", ["line_no", "source"])
+
+
+def _upsert_entries(
+    stored: DataFrame | None,
+    entries: DataFrame,
+    key: Sequence[str],
+    updates: Mapping[str, str],
+    id_column: str,
+    order: Sequence[str],
+) -> DataFrame:
+    """Only the entries that turn out to be new are sorted for an id."""
+    last_id = highest_id(stored, id_column)
+    incoming = entries if stored is None else scratch_table(entries, "entries")
+    return upsert(stored, incoming, key, updates, "line_no", lambda new: number_rows(new, order, id_column, last_id))
 
 
 def applicant_type_history(permits: DataFrame) -> DataFrame:
@@ -154,9 +168,7 @@ def merge_contractors(stored: DataFrame | None, permits: DataFrame, load: Load)
     A known contractor takes the load's count of open permits, and ``valid_to`` marks the last day on which
     that count changed. Every firm that the load names is categorized anew, at all of its addresses.
     """
-    last_id = highest_id(stored, "contractor_id")
-    incoming = number_rows(open_contractors(permits), ["line_no"], "contractor_id", last_id).selectExpr(
-        "contractor_id",
+    incoming = open_contractors(permits).selectExpr(
         "line_no",
         *CONTRACTOR_KEY,
         f"{literal(UNCATEGORIZED)} AS contractor_type",
@@ -171,7 +183,7 @@ def merge_contractors(stored: DataFrame | None, permits: DataFrame, load: Load)
         "valid_from": "new.valid_from",
         "valid_to": "IF(new.curr_permits = old.curr_permits, old.valid_to, new.valid_from)",
     }
-    merged = upsert(stored, incoming, CONTRACTOR_KEY, updates, spread_by="line_no")
+    merged = _upsert_entries(stored, incoming, CONTRACTOR_KEY, updates, "contractor_id", ["line_no"])
     firms = categorize_contractors(contractor_work(permits)).selectExpr(
         "contractor_name", "struct(contractor_type) AS named"
     )

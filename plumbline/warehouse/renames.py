@@ -10,6 +10,7 @@ from plumbline.operators.joins import Link, lookup
 from plumbline.sources.store import Draft, Release
 from plumbline.warehouse.dimensions import APPLICANT_KEY, Load, merge_applicants
 from plumbline.warehouse.links import StoredLinks
+from plumbline.warehouse.schema import LAYOUTS
 
 
 def edited_applicants(applicants: DataFrame, edits: DataFrame) -> DataFrame:
@@ -52,9 +53,10 @@ def store_permit_applicants(warehouse: Draft, permits: DataFrame, load: Load) ->
     That is the applicant dimension of the permits, and the permit fact with its applicant link alone.
     The fact keeps each name as loaded in ``old_name``.
     """
-    warehouse.replace("applicant_dimension", merge_applicants(None, permits, None, load), scope=APPLICANT_KEY)
+    entries = merge_applicants(None, permits, None, load)
+    warehouse.replace("applicant_dimension", entries, **LAYOUTS["applicant_dimension"])
     applicants = Link(StoredLinks(warehouse).applicant_by_name_key(), {"matched": name_key("property_owner_name")})
     owners = permits.selectExpr("line_no", "permit_number", "property_owner_name")
     fact = lookup(first_per_key(owners, ["permit_number"], "line_no"), applicants, spread_by="line_no", like=permits)
     traceable = fact.drop("property_owner_name").selectExpr("*", "applicant_name AS old_name")
-    warehouse.replace("permit_fact", traceable, scope=["applicant_id"])
+    warehouse.replace("permit_fact", traceable, **LAYOUTS["permit_fact"])

@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -11,21 +12,23 @@ from plumbline.cli import build_parser, main
 from plumbline.functions.dates import midnight
 from plumbline.jobs.adaptation_report import report_adaptations
 from plumbline.jobs.development_report import ask_warehouse, report_development
-from plumbline.jobs.fraud_study import study_fraud, tune_fraud_model
-from plumbline.jobs.staging_load import load_staging
-from plumbline.jobs.warehouse_load import KEYS, KeyBreachError, build_warehouse, refresh_warehouse
+from plumbline.jobs.fraud_study import audit_fraud_labels, study_fraud, tune_fraud_model
+from plumbline.jobs.staging_load import load_export_files, load_staging
+from plumbline.jobs.warehouse_load import KeyBreachError, build_warehouse, refresh_warehouse
 from plumbline.plans import cards_sql, films_sql, permits_sql, returns_sql
 from plumbline.plans.permits import REPORT_DATE, applicant_dimension, contractor_dimension
 from plumbline.sources.csv_files import MissingColumnsError
+from plumbline.sources.csv_splits import UnclosedQuoteError
 from plumbline.sources.store import TableStore
-from plumbline.sources.tables import read_table
+from plumbline.sources.tables import SCHEMAS, read_table
 from plumbline.warehouse import dimensions
-from plumbline.warehouse.answers import answer_questions
+from plumbline.warehouse.answers import answer_questions, market_months
 from plumbline.warehouse.renames import apply_renames
+from plumbline.warehouse.schema import KEYS
 from plumbline.warehouse.staging import CUTOFF
 from tests import brute_force
 from tests.compare import assert_rows, rows_of, run_sql
-from tests.made_up import odd_tables, write_exports, write_tables
+from tests.made_up import odd_tables, write_csv, write_exports, write_tables
 
 
 def assert_holds(release, name: str, sql: str, folder: str) -> None:
@@ -70,6 +73,30 @@ def test_staging_writes_nothing_if_a_column_is_missing(spark, tmp_path):
     assert not (tmp_path / "staging").exists()
 
 
+def test_single_files_without_line_numbers_are_staged_by_position(spark, tmp_path):
+    tables, files, session = odd_tables(seed=3), {}, spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 30_000)
+    for name in ("permit_applications", "planning_applications"):
+        tables[name] = [row | {"line_no": place} for place, row in enumerate(tables[name], 1)]
+        files[name], columns = tmp_path / f"{name}.csv", list(SCHEMAS[name])[2:]
+        write_csv(files[name], columns, (map(row.get, columns) for row in tables[name]))
+    paths = map(str, (*files.values(), tmp_path / "out"))
+    load = partial(load_export_files, session, *paths, CUTOFF, midnight(REPORT_DATE))
+    records, numbered = load(), write_tables(tmp_path / "numbered", tables)
+    staging = TableStore(spark, tmp_path / "out").latest()
+    for source in ("permit", "planning"):
+        assert_holds(staging, f"{source}_staging", getattr(permits_sql, f"{source.upper()}_STAGING"), numbered)
+        own = records.where(f"source = '{source}'")
+        assert_rows(own.select("record_no"), [(row["line_no"],) for row in tables[f"{source}_applications"]])
+        undated = own.where("outcome = 'undated'").select("record_no")
+        assert_rows(staging.read(f"{source}_quarantine").select("record_no"), rows_of(undated))
+    with files["planning_applications"].open("a") as file:
+        file.write('A-1,"cut o')
+    with pytest.raises(UnclosedQuoteError):
+        load()
+    assert staging.store.latest().version == 1
+
+
 @pytest.mark.parametrize("name", KEYS)
 def test_each_warehouse_table_holds_the_rows_of_its_query(spark, development, odd_folder, name):
     days = f"SELECT * EXCLUDE (total_permits, total_planning_permits) FROM ({permits_sql.CALENDAR_ACTIVITY})"
@@ -154,6 +181,14 @@ def test_a_later_export_brings_new_keys_and_new_answers(spark, exports, odd_fold
         states = (release.read(f"{name}_dimension") for release in (before, store.latest()))
         old, new = (set(rows_of(rows.select(keys.primary, *keys.unique))) for rows in states)
         assert old < new and any(None not in row for row in new - old)
+        assert sorted(row[0] for row in new) == list(range(1, len(new) + 1))
+    months = f"""
+        SELECT month_start, homes_for_sale, median_sale_price,
+            sum(total_permits)::BIGINT AS month_permits, sum(total_planning_permits)::BIGINT AS month_plans
+        FROM (SELECT *, row_number() OVER () AS place FROM ({permits_sql.HOUSING_SNAPSHOT}))
+        JOIN ({permits_sql.PERMITS_BY_DATE}) ON date_trunc('month', full_date) = month_start GROUP BY place, 1, 2, 3"""
+    columns, rows = run_sql(months, odd_folder)
+    assert_rows(market_months(store.latest()).where("snapshot = 'housing'").select(columns), rows)
     for name in ("housing_snapshot", "workforce_snapshot", "housing_vs_permits", "workforce_vs_development"):
         assert_holds(store.latest(), name, getattr(permits_sql, name.upper()), odd_folder)
 
@@ -309,6 +344,25 @@ def test_the_tuned_model_votes_as_brute_force_does(spark, exports, tmp_path, giv
     assert (report.read("feature_ranking").count(), report.read("confusion").first().test_rows) == (29, len(test))
 
 
+def test_the_label_audit_flags_the_transactions_that_their_neighbors_outvote(spark, sample_folder, tmp_path):
+    rows = pd.read_parquet(f"{sample_folder}/card_transactions.parquet").astype({"fraud_class": "Int64"})
+    rows.to_csv(tmp_path / "cards.csv", index=False)
+    measures = rows.set_index("txn_id").astype(float)
+    measures = measures[np.isfinite(measures).all(axis=1) & measures.fraud_class.isin([0, 1])]
+    labels = measures.pop("fraud_class")
+    found = audit_fraud_labels(spark, str(tmp_path / "cards.csv"), str(tmp_path / "audit")).toPandas()
+    found = found.sort_values(["txn_id", "neighbor_no"])
+    assert brute_force.neighbor_recall((measures - measures.mean()) / measures.std(ddof=0), found, 3) >= 0.9
+    assert found.neighbor_no.tolist() == [1, 2, 3] * len(measures)
+    assert (found.fraud_class == labels[found.txn_id].values).all()
+    assert (found.neighbor_class == labels[found.neighbor_id].values).all()
+    against = (found.fraud_class != found.neighbor_class).groupby(found.txn_id).transform("sum")
+    assert found.suspect.tolist() == (against >= 2).tolist()
+    report = TableStore(spark, tmp_path / "audit").latest()
+    assert report.read("suspects").count() == found.suspect.sum() > 0
+    assert report.read("unusable_rows").count() == len(rows) - len(measures) > 0
+
+
 def test_the_adaptation_report_names_the_leaders(spark, exports, odd_folder, tmp_path):
     findings = {row[0]: row[1:] for row in report_adaptations(spark, exports, str(tmp_path)).collect()}
     expected = {

@@ -25,6 +25,7 @@ ROWS_WITHOUT_INPUT = {
     "development_market_correlation": 12,
     "warehouse_build": 12,
     "warehouse_answers": 48,
+    "warehouse_permit_totals": 1,
     "card_column_profile": 30,
     "card_quartiles_approx": 87,
     "card_class_moments": 87,

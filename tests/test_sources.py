@@ -66,6 +66,52 @@ def test_one_file_without_free_text_is_read_by_many_tasks(spark, tmp_path, line_
     assert_rows(parsed, [tuple(map(row.get, SCHEMAS[name])) for row in rows])
 
 
+def session_with_splits(spark, split_bytes: int):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    return session
+
+
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+def test_records_keep_their_values_and_positions_wherever_a_file_is_split(spark, tmp_path, line_end):
+    longer_than_splits = '\n1,looks like a record\n\n"\n' * 30
+    texts = [*FREE_TEXT, "007", '"', '""', '\\"', ",", " ", "\r", "\n", "\n" * 400, "𝒜\uffff\0z", longer_than_splits]
+    files = {"a.csv": texts, "b.csv": [], "c.csv": texts[::-1]}
+    for name, own in files.items():
+        write_csv(tmp_path / name, ID_AND_TEXT, enumerate(own), line_end)
+    with (tmp_path / "c.csv").open("a", newline="") as file:
+        file.write(f"{line_end}99,after an empty line and before no line end")
+    columns, layout = {"place": "bigint", **ID_AND_TEXT}, {"place": {"from": "position"}}
+    rows = read_csv(session_with_splits(spark, 150), str(tmp_path), columns, layout=layout)
+    records = [*enumerate(texts), *enumerate(texts[::-1]), (99, "after an empty line and before no line end")]
+    assert_rows(rows, [(place, *record) for place, record in enumerate(records, 1)])
+
+
+def test_one_file_with_free_text_is_read_by_many_tasks_and_hardly_shuffled(spark, tmp_path):
+    name, rows = "permit_applications", odd_tables(seed=1)["permit_applications"]
+    parsed = read_export(session_with_splits(spark, 20_000), write_exports(tmp_path / "exports", {name: rows}), name)
+    assert parsed.selectExpr("spark_partition_id()").distinct().count() >= 8
+    expected = [tuple(map(row.get, SCHEMAS[name])) for row in rows]
+    assert rows_shuffled_by(spark, lambda: assert_rows(parsed, expected)) < len(rows) / 10
+
+
+@pytest.mark.parametrize(
+    ("second_file", "error"),
+    [
+        ('id,free_text\n1,"a\n2,b\n', "ends inside a quoted field"),
+        ("free_text,id\n3,4\n", "header does not conform"),
+        ("id,free_text\n3\n", "MALFORMED_RECORD"),
+        ('id,free_text\n3,5" pipe\n4,6" pipe\n', "quote in a field that is not quoted"),
+    ],
+)
+def test_a_broken_file_fails_the_read_in_splits(spark, tmp_path, second_file, error):
+    (tmp_path / "a.csv").write_text("id,free_text\n" + "1,1\n" * 20)
+    (tmp_path / "b.csv").write_text(second_file)
+    with pytest.raises(Exception, match=error):
+        read_csv(spark, str(tmp_path), {"place": "bigint"}, layout={"place": {"from": "position"}}).collect()
+
+
 def test_headings_become_snake_case():
     headings = ["Permit Number", "Parcel ID", "RelDate", " V27 ", "line_no"]
     assert list(map(snake_case, headings)) == ["permit_number", "parcel_id", "rel_date", "v27", "line_no"]
@@ -150,6 +196,14 @@ def test_upserts_keep_the_newest_row_of_each_key_across_a_rewrite(table, store,
         assert len(release.folders("t")) <= 3
 
 
+def test_signed_changes_are_summed_across_a_rewrite(table, store, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
+    draft = store.draft()
+    for changes in [[(1, "a", 5), (2, "b", 1)], [(2, None, -1), (3, "c", 1)], [(1, None, 2)], [(3, None, 4)]]:
+        draft.upsert("t", table(changes, "key int, name string, total long"), ["key"], {"name": "min", "total": "sum"})
+    assert_rows(draft.read("t"), [(1, "a", 7), (2, "b", 0), (3, "c", 5)])
+
+
 def test_small_changes_neither_rewrite_nor_scan_a_large_table(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
     draft = store.draft()

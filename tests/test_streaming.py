@@ -6,18 +6,23 @@ from functools import partial
 import pytest
 
 from plumbline.cli import main
+from plumbline.jobs.development_report import ask_warehouse, list_answers
+from plumbline.jobs.warehouse_access import look_up
+from plumbline.jobs.warehouse_load import audit
 from plumbline.plans import permits_sql
 from plumbline.plans.cards import naive_bayes_predictions
-from plumbline.plans.permits import ONLY_LOAD
+from plumbline.plans.permits import NEXT_REPORT_DATE, ONLY_LOAD, REPORT_DATE
 from plumbline.sources.store import TableStore
 from plumbline.sources.tables import SCHEMAS, read_table
 from plumbline.streaming import dimensions, permits, scoring, signals, warehouse
 from plumbline.streaming.inbox import Inbox
+from plumbline.streaming.state import combined
 from plumbline.studies.fraud import Classifiers
 from plumbline.warehouse.renames import permits_with_edits, store_permit_applicants
+from plumbline.warehouse.schema import KEYS
 from plumbline.warehouse.staging import PERMITS
-from tests.compare import assert_rows, rows_of, rows_read_by, run_sql
-from tests.made_up import odd_tables, write_csv, write_parquet, write_tables
+from tests.compare import assert_matches_sql, assert_rows, rows_of, rows_read_by, run_sql
+from tests.made_up import OWNERS, odd_tables, write_csv, write_parquet, write_tables
 
 SITE = {"property_owner_name": "Ana", "permit_address": "1 Elm St", "parcel_number": "01"}
 
@@ -194,59 +199,105 @@ def numbered_return(number: int) -> dict:
     "start",
     [
         permits.keep_current_permits,
-        permits.follow_renames,
         dimensions.keep_applicants,
         dimensions.keep_contractors,
         dimensions.keep_locations,
         signals.keep_signals,
+        warehouse.keep_warehouse,
     ],
 )
-def test_a_batch_of_one_row_reads_little_of_a_large_table(spark, tmp_path, start):
-    session, size = spark.newSession(), 40_000
-    session.conf.set("spark.sql.shuffle.partitions", 1)
-    stream = Feed(session, tmp_path, start)
-    source, row = ("stock_returns", numbered_return) if start is signals.keep_signals else (
-        PERMITS.table, numbered_permit
-    )
-    history, news = {source: list(map(row, range(size)))}, {source: [row(7) | {"line_no": size}]}
-    if start is permits.follow_renames:
-        tables = stream.store.draft()
-        store_permit_applicants(
-            tables, PERMITS.stage(read_table(session, write_tables(tmp_path, history), source)), ONLY_LOAD
-        )
-        tables.publish()
-        news = {
-            "applicant_renames": [
-                dict(zip(SCHEMAS["applicant_renames"], (1, datetime(2024, 5, 1), "7", "7", "01", "Z")))
-            ]
-        }
-    else:
-        stream.deliver(**history)
-    assert 0 < rows_read_by(session, partial(stream.deliver, replay=False, **news)) < size / 5
+def test_a_batch_of_known_and_new_keys_reads_under_a_tenth_of_a_table_400_times_as_large(spark, feed, start):
+    stream, size = feed(start), 40_000
+    source, row = (PERMITS.table, numbered_permit)
+    if start is signals.keep_signals:
+        source, row = "stock_returns", numbered_return
+    stream.deliver(**{source: list(map(row, range(size)))})
+    news = [row(number) | {"line_no": size + number} for number in range(0, 2 * size, 800)]
+    assert 0 < rows_read_by(spark, partial(stream.deliver, replay=False, **{source: news})) < size / 10
     assert stream.store.latest().version == 2
 
 
-def test_csv_exports_in_any_order_end_in_the_warehouse_of_one_load(feed, odd_folder):
-    stream, tables = feed(warehouse.keep_warehouse, "csv"), odd_tables(seed=1)
-    permit_rows, plan_rows = (
-        sorted(tables[f"{name}_applications"], key=lambda row: row["line_no"]) for name in ("permit", "planning")
-    )
-    stream.deliver(permit_applications=permit_rows[-40:], planning_applications=plan_rows[5:])
-    ids = set(stream.rows("permit_fact", "permit_number", "permit_id"))
-    stream.deliver(permit_applications=permit_rows[:-40], planning_applications=plan_rows[:5])
-    assert ids < set(final_ids := stream.rows("permit_fact", "permit_number", "permit_id"))
-    assert len({permit_id for _, permit_id in final_ids}) == len(final_ids)
+@pytest.mark.parametrize("writers", [4, 64])
+def test_a_hundred_edits_read_little_of_dimension_and_fact_however_many_tasks_wrote_them(spark, tmp_path, writers):
+    session, size = spark.newSession(), 600_000
+    session.conf.set("spark.sql.shuffle.partitions", writers)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    stream = Feed(session, tmp_path, permits.follow_renames)
+    texts = (f"string(id) AS {name}" for name in ("permit_number", "plan_review_type", *SITE))
+    tables = stream.store.draft()
+    store_permit_applicants(tables, session.range(size).selectExpr("id AS line_no", *texts), ONLY_LOAD)
+    tables.publish()
+    edited = range(0, size, size // 100)
+    edits = [dict(zip(SCHEMAS["applicant_renames"], (n, datetime(2024, 5, 1), *[str(n)] * 3, "Z"))) for n in edited]
+    assert rows_read_by(session, partial(stream.deliver, replay=False, applicant_renames=edits)) < size / 10
+    assert_rows(stream.store.latest().read("permit_fact").where("applicant_name = 'Z'").select("line_no"), zip(edited))
+
+
+def test_a_firm_with_all_permits_shrinks_before_its_state(spark):
+    work = spark.range(100_000).selectExpr("'Acme' AS firm", "id % 2 AS kind", "1L AS permits", "-id AS line")
+    counted = combined(work, ["firm", "kind"], order=["line"], permits="sum").collect()
+    assert len(counted) < 100 and sum(row.permits for row in counted) == 100_000
+    assert min(row.line for row in counted) == -99_999
+
+
+def assert_equals_one_load(tables, folder: str) -> None:
+    """Every table holds the rows of a batch load, and its ids lead to the entries that its lines name."""
     left_open = {
         "permit_staging": "update_timestamp",
-        "permit_fact": "permit_id",
-        "planning_fact": "plan_app_id",
-        "location_dimension": "location_id",
-        "applicant_dimension": "applicant_id, curr_plan_permits, is_active, valid_from",
-        "contractor_dimension": "contractor_id, contractor_type, is_active, valid_from, valid_to",
+        "permit_date_bridge": "permit_id",
+        "planning_date_bridge": "plan_app_id",
+        **{name: keys.primary for name, keys in KEYS.items() if keys.unique and name != "date_dimension"},
     }
-    for name, ignored in left_open.items():
-        columns, rows = run_sql(f"SELECT * EXCLUDE ({ignored}) FROM ({getattr(permits_sql, name.upper())})", odd_folder)
-        assert_rows(stream.store.latest().read(name).select(columns), rows)
+    for name in (*left_open, "permits_by_date", "permits_by_location"):
+        ignored = f"EXCLUDE ({left_open[name]})" if name in left_open else ""
+        columns, rows = run_sql(f"SELECT * {ignored} FROM ({getattr(permits_sql, name.upper())})", folder)
+        assert_rows(tables.read(name).select(columns), rows)
+    for fact in ("permit_fact", "planning_fact"):
+        for column, dimension in KEYS[fact].foreign.items():
+            links = set(rows_of(tables.read(fact).select(column, column.replace("_id", "_line_no"))))
+            assert links <= {(None, None), *rows_of(tables.read(dimension).select(column, "line_no"))}
+    assert audit(tables)[1] == []
+
+
+def test_csv_exports_in_any_order_end_in_the_warehouse_of_one_load(spark, feed, odd_folder, tmp_path):
+    stream, tables = feed(partial(warehouse.keep_warehouse, load_date=REPORT_DATE), "csv"), odd_tables(seed=1)
+    permit_rows, plan_rows = (
+        sorted(tables[f"{name}_applications"], key=lambda row: row["line_no"]) for name in ("permit", "planning")
+    )
+
+    def ids() -> set[tuple]:
+        keyed = {name: (keys.primary, *keys.unique) for name, keys in KEYS.items() if keys.unique}
+        return {(name, *row) for name, columns in keyed.items() for row in stream.rows(name, *columns)}
+
+    stream.deliver(permit_applications=permit_rows[-12:], planning_applications=plan_rows[60:])
+    early = ids()
+    assert ask_warehouse(spark, stream.store.root, REPORT_DATE, f"{tmp_path}/early")["housing_vs_permits"].isEmpty()
+    stream.deliver(permit_applications=permit_rows[:-12:2], planning_applications=plan_rows[5:60])
+    stream.deliver(permit_applications=permit_rows[1:-12:2], planning_applications=plan_rows[:5])
+    stream.deliver(**{name: tables[name] for name in ("housing_months", "workforce_months")})
+    assert early < ids()
+    assert_equals_one_load(stream.store.latest(), odd_folder)
+    answers = list_answers(spark, stream.store.root, (REPORT_DATE, NEXT_REPORT_DATE), f"{tmp_path}/answers")
+    assert_matches_sql(answers, permits_sql.WAREHOUSE_ANSWERS, odd_folder)
+    owners = f"SELECT * EXCLUDE (fact_id) FROM ({permits_sql.WAREHOUSE_LOOKUPS}) WHERE lookup_kind = 'owner'"
+    found = look_up(spark, stream.store.root, "owner", OWNERS)
+    assert_matches_sql(found.drop("fact_id", "address", "contractor_name"), owners, odd_folder)
+
+
+def test_a_moved_fact_counts_only_in_its_new_place_and_the_calendar_grows_with_the_years(feed):
+    today = {"load_date": REPORT_DATE}
+    stream = feed(lambda *arguments: warehouse.keep_warehouse(*arguments, **today))
+    stream.deliver(
+        permit_applications=[permit(5, permit_number="P", processed_date="3/1/2025"), permit(6, permit_number="Q")],
+        planning_applications=[plan(1, address="2 Oak Ln")],
+    )
+    today["load_date"] = date(2025, 1, 2)
+    moved, new_parcel = permit(2, permit_number="P", permit_address="2 Oak Ln"), permit(1, parcel_number="02")
+    stream.deliver(permit_applications=[moved, new_parcel])
+    counts = stream.rows("permits_by_location", "line_no", "address", "total_permits", "total_planning_permits")
+    assert counts == [(1, "1 Elm St", 2, 0), (2, "2 Oak Ln", 1, 1), (5, "1 Elm St", 0, 0)]
+    days = stream.rows("permits_by_date", "full_date", "total_permits")
+    assert len(days) == 2192 + 365 and [day for day in days if day[1]] == [(date(2023, 1, 2), 3), (date(2025, 3, 1), 1)]
 
 
 def test_a_late_day_takes_its_place_in_the_series(feed):
