@@ -3,7 +3,7 @@
 One page can mislead: its comments may be longer than its article. But the pages of a host come from a few templates.
 So every page votes for the tag-and-class path of its best container, and all are then read by the winning paths.
 A path that most pages which have it pass over never wins, so the stray votes of a common template cannot outnumber
-the pages of a rare one.
+the pages of a rare one. A host may have any number of winners; pages meet them in a join on host and path.
 """
 
 from __future__ import annotations
@@ -11,43 +11,33 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plumbline.llm.html_outline import Outline
+from plumbline.llm.html_candidates import Reading
+from plumbline.llm.rows import ANY_ROW
 from plumbline.llm.texts import as_strings, slices, text_function, utf8
+from plumbline.operators.grouping import aggregate
 from plumbline.operators.joins import Link, lookup
 from plumbline.session import scratch_table
 
-PATHS_PER_HOST = 16
 MIN_VOTES = 2
 MIN_SUPPORT = 1 / 3
 HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-BALLOT = pa.struct({"path": pa.int64(), "steps": pa.string(), "offered": pa.list_(pa.int64())})
+BALLOT = pa.struct({"chosen": pa.int64(), "steps": pa.string(), "votes": pa.bool_(), "offered": pa.list_(pa.int64())})
 EXTRACT = pa.struct({"text": pa.string(), "by_consensus": pa.bool_()})
 
+# No path hash is negative.
+_NO_WINNER = -1
+
 
 def host_paths(pages: DataFrame, *, url_col: str = "url", html_col: str = "html") -> DataFrame:
-    """For each ``host``, its ``winners``: the ``PATHS_PER_HOST`` most voted paths, best first.
+    """All winning paths: their ``host``, ``path`` hash, ``votes`` and readable ``steps``.
 
-    A winner needs ``MIN_VOTES``, and those of ``MIN_SUPPORT`` of the pages that have it. Each has its ``place``,
-    ``votes``, ``path`` hash and readable ``steps``. Equal votes go to the lower hash. Pages without a host or without
-    text do not vote, and repeated rows vote each.
+    A winner needs ``MIN_VOTES``, and those of ``MIN_SUPPORT`` of the pages that have it. Pages without a host or
+    without text do not vote, and repeated rows vote each.
     """
-    ballot = text_function(lambda: _ballots, "path long, steps string, offered array<long>")
-    ballots = pages.select(_host(url_col), ballot(html_col).alias("ballot")).where("host != ''")
-    offers = ballots.selectExpr("host", "ballot.path AS chosen", "ballot.steps", "explode(ballot.offered) AS path")
-    tally = offers.groupBy("host", "path").agg(
-        F.count("*").alias("pages"),
-        F.expr("count_if(path = chosen) AS votes"),
-        F.expr("array_min(collect_set(IF(path = chosen, steps, NULL))) AS steps"),
-    )
-    supported = tally.where(F.col("votes") >= F.greatest(F.lit(MIN_VOTES), MIN_SUPPORT * F.col("pages")))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("votes"), "path"))
-    leading = supported.withColumn("place", place).where(f"place <= {PATHS_PER_HOST}")
-    return leading.groupBy("host").agg(
-        F.sort_array(F.collect_list(F.struct("place", "votes", "path", "steps"))).alias("winners")
-    )
+    return _winners(_ballots(pages, url_col, html_col))
 
 
 def extract_main_text(
@@ -60,43 +50,72 @@ def extract_main_text(
 ) -> DataFrame:
     """One row per input row, however it repeats: its id and url, the article's ``text``, and ``by_consensus``.
 
-    A page is read by the first of its host's winners that it has, and else by its own best container. ``paths`` may
-    bring the :func:`host_paths` of an earlier crawl. Blocks are joined by line feeds, with character references decoded
-    and each run of white space as one space. Null, empty or articleless html gives an empty text.
-    Long pages are read whole, other columns are ignored, and an empty table gives no rows.
+    A page is read by the most voted of its host's winners that it has, the lower hash on ties, and else by its own best
+    container. ``paths`` may bring the :func:`host_paths` of an earlier crawl. Blocks are joined by line feeds, with
+    character references decoded and each run of white space as one space. Null, empty or articleless html gives an
+    empty text. Long pages are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    if paths is None:
-        paths = scratch_table(host_paths(pages, url_col=url_col, html_col=html_col), "host-paths")
+    ballots = scratch_table(_ballots(pages, url_col, html_col), "ballots")
+    rulings = scratch_table(_rulings(ballots, _winners(ballots) if paths is None else paths), "rulings")
     rows = pages.select(
-        F.col(id_col).alias("id"), F.col(url_col).alias("url"), utf8(html_col).alias("html"), _host(url_col)
+        F.col(id_col).alias("id"), F.col(url_col).alias("url"), utf8(html_col).alias("html"), _page(url_col, html_col)
     )
-    guided = lookup(rows, Link.by(paths.selectExpr("host", "winners.path AS paths"), "host"), spread_by="id, url")
+    guided = lookup(rows, Link.by(rulings, "page"), spread_by=ANY_ROW, like=ballots)
     extract = F.arrow_udf(_extract, "text string, by_consensus boolean").asNondeterministic()
-    extracted = guided.select("id", "url", extract("html", "paths").alias("extract"))
+    extracted = guided.select("id", "url", extract("html", "path").alias("extract"))
     return extracted.select(F.col("id").alias(id_col), F.col("url").alias(url_col), "extract.*")
 
 
 def _host(url_col: str) -> Column:
-    return F.regexp_extract(F.lower(F.trim(url_col)), HOST, 1).alias("host")
+    return F.regexp_extract(F.lower(F.trim(F.coalesce(url_col, F.lit("")))), HOST, 1).alias("host")
+
+
+def _page(url_col: str, html_col: str) -> Column:
+    return F.xxhash64(_host(url_col), utf8(html_col)).alias("page")
+
+
+def _ballots(pages: DataFrame, url_col: str, html_col: str) -> DataFrame:
+    """Each ``page`` with its ``host``, its ``BALLOT``, and its ``layout``, a hash of the paths that it offers."""
+    ballot = text_function(lambda: _fill_in, "chosen long, steps string, votes boolean, offered array<long>")
+    filled = pages.select(_page(url_col, html_col), _host(url_col), ballot(html_col).alias("ballot"))
+    return filled.selectExpr("page", "host", "ballot.*", "xxhash64(host, ballot.offered) AS layout")
+
+
+def _winners(ballots: DataFrame) -> DataFrame:
+    offers = ballots.where("votes AND host != ''").selectExpr("host", "chosen", "steps", "explode(offered) AS path")
+    steps = "array_min(collect_set(IF(path = chosen, steps, NULL))) AS steps"
+    tally = aggregate(offers, ["host", "path"], "count(*) AS pages", "count_if(path = chosen) AS votes", steps)
+    return tally.where(F.col("votes") >= F.greatest(F.lit(MIN_VOTES), MIN_SUPPORT * F.col("pages"))).drop("pages")
+
+
+def _rulings(ballots: DataFrame, winners: DataFrame) -> DataFrame:
+    """The winning ``path`` of each ``page`` whose own choice is not that path, or ``_NO_WINNER`` if it has none.
+
+    Most pages agree with their host, so this is often small enough to spare the html a shuffle.
+    """
+    layouts = scratch_table(ballots.select("layout", "host", "offered").distinct(), "layouts")
+    offers = layouts.selectExpr("layout", "host", "explode(offered) AS path")
+    won = lookup(offers, Link.by(winners.drop("steps"), "host", "path"), spread_by="layout", how="inner")
+    agreed = scratch_table(aggregate(won, ["layout"], "min_by(path, struct(-votes, path)) AS path"), "agreed-paths")
+    overruled = lookup(ballots, Link.by(agreed, "layout"), spread_by=ANY_ROW).where("path IS DISTINCT FROM chosen")
+    return aggregate(overruled, ["page"], f"coalesce(min(path), {_NO_WINNER}) AS path")
 
 
-def _ballots(pages: pa.Array) -> pa.Array:
+def _fill_in(pages: pa.Array) -> pa.Array:
     ballots = []
-    for outline in map(Outline, as_strings(pages).to_pylist()):
-        candidates = outline.candidates()
-        best, offered = candidates[0], sorted({candidate.path for candidate in candidates})
-        ballots.append((best.path, outline.describe(best), offered if outline.text(best) else []))
+    for reading in map(Reading, as_strings(pages).to_pylist()):
+        best, offered = reading.candidates[0], sorted({candidate.path for candidate in reading.candidates})
+        ballots.append((best.path, reading.describe(best), bool(reading.text(best)), offered))
     return pa.array(ballots, BALLOT)
 
 
 def _extract(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-    for pages, winners in batches:
+    for pages, rulings in batches:
         for part in slices(pages):
-            yield pa.array(list(map(_article, as_strings(pages[part]).to_pylist(), winners[part].to_pylist())), EXTRACT)
+            yield pa.array(list(map(_article, as_strings(pages[part]).to_pylist(), rulings[part].to_pylist())), EXTRACT)
 
 
-def _article(page: str, winners: list[int] | None) -> tuple[str, bool]:
-    outline = Outline(page)
-    candidates = outline.candidates()
-    agreed = [candidate for path in winners or () for candidate in candidates if candidate.path == path]
-    return outline.text((agreed or candidates)[0]), bool(agreed)
+def _article(page: str, ruling: int | None) -> tuple[str, bool]:
+    reading = Reading(page)
+    ruled = (candidate for candidate in reading.candidates if candidate.path == ruling)
+    return reading.text(next(ruled, reading.candidates[0])), ruling != _NO_WINNER

@@ -4,20 +4,19 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from typing import NamedTuple
 
-import xxhash
-
 # HTML elements by how they are read.
 RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title".split())
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 CONTAINERS = frozenset("article center div form header main section td".split())
 LISTS = frozenset(("ol", "ul"))
 SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+HEADINGS = SUBHEADINGS | {"h1"}
 TEXT_BLOCKS = frozenset(
     "address blockquote caption dd details dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li p pre "
     "summary table tbody tfoot th thead tr".split()
@@ -44,8 +43,13 @@ CLUTTER_WORDS = frozenset(
 )
 COMMENT_WORDS = frozenset("comment commentlist comments discussion disqus replies reply respond responses".split())
 CONTENT_WORDS = frozenset("article articlebody content entry main post story".split())
-# Names like these tell what an element has, is about or has switched on, not what it is.
-MODIFIER = re.compile(r"^(?:category|tag)-|(?<![a-z])(?:has|no|with|without)[-_]|[-_](?:open|closed|enabled|disabled)$")
+UNWANTED_WORDS = CLUTTER_WORDS | COMMENT_WORDS
+# Words for the stretches into which a template may cut one text.
+PART_WORDS = frozenset("abstract body continuation continued intro introduction lead lede rest standfirst".split())
+# Names like these tell what an element has, is about, is colored as or has switched on, not what it is.
+MODIFIER = re.compile(
+    r"^(?:category|hljs|tag|tone|topic)-|(?<![a-z])(?:has|no|with|without)[-_]|[-_](?:open|closed|enabled|disabled)$"
+)
 # Subheadings that open the comments or the further reading beside an article.
 CLUTTER_HEADING = re.compile(
     r"(?:(?:\d+|reader|user) )?comments?(?: \(\d+\))?|\d+ (?:replies|responses)|leave a (?:comment|reply)"
@@ -53,11 +57,9 @@ CLUTTER_HEADING = re.compile(
     re.IGNORECASE,
 )
 
-NESTING_DECAY = 0.5
-ELEMENT_BONUS, WORD_BONUS, TITLE_BONUS, CLUTTER_PENALTY = 3.0, 1.3, 3.0, 0.1
+ELEMENT_BONUS, WORD_BONUS = 3.0, 1.3
 # A container with at least so many links, which hold this share of its text, is a menu.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.7
-SHOWN_STEPS = 16
 
 MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>? | <(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>=]+|=)*+)>?""",
@@ -69,7 +71,6 @@ TELLING_ATTRIBUTE = re.compile(r"(?:id|class|role|itemprop|style)\s*=|hidden", r
 NAME_WORD = re.compile(r"(?<![a-z\d])([a-z]+)\d*(?![a-z\d])")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|(?<!-)visibility\s*:\s*hidden", re.IGNORECASE)
 CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z]{2})")
-SERIAL_NUMBER = re.compile(r"(?<=[-_])\d+|\d{3,}")
 # Eight digits are beyond Unicode already, and Python refuses to read thousands.
 LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 WHITE_SPACE = re.compile(r"[^\S \x1c-\x1f][^\S\x1c-\x1f]*| [^\S\x1c-\x1f]+")
@@ -79,36 +80,45 @@ WHITE_SPACE = re.compile(r"[^\S \x1c-\x1f][^\S\x1c-\x1f]*| [^\S\x1c-\x1f]+")
 class Container:
     """An element that may hold the article, or ``clutter`` that is kept out of the containers around it.
 
-    ``name`` is its tag with its id and sorted classes. ``path`` is a hash of the names of all containers from the root
-    to this one, less their serial numbers, so that it is the same on all pages made from one template. ``weight`` tells
-    how much it looks like an article; with 0 it never is one. The counts leave out the containers within it.
+    ``name`` is its tag with its id and sorted classes, and ``weight`` tells how much those look like an article; with 0
+    it never is one. ``anchor`` holds the words of its id if they alone make it clutter. The counts leave out the
+    containers within it.
     """
 
     parent: int
     name: str
-    path: int
-    clutter: bool
-    in_clutter: bool
-    weight: float
+    weight: float = 1.0
     first_block: int = 0
+    clutter: bool = False
+    is_talk: bool = False
+    is_part: bool = False
+    is_menu: bool = False
+    anchor: frozenset[str] = frozenset()
     plain_chars: int = 0
     link_chars: int = 0
     links: int = 0
+    paragraphs: int = 0
     has_title: bool = False
 
 
-class Candidate(NamedTuple):
-    """One container that could hold the article, or several that are its equally named parts."""
-
-    path: int
-    containers: list[int]
-
-
 class Block(NamedTuple):
     """A paragraph, heading or the like, and the innermost container around it."""
 
     container: int
     text: str
+    is_title: bool
+
+
+class _Names(NamedTuple):
+    """An element's id and sorted classes as in ``#id.a.b``, the words of its id, and those of each other name."""
+
+    marks: str = ""
+    id_words: frozenset[str] = frozenset()
+    class_words: tuple[frozenset[str], ...] = ()
+    hidden: bool = False
+
+
+_NO_NAMES = _Names()
 
 
 class _Open(NamedTuple):
@@ -124,7 +134,7 @@ class Outline:
     """The ``containers`` of a page, parents first, and its ``blocks`` in page order."""
 
     def __init__(self, page: str) -> None:
-        self.containers = [Container(0, "body", 0, clutter=False, in_clutter=False, weight=1.0)]
+        self.containers = [Container(0, "body")]
         self.blocks: list[Block] = []
         self._open = [_Open("", 0, "", muted=False)]
         self._open_tags: Counter[str] = Counter()
@@ -140,49 +150,23 @@ class Outline:
                 self._close(tag)
             elif tag not in VOID and tag not in ("", "html", "head", "body") and not _closes_itself(tag, attributes):
                 self._start(tag, attributes)
-        self._mark_menus()
-
-    def candidates(self) -> list[Candidate]:
-        """All candidates, by their weighted prose from most to least, and outer ones first on ties.
+        self._review_clutter()
 
-        Text in links counts against a container, and text in deeper containers counts less.
-        """
-        prose = [float(container.plain_chars - container.link_chars) for container in self.containers]
-        for number, container in reversed(list(enumerate(self.containers))):
-            if number and not container.clutter:
-                prose[container.parent] += NESTING_DECAY * prose[number]
-        parts, scores = defaultdict(list), Counter()
-        for number, container in enumerate(self.containers):
-            if container.weight:
-                alone = container.name in CONTAINERS and container.name != "section"
-                key = (container.path, number if alone else container.name)
-                parts[key].append(number)
-                scores[key] += max(prose[number], 0) * container.weight * (TITLE_BONUS if container.has_title else 1)
-        return [Candidate(key[0], parts[key]) for key, _ in scores.most_common()]
-
-    def text(self, candidate: Candidate) -> str:
-        """The blocks within a candidate and outside its clutter, one per line."""
-        included = set(candidate.containers)
-        for number, container in enumerate(self.containers):
-            if container.parent in included and not container.clutter:
-                included.add(number)
-        return "\n".join(block.text for block in self.blocks if block.container in included)
-
-    def describe(self, candidate: Candidate) -> str:
-        """The last steps of a candidate's path, as in ``body > div#page > article.post-``."""
-        number = candidate.containers[0]
-        names = [self.containers[number].name]
-        while number and len(names) < SHOWN_STEPS:
-            number = self.containers[number].parent
-            names.append(self.containers[number].name)
-        return SERIAL_NUMBER.sub("", " > ".join(reversed(names)))
-
-    def _mark_menus(self) -> None:
-        plain_chars = [container.plain_chars for container in self.containers]
+    def _review_clutter(self) -> None:
+        """Mark the menus, and clear the wrappers: what holds a title and most of the prose is no clutter."""
+        chars = [container.plain_chars for container in self.containers]
+        paragraphs = [container.paragraphs for container in self.containers]
+        page_chars, titled = sum(chars), {block.container for block in self.blocks if block.is_title}
         for number, container in reversed(list(enumerate(self.containers))):
-            mostly_links = container.link_chars >= MENU_LINK_SHARE * (container.link_chars + plain_chars[number])
-            container.clutter |= container.links >= MENU_LINKS and mostly_links
-            plain_chars[container.parent] += plain_chars[number]
+            if number in titled and paragraphs[number] and 2 * chars[number] > page_chars:
+                container.clutter = container.is_talk = False
+            mostly_links = container.link_chars >= MENU_LINK_SHARE * (container.link_chars + chars[number])
+            container.is_menu = number > 0 and container.links >= MENU_LINKS and mostly_links
+            container.clutter |= container.is_menu
+            chars[container.parent] += chars[number]
+            paragraphs[container.parent] += paragraphs[number]
+            if number in titled:
+                titled.add(container.parent)
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].muted:
@@ -195,18 +179,12 @@ class Outline:
 
     def _end_block(self) -> None:
         if text := WHITE_SPACE.sub(" ", "".join(self._pending)).strip(" "):
-            if self._open[-1].block in SUBHEADINGS and CLUTTER_HEADING.fullmatch(text):
-                self._mark_headed_clutter()
-            self.blocks.append(Block(self._open[-1].container, text))
+            _, container, block, _ = self._open[-1]
+            if block in SUBHEADINGS and container and self.containers[container].first_block == len(self.blocks):
+                _judge_by_heading(self.containers[container], text)
+            self.blocks.append(Block(container, text, block == "h1"))
         self._pending.clear()
 
-    def _mark_headed_clutter(self) -> None:
-        """A container that begins with the current heading is clutter, unless it is the body or marked as content."""
-        number = self._open[-1].container
-        container = self.containers[number]
-        if number and container.first_block == len(self.blocks) and container.weight <= 1:
-            container.clutter, container.in_clutter, container.weight = True, True, 0.0
-
     def _close(self, tag: str) -> None:
         """Close the innermost ``tag`` and all within it. A misnested inline end tag does not end a visible block."""
         while self._open_tags[tag]:
@@ -226,52 +204,74 @@ class Outline:
                 self._close(ended)
         _, container, block, muted = self._open[-1]
         if not muted:
-            marks, words, hidden = _read_attributes(attribute_text)
-            if tag == "main":
-                words &= CONTENT_WORDS
-            in_article = self._open_tags["article"] > 0 or self.containers[container].weight > 1
-            clutter = tag == "form" or bool(words & CLUTTER_WORDS) or ("header" in {tag, *words} and not in_article)
-            unwanted = tag in PAGE_FURNITURE or tag in CONTROLS or bool(words & COMMENT_WORDS)
-            muted = hidden or unwanted or (clutter and tag not in BLOCKS)
+            names = _read_attributes(attribute_text)
+            words = self._telling_words(tag, block, names)
+            in_article = self._open_tags["article"] or self.containers[container].weight > 1 or words & CONTENT_WORDS
+            page_header = "header" in {tag, *words} and not in_article
+            clutter = tag == "form" or page_header or not words.isdisjoint(UNWANTED_WORDS)
+            muted = names.hidden or tag in PAGE_FURNITURE or tag in CONTROLS or (clutter and tag not in BLOCKS)
             if not muted and (clutter or tag in CONTAINERS or tag in LISTS):
-                bonus = ELEMENT_BONUS if tag in ("article", "main") else WORD_BONUS if words & CONTENT_WORDS else 1.0
-                container = self._add_container(container, tag + marks, clutter, 0.0 if tag in LISTS else bonus)
+                container = self._add_container(container, tag, names, words, clutter)
             if not muted:
                 self._count(tag, self.containers[container])
         self._open.append(_Open(tag, container, tag if tag in BLOCKS else block, muted))
         self._open_tags[tag] += 1
 
+    def _telling_words(self, tag: str, block: str, names: _Names) -> frozenset[str]:
+        """The words that say what an element is.
+
+        Names in code only color it, the id of a heading repeats its text, and a paper has a section for its discussion.
+        Beside a name that plainly marks content, a compound such as ``section-social`` tells its subject.
+        """
+        if names is _NO_NAMES or self._open_tags["code"] or self._open_tags["pre"]:
+            return frozenset()
+        words = names.id_words - {"discussion"} if tag == "section" else names.id_words
+        words = frozenset() if HEADINGS & {tag, block} else words
+        is_content = any(len(own) == 1 and own & CONTENT_WORDS for own in names.class_words)
+        words = words.union(*(own for own in names.class_words if not (is_content and len(own) > 1)))
+        return words & CONTENT_WORDS if tag == "main" else words
+
     def _count(self, tag: str, container: Container) -> None:
         """A title also speaks for the container around its own, if that one is marked as content."""
         container.links += tag == "a"
-        if tag == "h1" and not container.clutter:
+        container.paragraphs += tag == "p"
+        if tag == "h1":
             container.has_title = True
             parent = self.containers[container.parent]
-            parent.has_title |= parent.weight > container.weight and not parent.name.startswith("main")
-
-    def _add_container(self, around: int, name: str, clutter: bool, bonus: float) -> int:
-        """Inside clutter, such as a form around the whole page, only what is marked as content can be the article."""
-        parent = self.containers[around]
-        in_clutter = clutter or parent.in_clutter
-        if not in_clutter:
-            weight = bonus
-        else:
-            weight = bonus * CLUTTER_PENALTY if bonus > 1 and not clutter else 0.0
-        path = xxhash.xxh64_intdigest(SERIAL_NUMBER.sub("", name), parent.path) >> 1
-        self.containers.append(Container(around, name, path, clutter, in_clutter, weight, len(self.blocks)))
+            speaks = parent.weight > container.weight and not (container.clutter or parent.name.startswith("main"))
+            parent.has_title |= speaks
+
+    def _add_container(self, around: int, tag: str, names: _Names, words: frozenset[str], clutter: bool) -> int:
+        bonus = ELEMENT_BONUS if tag in ("article", "main") else WORD_BONUS if words & CONTENT_WORDS else 1.0
+        container = Container(around, tag + names.marks, bonus * (tag not in LISTS), len(self.blocks), clutter)
+        container.is_talk, container.is_part = bool(words & COMMENT_WORDS), bool(words & PART_WORDS)
+        if words & UNWANTED_WORDS and not any(own & UNWANTED_WORDS for own in names.class_words):
+            container.anchor = names.id_words
+        self.containers.append(container)
         return len(self.containers) - 1
 
 
-def _read_attributes(text: str) -> tuple[str, set[str], bool]:
-    """An element's id and sorted classes as in ``#id.a.b``, the words in all its names, and whether it is hidden."""
+def _judge_by_heading(container: Container, heading: str) -> None:
+    """A container may begin with the heading of comments or further reading, or with one that its id was made from."""
+    if CLUTTER_HEADING.fullmatch(heading):
+        container.clutter |= container.weight <= 1
+    elif len(container.anchor) > 1 and container.anchor == _words("-".join(NAME_WORD.findall(heading.lower()))):
+        container.clutter = container.is_talk = False
+
+
+def _read_attributes(text: str) -> _Names:
     if not TELLING_ATTRIBUTE.search(text):
-        return "", set(), False
+        return _NO_NAMES
     attributes = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(text)}
     ids, classes, *others = (_names(attributes.get(kind, "")) for kind in ("id", "class", "role", "itemprop"))
-    words = set(NAME_WORD.findall(" ".join(chain(ids, classes, *others))))
-    words.update(name.replace("-", "") for name in (*ids, *classes))
     hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style", "")))
-    return ".".join(["#".join(["", *ids]), *classes]), words, hidden
+    marks = ".".join(["#".join(["", *ids]), *classes])
+    return _Names(marks, _words(" ".join(ids)), tuple(map(_words, chain(classes, *others))), hidden)
+
+
+def _words(name: str) -> frozenset[str]:
+    """The words of a name, and all of them as one, so that ``side-bar`` is a sidebar."""
+    return frozenset([*NAME_WORD.findall(name), name.replace("-", "")])
 
 
 def _names(value: str) -> list[str]:

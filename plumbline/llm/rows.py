@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from plumbline.llm.texts import utf8
 
 KEY = ["key_high", "key_low"]
+# A salt that spreads even identical rows. A stored table gives each row the same one when a task is run again.
+ANY_ROW = "monotonically_increasing_id()"
 
 
 def row_key(id_col: str, text_col: str) -> list[Column]:

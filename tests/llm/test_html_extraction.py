@@ -1,15 +1,17 @@
 """Main-text extraction. The pages, their comments and their hosts are made up for the tests."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from plumbline.llm import queries
+from plumbline.llm.html_candidates import Reading
 from plumbline.llm.html_extraction import extract_main_text, host_paths
-from plumbline.llm.html_outline import Outline
 from tests.compare import assert_rows
 from tests.llm.corpus import CLASHING_NAMES, examples, prose
 
@@ -28,8 +30,8 @@ and on and on and on and on.</p></article></section></article></main><div class=
 
 
 def own_text(page: str) -> str:
-    outline = Outline(page)
-    return outline.text(outline.candidates()[0])
+    reading = Reading(page)
+    return reading.text(reading.candidates[0])
 
 
 def blog_page(number: int, article: str, talk: str) -> str:
@@ -116,6 +118,41 @@ def test_an_article_is_found_among_parts_that_have_no_telling_names(part, page):
     assert own_text(whole) == "\n".join(blocks)
 
 
+@pytest.mark.parametrize("title", ["Title", ""])
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class=content-sidebar-wrap><div>{h1}<p>{a}<p>{b}</div><div class=sidebar><div><p>{x}</div></div></div>",
+        "<div class='widget Blog'><div>{h1}<p>{a}<p>{b}</div></div><div class='widget About'><p>{x}</div>",
+        "<form><div>{h1}<p>{a}<p>{b}</div><div id=comments><div><p>{x}<p>{x}<p>{x}<p>{x}</div></div></form>",
+        "<main>Home<article class='post section-social'>{h1}<p>{a}<p>{b}</article></main>",
+        "<div class='story tone-comment'>{h1}<p>{a}<p>{b}</div><article class='post comment'><p>{x}</article>",
+        "<article>{h1}<section id=methods><p>{a}</section><section id=discussion><p>{b}</section></article>",
+        "<article>{h1}<pre><code><span class=comment>{a}</span></code></pre><span class=hljs-comment>{b}</span>",
+        "<div class=intro>{h1}<p>{a}</div><div class=rest><p>{b}</div><div class=z><p>{x}</div>",
+        "<div class=t>{h1}</div><div class=u><div class=v><div class=w><p>{a}<p>{b}</div></div></div>",
+        "<header><h1>Site</h1></header><header class=entry-header>{h1}</header><div><p>{a}<p>{b}</div>",
+    ],
+)
+def test_no_name_and_no_wrapper_costs_an_article_a_part(page, title):
+    parts = {"h1": title and f"<h1>{title}</h1>", "a": line(1, 60), "b": line(2, 40), "x": line(3, 30)}
+    whole = f"<nav>Menu</nav>{page.format(**parts)}<footer>Imprint</footer>"
+    assert own_text(whole) == f"{title}\n{parts['a']}\n{parts['b']}".strip()
+
+
+def test_ids_that_repeat_a_heading_mark_no_clutter():
+    page = """<article><h2 id=related-work>Related work</h2><p>A<h2><span id=Market_share>Market share</span></h2><p>B
+        <section id=social-impact><h2>Social impact</h2><p>C</section>
+        <section id=related-posts><h2>Related posts</h2><p>D</section>"""
+    assert own_text(page) == "Related work\nA\nMarket share\nB\nSocial impact\nC"
+
+
+def test_paragraphs_behind_the_part_with_the_title_continue_it():
+    blocks = ["Title", *(line(seed, 30) for seed in range(4))]
+    page = "<div class=k><h1>{}</h1><p>{}<p>{}</div><div class=m><p>{}<p>{}</div>".format(*blocks)
+    assert own_text(page) == "\n".join(blocks)
+
+
 @examples
 @given(
     st.lists(st.sampled_from("<p> </p> <div> </div> <b> </b> <a </a> <nav> </nav> <td> <li> <!-- = \" > x &".split()))
@@ -131,10 +168,7 @@ def test_the_host_outvotes_a_page_whose_comments_are_longer(table, as_if_large):
     other_layout = (6, "http://blog.example:80/about", "<main><p>About us</p></main>")
     alone = (7, "https://other.example/", rows[0][2])
     pages = table([*rows, other_layout, alone], PAGES)
-    paths = host_paths(pages)
-    assert_rows(
-        paths.select("host", "winners.votes", "winners.steps"), [("blog.example", [5], ["body > div.w > div.a1x.b.n-"])]
-    )
+    assert_rows(host_paths(pages).drop("path"), [("blog.example", 5, "body > div.w > div.a1x.b.n-")])
     expected = [*((n, text, True) for n, text in articles.items()), (6, "About us", False), (7, line(50, 20), False)]
     assert_rows(extract_main_text(pages).drop("url"), expected)
 
@@ -147,6 +181,41 @@ def test_stray_votes_of_a_common_layout_do_not_outnumber_a_rare_one(table):
     assert_rows(extract_main_text(pages).drop("url"), [(number, text, True) for number, text in enumerate(articles)])
 
 
+@pytest.mark.parametrize("names", [("col-md-8", "col-md-4"), ("box-1", "box-2")])
+def test_a_short_article_is_not_mistaken_for_the_column_beside_it(table, names):
+    articles = [line(number, 80 if number else 5) for number in range(10)]
+    layout = "<div id=post-{n}><div class={}><p>{text}</div><div class={}><p>{side}</div></div>"
+    filled = (layout.format(*names, n=n, text=text, side=line(99, 30)) for n, text in enumerate(articles))
+    pages = table([(number, "//a.example", page) for number, page in enumerate(filled)], PAGES)
+    assert_rows(extract_main_text(pages).drop("url"), [(number, text, True) for number, text in enumerate(articles)])
+
+
+def test_a_hundred_layouts_of_one_host_all_get_their_consensus(table, as_if_large):
+    articles = [line(number, 80 if number % 4 else 5) for number in range(400)]
+    layouts = (blog_page(n, text, line(n, 20)).replace("a1x", f"a{n // 4}x") for n, text in enumerate(articles))
+    pages = table([(number, "https://blog.example/", page) for number, page in enumerate(layouts)], PAGES)
+    assert_rows(extract_main_text(pages).drop("url"), [(number, text, True) for number, text in enumerate(articles)])
+
+
+def test_the_vote_in_spark_agrees_with_one_in_plain_python(table):
+    generator, rows = random.Random(4), []
+    for number in range(300):
+        page = blog_page(number, *(line(number + part, generator.choice([0, 5, 20, 60])) for part in range(2)))
+        rows.append((number, f"//host{generator.randrange(40)}", page.replace("a1x", f"a{generator.randrange(6)}x")))
+    readings, votes, offers = [(number, host, Reading(page)) for number, host, page in rows], Counter(), Counter()
+    for _, host, reading in readings:
+        if reading.text(reading.candidates[0]):
+            votes[host, reading.candidates[0].path] += 1
+            offers.update({(host, candidate.path) for candidate in reading.candidates})
+    winners, expected = {path: count for path, count in votes.items() if count >= max(2, offers[path] / 3)}, []
+    for number, host, reading in readings:
+        agreed = [candidate for candidate in reading.candidates if (host, candidate.path) in winners]
+        best = min(agreed, key=lambda own: (-winners[host, own.path], own.path), default=reading.candidates[0])
+        expected.append((number, reading.text(best), bool(agreed)))
+    assert_rows(extract_main_text(table(rows, PAGES)).drop("url"), expected)
+    assert len({row[2] for row in expected}) == 2 and any(row[1] != own_text(rows[row[0]][2]) for row in expected)
+
+
 def test_odd_rows_are_each_extracted(table):
     long = [line(seed, 60) for seed in range(1500)]
     cases = [
