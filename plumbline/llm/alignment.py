@@ -5,9 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import NamedTuple
 
+import numpy as np
+
 MATCH_GAIN = 2
 EDIT_COST = 1
 
+# A cell is one integer, from high to low bits: the score, key matches, matches and start of its best path.
+_START_BITS, _MATCHED_BITS, _KEY_BITS = 27, 15, 5
+_MATCHED, _KEY = 1 << _START_BITS, 1 << _START_BITS + _MATCHED_BITS
+_SCORE = _KEY << _KEY_BITS
+
 
 class Alignment(NamedTuple):
     """The words ``start`` to ``stop`` of a text hold ``matched`` template words, ``key_matches`` of them key words."""
@@ -19,24 +26,25 @@ class Alignment(NamedTuple):
     stop: int
 
 
-def align(template: Sequence[bytes], is_key: Sequence[bool], words: Sequence[bytes], band: range) -> Alignment:
+def align(template: Sequence[int], is_key: Sequence[bool], words: np.ndarray, band: range) -> Alignment:
     """The best local alignment in which word i of ``template`` meets only ``words[i + d]`` for d in ``band``.
 
-    Each cell carries the counts and the start of its best path, so that no path has to be traced back.
+    Words are numbers from 0 on. Each cell carries the counts and the start of its best path, so that no path has to be
+    traced back, and a row is a few array operations: skipped text words become a running maximum.
     """
-    nothing = (0, 0, 0, 0)
-    best, above = (*nothing, 0), [nothing] * (len(band) + 1)
+    lanes = np.arange(len(band))
+    if len(template) >> _MATCHED_BITS or sum(is_key) >> _KEY_BITS or len(template) + len(band) >> _START_BITS:
+        raise ValueError("The template has too many words or key words, or the band is too wide.")
+    met, inside = np.full(len(template) + len(band), -1), words[max(band.start, 0) : max(band.stop + len(template), 0)]
+    met[max(-band.start, 0) :][: len(inside)] = inside
+    skipped, cells, best, stop = lanes * (EDIT_COST * _SCORE), np.zeros(len(band) + 1, np.int64), 0, 0
     for row, (expected, key) in enumerate(zip(template, is_key)):
-        cells = [nothing] * (len(band) + 1)
-        for lane in range(max(0, -row - band.start), min(len(band), len(words) - row - band.start)):
-            place = row + band.start + lane
-            edited = max(above[lane], above[lane + 1], cells[lane - 1])
-            cell = (edited[0] - EDIT_COST, *edited[1:]) if edited[0] > EDIT_COST else nothing
-            if words[place] == expected:
-                score, keys, matched, start = above[lane]
-                cell = max(cell, (score + MATCH_GAIN, keys + key, matched + 1, start if matched else place))
-                if cell[:3] > best[:3]:
-                    best = (*cell, place + 1)
-            cells[lane] = cell
-        above = cells
-    return Alignment(*best)
+        edited = np.maximum(cells[:-1], cells[1:]) - EDIT_COST * _SCORE
+        extended = np.where(cells[:-1], cells[:-1], row + lanes) + (MATCH_GAIN * _SCORE + key * _KEY + _MATCHED)
+        reached = np.where(met[row : row + len(band)] == expected, np.maximum(extended, edited), edited)
+        if int(reached[lane := reached.argmax()]) // _MATCHED > best // _MATCHED:
+            best, stop = int(reached[lane]), row + int(lane) + 1
+        reached = np.maximum.accumulate(reached + skipped) - skipped
+        cells[:-1] = reached * (reached >= _SCORE)
+    counts = (best // _SCORE, best % _SCORE // _KEY, best % _KEY // _MATCHED)
+    return Alignment(*counts, band.start + best % _MATCHED, band.start + stop)

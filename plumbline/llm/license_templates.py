@@ -1,12 +1,19 @@
-"""The wording by which common licenses are granted. Words in braces tell one license from another and must match."""
+"""The wording by which common licenses are granted.
+
+Words in braces tell one license from another. They must all match, and nothing may stand between those of one pair.
+"""
 
 from __future__ import annotations
 
+from pathlib import Path
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One ``form`` in which a ``license``, named by its SPDX id, can appear."""
+    """One ``form`` in which a ``license``, named by its SPDX id, can appear: text, header, notice or tag.
+
+    A tag names its licenses itself, in the expression that follows it.
+    """
 
     license: str
     form: str
@@ -36,6 +43,7 @@ NAMES = {
     "BSD-3-Clause": ("the {BSD 3}-Clause License",),
     "GPL-2.0": ("the {GNU General} Public License, version {2}", "the {GPLv2}"),
     "GPL-3.0": ("the {GNU General} Public License, version {3}", "the {GPLv3}"),
+    "LGPL-2.0": ("the {GNU Library} General Public License, version {2}",),
     "LGPL-2.1": ("the {GNU Lesser} General Public License, version {2.1}",),
     "LGPL-3.0": ("the {GNU Lesser} General Public License, version {3}",),
     "AGPL-3.0": ("the {GNU Affero} General Public License, version {3}",),
@@ -47,7 +55,7 @@ NAMES = {
     },
 }
 
-# The standard texts and file headers, as their stewards publish them.
+# The short standard texts and the file headers, as their stewards publish them. Long texts are files of their own.
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
@@ -92,19 +100,25 @@ TEXTS = {
     "ISC": ISC,
     "BSD-2-Clause": BSD_2_CLAUSE,
     "BSD-3-Clause": BSD_3_CLAUSE,
+    "Unlicense": UNLICENSE,
+    **{file.stem: file.read_text("utf-8") for file in sorted(Path(__file__).with_name("license_texts").glob("*.txt"))},
+}
+
+HEADERS = {
     "Apache-2.0": APACHE_HEADER,
     "MPL-2.0": MOZILLA_HEADER,
     "GPL-2.0": GNU_HEADER % ("General", "2"),
     "GPL-3.0": GNU_HEADER % ("General", "3"),
+    "LGPL-2.0": GNU_HEADER % ("Library General", "2"),
     "LGPL-2.1": GNU_HEADER % ("Lesser General", "2.1"),
     "LGPL-3.0": GNU_HEADER % ("Lesser General", "3"),
     "AGPL-3.0": GNU_HEADER % ("Affero General", "3"),
-    "Unlicense": UNLICENSE,
 }
 
 TEMPLATES = (
     *(Template(id_, "text", text) for id_, text in TEXTS.items()),
+    *(Template(id_, "header", text) for id_, text in HEADERS.items()),
     *(Template(id_, "notice", f"{lead} {name}") for id_, names in NAMES.items() for name in names for lead in LEAD_INS),
-    *(Template(id_, "tag", f"{{SPDX}}-License-Identifier: {{{id_}}}") for id_ in NAMES),
     Template("LicenseRef-All-Rights-Reserved", "notice", "{All rights reserved}"),
+    Template("", "tag", "{SPDX-License-Identifier}"),
 )

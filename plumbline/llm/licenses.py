@@ -8,9 +8,10 @@ share a common fingerprint. The index of the templates is small and goes to ever
 from __future__ import annotations
 
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import compress, pairwise
+from functools import cache
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -29,12 +30,18 @@ WINDOW = 7
 MIN_COVERAGE = 0.6
 # A candidate must show this share of a template's fingerprints for each unit of coverage asked for.
 FINGERPRINT_SHARE = 0.25
+# How many words may be added or left out beyond the diagonals on which fingerprints were found. A shorter template
+# gets fewer, or its band would hold the next copy of it.
+BAND_MARGIN = 8
 SCAN_SLICE_BYTES = 1 << 17
 MATCH = pa.struct(
     {"license": pa.string(), "form": pa.string(), "coverage": pa.float64(), "start": pa.int64(), "stop": pa.int64()}
 )
 # In UTF-8: the signs of Latin-1, such as the no-break space, and general punctuation, such as curly quotes.
 WIDE_PUNCTUATION = re.compile(rb"\xc2[\x80-\xbf]|\xe2[\x80\x81][\x80-\xbf]")
+# One license of an SPDX expression, with the colon or operator before it.
+SPDX_ID = rb"[A-Za-z0-9](?:[A-Za-z0-9.-]*[A-Za-z0-9])?\+?"
+SPDX_TERM = re.compile(rb"[ \t)]*(?:(:)|(?i:\b(?:AND|OR)\b))[ \t(]*(%s(?: +WITH +%s)?)" % (SPDX_ID, SPDX_ID))
 TO_LETTERS = bytes(byte if byte > 0x7F or chr(byte).isalnum() else 0x20 for byte in range(256)).lower()
 
 
@@ -48,30 +55,38 @@ class Winnowed(NamedTuple):
 
 
 class Entry(NamedTuple):
-    """A template with its words, which of them must match, and its number of fingerprints."""
+    """A template with its words as numbers, which of them must match and in which phrases, and its fingerprints."""
 
     template: Template
-    words: tuple[bytes, ...]
+    words: tuple[int, ...]
     is_key: tuple[bool, ...]
+    key_phrases: tuple[bytes, ...]
     fingerprints: int
 
 
 class LicenseIndex:
-    """An inverted index from fingerprints to the templates, and the words in them, that they come from."""
+    """An inverted index from fingerprints to the templates, and the words in them, that they come from.
+
+    A fingerprint that a template has several times does not tell where one is in it, and is left out.
+    """
 
     def __init__(self, templates: Sequence[Template], min_coverage: float) -> None:
         self.entries: list[Entry] = []
+        self.vocabulary: dict[bytes, int] = {}
         self.min_coverage = min_coverage
         postings = defaultdict(list)
         for number, template in enumerate(templates):
             parts = [_letters(part.encode()).split() for part in re.split("[{}]", template.text)]
             marked = [(word, place % 2 == 1) for place, part in enumerate(parts) for word in part]
             winnowed = _winnow(b" ".join(word for word, _ in marked), np.array([0]))
-            if not len(winnowed.word):
+            counts = Counter(fingerprints := winnowed.fingerprints.tolist())
+            unique = [pair for pair in zip(fingerprints, winnowed.word.tolist()) if counts[pair[0]] == 1]
+            if not unique:
                 raise ValueError(f"A template needs at least {GRAM + WINDOW - 1} letters: {template.text!r}")
-            for fingerprint, word in zip(winnowed.fingerprints.tolist(), winnowed.word.tolist()):
+            for fingerprint, word in unique:
                 postings[fingerprint].append((number, word))
-            self.entries.append(Entry(template, *zip(*marked), len(winnowed.word)))
+            coded = ((self.vocabulary.setdefault(word, len(self.vocabulary)), is_key) for word, is_key in marked)
+            self.entries.append(Entry(template, *zip(*coded), tuple(map(_phrase, parts[1::2])), len(unique)))
         self.fingerprints, self.postings = pd.Index(list(postings), dtype=np.uint64), list(postings.values())
 
     def scan(self, texts: pa.Array) -> pa.Array:
@@ -88,30 +103,50 @@ class LicenseIndex:
                 continue
             first, (begin, end) = first_words[text], offsets[text : text + 2]
             hits = zip((word[low:high] - first).tolist(), posting[low:high].tolist())
-            code_point = offsets_of(data[begin:end] & 0xC0 != 0x80)
-            for entry, match in _best_apart(self._matches(letters[begin:end].split(), hits)):
-                span = np.array([winnowed.starts[first + match.start], winnowed.stops[first + match.stop - 1]])
-                coverage = match.matched / len(entry.words)
-                found[text].append((entry.template.license, entry.template.form, coverage, *code_point[span - begin]))
+            for entry, match in _best_apart(self._matches(letters[begin:end], hits)):
+                span = (winnowed.starts[first + match.start] - begin, winnowed.stops[first + match.stop - 1] - begin)
+                form, coverage = entry.template.form, match.matched / len(entry.words)
+                named = _tagged(data[begin:end], *span) if form == "tag" else [(entry.template.license, *span)]
+                found[text] += [(license_id, form, coverage, *places) for license_id, *places in named]
+            if found[text]:
+                code_point = offsets_of(data[begin:end] & 0xC0 != 0x80)
+                found[text] = [(*match[:3], *code_point[list(match[3:])]) for match in found[text]]
         return pa.array(found, pa.list_(MATCH))
 
-    def _matches(self, words: list[bytes], hits: Iterator[tuple[int, int]]) -> Iterator[tuple[Entry, Alignment]]:
-        """Hits of one template on nearby diagonals are a candidate, which is aligned in a band around them."""
+    def coded(self, words: Sequence[bytes]) -> np.ndarray:
+        """The number of each word in the templates' vocabulary; one and the same for all other words."""
+        return np.array([self.vocabulary.get(word, len(self.vocabulary)) for word in words], int)
+
+    def accepts(self, entry: Entry, match: Alignment, words: Sequence[bytes]) -> bool:
+        """Whether an alignment covers enough of its template, with all key words in their unbroken phrases."""
+        covered = match.key_matches == sum(entry.is_key) and match.matched >= self.min_coverage * len(entry.words)
+        return covered and all(phrase in _phrase(words[match.start : match.stop]) for phrase in entry.key_phrases)
+
+    def _matches(self, letters: bytes, hits: Iterator[tuple[int, int]]) -> Iterator[tuple[Entry, Alignment]]:
+        """Align the candidates whose key phrases occur at all."""
+        if not (candidates := list(self._candidates(hits))):
+            return
+        words = letters.split()
+        whole, coded = _phrase(words), cache(lambda: self.coded(words))
+        occurs = cache(lambda phrase: phrase in whole)
+        for entry, band in candidates:
+            if all(map(occurs, entry.key_phrases)):
+                if self.accepts(entry, match := align(entry.words, entry.is_key, coded(), band), words):
+                    yield entry, match
+
+    def _candidates(self, hits: Iterator[tuple[int, int]]) -> Iterator[tuple[Entry, range]]:
+        """Enough hits of one template on nearby diagonals, each time with the band around them."""
         diagonals = defaultdict(list)
         for word, posting in hits:
             for number, template_word in self.postings[posting]:
                 diagonals[number].append(word - template_word)
-        present = set(words)
         for number, offsets in sorted(diagonals.items()):
             entry = self.entries[number]
-            if not present.issuperset(compress(entry.words, entry.is_key)):
-                continue
-            reach = len(entry.words) // 6 + 1
-            for group in _nearby_groups(sorted(offsets), reach):
-                if len(group) >= FINGERPRINT_SHARE * self.min_coverage * entry.fingerprints:
-                    match = align(entry.words, entry.is_key, words, range(group[0] - reach, group[-1] + reach + 1))
-                    if match.key_matches == sum(entry.is_key) and match.matched >= self.min_coverage * len(entry.words):
-                        yield entry, match
+            needed = FINGERPRINT_SHARE * self.min_coverage * entry.fingerprints
+            margin = min(BAND_MARGIN, len(entry.words) - 1)
+            if len(offsets) >= needed:
+                for low, high in _dense_stretches(offsets, len(entry.words) // 3 + 1, needed):
+                    yield entry, range(low - margin, high + margin + 1)
 
 
 def scan_licenses(
@@ -151,13 +186,29 @@ def _winnow(letters: bytes, offsets: np.ndarray) -> Winnowed:
     return Winnowed(starts, stops, hashes[chosen], np.repeat(np.arange(len(starts)), stops - starts)[chosen])
 
 
-def _nearby_groups(ordered: Sequence[int], reach: int) -> list[list[int]]:
-    groups: list[list[int]] = []
-    for value in ordered:
-        if not groups or value > groups[-1][0] + reach:
-            groups.append([])
-        groups[-1].append(value)
-    return groups
+def _phrase(words: Sequence[bytes]) -> bytes:
+    return b" ".join([b"", *words, b""])
+
+
+def _dense_stretches(diagonals: Sequence[int], reach: int, needed: float) -> Iterator[tuple[int, int]]:
+    """The ends of the runs of at most ``reach`` diagonals that have the ``needed`` hits.
+
+    Phrases that a long text shares with itself give stray hits, so a diagonal needs a hundredth of those to count.
+    """
+    hits, stretches = Counter(diagonals), []
+    for diagonal in sorted(diagonal for diagonal, count in hits.items() if count >= needed / 100):
+        if not stretches or diagonal > stretches[-1][0] + reach:
+            stretches.append([])
+        stretches[-1].append(diagonal)
+    return ((run[0], run[-1]) for run in stretches if sum(map(hits.get, run)) >= needed)
+
+
+def _tagged(text: np.ndarray, start: int, stop: int) -> Iterator[tuple[str, int, int]]:
+    """Each license of the expression behind a tag, exactly as written, with its span. The first span has the tag."""
+    first = True
+    while (term := SPDX_TERM.match(text.data, stop)) and bool(term[1]) == first:
+        yield term[2].decode(), start if first else term.start(2), term.end()
+        first, stop = False, term.end()
 
 
 def _best_apart(matches: Iterator[tuple[Entry, Alignment]]) -> list[tuple[Entry, Alignment]]:

@@ -1,7 +1,9 @@
 """License scans, on notices planted in made-up prose and against a full alignment."""
 
+import random
 import re
 
+import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
@@ -14,6 +16,8 @@ from tests.compare import assert_rows
 from tests.llm.corpus import ODD_ROWS, binary, examples, prose
 
 INDEX = LicenseIndex(TEMPLATES, MIN_COVERAGE)
+TAG = "SPDX-License-Identifier:"
+WORDINGS = [template for template in TEMPLATES if template.form != "tag"]
 
 
 def found_in(text: str) -> list[tuple[str, float, str]]:
@@ -30,12 +34,13 @@ def test_a_wide_band_scores_as_a_full_alignment(template, words):
             diagonal = cells.get((row - 1, column - 1), 0) + (MATCH_GAIN if word == expected else -EDIT_COST)
             gap = max(cells.get((row - 1, column), 0), cells.get((row, column - 1), 0)) - EDIT_COST
             cells[row, column] = max(0, diagonal, gap)
-    assert align(template, [False] * len(template), words, range(-12, 21)).score == max(cells.values(), default=0)
+    found = align(template.encode(), [False] * len(template), np.array(list(words.encode())), range(-12, 21))
+    assert found.score == max(cells.values(), default=0)
 
 
 def test_every_template_is_found_whole_and_as_itself():
-    for number, template in enumerate(TEMPLATES):
-        wording = re.sub("[{}]", "", template.text).rstrip("./")
+    for number, template in enumerate(WORDINGS):
+        wording = re.sub(r"[{}]|\A\W+|\W+\Z", "", template.text)
         assert found_in(f"{prose(number, 30)} {wording}. {prose(0, 9)}") == [(template.license, 1.0, wording)]
 
 
@@ -47,6 +52,42 @@ def test_an_edited_and_commented_text_is_found_with_lower_coverage():
     assert span.startswith("Permission") and span.endswith("THE SOFTWARE")
 
 
+def best_of_full_alignments(words: list[bytes]) -> str | None:
+    """Without fingerprints and without a band. Only templates that cannot possibly be accepted are skipped."""
+    accepted = [(0, None)]
+    for entry in INDEX.entries:
+        if MIN_COVERAGE * len(entry.words) <= len(words) and set(b"".join(entry.key_phrases).split()) <= set(words):
+            match = align(entry.words, entry.is_key, INDEX.coded(words), range(-len(entry.words), len(words)))
+            accepted += [(match.score, entry.template.license)] * INDEX.accepts(entry, match, words)
+    return max(accepted)[1]
+
+
+def test_the_scan_finds_what_full_alignments_of_all_templates_find_in_edited_texts():
+    generator, found = random.Random(3), []
+    for number, template in enumerate(own for own in WORDINGS if len(own.text) < 12_000):
+        words = re.findall(b"[a-z]+", prose(number, 20).encode())
+        for word in re.findall(b"[a-z0-9]+", template.text.lower().encode()):
+            edits = [[word], [], [b"changed"], [word, b"added"], [word, b"two", b"more"]]
+            words += generator.choices(edits, [45, 2, 1, 1, 1])[0]
+        if expected := best_of_full_alignments(words):
+            found.append(expected in [match[0] for match in found_in(b" ".join(words).decode())])
+    assert len(found) > 100 and np.mean(found) >= 0.9
+
+
+@pytest.mark.parametrize(
+    ("text", "spans"),
+    [
+        ("Licensed under the terms of the MIT license.", {"MIT": "Licensed under the terms of the MIT license"}),
+        (f"é {TAG} MIT-0.", {"MIT-0": f"{TAG} MIT-0"}),
+        (f"{TAG}BSD-2-Clause-Patent\nOR not", {"BSD-2-Clause-Patent": f"{TAG}BSD-2-Clause-Patent"}),
+        (f"/* {TAG} (Apache-2.0 OR MIT) */", {"Apache-2.0": f"{TAG} (Apache-2.0", "MIT": "MIT"}),
+        ("An SPDX-License-Identifier or a header", {}),
+    ],
+)
+def test_notices_may_have_more_words_and_tags_name_whole_ids(text, spans):
+    assert found_in(text) == [(license_id, 1.0, span) for license_id, span in spans.items()]
+
+
 def test_each_of_several_notices_gets_its_span():
     text = "All rights reserved. " * 3 + "Released under the MIT License; licensed under CC BY-NC-SA 4.0"
     assert [match[0] for match in found_in(text)] == ["LicenseRef-All-Rights-Reserved"] * 3 + ["MIT", "CC-BY-NC-SA-4.0"]
