@@ -4,26 +4,33 @@ Slice s of an attribute is a bitmap of bit s of that attribute in all rows. One
 on 64 rows, and a weighted sum of attributes is again a list of slices.
 
 A search adds only the leading bits of attributes and weights. What that leaves out has a known bound, so the rows
-whose coarse sum lies further below the k-th are out for certain, and only the few others are scored exactly.
+whose coarse sum lies further below the k-th are out for certain. While the others are many, lower bits are added
+too. Only the few rows that remain at the boundary are decoded and scored exactly.
 """
 
 from __future__ import annotations
 
 import math
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
-# Fewer bits mean fewer additions but more rows at the boundary. They never change a result.
-ATTRIBUTE_BITS = 7
-WEIGHT_BITS = 5
+# The bits that a search starts with, and how many more it takes while the boundary has over BOUNDARY_ROWS for each
+# wanted row and over BOUNDARY_SHARE of the block. None of these changes a result.
+ATTRIBUTE_BITS, WEIGHT_BITS, FURTHER_BITS = 7, 5, 2
+BOUNDARY_ROWS, BOUNDARY_SHARE = 6, 0.01
 
 
 class Block(NamedTuple):
-    """Rows in order of ``ids``. ``slices[attribute, bit]`` holds their values less the attribute's floor."""
+    """Rows in order of ``ids``. ``slices[attribute, bit]`` holds their values less the attribute's floor.
+
+    No two rows are farther apart than the one number in ``diameter``.
+    """
 
     ids: np.ndarray
     floors: np.ndarray
+    diameter: np.ndarray
     slices: np.ndarray
 
 
@@ -33,7 +40,9 @@ def build_block(ids: np.ndarray, vectors: np.ndarray) -> Block:
     floors = vectors.min(axis=0)
     raised = np.ascontiguousarray((vectors[order] - floors).T)
     depth = max(int(raised.max()).bit_length(), 1)
-    return Block(ids[order], floors, np.stack([bitmap(raised >> bit & 1 == 1) for bit in range(depth)], axis=1))
+    slices = np.stack([bitmap(raised >> bit & 1 == 1) for bit in range(depth)], axis=1)
+    diameter = 2 * np.linalg.norm(raised - raised.mean(axis=1, keepdims=True), axis=0).max(keepdims=True)
+    return Block(ids[order], floors, diameter, slices)
 
 
 def bitmap(flags: np.ndarray) -> np.ndarray:
@@ -47,35 +56,49 @@ def flags_of(bitmaps: np.ndarray) -> np.ndarray:
     return np.unpackbits(np.ascontiguousarray(bitmaps).view(np.uint8), axis=-1, bitorder="little").view(bool)
 
 
-def vectors_of(block: Block) -> np.ndarray:
-    """The matrix that a block was built from, in order of its ids."""
-    vectors = np.repeat(block.floors[:, None], len(block.ids), axis=1)
-    for bit in range(block.slices.shape[1]):
-        vectors += flags_of(block.slices[:, bit])[:, : len(block.ids)].astype(np.int64) << bit
-    return np.ascontiguousarray(vectors.T)
+def vectors_of(block: Block, rows: np.ndarray) -> np.ndarray:
+    """The vectors at the places ``rows``, read back from the slices."""
+    bits = block.slices.view(np.uint8)[:, :, rows >> 3] >> (rows & 7).astype(np.uint8) & 1
+    return bits.transpose(2, 0, 1) @ (1 << np.arange(block.slices.shape[1])) + block.floors
 
 
 def search(block: Block, query_ids: np.ndarray, queries: np.ndarray, k: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    """For each query, the ids and inner products of the ``k`` best rows without the query's id; lower ids win ties."""
+    """For each query, the ids and inner products of the ``k`` best rows without the query's id; lower ids win ties.
+
+    Mostly it is the block that decides how many bits are needed, so a query starts with what the last two both took.
+    """
     depth = block.slices.shape[1]
     if (np.abs(queries).astype(float) @ (np.abs(block.floors) + 2.0**depth)).max() >= 2.0**62:
         raise OverflowError("The inner products do not fit 64 bits; choose a smaller scale.")
-    dropped = max(depth - ATTRIBUTE_BITS, 0)
-    signed = np.stack((block.slices[:, dropped:], ~block.slices[:, dropped:]))
-    vectors = vectors_of(block)
-    diameter = _diameter(vectors - block.floors)
-    found = []
+    signed, allowed = np.stack((block.slices, ~block.slices)), max(BOUNDARY_ROWS * k, BOUNDARY_SHARE * len(block.ids))
+    found, needed = [], [0]
     for query_id, weights in zip(query_ids, queries):
-        coarse, margin = _coarse_weights(weights, 1 << dropped, diameter)
-        total, eligible = weighted_sum(signed, coarse), bitmap(block.ids != query_id)
-        boundary = max(kth_highest(total, eligible, k) - margin, 0)
-        rows = np.flatnonzero(flags_of(eligible & at_least(total, boundary)))
-        scores = vectors[rows] @ weights
+        eligible = bitmap(block.ids != query_id)
+        for further in count(min(needed[-2:]), FURTHER_BITS):
+            if len(rows := _boundary(block, signed, weights, eligible, k, further)) <= allowed:
+                break
+        needed.append(further)
+        scores = vectors_of(block, rows) @ weights
         best = np.argsort(-scores, kind="stable")[:k]
         found.append((block.ids[rows[best]], scores[best]))
     return found
 
 
+def _boundary(
+    block: Block, signed: np.ndarray, weights: np.ndarray, eligible: np.ndarray, k: int, further_bits: int
+) -> np.ndarray:
+    """The eligible rows that the sums of the leading bits cannot rule out. Exact sums leave only ``k``, ties or not."""
+    dropped = max(block.slices.shape[1] - ATTRIBUTE_BITS - further_bits, 0)
+    coarse, margin = _coarse_weights(weights, WEIGHT_BITS + further_bits, 1 << dropped, float(block.diameter[0]))
+    total = weighted_sum(signed[:, :, dropped:], coarse)
+    lowest = max(kth_highest(total, eligible, k) - margin, 0)
+    rows = np.flatnonzero(flags_of(eligible & at_least(total, lowest)))
+    if margin:
+        return rows
+    tied = ~flags_of(at_least(total, lowest + 1))[rows]
+    return np.sort(rows[np.argsort(tied, kind="stable")[:k]])
+
+
 def weighted_sum(signed: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """The slices, least significant first, of each row's inner product with ``weights``, up to a constant.
 
@@ -122,25 +145,22 @@ def kth_highest(total: np.ndarray, eligible: np.ndarray, k: int) -> int:
 
 
 def at_least(total: np.ndarray, value: int) -> np.ndarray:
-    """The bitmap of the rows whose sum reaches ``value``, which has no more bits than ``total`` has slices."""
+    """The bitmap of the rows whose sum reaches ``value``."""
     reached = ~np.zeros(total.shape[1], np.uint64)
+    if value >> len(total):
+        return ~reached
     for level, bits in enumerate(total):
         reached = reached & bits if value >> level & 1 else reached | bits
     return reached
 
 
-def _diameter(vectors: np.ndarray) -> float:
-    """An upper bound on the distance between any two rows."""
-    return 2 * float(np.linalg.norm(vectors - vectors.mean(axis=0), axis=1).max())
-
-
-def _coarse_weights(weights: np.ndarray, attribute_step: int, diameter: float) -> tuple[np.ndarray, int]:
-    """``weights`` rounded to their leading bits, and the lead in coarse sums beyond which a row must score higher.
+def _coarse_weights(weights: np.ndarray, bits: int, attribute_step: int, diameter: float) -> tuple[np.ndarray, int]:
+    """``weights`` rounded to their leading ``bits``, and the lead in coarse sums that proves a higher score.
 
     Dropped slices hide less than one step of each attribute. Rounding the weights shifts the difference between two
     rows by at most their distance times the length of the rounding error (Cauchy-Schwarz).
     """
-    step = 1 << max(int(np.abs(weights).max()).bit_length() - WEIGHT_BITS, 0)
+    step = 1 << max(int(np.abs(weights).max()).bit_length() - bits, 0)
     coarse = (weights + step // 2) // step
     rounding = float(np.linalg.norm((weights - coarse * step) / step))
     hidden = int(np.abs(coarse).sum()) * (attribute_step - 1) + rounding * diameter

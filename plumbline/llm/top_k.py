@@ -59,7 +59,7 @@ def build_index(
             yield pa.record_batch({"block": arrived[0]["block"][:1], **parts})
 
     dealt = usable.repartition(block_count).withColumn("block", F.spark_partition_id())
-    blocks = dealt.mapInArrow(build, "block int, ids binary, floors binary, slices binary")
+    blocks = dealt.mapInArrow(build, "block int, ids binary, floors binary, diameter binary, slices binary")
     return VectorIndex(scratch_table(blocks, "vector-index"), block_count, scale)
 
 
@@ -135,5 +135,7 @@ def _quantized(vectors: pa.ChunkedArray, scale: int, width: int | None = None) -
 
 
 def _stored_block(stored: pa.Table) -> bit_slices.Block:
-    ids, floors, slices = (np.frombuffer(stored[name][0].as_py(), np.int64) for name in bit_slices.Block._fields)
-    return bit_slices.Block(ids, floors, slices.view(np.uint64).reshape(len(floors), -1, math.ceil(len(ids) / 64)))
+    kinds = (np.int64, np.int64, np.float64, np.uint64)
+    parts = (np.frombuffer(stored[name][0].as_py(), kind) for name, kind in zip(bit_slices.Block._fields, kinds))
+    block = bit_slices.Block(*parts)
+    return block._replace(slices=block.slices.reshape(len(block.floors), -1, math.ceil(len(block.ids) / 64)))

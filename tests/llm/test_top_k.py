@@ -48,6 +48,19 @@ def test_slices_are_ranked_and_compared_like_their_numbers(numbers, k, value):
     assert bit_slices.flags_of(bit_slices.at_least(total, value))[: len(sums)].tolist() == (sums >= value).tolist()
 
 
+@pytest.mark.parametrize(("stretch", "copies"), [(1, 1), (3, 1), (100, 1), (100, 700)])
+def test_neither_a_long_vector_nor_many_copies_make_the_boundary_large(monkeypatch, stretch, copies):
+    vectors, ids, decoded = np.random.default_rng(6).normal(0, 128, (2000, 64)).astype(int), np.arange(2000), []
+    vectors[-copies:] = stretch * vectors[-1]
+    vectors_of = bit_slices.vectors_of
+    monkeypatch.setattr(bit_slices, "vectors_of", lambda block, rows: decoded.append(rows) or vectors_of(block, rows))
+    found = bit_slices.search(bit_slices.build_block(ids, vectors), ids[::100], vectors[::100], 10)
+    for query_id, (best, _) in zip(ids[::100], found):
+        ranking = np.argsort(-vectors @ vectors[query_id], kind="stable")
+        assert best.tolist() == ranking[ranking != query_id][:10].tolist()
+    assert max(map(len, decoded)) < 0.05 * len(ids)
+
+
 def test_scores_beyond_a_long_are_refused():
     vectors = np.array([[2**40], [-(2**40)]])
     with pytest.raises(OverflowError):
