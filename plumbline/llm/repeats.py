@@ -10,7 +10,8 @@ transforms of its shards to find the repeated intervals (see ``bwt``). Three ste
   on one occurrence of every window, and those are cut again with longer grams to find the repeats between buckets.
   The last gram is the whole window, where equal windows are identical fragments, so that no crowd is left.
 
-The places of a passage that many documents share have one anchor and one digest, so the joins on those salt hot keys.
+The places of a passage that many documents share have one anchor and one digest, so the joins on those salt hot keys,
+as does the last one for masses of identical rows.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plumbline.llm import fragments
-from plumbline.llm.rows import KEY, row_key
+from plumbline.llm.rows import ANY_ROW, KEY, row_key
 from plumbline.llm.steps import settled
 from plumbline.llm.texts import read_once, slices, utf8
 from plumbline.operators.joins import Link, lookup
@@ -35,7 +36,6 @@ CUT_SLICE_BYTES = 1 << 16
 DIGEST = ["digest_high", "digest_low"]
 # A text under search is the part of a document or fragment that starts at this origin.
 PART = [*KEY, "origin"]
-PLACE = ", ".join([*PART, "start"])
 
 
 def remove_repeats(
@@ -57,7 +57,7 @@ def remove_repeats(
     spans = repeated_spans(docs, min_bytes, id_col=id_col, text_col=text_col, bucket_bytes=bucket_bytes)
     rows = docs.select(*row_key(id_col, text_col), F.struct("*").alias("document"))
     text, found = utf8(F.col("document")[text_col]), F.coalesce("spans", F.array())
-    return rows.join(spans, KEY, "left").select(
+    return lookup(rows, Link.by(spans, *KEY), spread_by=ANY_ROW).select(
         "document",
         F.length(text).cast("long").alias("n_bytes"),
         found.alias("spans"),
@@ -107,7 +107,7 @@ def _find_spans(texts: DataFrame, window: int, grams: Sequence[int], bucket_byte
         passed_on = merged.where("text IS NOT NULL").withColumnRenamed("start", "origin")
         spans = spans.unionByName(_find_spans(passed_on, window, grams[1:], bucket_bytes))
     by_digest = Link.by(_united(spans).toDF(*DIGEST, "spans"), *DIGEST)
-    spanned = lookup(places, by_digest, spread_by=PLACE, how="inner")
+    spanned = lookup(places, by_digest, spread_by=ANY_ROW, how="inner")
     located = spanned.select(*PART, "start", F.inline("spans").alias("first", "last"))
     return located.selectExpr(*KEY, "origin + start + first AS start", "origin + start + last AS stop")
 
@@ -137,7 +137,7 @@ def _shared_places(texts: DataFrame, window: int, gram: int) -> DataFrame:
     cuts = settled(texts.select(*PART, "text").mapInArrow(cut, schema), "fragment-places")
     shared = cuts.groupBy("anchor").agg(F.sum("sightings").alias("total")).where("total > 1").select("anchor")
     by_anchor = Link.by(settled(shared, "shared-anchors"), "anchor")
-    return settled(lookup(cuts.drop("sightings"), by_anchor, spread_by=PLACE, how="left_semi"), "shared-places")
+    return settled(lookup(cuts.drop("sightings"), by_anchor, spread_by=ANY_ROW, how="left_semi"), "shared-places")
 
 
 def _distinct_fragments(places: DataFrame, texts: DataFrame, salts: Column) -> DataFrame:
@@ -147,7 +147,7 @@ def _distinct_fragments(places: DataFrame, texts: DataFrame, salts: Column) -> D
     )
     distinct = settled(distinct.select("*", "place.*").drop("place"), "distinct-places")
     crowds = distinct.groupBy("anchor").agg(salts.alias("salts")).where("salts > 1")
-    wanted = lookup(distinct, Link.by(settled(crowds, "crowds"), "anchor"), spread_by=PLACE).fillna({"salts": 1})
+    wanted = lookup(distinct, Link.by(settled(crowds, "crowds"), "anchor"), spread_by=ANY_ROW).fillna({"salts": 1})
     by_text = wanted.groupBy(PART).agg(F.collect_list(F.struct(*wanted.drop(*PART).columns)).alias("wanted"))
     located = texts.select(*PART, "text").dropDuplicates(PART).join(by_text, PART)
 

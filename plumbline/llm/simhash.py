@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from plumbline.llm.components import connected_components
 from plumbline.llm.hamming import hamming_links
-from plumbline.llm.rows import KEY, row_key
+from plumbline.llm.rows import ANY_ROW, KEY, row_key
 from plumbline.llm.texts import text_function
 from plumbline.operators.joins import Link, lookup
 from plumbline.session import scratch_table
@@ -81,7 +81,7 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int, id_col
     labelled = scratch_table(labelled.withColumn("label", F.coalesce("label", "fingerprint")), "components")
     leaders = labelled.groupBy("label").agg(F.min("leader").alias("leader"))
     led = lookup(labelled.select("fingerprint", "label"), Link.by(leaders, "label"), spread_by="fingerprint")
-    return lookup(marked, Link.by(led.drop("label"), "fingerprint"), spread_by=", ".join(KEY))
+    return lookup(marked, Link.by(led.drop("label"), "fingerprint"), spread_by=ANY_ROW)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
