@@ -6,6 +6,7 @@ Token ids are binary values of little-endian unsigned 32-bit integers, the form
 from __future__ import annotations
 
 import json
+import string
 from collections.abc import Callable
 from itertools import chain
 from pathlib import Path
@@ -19,7 +20,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from plumbline.llm.merges import MergeTable
 from plumbline.llm.texts import as_strings, binary_array, flat, joined, offsets_of, remembering, slices, text_function
-from plumbline.llm.tokenizing import ID_TYPE
+from plumbline.llm.tokenizing import ID_TYPE, in_pieces
 
 # How byte-level tokenizers split a text into the words that merges stay inside.
 WORD_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -51,6 +52,7 @@ class ByteBpe:
         self.tokens = pa.array([token_of.get(id_, b"") for id_ in range(self.table.size + 1)], pa.binary())
         self.words = regex.compile(WORD_PATTERN)
         self.library_words = ByteLevel(add_prefix_space=False)
+        self.added_tokens = list(added)
         self.added = regex.compile(f"({'|'.join(map(regex.escape, sorted(added, key=len, reverse=True))) or '(?!)'})")
         self.starts_word = ~np.isin(np.arange(256), [*SPACE_LEADS, *(token.encode()[0] for token in added)])
         self.starts_word &= not any(" " in token for token in added)
@@ -61,11 +63,12 @@ class ByteBpe:
         A space before a visible character always starts a word, so texts are cut there and equal chunks done once.
         """
 
-        @remembering
-        def encode_distinct(chunks: pa.Array) -> pa.Array:
+        def encode_slices(chunks: pa.Array) -> pa.Array:
             parts = [self._encode_chunks(chunks[part]) for part in slices(chunks, MERGE_SLICE_BYTES)]
             return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
+        encode_distinct = remembering(in_pieces(encode_slices, string.punctuation + string.digits, self.added_tokens))
+
         def encode_texts(texts: pa.Array) -> pa.Array:
             data, offsets = flat(texts)
             border = np.zeros(len(data) + 1, bool)

@@ -20,6 +20,7 @@ from plumbline.llm.texts import (
     as_strings,
     changes,
     coded_words,
+    flat,
     offsets_of,
     owners,
     ranges,
@@ -29,6 +30,7 @@ from plumbline.llm.texts import (
 
 END_OF_TEXT, REPEATED_WORD, RESERVED_BUCKETS = 0, 1, 2
 TRAINING_SLICE_BYTES = 1 << 18
+WINDOW_CHARACTERS = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -84,12 +86,14 @@ def probabilities(texts: pa.Array, bucket_logits: np.ndarray, settings: Settings
     The model is linear up to the softmax, so the logits of each distinct word are summed only once.
     """
     words = coded_words(texts)
-    buckets, offsets = subword_buckets(words.distinct, settings)
-    per_word = segment_sums(bucket_logits[buckets], offsets, np.float64)
+    per_word, sizes = np.zeros((len(words.distinct), bucket_logits.shape[1])), np.zeros(len(words.distinct), np.int64)
+    for covered, buckets, offsets in hashed_windows(words.distinct, settings):
+        per_word[covered] += segment_sums(bucket_logits[buckets], offsets, np.float64)
+        sizes[covered] += np.diff(offsets)
     repeats = _repeated_words(words)
     logits = segment_sums(per_word[words.codes], words.offsets, np.float64)
     logits += bucket_logits[END_OF_TEXT] + np.outer(repeats, bucket_logits[REPEATED_WORD])
-    counts = segment_sums(np.diff(offsets)[words.codes], words.offsets) + 1 + repeats
+    counts = segment_sums(sizes[words.codes], words.offsets) + 1 + repeats
     return softmax(logits / counts[:, None])
 
 
@@ -101,16 +105,29 @@ def softmax(logits: np.ndarray) -> np.ndarray:
 
 def bags(texts: pa.Array, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and how many of its hashes fall into each."""
-    words = coded_words(texts)
+    if np.diff(flat(texts)[1]).max(initial=0) > TRAINING_SLICE_BYTES:
+        counted = (_tallied_bag(coded_words(texts[at : at + 1]), settings) for at in range(len(texts)))
+    else:
+        counted = _sorted_bags(coded_words(texts), settings)
+    return ((buckets, counts.astype(np.min_scalar_type(counts.max()))) for buckets, counts in counted)
+
+
+def _sorted_bags(words: Words, settings: Settings) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     buckets, offsets = subword_buckets(words.distinct, settings)
     sizes = np.diff(offsets)
     for (start, stop), repeats in zip(pairwise(words.offsets), _repeated_words(words)):
         codes = words.codes[start:stop]
         marks = np.repeat(np.int32([END_OF_TEXT, REPEATED_WORD]), [1, repeats])
-        distinct, counts = np.unique(
-            np.append(buckets[ranges(offsets[codes], sizes[codes])], marks), return_counts=True
-        )
-        yield distinct, counts.astype(np.min_scalar_type(counts.max()))
+        yield np.unique(np.append(buckets[ranges(offsets[codes], sizes[codes])], marks), return_counts=True)
+
+
+def _tallied_bag(words: Words, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
+    """The same for one text that is too long to hold all its hashes."""
+    tally, occurrences = np.zeros(settings.buckets, np.int64), np.bincount(words.codes)
+    tally[[END_OF_TEXT, REPEATED_WORD]] = 1, _repeated_words(words)[0]
+    for covered, buckets, offsets in hashed_windows(words.distinct, settings):
+        np.add.at(tally, buckets, np.repeat(occurrences[covered], np.diff(offsets)))
+    return np.flatnonzero(tally).astype(np.int32), tally[tally > 0]
 
 
 def _repeated_words(words: Words) -> np.ndarray:
@@ -118,25 +135,41 @@ def _repeated_words(words: Words) -> np.ndarray:
 
 
 def subword_buckets(words: pa.Array, settings: Settings) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets of all words back to back, and the offsets that cut them by word.
+    """The buckets of all words back to back, and the offsets that cut them by word."""
+    sizes, parts = np.zeros(len(words), np.int64), [np.empty(0, np.int32)]
+    for covered, buckets, offsets in hashed_windows(words, settings):
+        sizes[covered] += np.diff(offsets)
+        parts.append(buckets)
+    return np.concatenate(parts), offsets_of(sizes)
+
+
+def hashed_windows(words: pa.Array, settings: Settings) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
+    """Window by window: which words it covers, their buckets back to back, and the offsets that cut those by word.
 
-    Words are laid out between single spaces, which mark both the end of one and the start of the next.
+    Words are laid out between single spaces, which mark both the end of one and the start of the next. A long word
+    reaches over many windows; its own hash is a sum that is carried along, and comes with its last character.
     """
-    line = " ".join(["", *np.asarray(as_strings(words)), " " * max(settings.gram_lengths)])
-    characters = np.frombuffer(line.encode("utf-32-le"), "<u4").astype(np.uint64)
-    offsets = np.flatnonzero(characters == ord(" "))[: len(words) + 1]
-    size = offsets[-1]
-    place = np.arange(size) - np.repeat(offsets[:-1], np.diff(offsets))
-    room = np.repeat(np.diff(offsets), np.diff(offsets)) + 1 - place
-
-    hashes = np.zeros((size, 1 + len(settings.gram_lengths)), np.uint64)
-    hashes[offsets[:-1], 0] = segment_sums(mixed(characters[:size] | place.view(np.uint64) << 32), offsets, np.uint64)
-    rolling = np.zeros(size, np.uint64)
-    for length in range(1, max(settings.gram_lengths) + 1):
-        rolling = (rolling + characters[length - 1 : length - 1 + size]) * np.uint64(MULTIPLIER)
-        if length in settings.gram_lengths:
-            hashes[:, 1 + settings.gram_lengths.index(length)] = rolling
-    present = np.column_stack([place == 0, *(room >= length for length in settings.gram_lengths)])
-    spread = (mixed(hashes[present]) >> 32) * np.uint64(settings.buckets - RESERVED_BUCKETS) >> 32
-    per_word = segment_sums(present.ravel(), offsets * present.shape[1])
-    return spread.astype(np.int32) + RESERVED_BUCKETS, offsets_of(per_word)
+    longest = max(settings.gram_lengths)
+    line = np.frombuffer(" ".join(["", *np.asarray(as_strings(words)), " " * longest]).encode("utf-32-le"), "<u4")
+    borders, carried = np.flatnonzero(line == ord(" "))[: len(words) + 1], np.zeros(1, np.uint64)
+    for start in range(0, borders[-1], WINDOW_CHARACTERS):
+        size = min(WINDOW_CHARACTERS, borders[-1] - start)
+        covered = slice(np.searchsorted(borders, start, "right") - 1, np.searchsorted(borders, start + size))
+        reach = borders[covered.start : covered.stop + 1] - start
+        characters, offsets = line[start : start + size + longest].astype(np.uint64), reach.clip(0, size)
+        place = np.arange(size) - np.repeat(reach[:-1], np.diff(offsets))
+        room = np.repeat(np.diff(reach), np.diff(offsets)) + 1 - place
+
+        own = segment_sums(mixed(characters[:size] | place.view(np.uint64) << 32), offsets, np.uint64)
+        own[:1] += carried
+        carried = own[-1:] * (reach[-1] > size)
+        hashes, rolling = np.zeros((size, 1 + len(settings.gram_lengths)), np.uint64), np.zeros(size, np.uint64)
+        hashes[offsets[1:] - 1, 0] = own
+        for length in range(1, longest + 1):
+            rolling = (rolling + characters[length - 1 : length - 1 + size]) * np.uint64(MULTIPLIER)
+            if length in settings.gram_lengths:
+                hashes[:, 1 + settings.gram_lengths.index(length)] = rolling
+        present = np.column_stack([room == 2, *(room >= length for length in settings.gram_lengths)])
+        spread = (mixed(hashes[present]) >> 32) * np.uint64(settings.buckets - RESERVED_BUCKETS) >> 32
+        per_word = segment_sums(present.ravel(), offsets * present.shape[1])
+        yield covered, spread.astype(np.int32) + RESERVED_BUCKETS, offsets_of(per_word)

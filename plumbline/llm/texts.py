@@ -16,7 +16,7 @@ SLICE_BYTES = 1 << 21
 SLICE_ROWS = 1 << 13
 # Work that is done once per distinct word of a slice gains from larger slices.
 WIDE_SLICE_BYTES = 8 << 20
-REMEMBERED_WORDS = 1 << 20
+REMEMBERED_WORDS, REMEMBERED_WORD_BYTES = 1 << 20, 128
 
 
 def utf8(text: Column | str) -> Column:
@@ -145,7 +145,7 @@ def coded_words(texts: pa.Array) -> Words:
 
 
 def remembering(compute: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
-    """``compute`` for distinct words, spared for the first ``REMEMBERED_WORDS`` that it has been called with."""
+    """``compute`` for distinct words, spared for the first ``REMEMBERED_WORDS`` short ones that it has met."""
     known = pa.array([], pa.binary())
     results = compute(known)
 
@@ -154,8 +154,12 @@ def remembering(compute: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array],
         places = pc.index_in(words, known).fill_null(-1).to_numpy().copy()
         new = words.filter(places < 0)
         places[places < 0] = len(known) + np.arange(len(new))
-        all_results = pa.concat_arrays([results, compute(new)])
-        known, results = pa.concat_arrays([known, new])[:REMEMBERED_WORDS], all_results[:REMEMBERED_WORDS]
+        known, results = pa.concat_arrays([known, new]), pa.concat_arrays([results, compute(new)])
+        all_results = results
+        if np.diff(flat(new)[1]).max(initial=0) > REMEMBERED_WORD_BYTES:
+            short = np.diff(flat(known)[1]) <= REMEMBERED_WORD_BYTES
+            known, results = known.filter(short), results.filter(short)
+        known, results = known[:REMEMBERED_WORDS], results[:REMEMBERED_WORDS]
         return all_results.take(places)
 
     return recall

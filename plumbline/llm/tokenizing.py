@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import os
+import re
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
-from itertools import batched
+from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -20,6 +21,7 @@ from plumbline.llm.texts import (
     as_strings,
     binary_array,
     coded_words,
+    flat,
     joined,
     remembering,
     text_function,
@@ -27,6 +29,7 @@ from plumbline.llm.texts import (
 
 ID_TYPE = np.dtype("<u4")
 WORDS_PER_CALL = 500
+PIECE_BYTES = 1024
 LETTERS_THEN_PUNCTUATION = r"^([A-Za-zß-öø-ÿÀ-ÖØ-Þ]+)([[:punct:]]+)$"
 
 
@@ -55,6 +58,33 @@ def token_ids(text: Column | str, tokenizer_path: str, *, by_word: bool = False)
     return text_function(partial(text_encoder, definition), "binary")(text)
 
 
+def in_pieces(
+    encode: Callable[[pa.Array], pa.Array], word_starts: str, added_tokens: Iterable[str]
+) -> Callable[[pa.Array], pa.Array]:
+    """``encode`` for binary values, of which it sees long ones in pieces of little over ``PIECE_BYTES``.
+
+    That bounds the memory for a text without spaces, such as base64. A piece ends only where the tokenizer begins a
+    new word anyway: between an ASCII letter and one of the ``word_starts``, unless an added token has that pair.
+    """
+    joined_pairs = "".join(f"(?!{re.escape(a + b)})" for token in added_tokens for a, b in pairwise(token))
+    border = re.compile(f"{joined_pairs}[A-Za-z](?=[{re.escape(word_starts)}])".encode())
+
+    def encode_pieces(values: pa.Array) -> pa.Array:
+        data, offsets = flat(values)
+        owners, cuts = [], []
+        for number in np.flatnonzero(np.diff(offsets) > PIECE_BYTES):
+            place, stop = offsets[number : number + 2]
+            while found := border.search(data.data, place + PIECE_BYTES, stop):
+                owners.append(number)
+                cuts.append(place := found.end())
+        if not cuts:
+            return encode(values)
+        numbers, pieces = np.arange(len(offsets)), binary_array(data, np.sort(np.append(offsets, cuts)))
+        return joined(encode(pieces), numbers + np.searchsorted(owners, numbers))
+
+    return encode_pieces
+
+
 def _load(definition: str) -> Tokenizer:
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer = Tokenizer.from_str(definition)
@@ -84,7 +114,11 @@ def word_encoder(definition: str) -> Callable[[pa.Array], pa.Array]:
     tokenizer = _load(definition)
     suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
     word_ends = [id_ for token, id_ in tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]
-    encode_parts = remembering(partial(_encode_words, tokenizer, np.array(word_ends, ID_TYPE)))
+    parts_digits = all(np.array_equal(*(_encode(tokenizer, f"one{gap}{n}") for gap in ("", " "))) for n in range(10))
+    word_starts = string.punctuation + string.digits * parts_digits
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    encode_words = partial(_encode_words, tokenizer, np.array(word_ends, ID_TYPE))
+    encode_parts = remembering(in_pieces(encode_words, word_starts, added))
 
     def encode(texts: pa.Array) -> pa.Array:
         words = coded_words(texts)
