@@ -2,6 +2,7 @@
 
 A stage takes a session, the documents that the stage before it kept and the folder of the corpus tables. All but the
 last return the columns that they were given, whatever those are named. An empty table passes through every stage.
+No stage cuts anything off a long text.
 """
 
 from __future__ import annotations
@@ -19,20 +20,27 @@ from plumbline.sources.store import TableStore
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep what the standard policy keeps. Null and empty texts go; repeated rows are judged one by one."""
+    """Keep what the standard policy keeps. Null and empty texts go; repeated rows are judged one by one.
+
+    A long text is measured whole.
+    """
     return quality_rules.passing_documents(docs)
 
 
 def apply_quality_classifier(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep what the classifier accepts. A null text is scored as an empty one, and repeated rows alike.
 
-    The model learns from the folder's labelled documents, since few bad examples are left after the rules.
+    A long text is hashed window by window and scored whole. The model learns from the folder's labelled documents,
+    since few bad examples are left after the rules.
     """
     return quality_classifier.accepted_documents(docs, quality_model(spark, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the lowest id, of each SimHash group. Null and empty texts are one group."""
+    """Keep one row, with the lowest id, of each SimHash group. Null and empty texts are one group.
+
+    All shingles of a long text count for its fingerprint.
+    """
     return simhash.drop_near_duplicates(docs)
 
 
@@ -40,6 +48,7 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     """Cut out all 200-byte strings that occur twice and count ``n_chars`` anew, as 0 for a null text.
 
     A document that loses all its text goes, as repeated rows do. Null, empty and short texts stay as they are.
+    A long text is searched in overlapping parts.
     """
     return repeats.without_repeats(docs).withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("long"))
 
@@ -47,7 +56,8 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Place every row's token ``ids``, piece by piece, in sequences of 2,048. A null or empty text is one end token.
 
-    ``packing.sequences`` joins the result into one row per sequence.
+    A long text is encoded word by word, also where it has no spaces. ``packing.sequences`` joins the result into one
+    row per sequence.
     """
     return packing.pack(packing.cut_pieces(docs, packing_ids()).withColumn("ids_crc32", F.crc32("ids")))
 
