@@ -87,18 +87,6 @@ def build_trie(
     return PrefixTrie(nodes.where(f"NOT ({at_joint})").unionByName(joints), endings)
 
 
-def redundant_conversations(trie: PrefixTrie) -> DataFrame:
-    """The conversations that add nothing to the trie, with their ``n_turns`` and the ``reason``.
-
-    That is 'prefix' if a longer conversation begins with all their turns, and else 'copy' if they equal one with a
-    smaller id. Without them, exactly one conversation is left for each leaf.
-    """
-    ended = trie.endings.join(trie.nodes, list(NODE)).selectExpr("*", "explode(ends) AS member")
-    return ended.where("n_children > 0 OR member != conv_id").selectExpr(
-        "member AS conv_id", "depth AS n_turns", "IF(n_children > 0, 'prefix', 'copy') AS reason"
-    )
-
-
 def _measured(segments: DataFrame, segment_turns: int, shard_bytes: int) -> PrefixTrie:
     """The tries of all stems. A stub and the root that continues it are still two rows."""
 

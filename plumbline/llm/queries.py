@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plumbline.llm import bpe, packing, quality_classifier, quality_rules, repeats, simhash, token_counts, top_k
 from plumbline.llm.html_extraction import extract_main_text
 from plumbline.llm.licenses import scan_licenses
-from plumbline.llm.prefix_trie import build_trie, redundant_conversations
+from plumbline.llm.prefix_trie import build_trie
 from plumbline.llm.sharding import write_shards
 from plumbline.llm.subwords import Model
 from plumbline.llm.texts import utf8
@@ -132,11 +132,6 @@ def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     return build_trie(read_corpus_table(spark, folder, "conversations")).nodes
 
 
-def contained_conversations(spark: SparkSession, folder: str) -> DataFrame:
-    """The conversations that copy another one or are only its beginning."""
-    return redundant_conversations(build_trie(read_corpus_table(spark, folder, "conversations")))
-
-
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding as its eight leading principal components, uncorrelated and of unit variance."""
     vectors = read_corpus_table(spark, folder, "embeddings")
@@ -157,6 +152,5 @@ QUERIES = (
     quality_scores,
     balanced_shards,
     conversation_prefixes,
-    contained_conversations,
     whitened_embeddings,
 )

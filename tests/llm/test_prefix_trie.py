@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from plumbline.llm import queries
 from plumbline.llm.conversation_paths import LABEL_BYTES
 from plumbline.llm.parentheses import Parentheses
-from plumbline.llm.prefix_trie import build_trie, redundant_conversations
+from plumbline.llm.prefix_trie import build_trie
 from tests.compare import assert_rows, rows_of
 from tests.llm.corpus import examples, prose
 
@@ -108,16 +108,6 @@ def test_no_conversations_have_no_root(table):
     assert_trie(build_trie(table([], TURNS)), [])
 
 
-def test_without_the_redundant_conversations_one_is_left_per_leaf(table):
-    conversations = branching_conversations(60)
-    expected = []
-    for conv_id, turns in conversations.items():
-        holders = [(len(own), -other) for other, own in conversations.items() if own[: len(turns)] == turns]
-        if turns and max(holders) != (len(turns), -conv_id):
-            expected.append((conv_id, len(turns), "prefix" if max(holders)[0] > len(turns) else "copy"))
-    assert_rows(redundant_conversations(build_trie(table(rows_for(conversations), TURNS))), expected)
-
-
 def test_the_query_gives_the_trie_of_the_sample(spark, sample_folder):
     conversations = defaultdict(list)
     for conv_id, _, *turn in sorted(queries.read_corpus_table(spark, sample_folder, "conversations").collect()):
