@@ -69,19 +69,23 @@ def upsert(
     return updated.unionByName(inserted)
 
 
+def folded(rows: DataFrame, key: Sequence[str], folds: Mapping[str, str]) -> DataFrame:
+    """One row per ``key``, with each column of ``folds`` as its aggregate expression gives it."""
+    return aggregate(rows, key, *(f"{fold} AS {name}" for name, fold in folds.items()))
+
+
 def overlaid(versions: Sequence[DataFrame], key: Sequence[str], folds: Mapping[str, str] | None = None) -> DataFrame:
     """The first of ``versions`` with the later ones applied in turn. Each has one row per non-null ``key``.
 
-    A later row replaces an earlier one, unless ``folds`` names the aggregate that combines each other column; with
-    'sum', versions hold signed changes of a count. Rows of the first version that no other touches are not aggregated.
+    A later row replaces an earlier one, unless ``folds`` say how rows are :func:`folded`; with a sum, versions hold
+    signed changes of a count. Rows of the first version that no other touches are not aggregated.
     """
     base, *changes = versions
     if not changes:
         return base
     touched = union_all(changes).select(*key)
     if folds:
-        history = union_all([base.join(touched, list(key), "left_semi"), *changes])
-        changes = [aggregate(history, key, *(f"{fold}({name}) AS {name}" for name, fold in folds.items()))]
+        changes = [folded(union_all([base.join(touched, list(key), "left_semi"), *changes]), key, folds)]
     elif len(changes) > 1:
         history = union_all(rows.selectExpr("*", f"{number} AS _version") for number, rows in enumerate(changes))
         changes = [last_per_key(history, key, "_version").drop("_version")]

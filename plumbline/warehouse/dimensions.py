@@ -118,10 +118,14 @@ def _upsert_entries(
     id_column: str,
     order: Sequence[str],
 ) -> DataFrame:
-    """Only the entries that turn out to be new are sorted for an id."""
-    last_id = highest_id(stored, id_column)
     incoming = entries if stored is None else scratch_table(entries, "entries")
-    return upsert(stored, incoming, key, updates, "line_no", lambda new: number_rows(new, order, id_column, last_id))
+    return upsert(stored, incoming, key, updates, "line_no", lambda new: _numbered(new, stored, id_column, order))
+
+
+def _numbered(new: DataFrame, stored: DataFrame | None, id_column: str, order: Sequence[str]) -> DataFrame:
+    """Ids for the entries that ``stored`` lacks. Sorting reads them twice, so the join that found them is stored."""
+    found = new if stored is None else scratch_table(new, "new-entries")
+    return number_rows(found, order, id_column, highest_id(stored, id_column))
 
 
 def applicant_type_history(permits: DataFrame) -> DataFrame:
@@ -220,5 +224,4 @@ def location_entries(permits: DataFrame) -> DataFrame:
 def new_locations(stored: DataFrame | None, permits: DataFrame, load: Load) -> DataFrame:
     """The rows that a load appends to the location dimension; their ids continue without a gap."""
     unseen = absent_rows(location_entries(permits), stored, LOCATION_KEY, spread_by="line_no")
-    after = highest_id(stored, "location_id")
-    return number_rows(unseen.selectExpr(f"{load.number} AS load_no", "*"), ["line_no"], "location_id", after)
+    return _numbered(unseen.selectExpr(f"{load.number} AS load_no", "*"), stored, "location_id", ["line_no"])

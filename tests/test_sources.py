@@ -198,9 +198,9 @@ def test_upserts_keep_the_newest_row_of_each_key_across_a_rewrite(table, store,
 
 def test_signed_changes_are_summed_across_a_rewrite(table, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 2)
-    draft = store.draft()
+    draft, folds = store.draft(), {"name": "min(name)", "total": "sum(total)"}
     for changes in [[(1, "a", 5), (2, "b", 1)], [(2, None, -1), (3, "c", 1)], [(1, None, 2)], [(3, None, 4)]]:
-        draft.upsert("t", table(changes, "key int, name string, total long"), ["key"], {"name": "min", "total": "sum"})
+        draft.upsert("t", table(changes, "key int, name string, total long"), ["key"], folds)
     assert_rows(draft.read("t"), [(1, "a", 7), (2, "b", 0), (3, "c", 5)])
 
 

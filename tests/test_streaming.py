@@ -124,6 +124,16 @@ def test_a_location_keeps_its_id_when_a_lower_line_arrives(feed):
     assert stream.rows("location_dimension", *columns) == [(location_id, 1, 3, None)]
 
 
+def test_any_line_numbers_give_unique_positive_ids(feed):
+    stream, lines = feed(dimensions.keep_applicants), [-(2**63), -1, 0, 1, 2**60 - 1, 2**62, 2**63 - 1]
+    stream.deliver(
+        permit_applications=[permit(line, parcel_number=f"a{line}") for line in lines],
+        planning_applications=[plan(line, parcel_id=f"b{line}") for line in lines],
+    )
+    ids = {row[0] for row in stream.rows("applicant_dimension", "applicant_id")}
+    assert len(ids) == 2 * len(lines) and min(ids) > 0
+
+
 def test_plans_count_for_every_parcel_of_their_site_whenever_they_arrive(feed):
     stream = feed(dimensions.keep_applicants)
     stream.deliver(planning_applications=[plan(1)], permit_applications=[permit(7, month=3, plan_review_type="New")])
@@ -235,7 +245,7 @@ def test_a_hundred_edits_read_little_of_dimension_and_fact_however_many_tasks_wr
 
 def test_a_firm_with_all_permits_shrinks_before_its_state(spark):
     work = spark.range(100_000).selectExpr("'Acme' AS firm", "id % 2 AS kind", "1L AS permits", "-id AS line")
-    counted = combined(work, ["firm", "kind"], order=["line"], permits="sum").collect()
+    counted = combined(work, ["firm", "kind"], permits="sum", line="min").collect()
     assert len(counted) < 100 and sum(row.permits for row in counted) == 100_000
     assert min(row.line for row in counted) == -99_999
 
