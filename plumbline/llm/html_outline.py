@@ -153,20 +153,20 @@ class Outline:
         self._review_clutter()
 
     def _review_clutter(self) -> None:
-        """Mark the menus, and clear the wrappers: what holds a title and most of the prose is no clutter."""
-        chars = [container.plain_chars for container in self.containers]
-        paragraphs = [container.paragraphs for container in self.containers]
-        page_chars, titled = sum(chars), {block.container for block in self.blocks if block.is_title}
-        for number, container in reversed(list(enumerate(self.containers))):
-            if number in titled and paragraphs[number] and 2 * chars[number] > page_chars:
+        """Mark the menus, and clear the wrappers: what holds every titled text and most of the prose is no clutter."""
+        totals = [
+            [own.plain_chars, own.paragraphs, own.has_title, bool(own.has_title and own.paragraphs)]
+            for own in self.containers
+        ]
+        page_chars, _, _, page_stories = map(sum, zip(*totals))
+        for container, within in zip(self.containers[:0:-1], totals[:0:-1]):
+            chars, paragraphs, titles, stories = within
+            if titles and paragraphs and stories == page_stories and 2 * chars > page_chars:
                 container.clutter = container.is_talk = False
-            mostly_links = container.link_chars >= MENU_LINK_SHARE * (container.link_chars + chars[number])
-            container.is_menu = number > 0 and container.links >= MENU_LINKS and mostly_links
+            mostly_links = container.link_chars >= MENU_LINK_SHARE * (container.link_chars + chars)
+            container.is_menu = container.links >= MENU_LINKS and mostly_links
             container.clutter |= container.is_menu
-            chars[container.parent] += chars[number]
-            paragraphs[container.parent] += paragraphs[number]
-            if number in titled:
-                titled.add(container.parent)
+            totals[container.parent][:] = map(sum, zip(totals[container.parent], within))
 
     def _add_text(self, text: str) -> None:
         if not self._open[-1].muted:
@@ -206,8 +206,8 @@ class Outline:
         if not muted:
             names = _read_attributes(attribute_text)
             words = self._telling_words(tag, block, names)
-            in_article = self._open_tags["article"] or self.containers[container].weight > 1 or words & CONTENT_WORDS
-            page_header = "header" in {tag, *words} and not in_article
+            in_article = self._open_tags["article"] or self.containers[container].weight > 1
+            page_header = "header" in {tag, *words} and not (in_article or words & CONTENT_WORDS - {"main"})
             clutter = tag == "form" or page_header or not words.isdisjoint(UNWANTED_WORDS)
             muted = names.hidden or tag in PAGE_FURNITURE or tag in CONTROLS or (clutter and tag not in BLOCKS)
             if not muted and (clutter or tag in CONTAINERS or tag in LISTS):
@@ -228,7 +228,7 @@ class Outline:
         words = names.id_words - {"discussion"} if tag == "section" else names.id_words
         words = frozenset() if HEADINGS & {tag, block} else words
         is_content = any(len(own) == 1 and own & CONTENT_WORDS for own in names.class_words)
-        words = words.union(*(own for own in names.class_words if not (is_content and len(own) > 1)))
+        words = words.union(*(own for own in names.class_words if not is_content or _tells_role(own)))
         return words & CONTENT_WORDS if tag == "main" else words
 
     def _count(self, tag: str, container: Container) -> None:
@@ -251,6 +251,11 @@ class Outline:
         return len(self.containers) - 1
 
 
+def _tells_role(words: frozenset[str]) -> bool:
+    """Whether the name with these :func:`_words` begins with one that marks content or clutter."""
+    return max(words, key=len).startswith(tuple(words & (CONTENT_WORDS | UNWANTED_WORDS)))
+
+
 def _judge_by_heading(container: Container, heading: str) -> None:
     """A container may begin with the heading of comments or further reading, or with one that its id was made from."""
     if CLUTTER_HEADING.fullmatch(heading):

@@ -75,6 +75,8 @@ def test_a_page_alone_gives_its_article(page, text):
         "<div id=disqus_thread><p>{}</div>",
         "<p style='Visibility : hidden'>{}</p>",
         "<section><h2>12 Comments</h2><div><p>{}</div></section>",
+        "<div class=comments><h1>Your views</h1><p>{}</div>",
+        "<div class='post related-post'><p>{}</div>",
         "<div class=q7><h3>Related articles</h3><p>{}</div>",
     ],
 )

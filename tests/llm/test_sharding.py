@@ -4,7 +4,6 @@ import zlib
 from collections import Counter
 
 import pyarrow.parquet as pq
-import pytest
 import xxhash
 from pyspark.sql import functions as F
 
