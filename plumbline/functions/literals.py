@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timezone
 from decimal import Decimal
 from numbers import Integral, Real
@@ -46,6 +46,13 @@ def is_one_of(expression: str, values: Iterable[object]) -> str:
     return f"({expression} IN ({listed}))" if listed else "FALSE"
 
 
+def equals_any(column: str, values: Sequence[object]) -> str:
+    """:func:`is_one_of` as a balanced OR, which Parquet tests against every page. Of a list it only tests the ends."""
+    if middle := len(values) // 2:
+        return f"({equals_any(column, values[:middle])} OR {equals_any(column, values[middle:])})"
+    return f"{column} = {literal(values[0])}" if len(values) else "FALSE"
+
+
 def recoded(expression: str, replacements: Mapping[object, object], otherwise: str = "NULL") -> str:
     """The replacement for the value of ``expression``, or the expression ``otherwise`` if it has none."""
     cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in replacements.items())

@@ -35,11 +35,15 @@ def with_spread(rows: DataFrame, key: Sequence[str], spread_by: str) -> DataFram
 
 
 def absent_rows(incoming: DataFrame, stored: DataFrame | None, key: Sequence[str], spread_by: str) -> DataFrame:
-    """The incoming rows whose key is not stored yet. A table in buckets by key and ``SPREAD`` is not shuffled."""
+    """The incoming rows whose key is not stored yet. A table in buckets by key and ``SPREAD`` is not shuffled.
+
+    That also holds for a union of such tables, because Spark takes the semi join into each of its parts.
+    """
     if stored is None:
         return incoming
     left, right = (with_spread(rows, key, spread_by) for rows in (incoming, stored))
-    return left.join(right.select(*key, SPREAD), [*key, SPREAD], "left_anti").selectExpr(*incoming.columns)
+    known = right.select(*key, SPREAD).join(left, [*key, SPREAD], "left_semi")
+    return left.join(known, [*key, SPREAD], "left_anti").selectExpr(*incoming.columns)
 
 
 def upsert(
@@ -54,7 +58,8 @@ def upsert(
 
     Both tables have at most one row per complete key. ``completed`` gives the rows to insert whatever stored columns
     they lack, such as ids. ``updates`` maps a column to its value in a matched row, as an expression over ``old.*``
-    and ``new.*``; other columns keep theirs. A table in buckets by key and ``SPREAD`` stays in them throughout.
+    and ``new.*``; other columns keep theirs. A table that comes with ``SPREAD`` is taken to lie in
+    one bucket per shuffle partition. The result does too, and no stored row is shuffled.
     """
     inserted = completed(absent_rows(incoming, stored, key, spread_by))
     if stored is None:
@@ -62,10 +67,10 @@ def upsert(
     old = with_spread(stored.selectExpr("*", "struct(*) AS old"), key, spread_by)
     new = with_spread(incoming, key, spread_by).selectExpr(*key, SPREAD, "struct(*) AS new")
     changes = {name: f"IF(new IS NULL, {name}, {value}) AS {name}" for name, value in updates.items()}
-    updated = old.join(new, [*key, SPREAD], "left").selectExpr(*(changes.get(name, name) for name in stored.columns))
     if SPREAD in stored.columns:
         buckets = shuffle_partitions(stored.sparkSession)
-        inserted = with_spread(inserted, key, spread_by).repartition(buckets, *key, SPREAD)
+        new, inserted = new.hint("merge"), with_spread(inserted, key, spread_by).repartition(buckets, *key, SPREAD)
+    updated = old.join(new, [*key, SPREAD], "left").selectExpr(*(changes.get(name, name) for name in stored.columns))
     return updated.unionByName(inserted)
 
 

@@ -114,8 +114,10 @@ def _typed(source: str, kind: str, name: str) -> str:
 
 
 def _has_oversized_file(spark: SparkSession, path: str) -> bool:
-    """Whether a file is over twice as large as the splits that Spark would cut if it could."""
+    """Whether a file is over twice as large as the splits that Spark would cut if it could. Globs have none."""
     settings, files = spark._jsparkSession.sessionState().conf(), Files(spark, path)
+    if not files.exists(path):
+        return False
     per_core = files.size(path) / spark.sparkContext.defaultParallelism
     split_bytes = min(settings.filesMaxPartitionBytes(), max(settings.filesOpenCostInBytes(), per_core))
     return any(size > 2 * split_bytes for _, size, _ in files.listing(path))

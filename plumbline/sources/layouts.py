@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.functions.literals import literal
+from plumbline.functions.literals import equals_any, literal
 from plumbline.operators.joins import estimated_bytes
 from plumbline.operators.merging import SPREAD, with_spread
-from plumbline.session import shuffle_partitions
+from plumbline.session import cached, shuffle_partitions
 
 BUCKET_BYTES = 32 << 20
 PAGE_ROWS = 256
@@ -32,7 +32,8 @@ class Layout:
     """Plain files, folders by the column ``partition_by``, or folders by a hash of the ``scope`` columns.
 
     All rows of a scope lie in one folder and side by side in its file, however many tasks wrote the table. A lookup
-    thus costs one page per scope: Spark prunes the folders, and Parquet's statistics prune the pages.
+    thus costs one page per scope: Spark prunes the folders, and Parquet's statistics prune the pages. Within a scope,
+    rows go by the columns in ``order``, so that a filter on those skips most pages of a hot one.
 
     With ``spread_by`` the scope is a unique key, and the files are also buckets in Spark's sense, which a join on that
     key need not shuffle. That column scatters the rows whose key has a null part.
@@ -40,30 +41,33 @@ class Layout:
 
     scope: Sequence[str] = ()
     spread_by: str = ""
+    order: Sequence[str] = ()
     partition_by: str = ""
 
-    def write(self, rows: DataFrame, path: str, for_joins: bool) -> int:
-        """Write a new folder and return its number of buckets. Unless it is ``for_joins``, few rows get few files."""
-        spark = rows.sparkSession
+    def write(self, rows: DataFrame, path: str, for_joins: bool, whole: bool) -> int:
+        """Write a new folder and return its number of buckets, which is at most that of the shuffle partitions.
+
+        Few rows get few buckets, unless they are ``for_joins``. Spark's estimate of their size is trusted for a
+        ``whole`` table; a change that seems large is measured first. Rows that have ``SPREAD`` are in their buckets.
+        """
         if not self.scope:
             rows.write.parquet(path, partitionBy=self.partition_by or None)
             return 0
-        bucketed, buckets = for_joins and self.spread_by, shuffle_partitions(spark)
-        if not bucketed:
-            buckets = max(math.ceil(min(estimated_bytes(rows), buckets * BUCKET_BYTES) / BUCKET_BYTES), 1)
-        if self.spread_by:
-            rows = with_spread(rows, self.scope, self.spread_by)
-        bucket = f"pmod({self._hash}, {buckets})"
-        placed = rows.selectExpr(
-            "*", f"shiftleft(bigint({bucket}), {_RANK_BITS}) | {self._rank} AS {_PLACE}", f"{bucket} AS {_BUCKET}"
-        )
+        most = shuffle_partitions(rows.sparkSession)
         options = {"path": path, "partitionBy": _BUCKET, "format": "parquet", "parquet.page.row.count.limit": PAGE_ROWS}
-        if bucketed:
-            writer = placed.repartition(buckets, *self._hashed).write.bucketBy(buckets, *self._hashed).sortBy(_PLACE)
-            with _catalog_entry(spark) as name:
-                writer.saveAsTable(name, **options)
-        else:
-            _gathered(placed).sortWithinPartitions(_BUCKET, _PLACE).write.save(**options)
+        if for_joins and self.spread_by:
+            placed = self._placed(rows, most)
+            in_buckets = placed if SPREAD in rows.columns else placed.repartition(most, *self._hashed)
+            with _catalog_entry(rows.sparkSession) as name:
+                in_buckets.write.bucketBy(most, *self._hashed).sortBy(_PLACE).saveAsTable(name, **options)
+            return most
+        with ExitStack() as caches:
+            if not whole and estimated_bytes(rows) > BUCKET_BYTES:
+                caches.enter_context(cached(rows))
+                rows.count()
+            buckets = max(math.ceil(min(estimated_bytes(rows.select("*")), most * BUCKET_BYTES) / BUCKET_BYTES), 1)
+            gathered = _gathered(self._placed(rows, buckets))
+            gathered.sortWithinPartitions(_BUCKET, _PLACE, *self.order).write.save(**options)
         return buckets
 
     def hashes(self, wanted: DataFrame) -> DataFrame:
@@ -83,8 +87,8 @@ class Layout:
             rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, np.unique(bucket))) or 'NULL'})")
             if len(places) > MAX_PAGED_SCOPES:
                 rows = rows.join(F.broadcast(spark.createDataFrame(pa.table({_PLACE: places}))), _PLACE, "left_semi")
-            elif len(places):
-                rows = rows.where(_any_of([f"{_PLACE} = {place}L" for place in places]))
+            else:
+                rows = rows.where(equals_any(_PLACE, places))
         return rows.selectExpr(*schema.names)
 
     def read_bucketed(self, spark: SparkSession, schema: StructType, path: str, buckets: int) -> DataFrame:
@@ -97,6 +101,13 @@ class Layout:
             )
             return spark.table(name)
 
+    def _placed(self, rows: DataFrame, buckets: int) -> DataFrame:
+        """A row's place begins with its bucket, so no file's pages seem to hold a place of another bucket."""
+        bucket = f"pmod({self._hash}, {buckets})"
+        place = f"shiftleft(bigint({bucket}), {_RANK_BITS}) | {self._rank}"
+        spread = with_spread(rows, self.scope, self.spread_by) if self.spread_by else rows
+        return spread.selectExpr("*", f"{place} AS {_PLACE}", f"{bucket} AS {_BUCKET}")
+
     @property
     def _hashed(self) -> list[str]:
         return [*self.scope, SPREAD] if self.spread_by else list(self.scope)
@@ -124,9 +135,3 @@ def _gathered(placed: DataFrame) -> DataFrame:
     """Each bucket in one task. Adaptive execution splits the bucket of a hot scope; without it, the hint is void."""
     adaptive = placed.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
     return placed.hint("rebalance", _BUCKET) if adaptive else placed.repartition(_BUCKET)
-
-
-def _any_of(conditions: Sequence[str]) -> str:
-    """A balanced OR, which Parquet tests against every page; of a long IN list it only tests the extremes."""
-    middle = len(conditions) // 2
-    return f"({_any_of(conditions[:middle])} OR {_any_of(conditions[middle:])})" if middle else conditions[0]

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from plumbline.operators.merging import SPREAD, overlaid
-from plumbline.session import in_parallel
+from plumbline.session import in_parallel, shuffle_partitions
 from plumbline.sources.files import Files
 from plumbline.sources.layouts import Layout
 
@@ -57,11 +57,15 @@ class Release:
         return self.read(name) if name in self else None
 
     def get_bucketed(self, name: str) -> DataFrame | None:
-        """Like :meth:`get`, for a join on the table's key. Unless it has taken upserts, it needs no shuffle there."""
+        """Like :meth:`get`, for a join on the table's key.
+
+        It needs no shuffle there, unless it has taken upserts or was written with other shuffle partitions.
+        """
         table = self._tables.get(name)
-        if table is None or table["key"] or not table["layout"].get("spread_by"):
-            return self.get(name)
-        return reduce(DataFrame.union, self._scans(table, Layout.read_bucketed))
+        bucketed = table and not table["key"] and table["layout"].get("spread_by")
+        if bucketed and {count for _, count in table["folders"]} == {shuffle_partitions(self.store.spark)}:
+            return reduce(DataFrame.union, self._scans(table, Layout.read_bucketed))
+        return self.get(name)
 
     def probe(self, name: str, wanted: DataFrame) -> DataFrame:
         """A part of a table that holds all rows which share their scope columns with a ``wanted`` row.
@@ -95,7 +99,7 @@ class Draft(Release):
 
     def replace(self, name: str, rows: DataFrame, **layout: object) -> DataFrame:
         """Make ``rows`` the whole table. Returns them as written."""
-        return self._write(name, rows, _new_table(rows, layout))
+        return self._write(name, rows, _new_table(rows, layout), whole=True)
 
     def replace_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame]]) -> dict[str, DataFrame]:
         """Replace independent tables side by side. Returns them as written.
@@ -146,11 +150,11 @@ class Draft(Release):
     def _build(self, name: str, rows: DataFrame | Callable[[], DataFrame]) -> DataFrame:
         return self.replace(name, rows if isinstance(rows, DataFrame) else rows())
 
-    def _write(self, name: str, rows: DataFrame, table: dict) -> DataFrame:
+    def _write(self, name: str, rows: DataFrame, table: dict, whole: bool = False) -> DataFrame:
         if (stored := StructType.fromJson(table["schema"]).names) != rows.drop(SPREAD).columns:
             raise ValueError(f"{name} has the columns {stored}, so it cannot take rows with {rows.columns}.")
         folder = f"{name}/{self.version}-{uuid.uuid4().hex[:12]}"
-        buckets = Layout(**table["layout"]).write(rows, f"{self.store.root}/{folder}", for_joins=not table["key"])
+        buckets = Layout(**table["layout"]).write(rows, f"{self.store.root}/{folder}", not table["key"], whole)
         self._tables[name] = table | {"folders": [*table["folders"], (folder, buckets)]}
         return self._merged(table | {"folders": [(folder, buckets)]})
 

@@ -18,8 +18,8 @@ from plumbline.functions.dates import midnight
 from plumbline.functions.literals import literal, recoded
 from plumbline.functions.text import small_integer
 from plumbline.operators.grouping import aggregate, first_per_key, most_frequent, union_all
-from plumbline.operators.joins import Link, lookup
-from plumbline.operators.merging import absent_rows, highest_id, is_complete, upsert, version_history
+from plumbline.operators.joins import Link, fits_broadcast, lookup
+from plumbline.operators.merging import SPREAD, absent_rows, highest_id, is_complete, upsert, version_history
 from plumbline.operators.ordering import number_rows
 from plumbline.session import scratch_table
 
@@ -118,14 +118,17 @@ def _upsert_entries(
     id_column: str,
     order: Sequence[str],
 ) -> DataFrame:
-    incoming = entries if stored is None else scratch_table(entries, "entries")
+    incoming = _for_joins(entries, stored)
     return upsert(stored, incoming, key, updates, "line_no", lambda new: _numbered(new, stored, id_column, order))
 
 
 def _numbered(new: DataFrame, stored: DataFrame | None, id_column: str, order: Sequence[str]) -> DataFrame:
-    """Ids for the entries that ``stored`` lacks. Sorting reads them twice, so the join that found them is stored."""
-    found = new if stored is None else scratch_table(new, "new-entries")
-    return number_rows(found, order, id_column, highest_id(stored, id_column))
+    return number_rows(_for_joins(new, stored), order, id_column, highest_id(stored, id_column))
+
+
+def _for_joins(entries: DataFrame, stored: DataFrame | None) -> DataFrame:
+    """What goes into a join with the stored dimension, and what comes out of it, is read several times."""
+    return entries if stored is None else scratch_table(entries, "entries")
 
 
 def applicant_type_history(permits: DataFrame) -> DataFrame:
@@ -170,7 +173,8 @@ def merge_contractors(stored: DataFrame | None, permits: DataFrame, load: Load)
     """The contractor dimension after a load.
 
     A known contractor takes the load's count of open permits, and ``valid_to`` marks the last day on which
-    that count changed. Every firm that the load names is categorized anew, at all of its addresses.
+    that count changed. Every firm that the load names is categorized anew, at all of its addresses. Stored rows
+    leave their buckets for that only if those firms are too many to broadcast.
     """
     incoming = open_contractors(permits).selectExpr(
         "line_no",
@@ -191,6 +195,9 @@ def merge_contractors(stored: DataFrame | None, permits: DataFrame, load: Load)
     firms = categorize_contractors(contractor_work(permits)).selectExpr(
         "contractor_name", "struct(contractor_type) AS named"
     )
+    if SPREAD in merged.columns:
+        firms = scratch_table(firms, "firms")
+        merged = merged if fits_broadcast(firms) else merged.drop(SPREAD)
     linked = lookup(merged, Link.by(firms, "contractor_name"), spread_by="contractor_id", like=permits)
     category = "IF(named IS NULL, contractor_type, named.contractor_type) AS contractor_type"
     return linked.selectExpr(*(category if name == "contractor_type" else name for name in merged.columns))
@@ -223,5 +230,5 @@ def location_entries(permits: DataFrame) -> DataFrame:
 
 def new_locations(stored: DataFrame | None, permits: DataFrame, load: Load) -> DataFrame:
     """The rows that a load appends to the location dimension; their ids continue without a gap."""
-    unseen = absent_rows(location_entries(permits), stored, LOCATION_KEY, spread_by="line_no")
+    unseen = absent_rows(_for_joins(location_entries(permits), stored), stored, LOCATION_KEY, spread_by="line_no")
     return _numbered(unseen.selectExpr(f"{load.number} AS load_no", "*"), stored, "location_id", ["line_no"])

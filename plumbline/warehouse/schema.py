@@ -42,7 +42,7 @@ LAYOUTS = {
     "applicant_dimension": {"scope": APPLICANT_KEY, "spread_by": "line_no"},
     "contractor_dimension": {"scope": CONTRACTOR_KEY, "spread_by": "line_no"},
     "location_dimension": {"scope": LOCATION_KEY, "spread_by": "line_no"},
-    "permit_fact": {"scope": ["applicant_id"]},
+    "permit_fact": {"scope": ["applicant_id"], "order": ["permit_id"]},
     "planning_fact": {"scope": ["plan_app_id"]},
     "permit_date_bridge": {"partition_by": "year"},
     "planning_date_bridge": {"partition_by": "year"},

@@ -99,7 +99,9 @@ def test_keys_with_a_null_part_are_always_new(table):
 
 
 def test_an_upsert_spreads_one_much_repeated_incomplete_key(table):
-    rows = table([(number, "x", None) for number in range(4000)], "id int, a string, b string").repartition(2)
+    """One key is complete, or Spark would see that nothing can match and leave all rows where they are."""
+    keys = [(number, "x", None if number else "y") for number in range(4000)]
+    rows = table(keys, "id int, a string, b string").repartition(2)
     assert largest_task_share(upsert(rows, rows, ["a", "b"], {}, "id")) < 0.2
 
 

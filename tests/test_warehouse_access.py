@@ -31,8 +31,9 @@ def built(spark, folder, exports: dict) -> Release:
 
 
 def numbered_permits(numbers):
-    """Raw permits of three years whose texts are all their number."""
+    """Raw permits of three years whose texts are all their number, except that one owner holds a third."""
     special = {"line_no": "id", "processed_date": "concat('1/2/', 2022 + id % 3)", "plan_review_type": "'Commercial'"}
+    special["property_owner_name"] = "IF(id % 3 = 2, -1, id)"
     return numbers.selectExpr(
         *(
             f"CAST({special.get(name, 'id' if kind == 'string' else 'NULL')} AS {kind}) AS {name}"
@@ -123,7 +124,7 @@ def test_keys_come_from_the_command_line_and_from_a_file(spark, odd, tmp_path):
 def test_a_few_keys_read_a_small_share_of_a_large_warehouse(spark, large, kind):
     def find() -> None:
         found = look_up(spark, large.store.root, kind, ["7", "50000", "99999", "7", "unknown", None])
-        expected = [("7", "7"), ("50000", "50000"), ("99999", "99999"), ("unknown", None)]
+        expected = [("7", "7"), ("50000", None if kind == "owner" else "50000"), ("99999", "99999"), ("unknown", None)]
         assert_rows(found.select("lookup_value", "business_number"), expected)
 
     assert rows_read_by(spark, find) < SIZE / 25
