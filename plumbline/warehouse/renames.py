@@ -59,4 +59,4 @@ def store_permit_applicants(warehouse: Draft, permits: DataFrame, load: Load) ->
     owners = permits.selectExpr("line_no", "permit_number", "property_owner_name")
     fact = lookup(first_per_key(owners, ["permit_number"], "line_no"), applicants, spread_by="line_no", like=permits)
     traceable = fact.drop("property_owner_name").selectExpr("*", "applicant_name AS old_name")
-    warehouse.replace("permit_fact", traceable, **LAYOUTS["permit_fact"])
+    warehouse.replace("permit_fact", traceable, scope=LAYOUTS["permit_fact"]["scope"])
