@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator
@@ -54,7 +55,7 @@ class Reading:
         for number, container in enumerate(self._containers):
             if container.is_part and container.weight and not container.clutter:
                 offer((_extended(paths[container.parent], "parts"), container.parent), [number])
-            elif container.weight > container.clutter:
+            elif container.weight and (not container.clutter or container.weight > 1 or container.paragraphs > 1):
                 alone = container.name in CONTAINERS and container.name != "section"
                 offer((paths[number], number if alone else container.name), [number])
         for first, second in self._sequels():
@@ -113,9 +114,10 @@ class Reading:
         return prose
 
     def _penalties(self) -> list[float]:
+        """Each layer of clutter lowers a score. Comments get none, or they would stand in for a missing article."""
         layers = [0]
         for container in self._containers[1:]:
-            layers.append(layers[container.parent] + container.clutter + 2 * container.is_talk)
+            layers.append(math.inf if container.is_talk else layers[container.parent] + container.clutter)
         marked = (own.weight > 1 and own.plain_chars and not depth for own, depth in zip(self._containers, layers))
         penalty = OUTCLASSED_PENALTY if any(marked) else CLUTTER_PENALTY
         return [penalty**depth for depth in layers]

@@ -56,9 +56,10 @@ def line(seed: int, words: int) -> str:
         ("<article><a class=ad href=x><div>Buy</div></a><p>Text</p></article>", "Text"),
         (f"<article class='tag-social'>Short</article><div id=comments><article>{'Talk. ' * 99}", "Short"),
         (f"&#{'9' * 5000};&#{'0' * 5000}65;", "\ufffdA"),
+        ("<article></article><div id=comments><div><p>Only<p>talk</div></div>", ""),
         ("<div>" * 20_000 + "Deep", "Deep"),
     ],
-    ids=range(12),
+    ids=range(13),
 )
 def test_a_page_alone_gives_its_article(page, text):
     assert own_text(page) == text
@@ -126,6 +127,7 @@ def test_an_article_is_found_among_parts_that_have_no_telling_names(part, page):
     [
         "<div class=content-sidebar-wrap><div>{h1}<p>{a}<p>{b}</div><div class=sidebar><div><p>{x}</div></div></div>",
         "<div class='widget Blog'><div>{h1}<p>{a}<p>{b}</div></div><div class='widget About'><p>{x}</div>",
+        "<form>{h1}<p>{a}<p>{b}</form><div class=widget><p>{x}</div>",
         "<form><div>{h1}<p>{a}<p>{b}</div><div id=comments><div><p>{x}<p>{x}<p>{x}<p>{x}</div></div></form>",
         "<main>Home<article class='post section-social'>{h1}<p>{a}<p>{b}</article></main>",
         "<div class='story tone-comment'>{h1}<p>{a}<p>{b}</div><article class='post comment'><p>{x}</article>",
