@@ -225,6 +225,17 @@ def test_the_trunk_copes_with_pure_nodes_and_remote_outliers(points, monkeypatch
     assert rows_of(DecisionTree.fit(rows.repartition(3), list("xyz"), "label", seed=1).predict(rows, "id")) == predicted
 
 
+def test_a_feature_that_spans_sixty_powers_of_ten_takes_few_passes(points, monkeypatch):
+    passes, one_pass = [], trunk._one_pass
+    monkeypatch.setattr(trunk, "_one_pass", lambda *arguments: passes.append(1) or one_pass(*arguments))
+    monkeypatch.setattr(decision_tree, "MAX_BRANCH_POINTS", 100)
+    values = 10.0 ** np.linspace(-30, 30, 1000)
+    rows, _ = points(np.outer(values, [1, 0, 0]), (values > 1e-20).astype(int))
+    tree = DecisionTree.fit(rows, list("xyz"), "label", seed=1)
+    assert len(tree.trunk.feature) == 3 and tree.trunk.threshold[0] == pytest.approx(1e-20, rel=0.1, abs=0)
+    assert len(passes) <= 4
+
+
 def test_no_model_is_fitted_without_both_classes_or_without_variation(points):
     one_class, flat = points(np.eye(3))[0], points(np.full((6, 3), 0.1), [0, 1] * 3)[0]
     assert LogisticModel.fit(one_class, "xyz", "label") is None
