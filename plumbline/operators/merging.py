@@ -58,8 +58,8 @@ def upsert(
 
     Both tables have at most one row per complete key. ``completed`` gives the rows to insert whatever stored columns
     they lack, such as ids. ``updates`` maps a column to its value in a matched row, as an expression over ``old.*``
-    and ``new.*``; other columns keep theirs. A table that comes with ``SPREAD`` is taken to lie in
-    one bucket per shuffle partition. The result does too, and no stored row is shuffled.
+    and ``new.*``; other columns keep theirs. A table that comes with ``SPREAD`` is taken to lie in one bucket per
+    shuffle partition. The result does too, and no stored row is shuffled.
     """
     inserted = completed(absent_rows(incoming, stored, key, spread_by))
     if stored is None:

@@ -14,14 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from plumbline.functions.literals import equals_any, literal
+from plumbline.functions.literals import equals_any, is_one_of, literal
+from plumbline.operators.grouping import union_all
 from plumbline.operators.joins import estimated_bytes
 from plumbline.operators.merging import SPREAD, with_spread
 from plumbline.session import cached, shuffle_partitions
 
 BUCKET_BYTES = 32 << 20
 PAGE_ROWS = 256
-MAX_PAGED_SCOPES = 512
+# A filter that Parquet can test against pages gets slow to compile beyond this size, so more scopes take several scans.
+MAX_PAGED_SCOPES, MAX_SCANS = 512, 32
 
 _BUCKET, _PLACE = "_bucket", "_place"
 _RANK_BITS = 40
@@ -83,12 +85,7 @@ class Layout:
         rows = spark.read.schema(StructType([*schema, *hidden])).parquet(path)
         if hashes is not None:
             bucket = hashes["hash"].to_numpy().astype(np.int64) % buckets
-            places = bucket << _RANK_BITS | hashes["rank"].to_numpy()
-            rows = rows.where(f"{_BUCKET} IN ({', '.join(map(str, np.unique(bucket))) or 'NULL'})")
-            if len(places) > MAX_PAGED_SCOPES:
-                rows = rows.join(F.broadcast(spark.createDataFrame(pa.table({_PLACE: places}))), _PLACE, "left_semi")
-            else:
-                rows = rows.where(equals_any(_PLACE, places))
+            rows = _at_places(rows, np.sort(bucket << _RANK_BITS | hashes["rank"].to_numpy()))
         return rows.selectExpr(*schema.names)
 
     def read_bucketed(self, spark: SparkSession, schema: StructType, path: str, buckets: int) -> DataFrame:
@@ -131,6 +128,19 @@ def _catalog_entry(spark: SparkSession) -> Iterator[str]:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def _at_places(rows: DataFrame, places: np.ndarray) -> DataFrame:
+    """The rows at the ascending ``places``. Where pages are not worth further scans, whole buckets are filtered."""
+
+    def in_buckets_of(own: np.ndarray) -> DataFrame:
+        return rows.where(is_one_of(_BUCKET, np.unique(own >> _RANK_BITS)))
+
+    scans = max(math.ceil(len(places) / MAX_PAGED_SCOPES), 1)
+    if scans == 1 or scans <= min(MAX_SCANS, estimated_bytes(rows) // BUCKET_BYTES):
+        return union_all(in_buckets_of(own).where(equals_any(_PLACE, own)) for own in np.array_split(places, scans))
+    listed = rows.sparkSession.createDataFrame(pa.table({_PLACE: places}))
+    return in_buckets_of(places).join(F.broadcast(listed), _PLACE, "left_semi")
+
+
 def _gathered(placed: DataFrame) -> DataFrame:
     """Each bucket in one task. Adaptive execution splits the bucket of a hot scope; without it, the hint is void."""
     adaptive = placed.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"

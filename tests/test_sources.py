@@ -2,16 +2,18 @@
 
 import gzip
 import json
+import re
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from plumbline.sources import layouts
 from plumbline.sources import store as store_module
 from plumbline.sources.csv_files import MissingColumnsError, read_csv, read_export, snake_case
 from plumbline.sources.store import TableStore
 from plumbline.sources.tables import SCHEMAS
-from tests.compare import assert_rows, rows_of, rows_read_by, rows_shuffled_by
+from tests.compare import assert_rows, executed_plan, rows_of, rows_read_by, rows_shuffled_by
 from tests.made_up import FREE_TEXT, NOT_NUMBERS, odd_tables, write_csv, write_exports
 
 ID_AND_TEXT = {"id": "int", "free_text": "string"}
@@ -216,6 +218,16 @@ def test_small_changes_neither_rewrite_nor_scan_a_large_table(spark, store, monk
     assert rows_read_by(spark, lambda: assert_rows(draft.probe("t", spark.range(20)), expected)) < 25_000
 
 
+def test_keys_cost_their_folder_and_one_page_each_also_beyond_one_filter(spark, store, monkeypatch):
+    monkeypatch.setattr(layouts, "MAX_PAGED_SCOPES", 10)
+    monkeypatch.setattr(layouts, "BUCKET_BYTES", 1000)
+    draft = store.draft()
+    draft.replace("t", spark.range(200_000), scope=["id"])
+    read = rows_read_by(spark, lambda: assert_rows(draft.probe("t", spark.range(60)), zip(range(60))))
+    assert read <= 60 * (layouts.PAGE_ROWS + 1)
+    assert re.search(r"PartitionFilters: \[[^]]*_bucket#\d+ = \d", executed_plan(draft.probe("t", spark.range(1))))
+
+
 def test_a_batch_of_thousands_of_keys_shuffles_only_the_rows_that_it_touches(spark, store, as_if_large, monkeypatch):
     draft = store.draft()
     for edit, rows in enumerate([200_000, 50_000, 1_000]):
