@@ -197,8 +197,9 @@ def test_a_longer_calendar_shows_the_days_that_were_counted_beyond_the_old_one(f
 
 
 def numbered_permit(number: int) -> dict:
-    own = dict.fromkeys(("permit_number", "property_owner_name", "permit_address", "contractor_name"), str(number))
-    return permit(number, **own, contractor_address="Yard", application_status="Issued")
+    """A permit with keys of its own in every table. One firm has a third of them."""
+    own = dict.fromkeys(("permit_number", "property_owner_name", "permit_address", "contractor_address"), str(number))
+    return permit(number, **own, contractor_name=str(number % 997 if number % 3 else 0), application_status="Issued")
 
 
 def numbered_return(number: int) -> dict:
