@@ -1,5 +1,6 @@
 """Streams under late rows, repeats, restarts and replayed batches. All rows are made up for the tests."""
 
+import os
 from datetime import date, datetime
 from functools import partial
 
@@ -99,6 +100,16 @@ def test_an_old_version_that_arrives_late_replaces_nothing(feed):
     assert stream.store.latest().version == 2
 
 
+def test_a_file_that_was_written_years_before_it_arrives_still_counts(feed):
+    stream = feed(permits.keep_current_permits)
+    stream.deliver(permit_applications=[permit(1, permit_number="P")])
+    old = stream.inbox / PERMITS.table / "archived.parquet"
+    write_parquet(old, PERMITS.table, [permit(2, permit_number="Q")])
+    os.utime(old, (10**9, 10**9))
+    stream.deliver(replay=False)
+    assert stream.rows("current_permits", "permit_number") == [("P",), ("Q",)]
+
+
 def test_tables_that_another_checkpoint_has_fed_are_refused(feed):
     stream = feed(permits.keep_current_permits)
     stream.store.draft().publish(current_permits_stream=("another stream", 4))
