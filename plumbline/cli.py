@@ -23,6 +23,7 @@ from plumbline.session import build_session
 from plumbline.sources.store import TableStore
 from plumbline.streaming.dimensions import keep_applicants, keep_contractors, keep_locations
 from plumbline.streaming.inbox import Inbox
+from plumbline.streaming.intake import take_in_exports
 from plumbline.streaming.permits import follow_renames, keep_current_permits, keep_daily_counts, stage_permits
 from plumbline.streaming.scoring import score_transactions
 from plumbline.streaming.signals import keep_signals
@@ -87,6 +88,7 @@ COMMANDS: dict[str, Callable] = {
     "tune-fraud-model": tune_fraud_model,
     "audit-fraud-labels": audit_fraud_labels,
     "report-adaptations": report_adaptations,
+    "stream-exports": take_in_exports,
     "stream-warehouse": keep_warehouse,
     "stream-staging": stage_permits,
     "stream-applicants": keep_applicants,

@@ -65,7 +65,7 @@ def read_csv(
     if stream is not None and not headings:
         headings = list(columns)
     names = [snake_case(heading) for heading in headings]
-    layout = {**(layout or {}), **_layout(spark, path)}
+    layout = {**(layout or {}), **read_layout(spark, path)}
     sources = {name: _source(layout.get(name, name)) for name in columns}
     missing = [name for name in columns if isinstance(layout.get(name, name), str) and sources[name] not in names]
     if missing:
@@ -105,6 +105,17 @@ def delivered(spark: SparkSession, folder: str, *names: str) -> dict[str, str]:
     return {name: files.digest(path) for name, path in paths.items() if files.exists(path)}
 
 
+def column_names(spark: SparkSession, path: str) -> list[str]:
+    """The headings of an export in snake case."""
+    return list(map(snake_case, _header(spark, path)[0]))
+
+
+def read_layout(spark: SparkSession, path: str) -> dict:
+    """The layout that lies beside the export at ``path``; an empty one if there is none."""
+    files, layout = Files(spark, path), f"{path.rstrip('/')}.layout.json"
+    return files.read_json(layout) if files.exists(layout) else {}
+
+
 def _typed(source: str, kind: str, name: str) -> str:
     """A cast that refuses bad values, ANSI mode or not. Unlike the CSV reader's, it takes ``nan`` and ``inf``."""
     if kind == "string":
@@ -123,11 +134,6 @@ def _has_oversized_file(spark: SparkSession, path: str) -> bool:
     return any(size > 2 * split_bytes for _, size, _ in files.listing(path))
 
 
-def _layout(spark: SparkSession, path: str) -> dict:
-    files, layout = Files(spark, path), f"{path.rstrip('/')}.layout.json"
-    return files.read_json(layout) if files.exists(layout) else {}
-
-
 def _source(entry: str | Mapping) -> str:
     """The expression that one entry of a layout stands for."""
     if isinstance(entry, str):

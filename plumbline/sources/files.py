@@ -47,6 +47,15 @@ class Files:
         """A value that changes with the :meth:`listing` of ``path``."""
         return hashlib.sha256(json.dumps(sorted(self.listing(path))).encode()).hexdigest()
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def move_into(self, path: str, folder: str) -> None:
+        """Move a file into an existing folder under its own name."""
+        source = self._path(path)
+        if not self._system.rename(source, self._path(folder, source.getName())):
+            raise OSError(f"{path} could not be moved into {folder}.")
+
     def read_json(self, path: str) -> dict:
         stream = self._system.open(self._path(path))
         try:

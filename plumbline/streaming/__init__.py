@@ -1,5 +1,5 @@
 """Structured Streaming jobs that keep tables current as Parquet or CSV files arrive.
 
 None of them uses a watermark, because rows that come months late must still count. Their results do not
-depend on batch borders, arrival order or restarts.
+depend on batch borders, arrival order or restarts, except that the intake numbers records in order of arrival.
 """
