@@ -285,6 +285,29 @@ def test_every_start_runs_on_all_rows_until_it_rests_and_the_best_is_picked_last
     assert len(set(inertias)) == 10 and (best.inertia, best.row_count) == (pytest.approx(min(inertias)), 10_000)
 
 
+@pytest.mark.parametrize("width", [1, 3, 20])
+def test_every_row_counts_in_a_bounded_number_of_cells_and_an_outlier_has_its_own(table, monkeypatch, width):
+    monkeypatch.setattr(kmeans, "GRID_CELLS", 64)
+    coordinates = np.vstack([np.random.default_rng(3).normal(size=(3000, width)), np.full(width, 40.0)])
+    names = [f"x{axis}" for axis in range(width)]
+    rows = table(coordinates.tolist(), ", ".join(f"{name} double" for name in names))
+    cells = kmeans._cell_totals(rows, names, coordinates.mean(axis=0), coordinates.var(axis=0).sum())
+    assert cells.sum(axis=1) == pytest.approx([3001, np.square(coordinates).sum(), *coordinates.sum(axis=0)])
+    assert cells.shape[1] <= 3 * 64 and cells[:, -1].tolist() == [1, 1600 * width, *[40] * width]
+
+
+def test_steps_on_the_cells_spare_most_steps_on_the_rows(points, monkeypatch):
+    rows, steps, tally_all = points(np.random.default_rng(4).normal(size=(30_000, 3)))[0], [], kmeans._tally_all
+    monkeypatch.setattr(kmeans, "_tally_all", lambda blocks, runs: steps.append(len(runs)) or tally_all(blocks, runs))
+    fit_kmeans(rows, "id", "xyz", range(2, 9), starts=10, seed=0)
+    assert steps[0] == 70 and sum(steps) < 3 * 70
+
+
+def test_one_feature_is_clustered_too(points):
+    rows, _ = points([[value, 0, 0] for value in (0, 1, 10, 11)])
+    assert fit_kmeans(rows, "id", "x", [2], starts=3, seed=0)[2].inertia == pytest.approx(1)
+
+
 def test_an_unfinished_fit_is_an_error(points, monkeypatch):
     rows, _ = points(np.random.default_rng(9).normal(size=(200, 3)), [0, 1] * 100)
     for module in (kmeans, logistic):
