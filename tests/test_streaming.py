@@ -156,6 +156,19 @@ def test_plans_count_for_every_parcel_of_their_site_whenever_they_arrive(feed):
     assert first in stream.rows("applicant_dimension", "applicant_id", "parcel_number")
 
 
+def test_plans_reach_every_parcel_of_sites_with_more_than_their_state_lists(feed, as_if_large):
+    stream, sizes = feed(dimensions.keep_applicants), (1, 32, 33, 192, 193, 194, 385, 386, 3000)
+    parcels = [(str(size), str(number)) for size in sizes for number in range(size)]
+    early = [permit(line, permit_address=site, parcel_number=own) for line, (site, own) in enumerate(parcels)]
+    stream.deliver(permit_applications=early, planning_applications=[plan(size, address=str(size)) for size in sizes])
+    stream.deliver(planning_applications=[plan(-size, address=str(size)) for size in sizes])
+    late = [permit(-size, permit_address=str(size), parcel_number="late") for size in sizes]
+    read = rows_read_by(stream.store.spark, partial(stream.deliver, replay=False, permit_applications=late))
+    expected = [(*key, 1, 2, True) for key in (*parcels, *((str(size), "late") for size in sizes))]
+    columns = ("address", "parcel_number", "curr_permits", "curr_plan_permits", "applicant_id > 0")
+    assert sorted(stream.rows("applicant_dimension", *columns)) == sorted(expected) and read < len(parcels) / 10
+
+
 def test_closed_permits_elsewhere_can_change_a_contractors_category(feed):
     stream = feed(dimensions.keep_contractors)
     job = partial(permit, contractor_name="Acme", contractor_address="Yard", application_status="Issued")
