@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from bisect import bisect_right
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -27,6 +28,8 @@ SHARDS = 16
 GROUP_SHARE = 0.01
 MANIFEST = "_shards.json"
 
+_EMPTY = (0, 0)
+
 
 class Part(NamedTuple):
     """One file of a shard: the splitter at which it starts, and the rows and bytes that it holds."""
@@ -54,13 +57,21 @@ class Shards:
 
     def read(self) -> DataFrame:
         """Every ``document`` with its ``key``, ``size``, ``shard`` and ``slot``, which counts from 0 in each shard."""
-        filled, offsets = Counter(), []
-        for part in self.parts:
-            offsets.append(filled[part.shard])
-            filled[part.shard] += part.rows
-        rows = self.spark.read.schema(self.schema).parquet(self.folder)
-        slot = f"{number_table(offsets or [0])}[part] + place AS slot"
-        return rows.selectExpr("document", "key", "size", "shard", slot)
+        return self._from_part(0)
+
+    def resume(self, shard: int, slot: int) -> DataFrame:
+        """The rows of :meth:`read` for a reader that stopped before this ``slot``. Files that it finished are skipped.
+
+        Beyond the end of a shard there are none.
+        """
+        ends = [(part.shard, first + part.rows) for part, first in zip(self.parts, self._first_slots())]
+        return self._from_part(bisect_right(ends, (shard, slot))).where(f"shard = {shard} AND slot >= {slot}")
+
+    def damaged(self) -> list[int]:
+        """The shards that have lost or doubled a file since they were written, as in a broken copy. No text is read."""
+        found = _measure_parts(self._stored())
+        changed = (part for n, part in enumerate(self.parts) if found.get(n, _EMPTY) != (part.rows, part.size))
+        return sorted({part.shard for part in changed})
 
     def find(self, key: int | None) -> DataFrame:
         """The rows of :meth:`read` with this key. Only the shards whose splitters enclose it are opened."""
@@ -68,6 +79,19 @@ class Shards:
         enclosing = self.parts[max(bisect_right(starts, digits) - 1, 0) : bisect_right(starts, splitters.after(digits))]
         return self.read().where(f"{is_one_of('shard', {part.shard for part in enclosing})} AND key <=> {literal(key)}")
 
+    def _stored(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self.folder)
+
+    def _from_part(self, first: int) -> DataFrame:
+        slot = f"{number_table(list(self._first_slots()) or [0])}[part] + place AS slot"
+        return self._stored().where(f"part >= {first}").selectExpr("document", "key", "size", "shard", slot)
+
+    def _first_slots(self) -> Iterator[int]:
+        filled = Counter()
+        for part in self.parts:
+            yield filled[part.shard]
+            filled[part.shard] += part.rows
+
 
 def write_shards(
     docs: DataFrame,
@@ -107,8 +131,12 @@ def write_shards(
     rows = placed.repartitionById(max(len(ranges), 1), "part").selectExpr(*keyed.columns, "part", place, "shard")
     rows.write.parquet(folder, partitionBy="shard")
 
-    written = aggregate(spark.read.schema(rows.schema).parquet(folder), ["part"], "count(*)", "sum(size)")
-    figures = {number: counts for number, *counts in written.collect()}
-    parts = [Part(part.start, part.shard, *figures.get(number, (0, 0))) for number, part in enumerate(ranges)]
+    figures = _measure_parts(spark.read.schema(rows.schema).parquet(folder))
+    parts = [Part(part.start, part.shard, *figures.get(number, _EMPTY)) for number, part in enumerate(ranges)]
     Files(spark, folder).create_json(f"{folder}/{MANIFEST}", {"schema": rows.schema.jsonValue(), "parts": parts})
     return Shards.open(spark, folder)
+
+
+def _measure_parts(stored: DataFrame) -> dict[int, tuple[int, int]]:
+    """The rows and the size of every part that has any."""
+    return {part: (rows, size) for part, rows, size in aggregate(stored, ["part"], "count(*)", "sum(size)").collect()}

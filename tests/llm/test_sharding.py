@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plumbline.llm import queries, splitters
 from plumbline.llm.sharding import GROUP_SHARE, Shards, write_shards
-from tests.compare import assert_rows, executed_plan, rows_of
+from tests.compare import assert_rows, executed_plan, rows_of, rows_read_by
 from tests.llm.corpus import ODD_ROWS, prose
 
 DOCS = "doc_id long, text string"
@@ -50,6 +50,7 @@ def test_odd_rows_get_a_slot_each_and_keep_all_their_columns(odd_docs, tmp_path)
 def test_an_empty_table_gives_empty_shards(no_docs, tmp_path):
     shards = write_shards(no_docs, str(tmp_path / "shards"))
     assert shards.parts == rows_of(shards.read()) == rows_of(shards.find(1)) == []
+    assert shards.damaged() == rows_of(shards.resume(0, 0)) == []
 
 
 def test_hot_groups_are_spread_and_small_ones_stay_whole_however_poor_the_samples(table, tmp_path, monkeypatch):
@@ -82,6 +83,24 @@ def test_files_hold_the_slots_in_order_and_a_key_is_found_in_its_shard(spark, ta
         assert "PartitionFilters: []" not in executed_plan(found)
 
 
+def test_a_reader_resumes_at_any_slot_without_the_files_that_it_has_finished(spark, table, tmp_path):
+    shards = write_shards(table([(n, "a") for n in range(400)], DOCS), str(tmp_path / "shards"), 2, key=F.col("doc_id"))
+    last_file = 200 - shards.parts[-1].rows
+    for slot in (0, last_file - 1, last_file, 199, 200):
+        rest = shards.resume(1, slot).select("document.doc_id", "slot")
+        assert_rows(rest, [(200 + place, place) for place in range(slot, 200)])
+    assert last_file > 0 and rows_read_by(spark, shards.resume(1, last_file).collect) == 200 - last_file
+
+
+def test_a_lost_and_a_doubled_file_are_noticed(table, tmp_path):
+    shards = write_shards(table([(n, str(n)) for n in range(200)], DOCS), str(tmp_path / "shards"), 4)
+    assert shards.damaged() == []
+    lost, doubled = (min(tmp_path.glob(f"shards/shard={shard}/part-*")) for shard in (1, 3))
+    lost.unlink()
+    doubled.with_name("part-copy.parquet").write_bytes(doubled.read_bytes())
+    assert shards.damaged() == [1, 3]
+
+
 def test_the_query_places_the_sample(spark, sample_folder, sample_texts):
     expected = [
         (doc_id, size, zlib.crc32((text or "").encode()), "bytes", shard, slot, None)
