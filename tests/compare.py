@@ -33,6 +33,11 @@ def rows_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteRecords() for stage in _stages_of(spark, action))
 
 
+def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the stages that ``action`` starts write to shuffles."""
+    return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
