@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame
 from plumbline.operators.grouping import aggregate, union_all
 from plumbline.operators.merging import is_complete
 
+# One of Spark's bitmaps has 2^15 positions.
+_BITMAP_BITS = 15
+
 
 @dataclass(frozen=True)
 class Keys:
@@ -25,11 +28,44 @@ def key_breaches(tables: Mapping[str, DataFrame], keys: Mapping[str, Keys]) -> D
 
     ``null_id`` and ``orphan`` count rows; ``duplicate_id`` and ``duplicate_key`` count the values that
     several rows hold. Ids are integers. Null foreign ids and incomplete unique keys break nothing.
+
+    Bitmaps of the ids and hashes of the unique keys miss no breach and are cheap to shuffle. The values themselves
+    are counted only if those leave a doubt.
     """
-    found = [_id_breaches(tables, keys)]
+    found, doubts = [_id_breaches(tables, keys)], _doubtful_ids(tables, keys)
     if any(keys[name].unique for name in tables):
         found.append(_unique_breaches(tables, keys))
-    return aggregate(union_all(found), ["table_name", "rule", "columns"], "sum(breaches) AS breaches")
+        doubts = union_all([doubts, _repeated_hashes(tables, keys)])
+    breaches = aggregate(union_all(found), ["table_name", "rule", "columns"], "sum(breaches) AS breaches")
+    return breaches if doubts.count() else breaches.limit(0)
+
+
+def _doubtful_ids(tables: Mapping[str, DataFrame], keys: Mapping[str, Keys]) -> DataFrame:
+    """The stretches of ids in which one is held twice, or is used without being held. Null ids form a stretch."""
+    mentions = []
+    for name, rows in tables.items():
+        roles = [f"'{owner}', bigint({column}), FALSE" for column, owner in keys[name].foreign.items()]
+        roles += [f"'{name}', bigint({keys[name].primary}), TRUE"] if keys[name].primary else []
+        if roles:
+            mentions.append(rows.selectExpr(f"stack({len(roles)}, {', '.join(roles)}) AS (owner, id, holds)"))
+    position = f"coalesce(id & {(1 << _BITMAP_BITS) - 1}, 0)"
+    bitmaps = aggregate(
+        union_all(mentions).where("holds OR id IS NOT NULL"),
+        [f"shiftright(id, {_BITMAP_BITS}) AS stretch", "owner"],
+        "count_if(holds) AS holders",
+        f"bitmap_count(bitmap_construct_agg({position}) FILTER (WHERE holds)) AS held",
+        f"bitmap_count(bitmap_construct_agg({position})) AS mentioned",
+    )
+    return bitmaps.where("stretch IS NULL OR holders != held OR mentioned != held")
+
+
+def _repeated_hashes(tables: Mapping[str, DataFrame], keys: Mapping[str, Keys]) -> DataFrame:
+    hashes = union_all(
+        rows.where(is_complete(key)).selectExpr(f"xxhash64('{name}', {', '.join(key)}) AS hash")
+        for name, rows in tables.items()
+        if (key := keys[name].unique)
+    )
+    return aggregate(hashes, ["hash"], "count(*) AS holders").where("holders > 1")
 
 
 def _id_breaches(tables: Mapping[str, DataFrame], keys: Mapping[str, Keys]) -> DataFrame:
