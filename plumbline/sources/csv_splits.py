@@ -28,6 +28,8 @@ DIALECT = {"escape": '"', "charToEscapeQuoteEscaping": '"', "mode": "FAILFAST"}
 
 # A longer record means that a quote stands in a field that is not quoted, so that all later ones look reversed.
 MAX_RECORD_BYTES = 64 << 20
+# The most that one task reads of a file, however large the file and however few the cores.
+MAX_SPLIT_BYTES = 32 << 20
 
 # The content of a quoted field, or a bare one.
 _FIELD = r'(?<![^,])(?:"((?:[^"]++|"")*+)"|([^,]++))'
@@ -54,11 +56,7 @@ def read_in_splits(spark: SparkSession, path: str, headings: Sequence[str], line
     Positions count from 1 through the files in order of their paths, without headers and empty lines. What is
     collected and broadcast is one row for each split.
     """
-    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
-        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
-        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
-        *("binary(value) AS line", "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name"),
-    )
+    lines = _lines(spark, path)
     splits = _find_splits(lines)
     joined = lines.select("split", "toggles", "line").mapInArrow(
         partial(_join_lines, splits, headings), "split long, place long, text binary, begins boolean, ends boolean"
@@ -79,6 +77,27 @@ def read_in_splits(spark: SparkSession, path: str, headings: Sequence[str], line
     return records.union(mended.select(F.inline(F.array(parsed("text"))), "_position", "_name"))
 
 
+def _lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the files, in splits of at most ``MAX_SPLIT_BYTES`` that are the same in every pass.
+
+    Spark cuts files anew for each action, by the session's settings and the cores that it has just then. So the scan
+    gets a private copy of the settings, in which both are fixed.
+    """
+    settings = spark._jsparkSession.sessionState().conf()
+    scanning = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
+    tasks = spark.conf.get("spark.sql.files.minPartitionNum", None) or spark.sparkContext.defaultParallelism
+    scanning.conf.set("spark.sql.files.minPartitionNum", tasks)
+    scanning.conf.set("spark.sql.files.maxPartitionBytes", min(settings.filesMaxPartitionBytes(), MAX_SPLIT_BYTES))
+    scanning.conf.unset("spark.sql.files.maxPartitionNum")
+    lines = scanning.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
+        "xxhash64(_metadata.file_path, _metadata.file_block_start) AS split",
+        """(octet_length(value) - octet_length(replace(value, '"'))) % 2 AS toggles""",
+        *("binary(value) AS line", "_metadata.file_path", "_metadata.file_block_start", "_metadata.file_name"),
+    )
+    # A union runs in the session of its first part, so no file needs Python workers of its own.
+    return small_frame(spark, [], lines.schema.toDDL()).union(lines)
+
+
 def _find_splits(lines: DataFrame) -> dict[int, _Split]:
     """The splits in order, by their hashes. The state of each is the parity of the quotes before it in its file."""
     place = ["file_path", "file_block_start", "file_name", "split"]

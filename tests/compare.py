@@ -38,6 +38,17 @@ def bytes_shuffled_by(spark: SparkSession, action: Callable[[], object]) -> int:
     return sum(stage.shuffleWriteBytes() for stage in _stages_of(spark, action))
 
 
+def most_bytes_read_by_a_task(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The most bytes that any one task that ``action`` starts reads from files."""
+    store, most = spark.sparkContext._jsc.sc().statusStore(), 0
+    for stage in _stages_of(spark, action):
+        if stage.inputBytes() > most:
+            tasks = store.taskList(stage.stageId(), stage.attemptId(), stage.numTasks())
+            for task in map(tasks.apply, range(tasks.size())):
+                most = max(most, task.taskMetrics().get().inputMetrics().bytesRead())
+    return most
+
+
 def _stages_of(spark: SparkSession, action: Callable[[], object]) -> list:
     context = spark.sparkContext._jsc.sc()
     first = context.dagScheduler().nextStageId()
